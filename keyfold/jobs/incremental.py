@@ -16,6 +16,7 @@ from keyfold.operators.products import UNKNOWN, last_locations
 from keyfold.operators.series import to_points
 from keyfold.sources.feeds import PURCHASE_PAIRS, READINGS, TALLIES, USERS
 from keyfold.sources.store import Draft, Store, Table
+from keyfold.sources.text import with_position
 
 LOCATIONS = Table("locations", "user_id string, user_location string", key=("user_id",))
 TOTALS = Table("totals", "tally_key string, total bigint", key=("tally_key",))
@@ -34,7 +35,7 @@ def update_locations(
     """Upsert new user files into the table of current locations; a user's last line wins."""
 
     def merge(draft: Draft, lines: DataFrame) -> None:
-        draft.add(LOCATIONS, last_locations(lines, "position"))
+        draft.add(LOCATIONS, last_locations(with_position(lines), "position"))
 
     store = Store(spark, output)
     apply_new_files(store, "locations", {USERS: users}, merge, strict=strict, max_files=max_files)
@@ -72,7 +73,7 @@ def update_series(
     """Upsert new, late and corrected readings; each stored file is sorted by series and tick."""
 
     def merge(draft: Draft, lines: DataFrame) -> None:
-        draft.add(POINTS, to_points(lines, "position"))
+        draft.add(POINTS, to_points(with_position(lines), "position"))
 
     store = Store(spark, output)
     apply_new_files(store, "series", {READINGS: readings}, merge, strict=strict, max_files=max_files)
@@ -83,7 +84,8 @@ def start_product_locations(users: DataFrame, purchases: DataFrame, output: str)
     """Start the report of current buyer locations per product from user and purchase records."""
 
     def write(draft: Draft) -> None:
-        reach.update_reach(draft, purchases, draft.add(LOCATIONS, last_locations(users)))
+        update = reach.ReachUpdate(draft, purchases)
+        update.finish(draft.add(LOCATIONS, last_locations(users)))
 
     return start_table(Store(users.sparkSession, output), "product_locations", write)
 
@@ -100,9 +102,10 @@ def update_product_locations(
     """Update each product's number of buyer locations; a user who moves takes past purchases along."""
 
     def merge(draft: Draft, listed: DataFrame, bought: DataFrame) -> None:
-        arrived = draft.add(LOCATIONS, last_locations(listed, "position"))
+        update = reach.ReachUpdate(draft, bought)
+        arrived = draft.add(LOCATIONS, last_locations(with_position(listed), "position"))
         moves = _moves(store.with_stored(LOCATIONS, arrived, "user_location", "origin"))
-        reach.update_reach(draft, bought, draft.read(LOCATIONS), moves)
+        update.finish(draft.read(LOCATIONS), draft.stage(moves))
 
     store = Store(spark, output)
     inputs = {USERS: users, PURCHASE_PAIRS: purchases}

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import breaks_line, format_line
-from keyfold.jobs.runner import run_report
+from keyfold.jobs.runner import describe_inputs, run_report
 from keyfold.sources import files
 from keyfold.sources.layouts import Layout
 from keyfold.sources.store import Draft, Store, Table
-from keyfold.sources.text import file_name_of, fingerprint, number_lines, read_lines
+from keyfold.sources.text import number_lines, read_lines, with_position
 
 FAILING_LINES = Table(
     "quarantine", "feed string, file_name string, line_no bigint, reason string, raw_line string"
@@ -28,12 +28,9 @@ def load_table(
     table = Table("result", f"file_name string, {layout.schema}")
 
     def write(draft: Draft, lines: DataFrame) -> None:
-        draft.add(table, lines)
+        draft.add(table, with_position(lines))
 
-    store = run_report(
-        spark, "load_table", {layout: path}, output, write, strict=strict, layout=repr(layout)
-    )
-    return store.read(table)
+    return run_report(spark, "load_table", {layout: path}, output, write, strict=strict).read(table)
 
 
 def audit_lines(spark: SparkSession, inputs: Mapping[Layout, str], output: str) -> DataFrame:
@@ -41,16 +38,13 @@ def audit_lines(spark: SparkSession, inputs: Mapping[Layout, str], output: str)
 
     Also publishes ``file_counts``, the accepted and rejected lines per file. The text is read once.
     """
-    if not inputs:
-        raise ValueError("at least one feed is required")
     store = Store(spark, output)
-    sources = {repr(layout): fingerprint(spark, path) for layout, path in inputs.items()}
-    note = {"job": "audit_lines", "inputs": sources}
+    note = {"job": "audit_lines", "inputs": describe_inputs(spark, inputs)}
     if store.note != note:
         with store.commit(note, fresh=True) as draft:
             checked = (_check(layout, read_lines(spark, path)) for layout, path in inputs.items())
             findings = draft.stage(_condense(reduce(DataFrame.unionByName, checked)))
-            draft.add(FILE_COUNTS, _count_by_file(findings))
+            draft.meanwhile(draft.add, FILE_COUNTS, _count_by_file(findings))
             draft.add(FAILING_LINES, _number_failures(findings))
     return store.read(FAILING_LINES)
 
@@ -82,29 +76,30 @@ def _publish_text(rendered: DataFrame, output: str, job: str, folder_by: Sequenc
     with store.commit({"job": job}, fresh=True) as draft:
         draft.add(Table.like("quarantine", refused), refused)
         lines.write.partitionBy(*folder_by).text(draft.path("text"))
-    written = store.spark.read.schema(lines.schema).text(files.literal(store.path("text")))
-    return written.select(*lines.columns)
+    folder = files.literal(store.path("text"))
+    if not files.matching(store.spark, f"{folder}/[!_]*"):
+        return lines.limit(0)
+    return store.spark.read.schema(lines.schema).text(folder).select(*lines.columns)
 
 
 def _check(layout: Layout, lines: DataFrame) -> DataFrame:
-    feed = F.lit(layout.feed).alias("feed")
-    return layout.parse(lines).select(feed, "position.*", "reason", "raw_line")
+    return layout.parse(lines).select(F.lit(layout.feed).alias("feed"), *lines.columns, "reason")
 
 
 def _condense(checked: DataFrame) -> DataFrame:
     """Keep each failing line, and reduce the good lines of each split to a single counted row."""
-    failure = F.when(F.col("reason").isNotNull(), F.struct("row_id", "reason", "raw_line"))
-    return checked.groupBy("feed", "split", failure.alias("failure")).agg(
-        F.count("*").alias("n_lines"), F.min("row_id").alias("first_row_id")
+    failure = F.when(F.col("reason").isNotNull(), F.struct("position", "reason", "raw_line"))
+    return (
+        with_position(checked)
+        .groupBy("feed", "file_name", "position.split", failure.alias("failure"))
+        .agg(F.count("*").alias("n_lines"), F.min("position.row_id").alias("first_row_id"))
     )
 
 
 def _count_by_file(findings: DataFrame) -> DataFrame:
     n_rejected = F.count("failure")
-    return (
-        findings.groupBy("feed", "split.file")
-        .agg((F.sum("n_lines") - n_rejected).alias("n_accepted"), n_rejected.alias("n_rejected"))
-        .withColumn("file_name", file_name_of(F.col("file")))
+    return findings.groupBy("feed", "file_name", "split.file_no").agg(
+        (F.sum("n_lines") - n_rejected).alias("n_accepted"), n_rejected.alias("n_rejected")
     )
 
 
@@ -112,11 +107,5 @@ def _number_failures(findings: DataFrame) -> DataFrame:
     splits = findings.groupBy("split").agg(
         F.sum("n_lines").alias("n_lines"), F.min("first_row_id").alias("first_row_id")
     )
-    failures = findings.where(F.col("failure").isNotNull()).select(
-        "feed",
-        file_name_of(F.col("split.file")).alias("file_name"),
-        F.struct("split", "failure.row_id").alias("position"),
-        "failure.reason",
-        "failure.raw_line",
-    )
+    failures = findings.where(F.col("failure").isNotNull()).select("feed", "file_name", "failure.*")
     return number_lines(failures, splits)

@@ -12,6 +12,7 @@ from keyfold.jobs.runner import run_report
 from keyfold.operators import products
 from keyfold.sources.feeds import PURCHASE_PAIRS, PURCHASES, USERS
 from keyfold.sources.store import Draft, Table
+from keyfold.sources.text import with_position
 
 # The line formats of the reports.
 LOCATION_COUNT_LINE = "{product_id},{n_locations}"
@@ -46,7 +47,7 @@ def report_location_sets(
     """List each product's distinct buyer locations, taking the last line of each user."""
 
     def write(draft: Draft, listed: DataFrame, bought: DataFrame) -> None:
-        sets = products.location_sets(bought, listed, "position")
+        sets = products.location_sets(bought, with_position(listed), "position")
         _write_report(draft, LOCATION_SETS, sets, LOCATION_SET_LINE)
 
     inputs = {USERS: users, PURCHASE_PAIRS: purchases}

@@ -21,28 +21,31 @@ SUPPORT = Table(
 REACH = Table("reach", "product_id string, n_locations bigint", key=("product_id",))
 
 
-def update_reach(
-    draft: Draft, purchases: DataFrame, residences: DataFrame, moves: DataFrame | None = None
-) -> None:
-    """Take new purchases and changes of location into the stored report.
-
-    ``residences`` (``user_id``, ``user_location``) says where users count from now on; anyone else
-    counts as ``unknown``. ``moves`` has those columns and a ``sign``: 1 for each location that a
-    user gained since the last update and -1 for each they lost, ``unknown`` included.
-    """
-    earlier = draft.read(BUYERS)
-    pairs = purchases.select(*BUYERS.columns).dropna(subset=["product_id"]).distinct()
-    new = draft.add(BUYERS, pairs)
-    changes = join_with_defaults(new, residences, "user_id", DEFAULT_LOCATION).withColumn(
-        "sign", F.lit(1)
-    )
-    if moves is not None:
-        changes = changes.unionByName(balanced_join(earlier, moves, "user_id"))
-    deltas = changes.groupBy(*SUPPORT.key).agg(F.sum("sign").alias("support"))
-    touched = draft.accumulate(SUPPORT, deltas, "support").select("product_id")
-    counts = (
-        draft.lookup(SUPPORT, touched)
-        .groupBy("product_id")
-        .agg(F.count_if(F.col("support") > 0).alias("n_locations"))
-    )
-    draft.add(REACH, counts)
+class ReachUpdate:
+    """One update of the report. The new purchases are stored while the caller works out the moves."""
+
+    def __init__(self, draft: Draft, purchases: DataFrame) -> None:
+        pairs = purchases.select(*BUYERS.columns).dropna(subset=["product_id"]).distinct()
+        self._draft = draft
+        self._earlier = draft.read(BUYERS)
+        self._new = draft.meanwhile(draft.add, BUYERS, pairs)
+
+    def finish(self, residences: DataFrame, moves: DataFrame | None = None) -> None:
+        """Take the new purchases and the changes of location into the stored report.
+
+        ``residences`` (``user_id``, ``user_location``) says where users count from now on; anyone
+        else counts as ``unknown``. ``moves`` has those columns and a ``sign``: 1 for each location
+        that a user gained since the last update and -1 for each they lost, ``unknown`` included.
+        """
+        located = join_with_defaults(self._new.result(), residences, "user_id", DEFAULT_LOCATION)
+        changes = located.withColumn("sign", F.lit(1))
+        if moves is not None:
+            changes = changes.unionByName(balanced_join(self._earlier, moves, "user_id"))
+        deltas = changes.groupBy(*SUPPORT.key).agg(F.sum("sign").alias("support"))
+        touched = self._draft.accumulate(SUPPORT, deltas, "support").select("product_id")
+        counts = (
+            self._draft.lookup(SUPPORT, touched)
+            .groupBy("product_id")
+            .agg(F.count_if(F.col("support") > 0).alias("n_locations"))
+        )
+        self._draft.add(REACH, counts)

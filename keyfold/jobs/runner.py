@@ -11,7 +11,7 @@ from keyfold.sources.layouts import Layout
 from keyfold.sources.store import Draft, Store, Table
 from keyfold.sources.text import fingerprint, list_files, read_lines
 
-QUARANTINE = Table("quarantine", "feed string, file_name string, reason string, raw_line string")
+QUARANTINE = Table("quarantine", "feed string, file_path string, reason string, raw_line string")
 
 
 class MalformedInputError(ValueError):
@@ -23,14 +23,22 @@ def screen(draft: Draft, feeds: Mapping[Layout, DataFrame], strict: bool) -> lis
 
     With ``strict``, any bad line fails the job instead, before it has published anything.
     """
-    rejected = (layout.rejected(lines) for layout, lines in feeds.items())
-    quarantined = draft.add(QUARANTINE, reduce(DataFrame.unionByName, rejected))
-    if strict and (example := quarantined.first()):
+    good, bad = zip(*(layout.sort_out(lines) for layout, lines in feeds.items()), strict=True)
+    quarantined = draft.meanwhile(draft.add, QUARANTINE, reduce(DataFrame.unionByName, bad))
+    if strict and (example := quarantined.result().first()):
         raise MalformedInputError(
-            f"{quarantined.count()} malformed line(s), such as this one in {example.file_name} "
-            f"({example.reason}): {example.raw_line!r}"
+            f"{quarantined.result().count()} malformed line(s), such as this one in "
+            f"{example.file_path} ({example.reason}): {example.raw_line!r}"
         )
-    return [layout.accepted(lines) for layout, lines in feeds.items()]
+    return list(good)
+
+
+def describe_inputs(spark: SparkSession, inputs: Mapping[Layout, str]) -> dict[str, Any]:
+    """A description for a version's note that changes whenever a layout or an input file does."""
+    if not inputs or not all(inputs.values()):
+        raise ValueError("an input path is required")
+    feeds = {repr(layout): path for layout, path in inputs.items()}
+    return {"feeds": feeds, "fingerprint": fingerprint(spark, list(inputs.values()))}
 
 
 def run_report(
@@ -48,8 +56,7 @@ def run_report(
     Nothing is done if the latest version already comes from the same files and settings.
     """
     store = Store(spark, output)
-    sources = {layout.feed: fingerprint(spark, path) for layout, path in inputs.items()}
-    note = {"job": job, "inputs": sources, "strict": strict, **settings}
+    note = {"job": job, "inputs": describe_inputs(spark, inputs), "strict": strict, **settings}
     if store.note != note:
         with store.commit(note, fresh=True) as draft:
             feeds = {layout: read_lines(spark, path) for layout, path in inputs.items()}

@@ -7,6 +7,7 @@ from keyfold.jobs.runner import run_report
 from keyfold.operators import series
 from keyfold.sources.feeds import READINGS
 from keyfold.sources.store import Draft, Table
+from keyfold.sources.text import with_position
 
 SERIES_LINE = "{series_name},{points}"
 
@@ -19,7 +20,8 @@ def report_sorted_series(
     """Write each series as one line in time order; a later line for a tick corrects an earlier one."""
 
     def write(draft: Draft, lines: DataFrame) -> None:
-        stored = draft.add(SERIES, series.to_lines(series.to_points(lines, "position")))
+        points = series.to_points(with_position(lines), "position")
+        stored = draft.add(SERIES, series.to_lines(points))
         stored.select(format_line(SERIES_LINE)).write.text(draft.path("report"))
 
     store = run_report(spark, "sorted_series", {READINGS: readings}, output, write, strict=strict)

@@ -16,6 +16,7 @@ from keyfold.operators.joins import union_tagged
 from keyfold.operators.ranking import top_distinct, top_rows, top_with_ties
 from keyfold.sources.feeds import TALLIES, WEIGHTS
 from keyfold.sources.store import Draft, Table
+from keyfold.sources.text import with_position
 
 # The line formats of the reports.
 WEIGHT_LINE = "{weight}---{cat_name}"
@@ -40,7 +41,8 @@ def report_top_weights(
     """List the n highest distinct weights, lightest first, each with the name on its last line."""
 
     def write(draft: Draft, lines: DataFrame) -> None:
-        best = top_distinct(lines.select("weight", "cat_name", "position"), n, "weight", "position")
+        names = with_position(lines).select("weight", "cat_name", "position")
+        best = top_distinct(names, n, "weight", "position")
         _write_listings(draft, TOP_WEIGHTS, {"report": _lowest_first(best, n, WEIGHT_LINE)})
 
     store = run_report(spark, "top_weights", {WEIGHTS: weights}, output, write, strict=strict, n=n)
@@ -54,7 +56,8 @@ def report_top_records(
 
     def write(draft: Draft, lines: DataFrame) -> None:
         record = F.rtrim("raw_line", F.lit(WEIGHTS.separator)).alias("record_text")
-        tied = draft.stage(top_with_ties(lines.select("weight", "position", record), n, "weight"))
+        records = with_position(lines).select("weight", "position", record)
+        tied = draft.stage(top_with_ties(records, n, "weight"))
         last = one_per_key(tied, ["rank_no", "weight"], "position")
         every = gather_text(
             tied,
@@ -143,4 +146,4 @@ def _write_listings(draft: Draft, table: Table, listings: Mapping[str, DataFrame
         rows = stored.where(F.col("listing") == name) if len(listings) > 1 else stored
         # A listing has at most n lines, and goes into a single file.
         in_order = rows.coalesce(1).sortWithinPartitions("line_no")
-        in_order.select("report_line").write.text(draft.path(name))
+        draft.meanwhile(in_order.select("report_line").write.text, draft.path(name))

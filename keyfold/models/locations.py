@@ -9,6 +9,7 @@ many products there are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.models.metrics import report_metrics
 from keyfold.operators.graph import Network
 from keyfold.operators.joins import balanced_join
 from keyfold.operators.products import buyer_links, last_locations
@@ -26,7 +27,6 @@ EVIDENCE = Table(
     "product_id string, votes array<struct<user_location: string, prior: double, weight: double>>",
 )
 PREDICTIONS = Table("predictions", "user_id string, cohort string, predicted_location string")
-METRICS = Table("metrics", "n_test_users bigint, accuracy double, baseline_accuracy double")
 
 
 def infer_locations(purchases: DataFrame, users: DataFrame, output: str) -> DataFrame:
@@ -47,7 +47,7 @@ def infer_locations(purchases: DataFrame, users: DataFrame, output: str) -> Data
             F.avg((F.col("predicted_location") == label).cast("int")).alias("accuracy"),
             F.avg((F.col("baseline") == label).cast("int")).alias("baseline_accuracy"),
         )
-        draft.add(METRICS, metrics)
+        report_metrics(draft, metrics)
     return store.read(PREDICTIONS)
 
 

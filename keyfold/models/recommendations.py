@@ -7,11 +7,11 @@ already bought. No step pairs all users with all products, or a user's products
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.models.clustering import cluster_directions
+from keyfold.models.metrics import report_metrics
 from keyfold.operators.graph import Network, member_embeddings
 from keyfold.operators.groups import explode_range
 from keyfold.operators.joins import balanced_join, union_tagged
@@ -32,7 +32,6 @@ MAX_SEGMENTS = 16_384
 EVERYBODY = MAX_SEGMENTS
 
 RECOMMENDATIONS = Table("recommendations", "user_id string, rank_no bigint, product_id string")
-METRICS = Table("metrics", "n_test_users bigint, hit_rate double, baseline_hit_rate double")
 
 
 def recommend_products(
@@ -55,33 +54,18 @@ def recommend_products(
         baseline = charts.best_unbought(users.withColumn("segment", F.lit(EVERYBODY)), n)
         later = buyer_links(rows.where(~is_history))
         wanted = later.join(history.links, later.columns, "left_anti")
-        draft.add(METRICS, hit_rates(wanted, users, lists, baseline))
+        report_metrics(draft, hit_rates(wanted, users, lists, baseline))
     return store.read(RECOMMENDATIONS)
 
 
 def segment_users(history: Network) -> DataFrame:
     """Each user's ``degree`` (their number of products) and taste ``segment``."""
     embedded = materialize(member_embeddings(history, DIMENSIONS, HOPS))
-    mean = F.array(*(F.avg(F.get("vector", axis)) for axis in range(DIMENSIONS)))
-    n_users, centre = embedded.agg(F.count("*"), mean).first()
-    if n_users == 0:
+    n_segments = min(2 * math.isqrt(embedded.count()), MAX_SEGMENTS)
+    if n_segments == 0:
         return embedded.select("user_id", "degree", F.lit(0).alias("segment"))
-
-    # Best sellers pull all users the same way; taste is the direction in which a user deviates.
-    length = F.sqrt(F.aggregate("offset", F.lit(1e-30), lambda total, x: total + x * x))
-    tastes = (
-        embedded.withColumn("offset", F.zip_with("vector", F.lit(centre), lambda x, c: x - c))
-        .withColumn("length", length)
-        .withColumn("features", array_to_vector(F.transform("offset", lambda x: x / F.col("length"))))
-    )
-    clustering = KMeans(
-        k=min(2 * math.isqrt(n_users), MAX_SEGMENTS),
-        initMode="random",
-        maxIter=CLUSTERING_STEPS,
-        seed=0,
-        predictionCol="segment",
-    )
-    return materialize(clustering.fit(tastes).transform(tastes).select("user_id", "degree", "segment"))
+    segments = cluster_directions(embedded, "user_id", n_segments, CLUSTERING_STEPS, "segment")
+    return materialize(segments)
 
 
 class Charts:

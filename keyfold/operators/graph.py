@@ -4,24 +4,30 @@
 product). Work grows with the number of links: the items of one member are never paired up.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.operators.chunks import map_chunks
 from keyfold.operators.joins import balanced_join
 from keyfold.operators.ranking import top_rows
 from keyfold.operators.skew import HotKeys, fits_broadcast
 from keyfold.sources.scratch import materialize
 
 STEPS_PER_CHECKPOINT = 10
+VECTOR_UNIT = 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) a ``component``, named by a member.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020): each node moves to its lowest-hashed neighbour, or stays if it hashes lower itself, until
-    no edge is left. The graph shrinks by a constant factor per step on average, so even a long
-    chain takes only logarithmically many steps.
+    2020): each node moves to the lowest-hashed node that it is known to be connected to, until no
+    edge is left. Neighbours alone shrink the graph by a constant factor per step on average, so
+    even a long chain takes logarithmically many steps. Tasks also follow the paths within their
+    own share of the edges, which saves most of those steps.
     """
     moves: list[DataFrame] = []
     edges = materialize(edges)
@@ -111,19 +117,22 @@ def member_embeddings(network: Network, dimensions: int, hops: int) -> DataFrame
 
     Items start with random signs, which are averaged back and forth along the links (Chen et al.,
     "Fast and accurate network embeddings via very sparse random projection", 2019). ``hops`` is
-    the number of averaging steps; it must be odd to end at the members.
+    the number of averaging steps; it must be odd to end at the members. The vectors are integers,
+    so the order of summation cannot change them.
     """
     if hops < 1 or hops % 2 == 0:
         raise ValueError(f"hops must be odd and positive, got {hops}")
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    signs = {axis: F.signum(F.xxhash64(F.lit(axis), network.item)) for axis in axes}
-    means = [F.count("*").alias("degree"), *(F.avg(axis).alias(axis) for axis in axes)]
+    axes = range(dimensions)
+    signs = (f"if(xxhash64({axis}, `{network.item}`) < 0, -1, 1) * {VECTOR_UNIT}" for axis in axes)
+    means = (f"int(sum(vector[{axis}]) div count(*))" for axis in axes)
+    summary = F.count("*").alias("degree"), F.array(*map(F.expr, means)).alias("vector")
     side = network.member
-    vectors = network.links.withColumns(signs).groupBy(side).agg(*means)
+    vectors = network.links.withColumn("vector", F.array(*map(F.expr, signs)))
+    vectors = vectors.groupBy(side).agg(*summary)
     for _ in range(hops - 1):
         received, side = network.send(vectors.drop("degree"), side), network.other(side)
-        vectors = received.groupBy(side).agg(*means)
-    return vectors.select(side, "degree", F.array(*axes).alias("vector"))
+        vectors = received.groupBy(side).agg(*summary)
+    return vectors
 
 
 def top_companions(network: Network, n_leaders: int, n: int) -> DataFrame:
@@ -147,11 +156,34 @@ def top_companions(network: Network, n_leaders: int, n: int) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
+    """Send each ``node`` to the lowest-hashed ``target`` that any chunk of edges connects it to."""
+
+    def lowest_connected(chunk: pa.RecordBatch) -> pa.Table:
+        ends = pa.concat_arrays([chunk["a"], chunk["b"]])
+        lots = pa.concat_arrays([chunk["lot_a"], chunk["lot_b"]])
+        by_lot = pc.sort_indices(lots).to_numpy()
+        # Nodes are numbered in order of their lots, so the lowest number is the lowest lot.
+        encoded = ends.take(by_lot).dictionary_encode()
+        numbers = np.empty(len(ends), np.int64)
+        numbers[by_lot] = encoded.indices
+        lot_of = np.empty(len(encoded.dictionary), np.int64)
+        lot_of[numbers] = lots
+        a, b = np.split(numbers, 2)
+        root = np.arange(len(lot_of))
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        nodes = encoded.dictionary
+        return pa.table({"node": nodes, "lot": lot_of[root], "target": nodes.take(root)})
+
+    drawn = edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    schema = drawn.selectExpr("a AS node", "lot_a AS lot", "a AS target").schema
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lowest"))
+        map_chunks(drawn, lowest_connected, schema)
         .groupBy("node")
-        .agg(F.min("lowest")["node"].alias("target"))
+        .agg(F.min(F.struct("lot", "target"))["target"].alias("target"))
     )
 
 

@@ -1,18 +1,18 @@
 """Caller-defined folds and rules per key, and paged lists, none of which holds a whole group."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.operators.chunks import map_chunks
 from keyfold.operators.joins import union_tagged
 from keyfold.operators.ordering import aggregate_before
 from keyfold.operators.skew import shuffle_partitions
 
 MERGE_GROUPS = 1024
-ROWS_PER_FOLD = 250_000
 RANGE_STRIDE = 4096
 
 
@@ -157,25 +157,13 @@ def explode_range(
 
 def _group_within_tasks(frame: DataFrame, key: str, value: str) -> DataFrame:
     """Pack each task's values into per-key arrays of bounded length, without a shuffle."""
-    rows_per_fold = ROWS_PER_FOLD
-
-    def grouped(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = pa.concat_batches(batches).columns
-        places = pa.table({"key": keys, "place": pa.arange(0, len(keys))})
-        for batch in places.group_by("key", use_threads=False).aggregate([("place", "list")]).to_batches():
-            lists = batch["place_list"]
-            packed = pa.ListArray.from_arrays(lists.offsets, values.take(lists.values))
-            yield pa.record_batch([batch["key"], packed], names=[key, value])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= rows_per_fold:
-                yield from grouped(held)
-                held = []
-        if held:
-            yield from grouped(held)
-
-    schema = frame.select(key, F.array(value).alias(value)).schema.toNullable()
-    return frame.select(key, value).mapInArrow(pack, schema)
+
+    def pack(chunk: pa.RecordBatch) -> pa.Table:
+        places = pa.table({"key": chunk[key], "place": pa.arange(0, len(chunk))})
+        grouped = places.group_by("key", use_threads=False).aggregate([("place", "list")])
+        lists = grouped["place_list"].combine_chunks()
+        packed = pa.ListArray.from_arrays(lists.offsets, chunk[value].take(lists.values))
+        return pa.table({key: grouped["key"], value: packed})
+
+    schema = frame.select(key, F.array(value).alias(value)).schema
+    return map_chunks(frame.select(key, value), pack, schema)

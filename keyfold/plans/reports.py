@@ -10,7 +10,7 @@ from keyfold.sources.scratch import work_folder
 
 def top_weights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest distinct weights in the weight files, each with its last name."""
-    weights = restore_files(spark, data_dir, WEIGHTS)
+    [weights] = restore_files(spark, data_dir, WEIGHTS)
     return top_lists.report_top_weights(spark, weights, work_folder(spark))
 
 
@@ -26,7 +26,7 @@ FROM (
 
 def top_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest distinct weights, listed with one whole record and with all tied records."""
-    weights = restore_files(spark, data_dir, WEIGHTS)
+    [weights] = restore_files(spark, data_dir, WEIGHTS)
     return top_lists.report_top_records(spark, weights, work_folder(spark))
 
 
@@ -48,7 +48,7 @@ SELECT *, weight || ' \t ' || record_text AS report_line FROM listed
 
 def top_name_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest distinct weight totals per name, with one name and with all tied names."""
-    weights = restore_files(spark, data_dir, WEIGHTS)
+    [weights] = restore_files(spark, data_dir, WEIGHTS)
     return top_lists.report_top_name_totals(spark, weights, work_folder(spark))
 
 
@@ -69,7 +69,7 @@ FROM best
 
 def top_distinct_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest distinct totals in the tally files, each with its smallest key."""
-    tallies = restore_files(spark, data_dir, TALLIES)
+    [tallies] = restore_files(spark, data_dir, TALLIES)
     return top_lists.report_top_distinct_totals(spark, tallies, work_folder(spark))
 
 
@@ -85,7 +85,7 @@ FROM (
 
 def top_five_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five keys with the highest totals in the tally files."""
-    tallies = restore_files(spark, data_dir, TALLIES)
+    [tallies] = restore_files(spark, data_dir, TALLIES)
     return top_lists.report_top_keys(spark, tallies, work_folder(spark))
 
 
@@ -98,7 +98,7 @@ FROM {sql.totals_sql(sql.NEW_TALLIES)} QUALIFY line_no <= 5
 
 def product_location_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's number of buyer locations, unlisted buyers counting as ``unknown``."""
-    users, purchases = _user_and_purchase_files(spark, data_dir)
+    users, purchases = restore_files(spark, data_dir, USERS, PURCHASES)
     return product_reports.report_location_counts(spark, users, purchases, work_folder(spark))
 
 
@@ -111,7 +111,7 @@ FROM {sql.NEW_PURCHASE_PAIRS} LEFT JOIN {sql.NEW_USERS} USING (user_id) GROUP BY
 
 def product_location_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's set of buyer locations, by each user's last line."""
-    users, purchases = _user_and_purchase_files(spark, data_dir)
+    users, purchases = restore_files(spark, data_dir, USERS, PURCHASES)
     return product_reports.report_location_sets(spark, users, purchases, work_folder(spark))
 
 
@@ -128,7 +128,7 @@ GROUP BY product_id
 
 def product_buyer_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's exact number of distinct buyers in the purchase files."""
-    purchases = restore_files(spark, data_dir, PURCHASES)
+    [purchases] = restore_files(spark, data_dir, PURCHASES)
     return product_reports.report_buyer_counts(spark, purchases, work_folder(spark))
 
 
@@ -140,7 +140,7 @@ FROM {sql.NEW_PURCHASE_PAIRS} GROUP BY product_id
 
 def product_known_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's number of locations among listed buyers, from fully validated lines."""
-    users, purchases = _user_and_purchase_files(spark, data_dir)
+    users, purchases = restore_files(spark, data_dir, USERS, PURCHASES)
     return product_reports.report_known_locations(spark, users, purchases, work_folder(spark))
 
 
@@ -152,7 +152,7 @@ FROM {sql.NEW_PURCHASES} JOIN {sql.NEW_USERS} USING (user_id) GROUP BY product_i
 
 def secondary_sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series of the reading files as one line of points in time order."""
-    readings = restore_files(spark, data_dir, READINGS)
+    [readings] = restore_files(spark, data_dir, READINGS)
     return series_report.report_sorted_series(spark, readings, work_folder(spark))
 
 
@@ -161,7 +161,3 @@ SELECT series_name, count(*) AS n_points,
        string_agg(tick || ':' || reading, ',' ORDER BY tick) AS points
 FROM {sql.points_sql(sql.NEW_READINGS)} GROUP BY series_name
 """
-
-
-def _user_and_purchase_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return restore_files(spark, data_dir, USERS), restore_files(spark, data_dir, PURCHASES)

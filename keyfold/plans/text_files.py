@@ -9,13 +9,13 @@ from keyfold.plans import shared_sql as sql
 from keyfold.sources import feeds
 from keyfold.sources.feeds import read_table, restore_files
 from keyfold.sources.scratch import work_folder
-from keyfold.sources.text import number_lines, read_lines
+from keyfold.sources.text import number_lines, read_lines, with_position
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the purchase files, unparsed, with its file and its number in that file."""
     lines = read_lines(spark, restore_files(spark, data_dir, feeds.PURCHASES))
-    return number_lines(lines).select("file_name", "line_no", "raw_line")
+    return number_lines(with_position(lines)).select("file_name", "line_no", "raw_line")
 
 
 SCAN_TEXT_LINES_SQL = """
@@ -37,7 +37,7 @@ SCAN_DELIMITED_SQL = f"SELECT cat_name, weight FROM {sql.NEW_WEIGHTS}"
 def scan_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good line of the reading files as typed, non-null columns, with its file."""
     lines = read_lines(spark, restore_files(spark, data_dir, feeds.READINGS))
-    return feeds.READINGS.accepted(lines).select("file_name", *feeds.READINGS.names)
+    return with_position(feeds.READINGS.accepted(lines)).select("file_name", *feeds.READINGS.names)
 
 
 SCAN_WITH_SCHEMA_SQL = f"SELECT file_name, series_name, tick, reading FROM {sql.NEW_READINGS}"
@@ -45,7 +45,7 @@ SCAN_WITH_SCHEMA_SQL = f"SELECT file_name, series_name, tick, reading FROM {sql.
 
 def load_purchases_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase files loaded into a typed table, with malformed lines quarantined."""
-    path = restore_files(spark, data_dir, feeds.PURCHASES)
+    [path] = restore_files(spark, data_dir, feeds.PURCHASES)
     return ingest.load_table(spark, path, work_folder(spark), feeds.PURCHASES)
 
 
@@ -54,7 +54,7 @@ LOAD_PURCHASES_WITH_SCHEMA_SQL = f"SELECT * FROM {sql.NEW_PURCHASES}"
 
 def malformed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the five feeds that would fail a strict job, with its place and the reason."""
-    inputs = {layout: restore_files(spark, data_dir, layout) for layout in feeds.LAYOUTS}
+    inputs = dict(zip(feeds.LAYOUTS, restore_files(spark, data_dir, *feeds.LAYOUTS), strict=True))
     return ingest.audit_lines(spark, inputs, work_folder(spark))
 
 

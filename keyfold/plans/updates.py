@@ -97,7 +97,7 @@ def _update_twice(
 ) -> DataFrame:
     """Run an update on the first half of the files, then again on whatever that run left."""
     spark = start.spark
-    paths = [restore_files(spark, data_dir, layout) for layout in layouts]
+    paths = restore_files(spark, data_dir, *layouts)
     half = max(len(list_files(spark, paths[0])) // 2, 1)
     update(spark, *paths, start.root, max_files=half)
     return update(spark, *paths, start.root)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.concurrency import map_concurrently
 from keyfold.sources import files
 from keyfold.sources.layouts import Layout
 from keyfold.sources.scratch import work_folder
@@ -39,13 +40,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(files.literal(f"{data_dir}/{name}.parquet"))
 
 
-def restore_files(spark: SparkSession, data_dir: str, layout: Layout) -> str:
-    """Lay a feed's line table out as text files in a work folder, and return a path to read them."""
-    folder = f"{work_folder(spark)}/{layout.feed}"
-    write_files(read_table(spark, data_dir, layout.feed), folder)
-    return files.literal(folder)
-
-
 def read_purchases_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two record tables that the joins and product reports work on."""
     return read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "user_locations")
+
+
+def restore_files(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[str]:
+    """Lay feeds' line tables out as text files in a work folder; return the paths to read them."""
+    work = work_folder(spark)
+
+    def restore(layout: Layout) -> str:
+        write_files(read_table(spark, data_dir, layout.feed), f"{work}/{layout.feed}")
+        return files.literal(f"{work}/{layout.feed}")
+
+    return map_concurrently(spark, restore, layouts)

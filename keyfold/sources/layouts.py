@@ -93,15 +93,14 @@ class Layout:
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The good lines with their typed fields, none of which is null."""
-        return self.parse(lines).where(F.col("reason").isNull()).drop("reason")
-
-    def rejected(self, lines: DataFrame) -> DataFrame:
-        """The bad lines, each with its ``feed`` and ``reason``."""
-        return (
-            self.parse(lines)
-            .where(F.col("reason").isNotNull())
-            .select(F.lit(self.feed).alias("feed"), *lines.columns, "reason")
-        )
+        return self.sort_out(lines)[0]
+
+    def sort_out(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The good lines as in :meth:`accepted`, and the bad ones with ``feed`` and ``reason``."""
+        parsed = self.parse(lines)
+        is_good = F.col("reason").isNull()
+        bad = parsed.where(~is_good).select(F.lit(self.feed).alias("feed"), *lines.columns, "reason")
+        return parsed.where(is_good).drop("reason"), bad
 
     def render(self, rows: DataFrame) -> DataFrame:
         """Add the ``raw_line`` of each row, or the ``reason`` why it would not read back the same.

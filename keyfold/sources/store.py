@@ -12,16 +12,18 @@ Published versions are never changed or removed. An output has one writer at a t
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyfold.concurrency import ActionPool
 from keyfold.sources import files
 from keyfold.sources.scratch import materialize
 
@@ -41,9 +43,13 @@ class Table:
         """A table without a key that has the columns of these rows."""
         return cls(name, rows.schema.toNullable().toDDL())
 
+    @cached_property
+    def row_type(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self.row_type.names
 
 
 class Store:
@@ -77,22 +83,21 @@ class Store:
         parts = self._parts.get(table.name, [])
         if not table.key or len(parts) < 2:
             return self._scan(table, parts)
-        changes = self._newest_changes(table, parts[1:])
-        untouched = self._scan(table, parts[:1]).join(
-            self._scan(table, parts[1:]), list(table.key), "left_anti"
-        )
-        return untouched.unionByName(changes).select(*table.columns)
+        changed = self._scan(table, parts[1:])
+        untouched = self._scan(table, parts[:1]).join(changed, list(table.key), "left_anti")
+        return untouched.unionByName(self._newest(table, parts[1:])).select(*table.columns)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The table's rows that agree with some row of ``keys`` in all of its columns."""
-        return self.read(table).join(keys, keys.columns, "left_semi")
+        """The rows of a keyed table that have one of the given keys, or parts of keys."""
+        # Spark applies the semi-join to the scans, so only the rows asked for are shuffled.
+        rows = self._newest(table, self._parts.get(table.name, []))
+        return rows.join(keys, keys.columns, "left_semi")
 
     def with_stored(self, table: Table, rows: DataFrame, column: str, alias: str) -> DataFrame:
         """Give each row the stored value of ``column`` for its key, or null, as ``alias``."""
         stored = self.lookup(table, rows.select(*table.key))
-        return rows.join(
-            stored.select(*table.key, F.col(column).alias(alias)), list(table.key), "left"
-        )
+        values = stored.select(*table.key, F.col(column).alias(alias))
+        return rows.join(values, list(table.key), "left")
 
     def check_job(self, job: str) -> None:
         """Keep two different jobs from sharing an output folder by mistake."""
@@ -107,32 +112,36 @@ class Store:
         ``job`` and whatever else that job needs to resume.
         """
         self.check_job(note["job"])
-        folders = files.matching(self.spark, self._version_pattern())
-        version = max((int(folder.split("/")[-1]) for folder in folders), default=0) + 1
-        if version != self.version + 1 and max(self.versions(), default=0) != self.version:
-            raise RuntimeError(f"{self.root} has moved on since version {self.version}")
-        with files.pending_folder(self.spark, self.root) as pending:
-            draft = Draft(self, version, note, {} if fresh else dict(self._parts), pending)
+        version = self.version + 1
+        while files.exists(self.spark, f"{self.root}/{version:08d}"):
+            if files.exists(self.spark, f"{self.root}/{version:08d}/_SUCCESS"):
+                raise RuntimeError(f"another writer has published version {version} of {self.root}")
+            version += 1
+        with files.pending_folder(self.spark, self.root) as pending, ActionPool(self.spark) as pool:
+            draft = Draft(self, version, note, pending, pool)
+            if fresh:
+                draft._parts.clear()
             yield draft
-            draft.publish()
+            draft._publish()
         self.version, self.note, self._parts = draft.version, draft.note, draft._parts
 
-    def _newest_changes(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        change_sets = [
-            self._scan(table, [part]).withColumn("_age", F.lit(age))
-            for age, part in enumerate(parts)
+    def _newest(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        if len(parts) < 2:
+            return self._scan(table, parts)
+        numbered = [
+            self._scan(table, [part]).withColumn("_part_no", F.lit(part_no))
+            for part_no, part in enumerate(parts)
         ]
         values = [name for name in table.columns if name not in table.key]
         return (
-            reduce(DataFrame.unionByName, change_sets)
+            reduce(DataFrame.unionByName, numbered)
             .groupBy(*table.key)
-            .agg(F.max_by(F.struct(*values), "_age").alias("_row"))
-            .select(*table.key, "_row.*")
+            .agg(*(F.max_by(name, "_part_no").alias(name) for name in values))
         )
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return self.spark.createDataFrame([], table.row_type).limit(0)
         paths = [files.literal(self._resolve(part)) for part in parts]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
@@ -153,21 +162,22 @@ class Draft(Store):
     """The next version of an output while it is being written. Reads see its own writes."""
 
     def __init__(
-        self,
-        base: Store,
-        version: int,
-        note: dict[str, Any],
-        parts: dict[str, list[str]],
-        pending: str,
+        self, base: Store, version: int, note: dict[str, Any], pending: str, pool: ActionPool
     ) -> None:
-        self.spark, self.root, self.version, self.note = base.spark, base.root, version, note
-        self._parts = parts
+        super().__init__(base.spark, base.root, version=0)
+        self.version, self.note, self._parts = version, note, dict(base._parts)
         self._pending = pending
+        self._pool = pool
+        self._side_writes: list[Future[Any]] = []
+
+    def meanwhile(self, write: Callable[..., Any], *args: Any) -> Future[Any]:
+        """Run a write beside the ones that follow. The version is published only if it succeeds."""
+        self._side_writes.append(self._pool.submit(write, *args))
+        return self._side_writes[-1]
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for use within this draft; they are not published."""
-        path = f"{self._pending}/staged-{uuid.uuid4().hex}"
-        return materialize(rows, path)
+        return materialize(rows, f"{self._pending}/staged-{uuid.uuid4().hex}")
 
     def clear(self, table: Table) -> None:
         """Make the table empty from this version on."""
@@ -192,12 +202,16 @@ class Draft(Store):
 
     def accumulate(self, table: Table, additions: DataFrame, column: str) -> DataFrame:
         """Add one amount per key to the stored ``column``, which starts at zero for a new key."""
+        if not self._parts.get(table.name):
+            return self.add(table, additions)
         paired = self.with_stored(table, self.stage(additions), column, "_stored")
         total = F.col(column) + F.coalesce("_stored", F.lit(0))
         return self.add(table, paired.withColumn(column, total))
 
-    def publish(self) -> None:
+    def _publish(self) -> None:
         """Move the draft into place. The marker comes last, as not every rename is atomic."""
+        for write in self._side_writes:
+            write.result()
         manifest = {"note": self.note, "parts": self._parts}
         files.write_json(self.spark, self.path("_manifest.json"), manifest)
         folder = f"{self.version:08d}"
@@ -205,7 +219,7 @@ class Draft(Store):
         files.write_bytes(self.spark, f"{self.root}/{folder}/_SUCCESS", b"")
 
     def _write(self, table: Table, rows: DataFrame, name: str) -> str:
-        rows = rows.select(*table.columns).to(StructType.fromDDL(table.schema))
+        rows = rows.to(table.row_type)
         if table.key:
             rows = rows.sortWithinPartitions(*table.key)
         rows.write.parquet(self.path(name))

@@ -1,74 +1,66 @@
 """Reading text files as lines that know their file and their place in it.
 
-A file too large for one writer may arrive as a folder named ``file_name=<name>`` with numbered
-``part-*`` files, as Spark's ``partitionBy("file_name")`` writes it. Such a folder reads as one file.
+A file too large for one writer may come as a folder ``file_name=<name>`` of numbered parts, as
+Spark's ``partitionBy("file_name")`` writes it. Such a folder is read as one file.
 """
 
 import re
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import BYTE_ORDER_MARK
 from keyfold.sources.scratch import materialize
 
-PARTS_FOLDER_PREFIX = "file_name="
+MAX_BROADCAST_FILES = 1_000_000
 
-# Splits are 128 MB by default, so this covers about 250 TB of large files.
-MAX_BROADCAST_SPLITS = 2_000_000
+_PART_OF_FILE = re.compile(r"(?P<folder>.*/file_name=(?P<name>[^/]*))/part-(?P<part_no>\d+)[^/]*")
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
-_ROWS_PER_PARTITION_ID = 1 << 33
+_IDS_PER_PARTITION = 1 << 33
+
+
+class _Origin(NamedTuple):
+    file: str
+    part_no: int
+    file_name: str
+    uri: str
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read files, folders or globs as ``file_name``, ``position`` and ``raw_line``.
+    """Read files, folders or globs as ``file_path``, ``split_start`` and ``raw_line``."""
+    return as_lines(spark.read.option("recursiveFileLookup", True).text(path))
 
-    ``position`` orders all lines by file path and then by place in the file, whatever the way Spark
-    splits the files. It costs no shuffle; use it wherever "first" or "last" matters.
-    """
-    return locate_lines(with_origin(_text_files(spark, path)))
 
+def as_lines(text: DataFrame) -> DataFrame:
+    """Give a batch or streaming text scan the columns of :func:`read_lines`."""
+    return text.select(
+        F.input_file_name().alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("raw_line"),
+    )
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Keep, beside each line of a batch or streaming text scan, the split that it came from."""
-    return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``position`` to rows of :func:`read_lines` that were not shuffled yet.
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Turn unshuffled rows from :func:`with_origin` into those of :func:`read_lines`."""
-    path = F.col("path")
-    leaf = F.substring_index(path, "/", -1)
-    in_parts = F.substring_index(path, "/", -2).startswith(PARTS_FOLDER_PREFIX)
-    folder = F.left(path, F.length(path) - F.length(leaf) - 1)
-    part_no = F.split_part(leaf, F.lit("-"), F.lit(2)).cast("int")
-    split = F.struct(
-        F.when(in_parts, folder).otherwise(path).alias("file"),
-        F.when(in_parts, part_no).otherwise(0).alias("part_no"),
-        F.col("file_block_start").alias("start"),
-    )
+    ``position`` orders lines by file path and then by place in the file, however Spark splits the
+    files. It costs neither a shuffle nor a pass; use it wherever "first" or "last" matters.
+    """
+    split = F.struct("_file.file_no", "_file.part_no", "split_start")
+    position = F.struct(split.alias("split"), F.col("_row_id").alias("row_id"))
     return (
-        text.withColumn("row_id", F.monotonically_increasing_id())
-        .withColumn("path", _unescape(F.col("file_path")))
-        .withColumn("split", split)
-        .select(
-            file_name_of(F.col("split.file")).alias("file_name"),
-            F.struct("split", "row_id").alias("position"),
-            F.col("value").alias("raw_line"),
-        )
+        lines.withColumn("_row_id", F.monotonically_increasing_id())
+        .join(_listing(lines), "file_path", "left")
+        .select(*lines.columns, "file_name", position.alias("position"))
     )
 
 
-def file_name_of(file: Column) -> Column:
-    """The plain name of the file at a path, which may be a folder of parts."""
-    leaf = F.substring_index(file, "/", -1)
-    name_in_folder = _unescape(F.substr(leaf, F.lit(len(PARTS_FOLDER_PREFIX) + 1)))
-    return F.when(leaf.startswith(PARTS_FOLDER_PREFIX), name_in_folder).otherwise(leaf)
-
-
 def number_lines(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame:
-    """Add ``line_no``, counting from 1 within each file, without moving a file into one task.
+    """Add ``line_no``, from 1 in each file, to lines with a position. No task gets a whole file.
 
     A line's number is its place in its split plus the lengths of the file's earlier splits.
     ``splits`` (``split``, ``n_lines``, ``first_row_id``) saves the pass that measures them, and is
@@ -78,12 +70,11 @@ def number_lines(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame
         splits = lines.groupBy("position.split").agg(
             F.count("*").alias("n_lines"), F.min("position.row_id").alias("first_row_id")
         )
-    so_far = Window.partitionBy("split.file").orderBy("split")
+    so_far = Window.partitionBy("split.file_no").orderBy("split")
+    # Stored, so that Spark sees how small a row per split is, and broadcasts it.
     offsets = materialize(
         splits.withColumn("lines_before", F.sum("n_lines").over(so_far) - F.col("n_lines"))
     )
-    if offsets.count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     place = F.col("position.row_id") - F.col("first_row_id") + 1
     line_no = F.when(place.between(1, F.col("n_lines")), F.col("lines_before") + place).otherwise(
         F.raise_error("the files, or the way they are split, changed while they were numbered")
@@ -95,11 +86,10 @@ def number_lines(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """The paths of the text files at a file, folder or glob, in name order."""
-    part = re.compile(f"(/{PARTS_FOLDER_PREFIX}[^/]*)/[^/]*$")
-    return sorted({part.sub(r"\1", unquote(uri)) for uri in _text_files(spark, path).inputFiles()})
+    return list(dict.fromkeys(origin.file for origin in _origins(read_lines(spark, path))))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
+def fingerprint(spark: SparkSession, path: str | list[str]) -> str:
     """A digest of the names, sizes and modification times of files. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     count, digest = listing.agg(
@@ -114,7 +104,7 @@ def write_files(lines: DataFrame, folder: str) -> None:
     Each file is written in parts, in parallel, so a huge file does not wait for a single task.
     """
     line = F.col("raw_line")
-    opens_part = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
+    opens_part = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     # Readers drop a byte order mark at the start of a part, so a line's own needs a spare.
     protected = F.when(
         opens_part & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
@@ -129,10 +119,31 @@ def write_files(lines: DataFrame, folder: str) -> None:
     )
 
 
-def _text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", True).text(path)
-
-
-def _unescape(text: Column) -> Column:
-    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.when(text.contains("%"), decoded).otherwise(text)
+def _listing(lines: DataFrame) -> DataFrame:
+    """A row per physical file, so that paths are decoded once per file and not once per line."""
+    origins = _origins(lines)
+    file_numbers = {file: no for no, file in enumerate(sorted({o.file for o in origins}))}
+    columns = {
+        "file_path": [origin.uri for origin in origins],
+        "file_name": [origin.file_name for origin in origins],
+        "file_no": [file_numbers[origin.file] for origin in origins],
+        "part_no": range(len(origins)),
+    }
+    schema = "file_path string, file_name string, file_no int, part_no int"
+    listing = lines.sparkSession.createDataFrame(pa.table(columns), schema).select(
+        "file_path", "file_name", F.struct("file_no", "part_no").alias("_file")
+    )
+    return F.broadcast(listing) if len(origins) <= MAX_BROADCAST_FILES else listing
+
+
+def _origins(lines: DataFrame) -> list[_Origin]:
+    """The physical files behind some lines, in reading order."""
+    origins = []
+    for uri in lines.inputFiles():
+        path = unquote(uri)
+        if part := _PART_OF_FILE.fullmatch(path):
+            origin = _Origin(part["folder"], int(part["part_no"]), unquote(part["name"]), uri)
+        else:
+            origin = _Origin(path, 0, path.rpartition("/")[2], uri)
+        origins.append(origin)
+    return sorted(origins)

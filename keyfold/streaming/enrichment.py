@@ -11,7 +11,6 @@ from keyfold.operators.products import DEFAULT_LOCATION, last_locations
 from keyfold.sources.feeds import PURCHASES, TABLE_SCHEMAS
 from keyfold.sources.scratch import materialize
 from keyfold.sources.store import Draft, Store, Table
-from keyfold.sources.text import locate_lines
 from keyfold.streaming.runner import publish_stream
 
 USER_LOOKUP = Table(
@@ -48,7 +47,7 @@ def track_user_locations(
 
 
 def enrich_purchase_files(
-    purchase_text: DataFrame,
+    purchase_lines: DataFrame,
     users: DataFrame,
     output: str,
     *,
@@ -61,13 +60,13 @@ def enrich_purchase_files(
     """
     locations = materialize(last_locations(users))
 
-    def merge(draft: Draft, text: DataFrame) -> None:
-        [accepted] = screen(draft, {PURCHASES: locate_lines(text)}, strict)
+    def merge(draft: Draft, lines: DataFrame) -> None:
+        [accepted] = screen(draft, {PURCHASES: lines}, strict)
         bought = accepted.select(*PURCHASES.names)
         located = balanced_join(bought, locations, "user_id", "left", right_is_unique=True)
         draft.add(ENRICHED, fill_defaults(located, DEFAULT_LOCATION))
 
-    return publish_stream(purchase_text, output, "enrich_purchase_files", merge, interval)
+    return publish_stream(purchase_lines, output, "enrich_purchase_files", merge, interval)
 
 
 def settle_purchases(
@@ -101,8 +100,8 @@ def settle_purchases(
         pending = draft.read(WAITING).unionByName(bought)
         # The highest batch seen may be only partly delivered; all below it are complete.
         is_due = F.lit(False) if reached is None else F.col("batch_no") < reached - wait
+        draft.meanwhile(draft.replace, WAITING, pending.where(~is_due))
         _settle(draft, pending.where(is_due))
-        draft.replace(WAITING, pending.where(~is_due))
 
     both = union_tagged({"L": user_locations, "P": purchases})
     return publish_stream(both, output, f"settle_purchases(wait={wait})", merge, interval)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.jobs.reach import update_reach
+from keyfold.jobs.reach import ReachUpdate
 from keyfold.operators.joins import fill_defaults, union_tagged
 from keyfold.operators.products import DEFAULT_LOCATION, UNKNOWN
 from keyfold.sources.store import Draft, Table
@@ -54,6 +54,7 @@ def track_location_counts(
     """
 
     def merge(draft: Draft, arrived: DataFrame) -> None:
+        update = ReachUpdate(draft, arrived.where(F.col("source_tag") == "P"))
         listed = arrived.where(F.col("source_tag") == "L").select(*RESIDENCES.columns).distinct()
         known = draft.read(RESIDENCES)
         gained = draft.add(RESIDENCES, listed.join(known, RESIDENCES.columns, "left_anti"))
@@ -65,8 +66,7 @@ def track_location_counts(
         moves = gained.withColumn("sign", F.lit(1)).unionByName(
             newcomers.withColumns({"user_location": F.lit(UNKNOWN), "sign": F.lit(-1)})
         )
-        bought = arrived.where(F.col("source_tag") == "P")
-        update_reach(draft, bought, draft.read(RESIDENCES), moves)
+        update.finish(draft.read(RESIDENCES), moves)
 
     users = fill_defaults(user_locations.dropna(subset=["user_id"]), DEFAULT_LOCATION)
     both = union_tagged(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyfold.concurrency import map_concurrently
 from keyfold.sources import files
 from keyfold.sources.feeds import read_table
 from keyfold.sources.scratch import work_folder
@@ -33,12 +34,14 @@ def replay_tables(
     work = work_folder(spark)
     frames = {table: read_table(spark, data_dir, table) for table in tables}
     delivery = _delivery_of(list(frames.values()), order, deliveries)
-    streams = []
-    for table, frame in frames.items():
-        cut = frame.withColumn("delivery", delivery)
+
+    def prepare(table: str) -> DataFrame:
+        cut = frames[table].withColumn("delivery", delivery)
         cut.write.partitionBy("delivery").parquet(f"{work}/held/{table}")
         inbox = files.make_folder(spark, f"{work}/inbox/{table}")
-        streams.append(watch_table(spark, files.literal(inbox), table))
+        return watch_table(spark, files.literal(inbox), table)
+
+    streams = map_concurrently(spark, prepare, tables)
     for number in range(deliveries):
         for table in tables:
             name = f"{table}/delivery={number}"

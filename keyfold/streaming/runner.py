@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from keyfold.sources import files
 from keyfold.sources.feeds import TABLE_SCHEMAS
 from keyfold.sources.store import Draft, Store
-from keyfold.sources.text import with_origin
+from keyfold.sources.text import as_lines
 
 
 def watch_table(
@@ -20,8 +20,8 @@ def watch_table(
 
 
 def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream text files as they appear, in the form that ``locate_lines`` takes."""
-    return with_origin(_reader(spark, max_files).text(folder))
+    """Stream text files as they appear, with the columns of ``read_lines``."""
+    return as_lines(_reader(spark, max_files).text(folder))
 
 
 def publish_stream(
