@@ -1,9 +1,8 @@
 """Filling in unknown buyer locations from what the buyers bought.
 
-The model is multinomial naive Bayes. Each location's product mix is blended with the overall mix
-(Jelinek-Mercer smoothing), so a product that was never bought in a location is no evidence for it
-and needs no row. The model is thus a sparse table that is trained and applied with joins, however
-many products there are.
+The model is naive Bayes with Jelinek-Mercer smoothing, made sparse: a product is evidence only for
+the locations that hold a good share of its buyers. That drops the noise of products which sell
+everywhere, and leaves a table that is trained and applied with joins, at a few rows per purchase.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +18,12 @@ from keyfold.sources.store import Draft, Store, Table
 PLACEHOLDERS = ("", "unknown", "UNKNOWN")
 
 TEST_ONE_IN = 5
+
+# How much of what a buyer takes is assumed to follow their location, not the overall mix.
 LOCAL_SHARE = 0.3
 
+MIN_BUYER_SHARE = 0.1
+
 PRIORS = Table("priors", "user_location string, n_users bigint, n_links bigint")
 EVIDENCE = Table(
     "evidence",
@@ -93,7 +96,8 @@ def train(draft: Draft, network: Network, labelled: DataFrame) -> None:
             weight.alias("weight"),
         )
 
-    draft.add(EVIDENCE, products.withColumn("votes", F.transform("places", vote)))
+    notable = F.filter("places", lambda place: place.n_buyers >= MIN_BUYER_SHARE * products.n_buyers)
+    draft.add(EVIDENCE, products.withColumn("votes", F.transform(notable, vote)))
 
 
 def predict(model: Store, network: Network) -> DataFrame:

@@ -3,12 +3,20 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHUNK_ROWS = 250_000
 CHUNK_BYTES = 64 * 2**20
 
+TASKS_PER_MERGE = 1024
+
+
+def merge_group() -> Column:
+    """A number shared by neighbouring tasks, for merging their partial results in two steps."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+
 
 def map_chunks(
     frame: DataFrame, reduce: Callable[[pa.RecordBatch], pa.Table], schema: StructType

@@ -74,7 +74,7 @@ def communities(network: Network) -> DataFrame:
     community's ``n_items`` and ``n_members``.
     """
     member, item = network.member, network.item
-    anchors = network.links.groupBy(member).agg(F.min(item).alias("anchor"))
+    anchors = materialize(network.links.groupBy(member).agg(F.min(item).alias("anchor")))
     # Tying a member's items to one of them connects exactly what tying all pairs would.
     edges = network.send(anchors, member).select(F.col(item).alias("a"), F.col("anchor").alias("b"))
     labels = connected_components(edges.distinct()).withColumnRenamed("node", item)
@@ -125,14 +125,13 @@ def member_embeddings(network: Network, dimensions: int, hops: int) -> DataFrame
     axes = range(dimensions)
     signs = (f"if(xxhash64({axis}, `{network.item}`) < 0, -1, 1) * {VECTOR_UNIT}" for axis in axes)
     means = (f"int(sum(vector[{axis}]) div count(*))" for axis in axes)
-    summary = F.count("*").alias("degree"), F.array(*map(F.expr, means)).alias("vector")
+    mean = F.array(*map(F.expr, means)).alias("vector")
     side = network.member
-    vectors = network.links.withColumn("vector", F.array(*map(F.expr, signs)))
-    vectors = vectors.groupBy(side).agg(*summary)
+    received = network.links.withColumn("vector", F.array(*map(F.expr, signs)))
     for _ in range(hops - 1):
-        received, side = network.send(vectors.drop("degree"), side), network.other(side)
-        vectors = received.groupBy(side).agg(*summary)
-    return vectors
+        vectors = materialize(received.groupBy(side).agg(mean))
+        received, side = network.send(vectors, side), network.other(side)
+    return received.groupBy(side).agg(F.count("*").alias("degree"), mean)
 
 
 def top_companions(network: Network, n_leaders: int, n: int) -> DataFrame:

@@ -7,12 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.operators.chunks import map_chunks
+from keyfold.operators.chunks import map_chunks, merge_group
 from keyfold.operators.joins import union_tagged
 from keyfold.operators.ordering import aggregate_before
 from keyfold.operators.skew import shuffle_partitions
 
-MERGE_GROUPS = 1024
 RANGE_STRIDE = 4096
 
 
@@ -36,18 +35,15 @@ def fold_by_key(frame: DataFrame, key: str, value: str, fold: Fold) -> DataFrame
     Values are folded in the task that reads them, so only states are shuffled. These are merged in
     two steps, which spreads the states of a key that occurs in every task.
     """
-
-    def merged(states: str) -> Column:
-        return F.aggregate(F.collect_list(states), fold.start, fold.merge).alias(states)
-
+    merged = F.aggregate(F.collect_list("state"), fold.start, fold.merge).alias("state")
     return (
         _group_within_tasks(frame, key, value)
         .select(key, F.aggregate(value, fold.start, fold.add).alias("state"))
-        .withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        .withColumn("_group", merge_group())
         .groupBy(key, "_group")
-        .agg(merged("state"))
+        .agg(merged)
         .groupBy(key)
-        .agg(merged("state"))
+        .agg(merged)
     )
 
 
@@ -57,7 +53,7 @@ class GroupRule:
 
     ``scan`` maps the sorted array of one piece's rows to an array of result structs. If results
     can reach across pieces, ``is_open(result)`` marks those that might, and ``stitch`` maps the
-    ordered array of a group's open results to their final form.
+    ordered, non-empty array of a group's open results to an array of final results.
     """
 
     scan: Callable[[Column], Column]
@@ -74,25 +70,32 @@ def flat_map_groups(
 ) -> DataFrame:
     """Turn each group into zero or more rows: its keys and the fields of the rule's results.
 
-    ``piece`` cuts the order into ranges of bounded size, and must never fall as ``order`` rises.
-    Only one piece, or one group's open results, is ever held in memory.
+    ``piece`` cuts the order into ranges of bounded size; it must not be null, and never fall as
+    ``order`` rises. Only one piece, or one group's open results, is ever held in memory.
     """
     row = F.struct(order, *(name for name in frame.columns if name not in (*keys, order)))
-    results = (
+    scanned = (
         frame.groupBy(*keys, piece.alias("_piece"))
         .agg(F.sort_array(F.collect_list(row)).alias("_rows"))
-        .select(*keys, "_piece", F.posexplode(rule.scan(F.col("_rows"))).alias("_index", "_result"))
+        .select(*keys, "_piece", rule.scan(F.col("_rows")).alias("_results"))
     )
     if rule.is_open is None or rule.stitch is None:
-        return results.select(*keys, "_result.*")
-    is_open = rule.is_open(F.col("_result")).eqNullSafe(True)
-    stitched = (
-        results.where(is_open)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("_piece", "_index", "_result")))["_result"].alias("_open"))
-        .select(*keys, F.inline(rule.stitch(F.col("_open"))))
+        return scanned.select(*keys, F.inline("_results"))
+
+    def share(is_open: bool) -> Column:
+        chosen = F.filter("_results", lambda r: rule.is_open(r).eqNullSafe(True) == is_open)
+        return F.struct(F.lit(is_open).alias("_open"), chosen.alias("_share"))
+
+    # A group's open results meet in one place; the finished results of each piece stay apart.
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("_piece", "_share")))["_share"])
+    final = F.when(F.col("_open"), rule.stitch(F.col("_results"))).otherwise(F.col("_results"))
+    return (
+        scanned.select(*keys, "_piece", F.inline(F.array(share(True), share(False))))
+        .where(F.size("_share") > 0)
+        .groupBy(*keys, "_open", F.when(~F.col("_open"), F.col("_piece")))
+        .agg(in_order.alias("_results"))
+        .select(*keys, F.inline(final))
     )
-    return results.where(~is_open).select(*keys, "_result.*").unionByName(stitched)
 
 
 def paged_lists(
@@ -103,24 +106,8 @@ def paged_lists(
     Returns the keys, ``page_no`` from 1 and the page's array of ``values``. Repeats are kept, but
     travel as counts until their page is put together.
     """
-    if page_size < 1:
-        raise ValueError(f"page_size must be at least 1, got {page_size}")
-    counted = frame.groupBy(*keys, *order, value).agg(F.count("*").alias("_copies"))
-    placed = aggregate_before(counted, keys, [*order, value], "sum", "_copies", "_start")
-    placed = placed.fillna(0, "_start").withColumn("_end", F.col("_start") + F.col("_copies"))
-    first_page = F.expr(f"_start div {page_size} + 1")
-    last_page = F.expr(f"(_end - 1) div {page_size} + 1")
-    page_end = F.col("page_no") * page_size
-    on_page = F.least("_end", page_end) - F.greatest("_start", page_end - page_size)
-    entries = F.sort_array(
-        F.collect_list(F.struct("_start", value, on_page.cast("int").alias("_copies")))
-    )
-    values = F.flatten(F.transform(entries, lambda e: F.array_repeat(e[value], e["_copies"])))
-    return (
-        explode_range(placed, first_page, last_page, "page_no")
-        .groupBy(*keys, "page_no")
-        .agg(values.alias("values"))
-    )
+    entries = _page_entries(frame, keys, value, order, page_size)
+    return entries.groupBy(*keys, "page_no").agg(_page_values(F.col("_entry")).alias("values"))
 
 
 def cogroup_pages(
@@ -131,12 +118,9 @@ def cogroup_pages(
     Returns the key, ``page_no`` and one array per side, named after it and empty where the side has
     nothing on the page. A side that lacks the ``order`` columns is sorted by value alone.
     """
-    pages = paged_lists(union_tagged(sides, "_side"), [key, "_side"], value, order, page_size)
-    return pages.groupBy(key, "page_no").agg(
-        *(
-            F.flatten(F.collect_list(F.when(F.col("_side") == side, F.col("values")))).alias(side)
-            for side in sides
-        )
+    entries = _page_entries(union_tagged(sides, "_side"), [key, "_side"], value, order, page_size)
+    return entries.groupBy(key, "page_no").agg(
+        *(_page_values(F.when(F.col("_side") == s, F.col("_entry"))).alias(s) for s in sides)
     )
 
 
@@ -155,6 +139,29 @@ def explode_range(
     return strides.withColumn(name, F.explode(stride)).drop("_stride")
 
 
+def _page_entries(
+    frame: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], page_size: int
+) -> DataFrame:
+    """A row for each run of equal values and each page it reaches, with its copies on that page."""
+    if page_size < 1:
+        raise ValueError(f"page_size must be at least 1, got {page_size}")
+    counted = frame.groupBy(*keys, *order, value).agg(F.count("*").alias("_copies"))
+    placed = aggregate_before(counted, keys, [*order, value], "sum", "_copies", "_start")
+    placed = placed.fillna(0, "_start").withColumn("_end", F.col("_start") + F.col("_copies"))
+    first_page = F.expr(f"_start div {page_size} + 1")
+    last_page = F.expr(f"(_end - 1) div {page_size} + 1")
+    page_end = F.col("page_no") * page_size
+    copies = F.least("_end", page_end) - F.greatest("_start", page_end - page_size)
+    entry = F.struct("_start", F.col(value).alias("value"), copies.cast("int").alias("copies"))
+    pages = explode_range(placed, first_page, last_page, "page_no")
+    return pages.select(*keys, "page_no", entry.alias("_entry"))
+
+
+def _page_values(entry: Column) -> Column:
+    entries = F.sort_array(F.collect_list(entry))
+    return F.flatten(F.transform(entries, lambda e: F.array_repeat(e.value, e.copies)))
+
+
 def _group_within_tasks(frame: DataFrame, key: str, value: str) -> DataFrame:
     """Pack each task's values into per-key arrays of bounded length, without a shuffle."""
 

@@ -124,8 +124,8 @@ def jumps(points: DataFrame) -> DataFrame:
     return look_back(points, 1, since_previous).where(F.col("previous_tick").isNotNull())
 
 
-def constant_runs(points: DataFrame) -> DataFrame:
-    """The longest stretches of consecutive points with the same reading, single points included.
+def constant_runs(points: DataFrame, min_points: int = 2) -> DataFrame:
+    """The longest stretches of at least ``min_points`` consecutive points with the same reading.
 
     Runs are found per block. Only a block's first and last run can go on in another block.
     """
@@ -133,13 +133,16 @@ def constant_runs(points: DataFrame) -> DataFrame:
     def single(point: Column) -> Column:
         return _run(point.tick, point.tick, F.lit(1), point.reading, F.lit(True), F.lit(True))
 
-    rule = GroupRule(
-        scan=lambda block: _merge_neighbours(F.transform(block, single)),
-        is_open=lambda run: run.open_start | run.open_end,
-        stitch=_merge_neighbours,
-    )
+    def is_open(run: Column) -> Column:
+        return run.open_start | run.open_end
+
+    def scan(block: Column) -> Column:
+        runs = _merge_neighbours(F.transform(block, single))
+        return F.filter(runs, lambda run: is_open(run) | (run.n_points >= min_points))
+
+    rule = GroupRule(scan, is_open, stitch=_merge_neighbours)
     runs = flat_map_groups(points, ["series_name"], "tick", period_of(BLOCK_TICKS), rule)
-    return runs.drop("open_start", "open_end")
+    return runs.where(F.col("n_points") >= min_points).drop("open_start", "open_end")
 
 
 def arrival_audit(readings: DataFrame, arrival: str = "seq") -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MERGE_GROUPS = 256
+from keyfold.operators.chunks import merge_group
 
 
 def distinct_sketch(value: Column | str, log_size: int = 12) -> Column:
@@ -41,7 +41,7 @@ def frequent_keys(frame: DataFrame, key: str, share: float) -> DataFrame:
     tracked = math.ceil(11 / share)
     partial = (
         frame.where(F.col(key).isNotNull())
-        .select(F.col(key).alias("item"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        .select(F.col(key).alias("item"), merge_group().alias("group"))
         .groupBy("group")
         .agg(
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),

@@ -39,7 +39,7 @@ FROM {sql.POINTS}
 
 def flat_map_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of two or more points in which a series' reading stays the same."""
-    return series.constant_runs(_points(spark, data_dir)).where(F.col("n_points") >= 2)
+    return series.constant_runs(_points(spark, data_dir))
 
 
 FLAT_MAP_GROUPS_SQL = f"""

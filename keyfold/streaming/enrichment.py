@@ -87,15 +87,14 @@ def settle_purchases(
     def merge(draft: Draft, arrived: DataFrame) -> None:
         listed = arrived.where(F.col("source_tag") == "L").select(*USER_HISTORY.columns)
         bought = arrived.where(F.col("source_tag") == "P").select(*WAITING.columns)
-        lowest, highest = listed.agg(F.min("batch_no"), F.max("batch_no")).first()
+        latest = draft.add(USER_HISTORY, one_per_key(listed, ["user_id", "batch_no"], "seq"))
+        lowest, highest = latest.agg(F.min("batch_no"), F.max("batch_no")).first()
         reached = draft.note.get("user_batch_no")
         if highest is not None:
             if reached is not None and lowest < reached:
                 raise ValueError(f"user records of batch {lowest} came after batch {reached}")
             reached = highest
         draft.note.update(user_batch_no=reached, wait=wait)
-        known = listed.dropna(subset=["user_id"])
-        draft.add(USER_HISTORY, one_per_key(known, ["user_id", "batch_no"], "seq"))
 
         pending = draft.read(WAITING).unionByName(bought)
         # The highest batch seen may be only partly delivered; all below it are complete.

@@ -84,13 +84,15 @@ def test_jumps(points, by_name):
     ]
 
 
-def test_constant_runs(points, by_name):
+@pytest.mark.parametrize("min_points", [1, 3])
+def test_constant_runs(points, by_name, min_points):
     expected = []
     for name, listed in by_name.items():
         for reading, run in groupby(listed, key=lambda point: point[1]):
             ticks = [tick for tick, _ in run]
-            expected.append((name, ticks[0], ticks[-1], len(ticks), reading))
-    assert rows(series.constant_runs(points)) == expected
+            if len(ticks) >= min_points:
+                expected.append((name, ticks[0], ticks[-1], len(ticks), reading))
+    assert rows(series.constant_runs(points, min_points)) == expected
 
 
 def test_trends_match_exact_fractions(points, by_name):
