@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.jobs import incremental, ingest, product_reports, series_report, tables, top_lists
+from keyfold.jobs.export import export_table
 from keyfold.jobs.runner import MalformedInputError
 from keyfold.models import locations, recommendations
 from keyfold.plans.catalog import QUERIES
@@ -42,7 +43,7 @@ def load_text(
     separator: str = feeds.PURCHASES.separator,
     strict: bool = False,
 ) -> DataFrame:
-    """Load delimited text into a typed table; fields are given as "name type [at position], ..."."""
+    """Load delimited text into a typed table; its fields are: name type [at position], ..."""
     layout = Layout.of("lines", separator, fields)
     return ingest.load_table(spark, path, output, layout, strict=strict)
 
@@ -69,9 +70,9 @@ def audit_feeds(
     return ingest.audit_lines(spark, given, output)
 
 
-def export_tallies(tallies: DataFrame, output: str) -> DataFrame:
-    """Write a table of tallies as "key,amount" text, in a folder per batch."""
-    return ingest.export_text(tallies, feeds.TALLIES, output, "batch_no")
+def export_tallies(spark: SparkSession, tallies: str, output: str) -> DataFrame:
+    """Write a Parquet table of tallies as "key,amount" text, in a folder per batch."""
+    return export_table(spark, tallies, output, feeds.TALLIES, "batch_no")
 
 
 def _table(name: str) -> Reader:
@@ -96,7 +97,7 @@ JOBS: dict[Callable[..., Any], dict[str, Reader]] = {
     series_report.report_sorted_series: {},
     load_text: {},
     audit_feeds: {},
-    export_tallies: {"tallies": _table("tallies")},
+    export_tallies: {},
     incremental.start_locations: {"users": _table("user_locations")},
     incremental.update_locations: {},
     incremental.start_totals: {"tallies": _table("tallies")},

@@ -30,7 +30,12 @@ def start_locations(users: DataFrame, output: str) -> Store:
 
 
 def update_locations(
-    spark: SparkSession, users: str, output: str, *, strict: bool = False, max_files: int | None = None
+    spark: SparkSession,
+    users: str,
+    output: str,
+    *,
+    strict: bool = False,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Upsert new user files into the table of current locations; a user's last line wins."""
 
@@ -45,11 +50,17 @@ def update_locations(
 def start_totals(tallies: DataFrame, output: str) -> Store:
     """Start the table of totals per key from tally records."""
     totals = totals_by_key(tallies, ["tally_key"], "amount")
-    return start_table(Store(tallies.sparkSession, output), "totals", lambda d: d.add(TOTALS, totals))
+    store = Store(tallies.sparkSession, output)
+    return start_table(store, "totals", lambda d: d.add(TOTALS, totals))
 
 
 def update_totals(
-    spark: SparkSession, tallies: str, output: str, *, strict: bool = False, max_files: int | None = None
+    spark: SparkSession,
+    tallies: str,
+    output: str,
+    *,
+    strict: bool = False,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Add the amounts in new tally files to the stored totals per key."""
 
@@ -68,7 +79,12 @@ def start_series(readings: DataFrame, output: str) -> Store:
 
 
 def update_series(
-    spark: SparkSession, readings: str, output: str, *, strict: bool = False, max_files: int | None = None
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    *,
+    strict: bool = False,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Upsert new, late and corrected readings; each stored file is sorted by series and tick."""
 
@@ -76,7 +92,8 @@ def update_series(
         draft.add(POINTS, to_points(with_position(lines), "position"))
 
     store = Store(spark, output)
-    apply_new_files(store, "series", {READINGS: readings}, merge, strict=strict, max_files=max_files)
+    inputs = {READINGS: readings}
+    apply_new_files(store, "series", inputs, merge, strict=strict, max_files=max_files)
     return store.read(POINTS)
 
 
@@ -99,7 +116,7 @@ def update_product_locations(
     strict: bool = False,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Update each product's number of buyer locations; a user who moves takes past purchases along."""
+    """Update each product's number of buyer locations; a move applies to past purchases too."""
 
     def merge(draft: Draft, listed: DataFrame, bought: DataFrame) -> None:
         update = reach.ReachUpdate(draft, bought)

@@ -1,16 +1,14 @@
-"""Moving feeds between delimited text and typed tables, and auditing the text."""
+"""Loading delimited text into typed tables, and auditing it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.text import breaks_line, format_line
-from keyfold.jobs.runner import describe_inputs, run_report
-from keyfold.sources import files
+from keyfold.jobs.runner import publish_once, run_report
 from keyfold.sources.layouts import Layout
-from keyfold.sources.store import Draft, Store, Table
+from keyfold.sources.store import Draft, Table
 from keyfold.sources.text import number_lines, read_lines, with_position
 
 FAILING_LINES = Table(
@@ -38,48 +36,14 @@ def audit_lines(spark: SparkSession, inputs: Mapping[Layout, str], output: str)
 
     Also publishes ``file_counts``, the accepted and rejected lines per file. The text is read once.
     """
-    store = Store(spark, output)
-    note = {"job": "audit_lines", "inputs": describe_inputs(spark, inputs)}
-    if store.note != note:
-        with store.commit(note, fresh=True) as draft:
-            checked = (_check(layout, read_lines(spark, path)) for layout, path in inputs.items())
-            findings = draft.stage(_condense(reduce(DataFrame.unionByName, checked)))
-            draft.meanwhile(draft.add, FILE_COUNTS, _count_by_file(findings))
-            draft.add(FAILING_LINES, _number_failures(findings))
-    return store.read(FAILING_LINES)
-
-
-def export_text(rows: DataFrame, layout: Layout, output: str, *folder_by: str) -> DataFrame:
-    """Write rows as text that :func:`load_table` reads back unchanged, and return the lines.
-
-    The lines go to ``text``, in a folder per value of the ``folder_by`` columns. Rows that the format
-    cannot hold go to ``quarantine``, with the reason.
-    """
-    return _publish_text(layout.render(rows), output, "export_text", folder_by)
-
 
-def publish_lines(rows: DataFrame, template: str, output: str) -> DataFrame:
-    """Write one formatted line per row to ``text``, and return the lines.
+    def write(draft: Draft) -> None:
+        checked = (_check(layout, read_lines(spark, path)) for layout, path in inputs.items())
+        findings = draft.stage(_condense(reduce(DataFrame.unionByName, checked)))
+        draft.meanwhile(draft.add, FILE_COUNTS, _count_by_file(findings))
+        draft.add(FAILING_LINES, _number_failures(findings))
 
-    Rows with a null in the template, or that would not stay one line, go to ``quarantine``.
-    """
-    line = format_line(template)
-    reason = F.when(line.isNull(), "null_value").when(breaks_line(line), "reserved_character")
-    rendered = rows.withColumns({"raw_line": line, "reason": reason})
-    return _publish_text(rendered, output, "publish_lines", ())
-
-
-def _publish_text(rendered: DataFrame, output: str, job: str, folder_by: Sequence[str]) -> DataFrame:
-    refused = rendered.where(F.col("reason").isNotNull()).drop("raw_line")
-    lines = rendered.where(F.col("reason").isNull()).select(*folder_by, "raw_line")
-    store = Store(rendered.sparkSession, output)
-    with store.commit({"job": job}, fresh=True) as draft:
-        draft.add(Table.like("quarantine", refused), refused)
-        lines.write.partitionBy(*folder_by).text(draft.path("text"))
-    folder = files.literal(store.path("text"))
-    if not files.matching(store.spark, f"{folder}/[!_]*"):
-        return lines.limit(0)
-    return store.spark.read.schema(lines.schema).text(folder).select(*lines.columns)
+    return publish_once(spark, "audit_lines", inputs, output, write).read(FAILING_LINES)
 
 
 def _check(layout: Layout, lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Per-product reports over tab-separated user and purchase files.
 
-Each job publishes a ``result`` table, any report lines as text in ``report``, and the ``quarantine``
-of rejected lines, and returns the table's rows. :mod:`keyfold.operators.products` says how the four
-reports differ.
+Each job publishes a ``result`` table, any report lines as text in ``report``, and the
+``quarantine`` of rejected lines, and returns the table's rows. :mod:`keyfold.operators.products`
+says how the four reports differ.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +71,7 @@ def report_buyer_counts(
 def report_known_locations(
     spark: SparkSession, users: str, purchases: str, output: str, *, strict: bool = False
 ) -> DataFrame:
-    """Count each product's distinct locations among listed buyers, checking every purchase field."""
+    """Count each product's distinct locations among listed buyers, checking every field."""
 
     def write(draft: Draft, listed: DataFrame, bought: DataFrame) -> None:
         draft.add(KNOWN_LOCATION_COUNTS, products.known_location_counts(bought, listed))

@@ -1,13 +1,14 @@
 """Keeping each product's number of distinct buyer locations current as its inputs change.
 
 A distinct count cannot be updated on its own, so the ``support`` table counts the purchases behind
-each product and location. New purchases and moving users adjust those counts, and the report changes
-only where one of them starts or stops being zero.
+each product and location. New purchases and moving users adjust those counts, and the report
+changes only where one of them starts or stops being zero.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.operators.joins import balanced_join, join_with_defaults
 from keyfold.operators.products import DEFAULT_LOCATION
 from keyfold.sources.store import Draft, Table
@@ -22,10 +23,10 @@ REACH = Table("reach", "product_id string, n_locations bigint", key=("product_id
 
 
 class ReachUpdate:
-    """One update of the report. The new purchases are stored while the caller works out the moves."""
+    """One update of the report. It stores the purchases while the caller works out the moves."""
 
     def __init__(self, draft: Draft, purchases: DataFrame) -> None:
-        pairs = purchases.select(*BUYERS.columns).dropna(subset=["product_id"]).distinct()
+        pairs = purchases.select(*BUYERS.columns).where(present("product_id")).distinct()
         self._draft = draft
         self._earlier = draft.read(BUYERS)
         self._new = draft.meanwhile(draft.add, BUYERS, pairs)

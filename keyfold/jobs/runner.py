@@ -33,12 +33,31 @@ def screen(draft: Draft, feeds: Mapping[Layout, DataFrame], strict: bool) -> lis
     return list(good)
 
 
-def describe_inputs(spark: SparkSession, inputs: Mapping[Layout, str]) -> dict[str, Any]:
-    """A description for a version's note that changes whenever a layout or an input file does."""
+def publish_once(
+    spark: SparkSession,
+    job: str,
+    inputs: Mapping[Layout, str],
+    output: str,
+    write: Callable[[Draft], Any],
+    **settings: Any,
+) -> Store:
+    """Publish ``write(draft)`` as a version of ``output`` that stands on its own.
+
+    Nothing is done if the latest version already comes from the same files, layouts and settings.
+    """
     if not inputs or not all(inputs.values()):
         raise ValueError("an input path is required")
-    feeds = {repr(layout): path for layout, path in inputs.items()}
-    return {"feeds": feeds, "fingerprint": fingerprint(spark, list(inputs.values()))}
+    store = Store(spark, output)
+    note = {
+        "job": job,
+        "inputs": [{"path": path, "layout": repr(layout)} for layout, path in inputs.items()],
+        "fingerprint": fingerprint(spark, list(inputs.values())),
+        **settings,
+    }
+    if store.note != note:
+        with store.commit(note, fresh=True) as draft:
+            write(draft)
+    return store
 
 
 def run_report(
@@ -51,21 +70,17 @@ def run_report(
     strict: bool,
     **settings: Any,
 ) -> Store:
-    """Publish ``write(draft, *accepted_lines)`` as a version of ``output`` that stands on its own.
+    """Read and screen each input, and publish ``write(draft, *accepted_lines)`` once."""
 
-    Nothing is done if the latest version already comes from the same files and settings.
-    """
-    store = Store(spark, output)
-    note = {"job": job, "inputs": describe_inputs(spark, inputs), "strict": strict, **settings}
-    if store.note != note:
-        with store.commit(note, fresh=True) as draft:
-            feeds = {layout: read_lines(spark, path) for layout, path in inputs.items()}
-            write(draft, *screen(draft, feeds, strict))
-    return store
+    def from_text(draft: Draft) -> None:
+        feeds = {layout: read_lines(spark, path) for layout, path in inputs.items()}
+        write(draft, *screen(draft, feeds, strict))
+
+    return publish_once(spark, job, inputs, output, from_text, strict=strict, **settings)
 
 
 def start_table(store: Store, job: str, write: Callable[[Draft], Any]) -> Store:
-    """Publish ``write(draft)`` as the first version of an incremental job's output, if it has none."""
+    """Publish ``write(draft)`` as the first version of an output, unless it has one."""
     if not store.version:
         with store.commit({"job": job, "files": []}) as draft:
             write(draft)
@@ -88,13 +103,13 @@ def apply_new_files(
     """
     if max_files is not None and max_files < 1:
         raise ValueError(f"max_files must be at least 1, got {max_files}")
-    applied = {file for note in store.notes() for file in note.get("files", [])}
+    applied = set(store.note.get("files", []))
     feeds, taken = {}, []
     for layout, path in inputs.items():
         new = [file for file in list_files(store.spark, path) if file not in applied][:max_files]
         feeds[layout] = read_lines(store.spark, [files.literal(file) for file in new])
         taken += new
     if taken:
-        with store.commit({"job": job, "files": taken}) as draft:
+        with store.commit({"job": job, "files": sorted(applied.union(taken))}) as draft:
             merge(draft, *screen(draft, feeds, strict))
     return store

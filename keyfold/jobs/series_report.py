@@ -17,7 +17,7 @@ SERIES = Table("result", "series_name string, n_points bigint, points string")
 def report_sorted_series(
     spark: SparkSession, readings: str, output: str, *, strict: bool = False
 ) -> DataFrame:
-    """Write each series as one line in time order; a later line for a tick corrects an earlier one."""
+    """Write each series as one line in time order; the last line for a tick wins."""
 
     def write(draft: Draft, lines: DataFrame) -> None:
         points = series.to_points(with_position(lines), "position")

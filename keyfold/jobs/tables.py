@@ -1,27 +1,29 @@
 """Jobs over record tables that keep what they compute: sorted copies, top lists and sketches."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.operators.products import with_last_location
 from keyfold.operators.ranking import top_distinct
 from keyfold.operators.sketches import distinct_sketch, distinct_to_date
-from keyfold.sources.store import Store, Table
+from keyfold.sources import files
+from keyfold.sources.store import Store
 
 # 16,384 hashes: at most 128 KB per sketch, for a relative standard error of 0.8%.
 BUYER_SKETCH_LOG_SIZE = 14
 
 
-def publish_table(rows: DataFrame, output: str, job: str) -> DataFrame:
+def publish_table(rows: DataFrame, output: str, job: str, *folder_by: str) -> DataFrame:
     """Publish rows as the ``result`` table of a new version, and return them as stored.
 
     Partitions become files in their order, so sorted rows give files that are sorted in name order.
+    Each value of the ``folder_by`` columns gets a folder of its own.
     """
-    table = Table.like("result", rows)
     store = Store(rows.sparkSession, output)
     with store.commit({"job": job}, fresh=True) as draft:
-        draft.add(table, rows)
-    return store.read(table)
+        rows.write.partitionBy(*folder_by).parquet(draft.path("result"))
+    stored = store.spark.read.schema(rows.schema).parquet(files.literal(store.path("result")))
+    return stored.select(*rows.columns)
 
 
 def store_top_lists(weights: DataFrame, output: str, n: int = 10) -> DataFrame:
@@ -30,16 +32,16 @@ def store_top_lists(weights: DataFrame, output: str, n: int = 10) -> DataFrame:
     Any range of batches can then be ranked by :func:`keyfold.operators.ranking.merge_top_lists`.
     """
     lists = top_distinct(weights, n, "weight", "seq", within=["batch_no"])
-    return publish_table(lists, output, "top_lists")
+    return publish_table(lists, output, "top_lists", "batch_no")
 
 
 def store_buyer_sketches(purchases: DataFrame, users: DataFrame, output: str) -> DataFrame:
     """Store one sketch of the distinct buyers of each location and batch."""
-    buyers = purchases.select("user_id", "batch_no").dropna(subset=["user_id"])
+    buyers = purchases.select("user_id", "batch_no").where(present("user_id"))
     sketches = (
         with_last_location(buyers, users)
         .groupBy("user_location", "batch_no")
-        .agg(distinct_sketch(F.col("user_id"), BUYER_SKETCH_LOG_SIZE).alias("buyers"))
+        .agg(distinct_sketch("user_id", BUYER_SKETCH_LOG_SIZE).alias("buyers"))
     )
     return publish_table(sketches, output, "buyer_sketches")
 

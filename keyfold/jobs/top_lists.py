@@ -52,7 +52,7 @@ def report_top_weights(
 def report_top_records(
     spark: SparkSession, weights: str, output: str, *, n: int = 10, strict: bool = False
 ) -> DataFrame:
-    """List the n highest distinct weights twice: with the last whole record, and with all of them."""
+    """List the n highest distinct weights twice: with the last whole record, and with all."""
 
     def write(draft: Draft, lines: DataFrame) -> None:
         record = F.rtrim("raw_line", F.lit(WEIGHTS.separator)).alias("record_text")
@@ -80,7 +80,7 @@ def report_top_records(
 def report_top_name_totals(
     spark: SparkSession, weights: str, output: str, *, n: int = 10, strict: bool = False
 ) -> DataFrame:
-    """List the n highest distinct weight totals twice: with the smallest name, and with all names."""
+    """List the n highest distinct weight totals twice: with the smallest name, and with all."""
 
     def write(draft: Draft, lines: DataFrame) -> None:
         tied = draft.stage(top_with_ties(totals_by_key(lines, ["cat_name"], "weight"), n, "total"))

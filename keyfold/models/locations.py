@@ -55,7 +55,7 @@ def infer_locations(purchases: DataFrame, users: DataFrame, output: str) -> Data
 
 
 def assign_cohorts(network: Network, users: DataFrame) -> DataFrame:
-    """Each buyer's ``n_links``, last ``user_location`` and ``cohort``, which a hash of the id fixes."""
+    """Each buyer's ``n_links``, last ``user_location`` and ``cohort``, fixed by their id."""
     label = F.col("user_location")
     cohort = (
         F.when(label.isNull() | label.isin(*PLACEHOLDERS), "unlabelled")
@@ -96,7 +96,8 @@ def train(draft: Draft, network: Network, labelled: DataFrame) -> None:
             weight.alias("weight"),
         )
 
-    notable = F.filter("places", lambda place: place.n_buyers >= MIN_BUYER_SHARE * products.n_buyers)
+    enough = MIN_BUYER_SHARE * products.n_buyers
+    notable = F.filter("places", lambda place: place.n_buyers >= enough)
     draft.add(EVIDENCE, products.withColumn("votes", F.transform(notable, vote)))
 
 

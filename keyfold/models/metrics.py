@@ -10,6 +10,6 @@ logger = logging.getLogger(__name__)
 
 
 def report_metrics(draft: Draft, metrics: DataFrame) -> None:
-    """Log a single row of metrics, and keep it as ``metrics`` in the note of the model's version."""
+    """Log a single row of metrics, and keep it as ``metrics`` in the version's note."""
     draft.note["metrics"] = metrics.first().asDict()
     logger.info("%s: %s", draft.note["job"], draft.note["metrics"])

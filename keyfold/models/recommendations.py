@@ -10,6 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.models.clustering import cluster_directions
 from keyfold.models.metrics import report_metrics
 from keyfold.operators.graph import Network, member_embeddings
@@ -41,7 +42,7 @@ def recommend_products(
 
     The baseline offers every user the overall best sellers that they have not bought.
     """
-    rows = purchases.dropna(subset=["user_id", "product_id"])
+    rows = purchases.where(present("user_id", "product_id"))
     last_batch = rows.agg(F.max("batch_no")).first()[0] or 0
     is_history = F.col("batch_no") <= last_batch - held_out_batches
     history = Network(buyer_links(rows.where(is_history)), "user_id", "product_id")
@@ -81,12 +82,11 @@ class Charts:
         order = [F.asc("segment"), F.desc("count"), F.asc("product_id")]
         self._bought = history.links
         self._slots = materialize(number_rows(sales, order, "slot"))
-        self._extents = materialize(
-            self._slots.groupBy("segment").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
-        )
+        ends = F.min("slot").alias("first"), F.max("slot").alias("last")
+        self._extents = materialize(self._slots.groupBy("segment").agg(*ends))
 
     def best_unbought(self, users: DataFrame, n: int) -> DataFrame:
-        """Each user's first ``n`` unbought products, from their segment's chart and then everybody's.
+        """Each user's first ``n`` unbought products in their segment's chart, then everybody's.
 
         A user with d products finds n others within a chart's first d + n slots, so reading that
         far is exact, and costs no more than the history plus n rows per user.
@@ -117,8 +117,10 @@ class Charts:
         return top_rows(unbought, n, [F.asc("slot")], within=["user_id"]).drop("slot")
 
 
-def hit_rates(wanted: DataFrame, users: DataFrame, lists: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Of the known users who went on to buy something new, the share whose list held such a product."""
+def hit_rates(
+    wanted: DataFrame, users: DataFrame, lists: DataFrame, baseline: DataFrame
+) -> DataFrame:
+    """Of the known users who went on to buy something new, the share whose list foresaw it."""
     offers = union_tagged({"model": lists, "baseline": baseline})
     hits = (
         wanted.join(offers, ["user_id", "product_id"], "left")

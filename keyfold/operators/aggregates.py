@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
+
 Keep = Literal["first", "last"]
 
 
@@ -32,9 +34,11 @@ def one_per_key(
     return groups.agg(choose(F.struct(*values), order).alias("_row")).select(*keys, "_row.*")
 
 
-def totals_by_key(frame: DataFrame, keys: Sequence[str], value: str, name: str = "total") -> DataFrame:
+def totals_by_key(
+    frame: DataFrame, keys: Sequence[str], value: str, name: str = "total"
+) -> DataFrame:
     """Sum a value per key, ignoring rows where either is null. Integers are summed in 64 bits."""
-    return frame.dropna(subset=[*keys, value]).groupBy(*keys).agg(F.sum(value).alias(name))
+    return frame.where(present(*keys, value)).groupBy(*keys).agg(F.sum(value).alias(name))
 
 
 def gather_text(
@@ -82,6 +86,7 @@ def gather_set(
 
     Repeats are removed across the cluster first, so a key's task sees only what it returns.
     """
+    ascending = F.sort_array(F.collect_list(value))
     return (
         frame.groupBy(*keys, value)
         .agg(F.count("*").alias("n_rows"))
@@ -89,8 +94,6 @@ def gather_set(
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.count(value).alias(count_name),
-            F.array_join(F.sort_array(F.collect_list(value)).cast("array<string>"), separator).alias(
-                name
-            ),
+            F.array_join(ascending.cast("array<string>"), separator).alias(name),
         )
     )

@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for move in reversed(moves):
         onward = labels.select(F.col("node").alias("target"), F.col("target").alias("onward"))
         followed = balanced_join(move, onward, "target", "left", right_is_unique=True)
-        labels = materialize(followed.select("node", F.coalesce("onward", "target").alias("target")))
+        final = F.coalesce("onward", "target").alias("target")
+        labels = materialize(followed.select("node", final))
     return labels.withColumnRenamed("target", "component")
 
 

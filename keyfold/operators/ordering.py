@@ -5,10 +5,11 @@ slice with a summary of the slices before it. Spark samples the range bounds ane
 evaluation, so the slices are stored before they are used twice.
 """
 
+import json
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyfold.sources.scratch import checkpoint, materialize
@@ -20,6 +21,11 @@ _RUNNING = {
 }
 
 
+def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The window of a key's rows before the current one. Use it only on keys of bounded size."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sort by a unique order and number all rows from 1. The result is still in that order."""
     sliced = checkpoint(
@@ -28,12 +34,14 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFra
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     # One row per shuffle partition, whatever the size of the table.
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_size"), F.max("_id").alias("_last"))
-    last_number = F.sum("_size").over(Window.orderBy("_slice"))
-    shifts = sizes.select("_slice", (last_number - F.col("_last")).alias("_shift"))
-    return sliced.join(F.broadcast(shifts), "_slice").select(
-        (F.col("_id") + F.col("_shift")).alias(name), *frame.columns
-    )
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.max("_id")).collect())
+    shifts, numbered = {}, 0
+    for slice_no, size, last_id in slices:
+        numbered += size
+        shifts[slice_no] = numbered - last_id
+    by_slice = [shifts.get(slice_no) for slice_no in range(max(shifts, default=0) + 1)]
+    shift = F.get(F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>"), "_slice")
+    return sliced.select((F.col("_id") + shift).alias(name), *frame.columns)
 
 
 def aggregate_before(
@@ -53,7 +61,7 @@ def aggregate_before(
         frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     key = F.struct(*keys)
-    earlier_slices = _earlier(Window.partitionBy("_key").orderBy("_into"))
+    earlier_slices = earlier_rows(["_key"], ["_into"])
     # Only a slice's first key can have rows before the slice: at most one row per partition.
     carried = (
         sliced.groupBy(key.alias("_key"), F.col("_slice").alias("_into"))
@@ -61,14 +69,10 @@ def aggregate_before(
         .withColumn("_carried", aggregate("_carried").over(earlier_slices))
         .where(F.col("_carried").isNotNull())
     )
-    earlier_rows = _earlier(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    earlier_in_slice = earlier_rows([*keys, "_slice"], order)
     continues = (F.col("_slice") == F.col("_into")) & (key == F.col("_key"))
     return (
-        sliced.withColumn(name, aggregate(value).over(earlier_rows))
+        sliced.withColumn(name, aggregate(value).over(earlier_in_slice))
         .join(F.broadcast(carried), continues, "left")
         .select(*frame.columns, combine(F.col(name), F.col("_carried")).alias(name))
     )
-
-
-def _earlier(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -11,21 +11,24 @@ A user may be unlisted, or listed several times. The per-product reports treat t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.operators.aggregates import gather_set, one_per_key
 from keyfold.operators.joins import balanced_join, join_with_defaults, lookup_join, union_tagged
 
 UNKNOWN = "unknown"
 DEFAULT_LOCATION = {"user_location": UNKNOWN}
 
+LINK = ("user_id", "product_id")
+
 
 def buyer_links(purchases: DataFrame) -> DataFrame:
     """The distinct, non-null pairs of ``user_id`` and ``product_id``."""
-    return purchases.select("user_id", "product_id").dropna().distinct()
+    return purchases.select(*LINK).where(present(*LINK)).distinct()
 
 
 def last_locations(users: DataFrame, order: str = "seq") -> DataFrame:
     """Each user's ``user_location``, possibly null, in their last row."""
-    listed = users.select("user_id", "user_location", order).dropna(subset=["user_id"])
+    listed = users.select("user_id", "user_location", order).where(present("user_id"))
     return one_per_key(listed, ["user_id"], order, with_order=False)
 
 
@@ -47,7 +50,7 @@ def location_counts(purchases: DataFrame, users: DataFrame) -> DataFrame:
 
 def location_sets(purchases: DataFrame, users: DataFrame, order: str = "seq") -> DataFrame:
     """Each product's distinct buyer ``locations``, by their last rows, and ``n_locations``."""
-    sales = purchases.select("product_id", "user_id").dropna(subset=["product_id"])
+    sales = purchases.select("product_id", "user_id").where(present("product_id"))
     sets = gather_set(
         with_last_location(sales, users, order),
         ["product_id"],
@@ -61,7 +64,7 @@ def location_sets(purchases: DataFrame, users: DataFrame, order: str = "seq") ->
 
 def known_location_counts(purchases: DataFrame, users: DataFrame) -> DataFrame:
     """``n_locations`` of listed buyers only; a product without such a buyer has no row."""
-    known = _residences(users.dropna(subset=["user_location"]))
+    known = _residences(users.where(present("user_location")))
     located = balanced_join(_pairs(purchases), known, "user_id", skew_like=purchases)
     return located.groupBy("product_id").agg(F.count_distinct("user_location").alias("n_locations"))
 
@@ -73,7 +76,8 @@ def buyer_counts(purchases: DataFrame) -> DataFrame:
 
 def compare_reports(purchases: DataFrame, users: DataFrame) -> DataFrame:
     """The numbers of all four per-product reports, from a single join."""
-    rows = union_tagged({"any": users.select("user_id", "user_location"), "last": last_locations(users)})
+    listed = users.select("user_id", "user_location")
+    rows = union_tagged({"any": listed, "last": last_locations(users)})
     residences = rows.groupBy("user_id", "user_location").agg(
         F.bool_or(F.col("source_tag") == "last").alias("is_last")
     )
@@ -120,7 +124,7 @@ def match_audit(purchases: DataFrame, users: DataFrame) -> DataFrame:
     """Classify how each user will join and predict the rows of a left join, without joining."""
     rows = union_tagged({"P": purchases.select("user_id"), "L": users.select("user_id")})
     counts = (
-        rows.dropna(subset=["user_id"])
+        rows.where(present("user_id"))
         .groupBy("user_id")
         .agg(
             F.count_if(F.col("source_tag") == "P").alias("n_purchases"),
@@ -139,7 +143,7 @@ def match_audit(purchases: DataFrame, users: DataFrame) -> DataFrame:
 
 def _pairs(purchases: DataFrame) -> DataFrame:
     """Who bought what, once each: repeats would be multiplied by a user's several locations."""
-    return purchases.select("product_id", "user_id").dropna(subset=["product_id"]).distinct()
+    return purchases.select("product_id", "user_id").where(present("product_id")).distinct()
 
 
 def _residences(users: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.operators.aggregates import Keep, one_per_key, totals_by_key
 from keyfold.operators.joins import balanced_join
 from keyfold.operators.ordering import number_rows
@@ -34,17 +35,18 @@ def top_rows(
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
     if within:
-        frame = _thin_groups(frame, n, order, within)
-    elif n <= MAX_SHORT_LIST:
-        frame = frame.orderBy(*order).limit(n)
-    else:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return (
+            _thin_groups(frame, n, order, within)
+            .select(place.alias("rank_no"), "*")
+            .where(F.col("rank_no") <= n)
+            .withColumn("rank_no", F.col("rank_no").cast("bigint"))
+        )
+    if n > MAX_SHORT_LIST:
         return number_rows(frame, order, "rank_no").where(F.col("rank_no") <= n)
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return (
-        frame.select(place.alias("rank_no"), *frame.columns)
-        .where(F.col("rank_no") <= n)
-        .withColumn("rank_no", F.col("rank_no").cast("bigint"))
-    )
+    # In a single sorted partition, row ids count from 0 in that order.
+    best = frame.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).alias("rank_no"), "*")
 
 
 def top_with_ties(frame: DataFrame, n: int, score: str, *, lowest: bool = False) -> DataFrame:
@@ -53,7 +55,7 @@ def top_with_ties(frame: DataFrame, n: int, score: str, *, lowest: bool = False)
     The scores are found from that column alone. The rows are then filtered where they lie, so ties
     of any size are neither shuffled nor gathered. Rows without a score do not compete.
     """
-    scored = frame.where(F.col(score).isNotNull())
+    scored = frame.where(present(score))
     sizes = scored.groupBy(score).agg(F.count("*").alias("n_tied"))
     best = top_rows(sizes, n, [_best_first(score, lowest)])
     if n <= MAX_SHORT_LIST:
@@ -71,11 +73,8 @@ def top_distinct(
     within: Sequence[str] = (),
     lowest: bool = False,
 ) -> DataFrame:
-    """The ``n`` best distinct scores, each with its first or last row by ``order``."""
-    if not within:
-        contenders = top_with_ties(frame, n, score, lowest=lowest).drop("n_tied")
-        return one_per_key(contenders, ["rank_no", score], order, keep=keep)
-    winners = one_per_key(frame.where(F.col(score).isNotNull()), [*within, score], order, keep=keep)
+    """The ``n`` best distinct scores, each with its first or last row by ``order``, in one pass."""
+    winners = one_per_key(frame.where(present(score)), [*within, score], order, keep=keep)
     return top_rows(winners, n, [_best_first(score, lowest)], within=within)
 
 
@@ -94,8 +93,7 @@ def merge_top_lists(
     totals of keys that occur in more than one input.
     """
     entries = reduce(DataFrame.unionByName, lists).drop("rank_no")
-    winners = one_per_key(entries, [score], order, keep=keep)
-    return top_rows(winners, n, [_best_first(score, lowest)])
+    return top_distinct(entries, n, score, order, keep=keep, lowest=lowest)
 
 
 def rank_all(frame: DataFrame, score: str, key: str) -> DataFrame:
@@ -104,7 +102,7 @@ def rank_all(frame: DataFrame, score: str, key: str) -> DataFrame:
     Adds ``row_rank`` (ties go to the smaller unique key), ``score_rank`` (dense), ``n_tied`` and
     ``first_of_tie``. Rows without a score are left out.
     """
-    scored = frame.where(F.col(score).isNotNull())
+    scored = frame.where(present(score))
     rows = number_rows(scored, [F.desc(score), F.asc(key)], "row_rank")
     ties = rows.groupBy(score).agg(F.count("*").alias("n_tied"), F.min("row_rank").alias("_first"))
     ranked_ties = number_rows(ties, [F.desc(score)], "score_rank")
@@ -116,7 +114,7 @@ def rank_all(frame: DataFrame, score: str, key: str) -> DataFrame:
 
 
 def leaderboard_history(frame: DataFrame, n: int, key: str, value: str, period: str) -> DataFrame:
-    """The ``n`` keys with the highest running ``total`` after each period, with ``previous_rank_no``.
+    """Each period's ``n`` keys with the highest running ``total``, and their ``previous_rank_no``.
 
     A key's total stands from one period in which it has rows until the next. Only the best ``n`` of
     the totals that stand for the same stretch can ever be listed, so just those are repeated for
@@ -132,14 +130,15 @@ def leaderboard_history(frame: DataFrame, n: int, key: str, value: str, period:
         F.lead(period).over(timeline).alias("_until"),
     )
     order = [F.desc("total"), F.asc(key)]
-    periods = frame.dropna(subset=[key, value]).agg(F.sort_array(F.collect_set(period))).scalar()
+    periods = frame.where(present(key, value)).agg(F.sort_array(F.collect_set(period))).scalar()
     first = F.array_position("_periods", F.col("_from"))
     last = F.coalesce(F.array_position("_periods", F.col("_until")) - 1, F.size("_periods"))
     contenders = (
         top_rows(standings, n, order, within=["_from", "_until"])
         .withColumn("_periods", periods)
         .withColumn("_step", F.explode(F.sequence(first, last)))
-        .select(key, "total", "_step", F.get("_periods", (F.col("_step") - 1).cast("int")).alias(period))
+        .withColumn(period, F.element_at("_periods", F.col("_step").cast("int")))
+        .select(key, "total", "_step", period)
     )
     listings = Window.partitionBy(key).orderBy("_step")
     listed_just_before = F.lag("_step").over(listings) == F.col("_step") - 1

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyfold.functions.arrays import sum_of
+from keyfold.functions.nulls import present
 from keyfold.functions.text import format_line
 from keyfold.operators.aggregates import gather_text, one_per_key
 from keyfold.operators.groups import GroupRule, flat_map_groups
-from keyfold.operators.ordering import aggregate_before
+from keyfold.operators.ordering import aggregate_before, earlier_rows
 
 BLOCK_TICKS = 65_536
 TICKS_PER_HOUR = 3_600
@@ -31,7 +32,7 @@ def period_of(ticks: int) -> Column:
 
 def to_points(readings: DataFrame, arrival: str = "seq") -> DataFrame:
     """Keep the last complete row to arrive for each series and tick, which applies corrections."""
-    complete = readings.dropna(subset=POINT).select(*POINT, arrival)
+    complete = readings.where(present(*POINT)).select(*POINT, arrival)
     return one_per_key(complete, ["series_name", "tick"], arrival, with_order=False)
 
 
@@ -55,9 +56,7 @@ def number_points(points: DataFrame) -> DataFrame:
     sum then numbers the block, in the same shuffle that puts the blocks in order.
     """
     blocked = points.withColumns({"_block": period_of(BLOCK_TICKS), "_weight": F.lit(1)})
-    earlier_blocks = (
-        Window.partitionBy("series_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_blocks = earlier_rows(["series_name"], ["_block"])
     markers = (
         blocked.groupBy("series_name", "_block")
         .agg(F.count("reading").alias("_weight"))
@@ -79,7 +78,7 @@ def look_back(
 ) -> DataFrame:
     """Add window columns that read at most ``depth`` points before each point of a series.
 
-    Only a block's first ``depth`` points look into earlier blocks, and they see nothing but the last
+    Only a block's first ``depth`` points look into earlier blocks, and they see only the last
     ``depth`` points of those. They are computed apart, from just these edges of each block.
     """
     in_block = Window.partitionBy("series_name", "_block").orderBy("tick")
@@ -97,7 +96,7 @@ def look_back(
 
 
 def moving_average(points: DataFrame, size: int) -> DataFrame:
-    """Add the ``moving_average`` of each point's last ``size`` points, and their number ``n_window``."""
+    """Add the ``moving_average`` of the last ``size`` points, and their number ``n_window``."""
     if size < 1:
         raise ValueError(f"size must be at least 1, got {size}")
 
@@ -150,7 +149,7 @@ def arrival_audit(readings: DataFrame, arrival: str = "seq") -> DataFrame:
 
     A row is late by the distance to the highest tick that arrived before it.
     """
-    rows = readings.dropna(subset=POINT).select("series_name", "tick", arrival)
+    rows = readings.where(present(*POINT)).select("series_name", "tick", arrival)
     tick = F.col("tick").cast("bigint")
     lateness = F.greatest(F.col("_highest") - tick, F.lit(0))
     arrivals = (
@@ -177,9 +176,9 @@ def arrival_audit(readings: DataFrame, arrival: str = "seq") -> DataFrame:
 def fit_trends(points: DataFrame, horizon: int) -> DataFrame:
     """Fit a least-squares line to each series of two or more points.
 
-    Returns ``n_points``, the ``slope`` per tick and the ``forecast`` for ``horizon`` ticks after the
-    last point. The sums are exact, so the fit is the same under any partitioning and does not lose
-    digits to readings near the 32-bit limits.
+    Returns ``n_points``, the ``slope`` per tick and the ``forecast`` for ``horizon`` ticks after
+    the last point. The sums are exact, so the fit is the same under any partitioning and does not
+    lose digits to readings near the 32-bit limits.
     """
     x, y = F.col("tick").cast("bigint"), F.col("reading").cast("bigint")
     terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
@@ -226,7 +225,8 @@ def _merge_neighbours(ordered_runs: Column) -> Column:
         def merged(first: Column, last: Column) -> Column:
             size = sum_of(F.slice(runs, first + 1, last - first + 1).n_points)
             head, tail = runs[first], runs[last]
-            return _run(head.first_tick, tail.last_tick, size, head.reading, first == 0, last == final)
+            open_ends = first == 0, last == final
+            return _run(head.first_tick, tail.last_tick, size, head.reading, *open_ends)
 
         indexes = F.sequence(F.lit(0), final)
         firsts = F.filter(indexes, breaks_before)

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import IntegralType, StringType
 
 from keyfold.operators.sketches import frequent_keys
 
@@ -52,10 +52,10 @@ class HotKeys:
     def scatter(self, frame: DataFrame, piece: str) -> DataFrame:
         """Put each row in one piece of its key. Rows without a key, which match none, go anywhere.
 
-        The piece depends on the row's values and input partition, so identical rows spread too, and
-        a retried task chooses as it did before.
+        The piece depends on the row's input partition, so identical rows spread too, and on its
+        texts and integers. Unlike a floating-point sum, these are the same when a task is retried.
         """
-        values = [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
+        values = [f.name for f in frame.schema if isinstance(f.dataType, StringType | IntegralType)]
         draw = F.hash(F.spark_partition_id(), *values)
         chosen = F.when(F.col(self.key).isNull(), draw).otherwise(F.pmod(draw, self._n_pieces()))
         return frame.withColumn(piece, chosen)

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of the feeds' tables, each a function of ``(spark, data_dir)``.
 
-A query that stands for a file or streaming job runs that job for real, in a work folder, and returns
-what the job published. Where SQL can state a query's result, a DuckDB statement follows the query as
-``<NAME>_SQL``; the tests hold the two against each other.
+A query that stands for a file or streaming job runs that job for real, in a work folder, and
+returns what the job published. Where SQL can state a query's result, a DuckDB statement follows the
+query as ``<NAME>_SQL``; the tests hold the two against each other.
 """

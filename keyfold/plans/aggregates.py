@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.arrays import highest_distinct
+from keyfold.functions.nulls import present
 from keyfold.operators.aggregates import gather_set, gather_text
 from keyfold.operators.groups import Fold, fold_by_key
 from keyfold.sources.feeds import PURCHASES, read_table
@@ -16,7 +17,7 @@ def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's rows, amounts and exact total, which is null if it has no amount."""
     return (
         read_table(spark, data_dir, "tallies")
-        .dropna(subset=["tally_key"])
+        .where(present("tally_key"))
         .groupBy("tally_key")
         .agg(
             F.count("*").alias("n_rows"),
@@ -34,7 +35,7 @@ FROM tallies WHERE tally_key IS NOT NULL GROUP BY tally_key
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's number of purchase rows, repeats included."""
-    purchases = read_table(spark, data_dir, "purchases").dropna(subset=["product_id"])
+    purchases = read_table(spark, data_dir, "purchases").where(present("product_id"))
     return purchases.groupBy("product_id").agg(F.count("*").alias("n_purchases"))
 
 
@@ -46,7 +47,7 @@ WHERE product_id IS NOT NULL GROUP BY product_id
 
 def count_distinct_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of different cats that bear each name."""
-    weighings = read_table(spark, data_dir, "cat_weights").dropna(subset=["cat_name"])
+    weighings = read_table(spark, data_dir, "cat_weights").where(present("cat_name"))
     return weighings.groupBy("cat_name").agg(F.count_distinct("cat_id").alias("n_cats"))
 
 
@@ -59,7 +60,7 @@ WHERE cat_name IS NOT NULL GROUP BY cat_name
 def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the names recorded with each weight, in arrival order, repeats kept."""
     return gather_text(
-        read_table(spark, data_dir, "cat_weights").dropna(subset=["weight"]),
+        read_table(spark, data_dir, "cat_weights").where(present("weight")),
         ["weight"],
         F.col("cat_name"),
         order=F.col("seq"),
@@ -77,8 +78,10 @@ FROM cat_weights WHERE weight IS NOT NULL AND cat_name IS NOT NULL GROUP BY weig
 
 def collect_set_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct locations, which shows whose purchases a plain join would spread."""
-    users = read_table(spark, data_dir, "user_locations").dropna(subset=["user_id"])
-    return gather_set(users, ["user_id"], "user_location", name="locations", count_name="n_locations")
+    users = read_table(spark, data_dir, "user_locations").where(present("user_id"))
+    return gather_set(
+        users, ["user_id"], "user_location", name="locations", count_name="n_locations"
+    )
 
 
 COLLECT_SET_BY_KEY_SQL = """
@@ -114,12 +117,15 @@ def combine_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
             highest_distinct(top, 3).alias("top"),
         )
 
-    fold = Fold(
-        start=state(F.lit(0), F.lit(0), F.array().cast("array<int>")),
-        add=lambda s, amount: state(s.n_amounts + 1, s.total + amount, F.array_append(s.top, amount)),
-        merge=lambda a, b: state(a.n_amounts + b.n_amounts, a.total + b.total, F.concat(a.top, b.top)),
-    )
-    tallies = read_table(spark, data_dir, "tallies").dropna(subset=["tally_key", "amount"])
+    def add(so_far: Column, amount: Column) -> Column:
+        top = F.array_append(so_far.top, amount)
+        return state(so_far.n_amounts + 1, so_far.total + amount, top)
+
+    def merge(a: Column, b: Column) -> Column:
+        return state(a.n_amounts + b.n_amounts, a.total + b.total, F.concat(a.top, b.top))
+
+    fold = Fold(state(F.lit(0), F.lit(0), F.array().cast("array<int>")), add, merge)
+    tallies = read_table(spark, data_dir, "tallies").where(present("tally_key", "amount"))
     return fold_by_key(tallies, "tally_key", "amount", fold).select(
         "tally_key",
         "state.n_amounts",

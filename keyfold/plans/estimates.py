@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.jobs.tables import buyers_to_date, store_buyer_sketches
 from keyfold.operators import sketches
 from keyfold.sources.feeds import read_purchases_and_users, read_table
@@ -12,7 +13,7 @@ from keyfold.sources.scratch import work_folder
 def approx_product_buyer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's distinct buyers: exact up to 4,096, and typically within 2% beyond."""
     buyers = F.theta_sketch_estimate(sketches.distinct_sketch("user_id"))
-    purchases = read_table(spark, data_dir, "purchases").dropna(subset=["product_id", "user_id"])
+    purchases = read_table(spark, data_dir, "purchases").where(present("product_id", "user_id"))
     return purchases.groupBy("product_id").agg(buyers.alias("approx_buyers"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.arrays import first_or_default, span, sum_of
+from keyfold.functions.nulls import present
 from keyfold.operators import products
 from keyfold.operators.groups import cogroup_pages
 from keyfold.operators.joins import balanced_join, join_with_defaults, lookup_join, union_tagged
@@ -82,10 +83,11 @@ FROM {sql.LINKS} LEFT JOIN {sql.FIRST_LOCATIONS} USING (user_id)
 def cogroup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's locations in arrival order beside their sorted products, 1000 to a page."""
     purchases, users = read_purchases_and_users(spark, data_dir)
-    sides = {
-        "locations": users.select("user_id", "seq", F.col("user_location").alias("value")).dropna(),
-        "products": purchases.select("user_id", F.col("product_id").alias("value")).dropna(),
+    values = {
+        "locations": users.select("user_id", "seq", F.col("user_location").alias("value")),
+        "products": purchases.select("user_id", F.col("product_id").alias("value")),
     }
+    sides = {side: rows.where(present("user_id", "value")) for side, rows in values.items()}
     return cogroup_pages(sides, "user_id", "value", ["seq"], PAGE_SIZE).select(
         "user_id",
         "page_no",
@@ -132,7 +134,7 @@ def array_span(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     history = F.sort_array(F.collect_list(F.struct("batch_no", "tag", "n_rows", "location")))
     pieces = (
-        entries.dropna(subset=["user_id"])
+        entries.where(present("user_id"))
         .groupBy("user_id")
         .agg(history.alias("history"))
         .select("user_id", span("history", lambda entry: entry.tag == "L").alias("pieces"))

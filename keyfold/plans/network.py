@@ -27,7 +27,8 @@ WITH links AS {sql.LINKS}, leaders AS (
     SELECT product_id FROM links GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT 10
 )
 SELECT a.product_id,
-       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS rank_no,
+       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)
+           AS rank_no,
        b.product_id AS other_product_id, count(*) AS n_shared_buyers
 FROM links a JOIN links b ON a.user_id = b.user_id AND a.product_id <> b.product_id
 WHERE a.product_id IN (SELECT product_id FROM leaders)

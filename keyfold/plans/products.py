@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.operators import products
 from keyfold.operators.aggregates import totals_by_key
 from keyfold.operators.ranking import top_rows, top_with_ties
@@ -11,7 +12,7 @@ from keyfold.sources.feeds import read_purchases_and_users, read_table
 
 
 def product_location_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's number of distinct buyer locations, unlisted buyers counting as ``unknown``."""
+    """Each product's number of distinct buyer locations; unlisted buyers are ``unknown``."""
     return products.location_counts(*read_purchases_and_users(spark, data_dir))
 
 
@@ -85,7 +86,7 @@ def top_products_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most units sold in each buyer location, net of returns."""
     purchases, users = read_purchases_and_users(spark, data_dir)
     sales = purchases.select("user_id", "product_id", "quantity")
-    located = products.with_last_location(sales.dropna(subset=["product_id", "quantity"]), users)
+    located = products.with_last_location(sales.where(present("product_id", "quantity")), users)
     units = totals_by_key(located, ["user_location", "product_id"], "quantity", "units")
     best = top_rows(units, 10, [F.desc("units"), F.asc("product_id")], within=["user_location"])
     return best.select("user_location", "rank_no", "product_id", "units")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.functions.text import split_fields
 from keyfold.jobs.tables import publish_table, store_top_lists
 from keyfold.operators import ranking
@@ -19,7 +20,8 @@ RANKED_RECORD = ["rank_no", "weight", "seq", "cat_id", "cat_name", "batch_no"]
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """All weighings numbered by descending weight, then arrival, and written in that order."""
-    numbered = number_rows(_weighings(spark, data_dir).select(*WEIGHING), _heaviest_first(), "sort_no")
+    weighings = _weighings(spark, data_dir).select(*WEIGHING)
+    numbered = number_rows(weighings, _heaviest_first(), "sort_no")
     return publish_table(numbered, work_folder(spark), "sorted_weighings")
 
 
@@ -116,7 +118,7 @@ GROUP BY weight, page_no
 
 def top_n_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each name, its ten highest distinct weights with the last record of each."""
-    named = _weighings(spark, data_dir).dropna(subset=["cat_name"]).select(*WEIGHING)
+    named = _weighings(spark, data_dir).where(present("cat_name")).select(*WEIGHING)
     best = ranking.top_distinct(named, 10, "weight", "seq", within=["cat_name"])
     return best.select("cat_name", "rank_no", "weight", "seq", "cat_id")
 
@@ -131,9 +133,10 @@ QUALIFY rank_no <= 10 AND seq = max(seq) OVER (PARTITION BY cat_name, weight)
 
 def top_cats_by_latest_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cats whose latest weighing is among the ten highest distinct current weights."""
-    cats = _weighings(spark, data_dir).dropna(subset=["cat_id"]).select(*WEIGHING)
+    cats = _weighings(spark, data_dir).where(present("cat_id")).select(*WEIGHING)
     current = one_per_key(cats, ["cat_id"], "seq", with_order=False)
-    return ranking.top_with_ties(current, 10, "weight").select("rank_no", "cat_id", "cat_name", "weight")
+    heaviest = ranking.top_with_ties(current, 10, "weight")
+    return heaviest.select("rank_no", "cat_id", "cat_name", "weight")
 
 
 TOP_CATS_BY_LATEST_WEIGHT_SQL = """
@@ -235,7 +238,7 @@ LEFT JOIN boards earlier ON earlier.step = b.step - 1 AND earlier.tally_key = b.
 
 
 def _weighings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cat_weights").dropna(subset=["weight"])
+    return read_table(spark, data_dir, "cat_weights").where(present("weight"))
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ WITH best AS (
            records[-1] AS record_text
     FROM best
     UNION ALL
-    SELECT 'all_ties', row_number() OVER (ORDER BY weight DESC), weight, array_to_string(records, ',')
+    SELECT 'all_ties', row_number() OVER (ORDER BY weight DESC), weight,
+           array_to_string(records, ',')
     FROM best
 )
 SELECT *, weight || ' \t ' || record_text AS report_line FROM listed
@@ -133,7 +134,8 @@ def product_buyer_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_BUYER_COUNT_REPORT_SQL = f"""
-SELECT product_id, count(DISTINCT user_id) AS n_buyers, product_id || ', ' || n_buyers AS report_line
+SELECT product_id, count(DISTINCT user_id) AS n_buyers,
+       product_id || ', ' || n_buyers AS report_line
 FROM {sql.NEW_PURCHASE_PAIRS} GROUP BY product_id
 """
 

@@ -58,7 +58,8 @@ def filter_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "user_locations")
         .where(text.equals_label(location, UNKNOWN, ignore_case=True))
-        .select("seq", "user_id", location, text.equals_label(location, UNKNOWN).alias("exact_match"))
+        .select("seq", "user_id", location)
+        .withColumn("exact_match", text.equals_label(location, UNKNOWN))
     )
 
 
@@ -74,7 +75,8 @@ def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILL_DEFAULT_SQL = """
-SELECT seq, user_id, coalesce(user_location, 'unknown') AS user_location, batch_no FROM user_locations
+SELECT seq, user_id, coalesce(user_location, 'unknown') AS user_location, batch_no
+FROM user_locations
 """
 
 
@@ -128,7 +130,7 @@ SELECT seq, coalesce(array_to_string(f, ' | '), '') AS record_text FROM {sql.PUR
 
 
 def array_distinct_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many fields, and how many different ones, each purchase line has; repeats hint at damage."""
+    """Each purchase line's number of fields, and of different ones; repeats hint at damage."""
     return _fields(spark, data_dir, PURCHASES).select(
         "seq",
         F.size("fields").cast("bigint").alias("n_fields"),
@@ -142,7 +144,7 @@ SELECT seq, len(f) AS n_fields, len(list_distinct(f)) AS n_distinct FROM {sql.PU
 
 
 def array_first_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key that each tally line names, even a malformed line, or ``UNKNOWN`` if it has no field."""
+    """The key that each tally line names, even a malformed one, or ``UNKNOWN`` if it is blank."""
     key = arrays.first_or_default("fields", "UNKNOWN")
     return _fields(spark, data_dir, TALLIES).select("seq", key.alias("tally_key"))
 

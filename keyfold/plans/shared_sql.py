@@ -4,19 +4,19 @@
 def fields_sql(table: str, separator: str) -> str:
     """A line table with ``f``, the list of each line's fields, counted from 1."""
     content = f"rtrim(raw_line, chr({ord(separator)}))"
-    fields = f"CASE WHEN {content} = '' THEN [] ELSE string_split({content}, chr({ord(separator)})) END"
-    return f"(SELECT *, {fields} AS f FROM {table})"
+    fields = f"string_split({content}, chr({ord(separator)}))"
+    return f"(SELECT *, CASE WHEN {content} = '' THEN [] ELSE {fields} END AS f FROM {table})"
 
 
 def integer_sql(text: str) -> str:
     """The 32-bit integer that a text spells, or null."""
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+    return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), TRY_CAST({text} AS INTEGER), NULL)"
 
 
 def decimal_sql(text: str) -> str:
     """The decimal number that a text spells, or null."""
     pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST(trim({text}) AS DOUBLE) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST(trim({text}) AS DOUBLE), NULL)"
 
 
 USER_FIELDS = fields_sql("user_lines", "\t")

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.jobs import ingest
+from keyfold.jobs import export, ingest
 from keyfold.jobs.top_lists import KEY_TOTAL_LINE
 from keyfold.operators.aggregates import totals_by_key
 from keyfold.plans import shared_sql as sql
 from keyfold.sources import feeds
-from keyfold.sources.feeds import read_table, restore_files
+from keyfold.sources.feeds import read_table, restore_files, table_path
 from keyfold.sources.scratch import work_folder
 from keyfold.sources.text import number_lines, read_lines, with_position
 
@@ -75,7 +75,8 @@ WITH checked AS (
     FROM {sql.READING_FIELDS}
 )
 SELECT feed, file_name, row_number() OVER (PARTITION BY feed, file_name ORDER BY seq) AS line_no,
-       CASE WHEN len(f) < needed THEN 'missing_field' WHEN NOT parses THEN 'bad_number' END AS reason,
+       CASE WHEN len(f) < needed THEN 'missing_field'
+            WHEN NOT parses THEN 'bad_number' END AS reason,
        raw_line
 FROM checked QUALIFY reason IS NOT NULL
 """
@@ -83,8 +84,8 @@ FROM checked QUALIFY reason IS NOT NULL
 
 def export_tallies_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tallies written as ``key,amount`` lines, a folder per batch, and read back."""
-    tallies = read_table(spark, data_dir, "tallies")
-    return ingest.export_text(tallies, feeds.TALLIES, work_folder(spark), "batch_no")
+    tallies = table_path(data_dir, "tallies")
+    return export.export_table(spark, tallies, work_folder(spark), feeds.TALLIES, "batch_no")
 
 
 EXPORT_TALLIES_TEXT_SQL = r"""
@@ -96,7 +97,7 @@ WHERE amount IS NOT NULL AND NOT regexp_matches(tally_key, '[,\r\n\x{FEFF}]')
 def sink_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key's total written as a ``total--key`` report line, and read back."""
     totals = totals_by_key(read_table(spark, data_dir, "tallies"), ["tally_key"], "amount")
-    return ingest.publish_lines(totals, KEY_TOTAL_LINE, work_folder(spark))
+    return export.publish_lines(totals, KEY_TOTAL_LINE, work_folder(spark))
 
 
 SINK_TEXT_LINES_SQL = rf"""

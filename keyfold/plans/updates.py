@@ -31,7 +31,8 @@ SELECT user_id, coalesce(arrived.user_location, held.user_location) AS user_loca
             WHEN arrived.user_id IS NULL OR arrived.user_location = held.user_location
                 THEN 'unchanged'
             ELSE 'updated' END AS outcome
-FROM {sql.LAST_LOCATIONS} held FULL JOIN {sql.one_location_sql(sql.NEW_USERS)} arrived USING (user_id)
+FROM {sql.LAST_LOCATIONS} held
+FULL JOIN {sql.one_location_sql(sql.NEW_USERS)} arrived USING (user_id)
 """
 
 
@@ -61,7 +62,8 @@ MERGE_SERIES_UPDATES_SQL = f"""
 SELECT series_name, tick, coalesce(arrived.reading, held.reading) AS reading,
        CASE WHEN held.reading IS NULL THEN 'inserted'
             WHEN arrived.reading <> held.reading THEN 'updated' ELSE 'unchanged' END AS outcome
-FROM {sql.POINTS} held FULL JOIN {sql.points_sql(sql.NEW_READINGS)} arrived USING (series_name, tick)
+FROM {sql.POINTS} held
+FULL JOIN {sql.points_sql(sql.NEW_READINGS)} arrived USING (series_name, tick)
 """
 
 

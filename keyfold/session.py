@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# Used unless the cluster or spark-submit says otherwise. RocksDB keeps streaming state off the heap.
+# Used unless spark-submit says otherwise. RocksDB keeps streaming state off the heap.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,7 +17,12 @@ def job_session(name: str) -> SparkSession:
     """The running session if there is one, or else a new one with the default settings."""
     if active := SparkSession.getActiveSession():
         return active
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", False).getOrCreate()
+    spark = (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", False)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
     submitted = spark.sparkContext.getConf()
     for setting, value in DEFAULT_SETTINGS.items():
         if not submitted.contains(setting):

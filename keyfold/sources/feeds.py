@@ -35,9 +35,14 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The path to read ``<data_dir>/<name>.parquet`` by, which may be a file or a folder."""
+    return files.literal(f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(files.literal(f"{data_dir}/{name}.parquet"))
+    """Read one of the tables in a folder under its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_purchases_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,12 +2,11 @@
 
 import re
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.nulls import present
 from keyfold.functions.text import breaks_line, parse_decimal, parse_integer, split_fields
 
 _PARSERS = {
@@ -83,10 +82,11 @@ class Layout:
             for field in self.fields
         ]
         too_short = F.size("_fields") <= max(field.position for field in self.fields)
-        reason = F.when(too_short, "missing_field").when(self._any_null(), "bad_number")
+        reason = F.when(too_short, "missing_field").when(~present(*self.names), "bad_number")
+        fields = split_fields("raw_line", self.separator)
         # A filter cannot be pushed below a generator, so each line is split and parsed only once.
         return (
-            lines.withColumn("_fields", F.explode(F.array(split_fields("raw_line", self.separator))))
+            lines.withColumn("_fields", F.explode(F.array(fields)))
             .select("*", F.inline(F.array(F.struct(*values))))
             .select(*lines.columns, *self.names, reason.alias("reason"))
         )
@@ -99,7 +99,8 @@ class Layout:
         """The good lines as in :meth:`accepted`, and the bad ones with ``feed`` and ``reason``."""
         parsed = self.parse(lines)
         is_good = F.col("reason").isNull()
-        bad = parsed.where(~is_good).select(F.lit(self.feed).alias("feed"), *lines.columns, "reason")
+        feed = F.lit(self.feed).alias("feed")
+        bad = parsed.where(~is_good).select(feed, *lines.columns, "reason")
         return parsed.where(is_good).drop("reason"), bad
 
     def render(self, rows: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ class Layout:
         """
         by_position = {field.position: F.col(field.name).cast("string") for field in self.fields}
         cells = [by_position.get(position, F.lit("")) for position in range(max(by_position) + 1)]
-        reason = F.when(self._any_null(), "null_value")
+        reason = F.when(~present(*self.names), "null_value")
         for field in self.fields:
             cell = by_position[field.position]
             reserved = cell.contains(self.separator) | breaks_line(cell)
@@ -119,6 +120,3 @@ class Layout:
                 reason = reason.when(F.abs(field.name) >= float("inf"), "bad_number")
         reason = reason.when(cells[-1] == "", "missing_field")
         return rows.withColumns({"raw_line": F.concat_ws(self.separator, *cells), "reason": reason})
-
-    def _any_null(self) -> Column:
-        return reduce(or_, (F.col(name).isNull() for name in self.names))

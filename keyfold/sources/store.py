@@ -38,11 +38,6 @@ class Table:
     schema: str
     key: tuple[str, ...] = ()
 
-    @classmethod
-    def like(cls, name: str, rows: DataFrame) -> "Table":
-        """A table without a key that has the columns of these rows."""
-        return cls(name, rows.schema.toNullable().toDDL())
-
     @cached_property
     def row_type(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -70,10 +65,6 @@ class Store:
         markers = files.matching(self.spark, f"{self._version_pattern()}/_SUCCESS")
         return [int(marker.split("/")[-2]) for marker in markers]
 
-    def notes(self) -> list[dict[str, Any]]:
-        """The notes of the complete versions, oldest first."""
-        return [self._manifest(version)["note"] for version in self.versions()]
-
     def path(self, name: str) -> str:
         """The folder of something that this version holds, such as a text report."""
         return self._resolve(self._part(name))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyfold.functions.nulls import present
 from keyfold.jobs.runner import screen
 from keyfold.operators.aggregates import one_per_key
 from keyfold.operators.joins import balanced_join, fill_defaults, union_tagged
@@ -30,7 +31,7 @@ def track_user_locations(
 ) -> StreamingQuery:
     """Keep each user's first and last location by seq, however late a row is delivered."""
     users = (
-        user_locations.dropna(subset=["user_id"])
+        user_locations.where(present("user_id"))
         .groupBy("user_id")
         .agg(
             F.min_by("user_location", "seq").alias("first_location"),
@@ -86,20 +87,22 @@ def settle_purchases(
 
     def merge(draft: Draft, arrived: DataFrame) -> None:
         listed = arrived.where(F.col("source_tag") == "L").select(*USER_HISTORY.columns)
-        bought = arrived.where(F.col("source_tag") == "P").select(*WAITING.columns)
+        pending = arrived.where(F.col("source_tag") == "P").select(*WAITING.columns)
         latest = draft.add(USER_HISTORY, one_per_key(listed, ["user_id", "batch_no"], "seq"))
         lowest, highest = latest.agg(F.min("batch_no"), F.max("batch_no")).first()
         reached = draft.note.get("user_batch_no")
-        if highest is not None:
-            if reached is not None and lowest < reached:
-                raise ValueError(f"user records of batch {lowest} came after batch {reached}")
+        if None not in (lowest, reached) and lowest < reached:
+            raise ValueError(f"user records of batch {lowest} came after batch {reached}")
+        # Waiting purchases are read again only when the user records reach a new batch.
+        if highest not in (None, reached):
             reached = highest
+            pending = pending.unionByName(draft.read(WAITING))
+            draft.clear(WAITING)
         draft.note.update(user_batch_no=reached, wait=wait)
 
-        pending = draft.read(WAITING).unionByName(bought)
         # The highest batch seen may be only partly delivered; all below it are complete.
         is_due = F.lit(False) if reached is None else F.col("batch_no") < reached - wait
-        draft.meanwhile(draft.replace, WAITING, pending.where(~is_due))
+        draft.meanwhile(draft.add, WAITING, pending.where(~is_due))
         _settle(draft, pending.where(is_due))
 
     both = union_tagged({"L": user_locations, "P": purchases})
@@ -107,7 +110,7 @@ def settle_purchases(
 
 
 def settle_remaining(spark: SparkSession, output: str) -> DataFrame:
-    """Release the purchases still waiting in a stopped settle_purchases job whose input has ended."""
+    """Release the purchases still waiting after settle_purchases has seen all its input."""
     store = Store(spark, output)
     waiting = store.read(WAITING)
     if not waiting.isEmpty():

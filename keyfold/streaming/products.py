@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyfold.functions.nulls import present
 from keyfold.jobs.reach import ReachUpdate
 from keyfold.operators.joins import fill_defaults, union_tagged
-from keyfold.operators.products import DEFAULT_LOCATION, UNKNOWN
+from keyfold.operators.products import DEFAULT_LOCATION, LINK, UNKNOWN
 from keyfold.sources.store import Draft, Table
 from keyfold.streaming.runner import publish_stream
 
@@ -40,8 +41,7 @@ def track_buyer_counts(
         gained = new_links.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
         draft.accumulate(BUYER_COUNTS, gained, "n_buyers")
 
-    link = ["product_id", "user_id"]
-    links = first_sightings(purchases.dropna(subset=link), link)
+    links = first_sightings(purchases.where(present(*LINK)), LINK)
     return publish_stream(links, output, "track_buyer_counts", merge, interval)
 
 
@@ -68,7 +68,7 @@ def track_location_counts(
         )
         update.finish(draft.read(RESIDENCES), moves)
 
-    users = fill_defaults(user_locations.dropna(subset=["user_id"]), DEFAULT_LOCATION)
+    users = fill_defaults(user_locations.where(present("user_id")), DEFAULT_LOCATION)
     both = union_tagged(
         {"L": users.select(*RESIDENCES.columns), "P": purchases.select("user_id", "product_id")}
     )

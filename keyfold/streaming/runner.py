@@ -33,9 +33,9 @@ def publish_stream(
 ) -> StreamingQuery:
     """Start a query that publishes ``merge(draft, rows)`` for the changed rows of each micro-batch.
 
-    After a stop, Spark replays the last micro-batch unless it had recorded it as done. The version's
-    note tells whether that batch was already published, so it takes effect only once. The rest of
-    the note carries over from version to version.
+    After a stop, Spark replays the last micro-batch unless it had recorded it as done. The
+    version's note tells whether that batch was already published, so it takes effect only once.
+    The rest of the note carries over from version to version.
     """
     store = Store(stream.sparkSession, output)
     checkpoint = f"{output}/_checkpoint"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyfold.functions.nulls import present
 from keyfold.operators.series import POINT, TICKS_PER_DAY, period_of
 from keyfold.sources.store import Draft, Table
 from keyfold.streaming.runner import publish_stream
@@ -36,7 +37,8 @@ def track_segments(
         )
         draft.add(SEGMENTS, segments)
 
-    rows = readings.dropna(subset=POINT).select(*POINT, "seq", period_of(TICKS_PER_DAY).alias("day_no"))
+    day_no = period_of(TICKS_PER_DAY).alias("day_no")
+    rows = readings.where(present(*POINT)).select(*POINT, "seq", day_no)
     return publish_stream(rows, output, "track_segments", merge, interval)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyfold.functions.nulls import present
 from keyfold.operators.aggregates import totals_by_key
 from keyfold.operators.ranking import top_rows, top_with_ties
 from keyfold.operators.series import POINT, TICKS_PER_HOUR, period_of
@@ -58,7 +59,7 @@ def track_top_weights(
         )
         draft.replace(TOP_WEIGHTS, top_rows(weights, n, [F.desc("weight")]))
 
-    weighed = cat_weights.dropna(subset=["weight"])
+    weighed = cat_weights.where(present("weight"))
     records = weighed.select("weight", F.lit(1).alias("n_tied"), "seq", "cat_name")
     return publish_stream(records, output, f"track_top_weights(n={n})", merge, interval)
 
@@ -82,7 +83,7 @@ def track_hourly_peaks(
         order = [F.desc("peak"), F.asc("series_name")]
         draft.add(HOURLY_PEAKS, top_rows(peaks, n, order, within=["hour_no"]))
 
-    rows = readings.dropna(subset=POINT).select(
+    rows = readings.where(present(*POINT)).select(
         period_of(TICKS_PER_HOUR).alias("hour_no"), "series_name", F.col("reading").alias("peak")
     )
     return publish_stream(rows, output, f"track_hourly_peaks(n={n})", merge, interval)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up_tables
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -26,15 +26,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, many partitions and splits."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.files.maxPartitionBytes": "4096",
-        "spark.sql.files.openCostInBytes": "64",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -5,9 +5,19 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from keyfold.sources.feeds import TABLE_SCHEMAS
 
+# Makes small inputs take the paths of large ones: no broadcasts, many partitions and splits.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.files.maxPartitionBytes": "4096",
+    "spark.sql.files.openCostInBytes": "64",
+}
+
 
 def in_order(tuples):
     """Sort rows that may hold nulls and NaN."""
@@ -66,6 +76,12 @@ def text_lines(folder):
     return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
 
 
+def stored_rows(folder):
+    """The rows of each Parquet file in a folder, with the files in name order."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [[tuple(row.values()) for row in pq.read_table(part).to_pylist()] for part in parts]
+
+
 def visible(folder):
     """The names in a folder, less the file system's checksum files."""
     return sorted(path.name for path in Path(folder).glob("[!.]*"))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from keyfold.sources.feeds import TABLE_SCHEMAS
 
-ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64"}
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 BATCHES = [-4, 0, 1, 2, 3, 5, 6, 9, 14]
@@ -111,7 +111,8 @@ def write(folder, rows_by_table):
     for table, ddl in TABLE_SCHEMAS.items():
         columns = [column.split() for column in ddl.split(",")]
         schema = pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in columns])
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows_by_table.get(table, [])]
+        rows = rows_by_table.get(table, [])
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         path = folder / f"{table}.parquet"
         pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=200)
     return str(folder)

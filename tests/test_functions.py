@@ -40,7 +40,7 @@ def test_the_separator_is_one_character():
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_integers_are_strict(spark, ansi):
     good = {"5": 5, "+5": 5, "-007": -7, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
-    bad = ["", " 5", "5 ", "5\n", "5.0", "1e2", "+", "--5", "2147483648", "\N{DEVANAGARI DIGIT ONE}"]
+    bad = ["", " 5", "5 ", "5\n", "5.0", "1e2", "+", "--5", "2147483648", "\N{THAI DIGIT ONE}"]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         check(spark, good | dict.fromkeys(bad), text.parse_integer)
 

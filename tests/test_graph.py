@@ -85,9 +85,8 @@ def test_walk_scores_equal_updating_all_nodes_at_once(spark, links, steps, monke
     for _ in range(steps):
         shares = {node: score / len(neighbours[node]) for node, score in scores.items()}
         scores = {node: 0.15 + 0.85 * sum(map(shares.get, neighbours[node])) for node in scores}
-    expected = [
-        (node[1], len(neighbours[node]), score) for node, score in scores.items() if node[0] == "item"
-    ]
+    items = [node for node in scores if node[0] == "item"]
+    expected = [(node[1], len(neighbours[node]), scores[node]) for node in items]
     assert_same_rows(rows(graph.walk_scores(network_of(spark, links), steps)), expected)
 
 

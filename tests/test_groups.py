@@ -2,9 +2,7 @@
 
 import random
 from itertools import accumulate
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from keyfold.operators import chunks, groups
 from keyfold.operators.aggregates import gather_set, gather_text, one_per_key, totals_by_key
 from keyfold.operators.ordering import aggregate_before, number_rows
 from keyfold.sources.store import Store
-from tests.helpers import in_order, rows, settings
+from tests.helpers import in_order, rows, settings, stored_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -40,8 +38,8 @@ def frame(spark, records):
 
 def test_sums_pass_32_bits(spark):
     records = [("a", 2**31 - 1), ("a", 1), ("b", None), (None, 1)]
-    totals = totals_by_key(spark.createDataFrame(records, "key string, value int"), ["key"], "value")
-    assert rows(totals) == [("a", 2**31)]
+    frame = spark.createDataFrame(records, "key string, value int")
+    assert rows(totals_by_key(frame, ["key"], "value")) == [("a", 2**31)]
 
 
 @pytest.mark.parametrize(("keep", "index"), [("first", 0), ("last", -1)])
@@ -70,8 +68,8 @@ def test_gathered_sets_are_sorted_by_value(frame, values):
 
 def test_numbered_rows_are_written_in_order(spark, frame, records, output):
     publish_table(number_rows(frame, [F.desc("value"), F.asc("seq")], "place"), output, "test")
-    parts = sorted(Path(Store(spark, output).path("result")).glob("part-*"))
-    written = [(row["place"], row["seq"]) for part in parts for row in pq.read_table(part).to_pylist()]
+    parts = stored_rows(Store(spark, output).path("result"))
+    written = [(place, seq) for part in parts for place, _, seq, _ in part]
     ordered = sorted(records, key=lambda record: (-record[2], record[1]))
     assert len(parts) > 1
     assert written == [(place, seq) for place, (_, seq, _) in enumerate(ordered, 1)]
@@ -132,9 +130,11 @@ def test_pages_hold_every_value_once(frame, values, order):
 
 
 def test_cogrouped_sides_share_pages(spark):
+    places = [("a", "z", 1), ("a", "y", 2), ("b", "x", 3)]
+    goods = [("a", "q"), ("a", "p"), ("a", "q"), ("c", "r")]
     sides = {
-        "places": spark.createDataFrame([("a", "z", 1), ("a", "y", 2), ("b", "x", 3)], ["k", "v", "seq"]),
-        "goods": spark.createDataFrame([("a", "q"), ("a", "p"), ("a", "q"), ("c", "r")], ["k", "v"]),
+        "places": spark.createDataFrame(places, ["k", "v", "seq"]),
+        "goods": spark.createDataFrame(goods, ["k", "v"]),
     }
     assert rows(groups.cogroup_pages(sides, "k", "v", ["seq"], page_size=2)) == [
         ("a", 1, ["z", "y"], ["p", "q"]),

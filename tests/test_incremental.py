@@ -1,15 +1,12 @@
 """Stored tables that take in new files exactly once."""
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 
 from keyfold.jobs import incremental
 from keyfold.jobs.runner import QUARANTINE, MalformedInputError
 from keyfold.sources import files
 from keyfold.sources.store import Store
-from tests.helpers import rows, write_text
+from tests.helpers import rows, stored_rows, write_text
 
 
 def test_each_file_is_added_once_and_never_read_again(spark, tmp_path, output):
@@ -55,7 +52,8 @@ def test_a_file_that_fails_a_strict_run_stays_pending(spark, tmp_path, output):
     inbox = write_text(tmp_path / "in", lines)
     with pytest.raises(MalformedInputError):
         incremental.update_locations(spark, inbox, output, strict=True)
-    assert rows(incremental.update_locations(spark, inbox, output)) == [("u1", "east"), ("u3", "west")]
+    current = incremental.update_locations(spark, inbox, output)
+    assert rows(current) == [("u1", "east"), ("u3", "west")]
 
 
 def test_stored_series_files_are_in_order(spark, tmp_path, output):
@@ -66,9 +64,9 @@ def test_stored_series_files_are_in_order(spark, tmp_path, output):
     points = incremental.update_series(spark, inbox, output)
     assert points.count() == 62
     assert rows(points.where("reading != 0")) == [("a", -100, 2), ("a", 100, 1), ("b", 50, 8)]
-    for part in Path(output).glob("*/points/part-*"):
-        stored = [tuple(row.values()) for row in pq.read_table(part).to_pylist()]
-        assert stored == sorted(stored)
+    for version in (1, 2):
+        parts = stored_rows(Store(spark, output, version).path("points"))
+        assert parts and all(part == sorted(part) for part in parts)
 
 
 def test_moves_apply_to_earlier_purchases(spark, tmp_path, output):

@@ -8,7 +8,8 @@ from tests.helpers import plan_of, rows
 
 @pytest.fixture
 def facts(spark):
-    return spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("z", 3), (None, 4)], "k string, n int")
+    records = [("a", 1), ("a", 1), ("b", 2), ("z", 3), (None, 4)]
+    return spark.createDataFrame(records, "k string, n int")
 
 
 @pytest.fixture
@@ -78,7 +79,8 @@ def test_only_a_side_known_to_be_small_is_broadcast(spark):
     left = spark.range(100)
     small, large = spark.range(1000), spark.range(10**9)
     assert "_piece" not in plan_of(balanced_join(left, small, "id", "left"))
-    assert "Broadcast" not in plan_of(balanced_join(left, large, "id", "left", right_is_unique=True))
+    shuffled = balanced_join(left, large, "id", "left", right_is_unique=True)
+    assert "Broadcast" not in plan_of(shuffled)
 
 
 def test_other_join_types_are_refused(facts, dimension):

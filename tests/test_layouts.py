@@ -1,6 +1,7 @@
 import pytest
 
-from keyfold.jobs.ingest import export_text, load_table, publish_lines
+from keyfold.jobs.export import export_table, publish_lines
+from keyfold.jobs.ingest import load_table
 from keyfold.sources.feeds import PURCHASE_PAIRS, PURCHASES, TALLIES
 from keyfold.sources.layouts import Field, Layout
 from keyfold.sources.store import Store
@@ -61,8 +62,11 @@ def test_exported_rows_load_back_and_the_rest_is_quarantined(spark, tmp_path):
         (6, float("nan"), "a"): "bad_number",
         (7, 1.0, ""): "missing_field",
     }
-    export_text(spark.createDataFrame([*fine, *refused], layout.schema), layout, f"{tmp_path}/out")
+    spark.createDataFrame([*fine, *refused], layout.schema).write.parquet(f"{tmp_path}/table")
+    for _ in range(2):
+        export_table(spark, f"{tmp_path}/table", f"{tmp_path}/out", layout)
     exported = Store(spark, f"{tmp_path}/out")
+    assert exported.versions() == [1]
     loaded = load_table(spark, exported.path("text"), f"{tmp_path}/in", layout, strict=True)
     assert rows(loaded, *layout.names) == sorted(fine)
     quarantine = spark.read.parquet(exported.path("quarantine"))

@@ -86,7 +86,8 @@ def test_locations_on_odd_tables(spark, odd_dir, output):
 def test_held_out_labels_inform_no_prediction(spark, odd_dir, tmp_path):
     purchases, users = read_purchases_and_users(spark, odd_dir)
     held_out = F.crc32(F.col("user_id").cast("binary")) % 5 == 0
-    moved = users.withColumn("user_location", F.when(held_out, "elsewhere").otherwise(users.user_location))
+    relabelled = F.when(held_out, "elsewhere").otherwise(users.user_location)
+    moved = users.withColumn("user_location", relabelled)
     before = locations.infer_locations(purchases, users, f"{tmp_path}/before")
     after = locations.infer_locations(purchases, moved, f"{tmp_path}/after")
     assert rows(before.drop("cohort")) == rows(after.drop("cohort"))
@@ -126,7 +127,10 @@ def test_recommendations_on_odd_tables(spark, odd_dir, output):
 @pytest.mark.parametrize(
     ("bought", "expected"),
     [
-        ([("a", "x", 1), ("a", "y", 1), ("b", "x", 1), ("b", "late", 2), ("c", "x", 4)], [("b", 1, "y")]),
+        (
+            [("a", "x", 1), ("a", "y", 1), ("b", "x", 1), ("b", "late", 2), ("c", "x", 4)],
+            [("b", 1, "y")],
+        ),
         ([("a", "x", 1), ("a", "y", 9)], []),
         ([("a", "x", 1), ("b", "y", 3)], []),
     ],

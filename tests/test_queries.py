@@ -2,32 +2,80 @@
 
 import pytest
 
+from keyfold.concurrency import ActionPool
 from keyfold.plans.catalog import QUERIES, statement_of
-from tests.helpers import assert_same_rows, duck, plan_of, rows
+from tests.helpers import AS_IF_LARGE, assert_same_rows, duck, plan_of, rows, settings
 
 STATED = [name for name in QUERIES if statement_of(name)]
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
+def run_selected(request, spark, data_dir):
+    """Run the queries of all selected tests that use a fixture. Small jobs overlap very well."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, rows(result)
+
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    with ActionPool(spark) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+def check(outcome, name, data_dir):
+    result, found = outcome.result()
     expected = duck(data_dir, statement_of(name))
     assert result.columns == expected.columns
-    assert_same_rows(rows(result), expected.fetchall())
+    assert_same_rows(found, expected.fetchall())
+    plan = plan_of(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+        assert operator not in plan
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_sample_tables(on_sample, sample_dir, name):
+    check(on_sample[name], name, sample_dir)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_odd_tables_on_the_large_data_paths(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_odd_tables_on_the_large_data_paths(on_odd, odd_dir, name):
+    check(on_odd[name], name, odd_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(on_empty, name):
+    _, found = on_empty[name].result()
+    assert found == []
+
+
+def test_scans_read_only_what_a_query_needs(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(QUERIES["product_location_count"](spark, sample_dir))
+    assert "ReadSchema: struct<product_id:string,user_id:string>" in plan
+    assert "PushedFilters: [IsNotNull(product_id)]" in plan
+
+
+@pytest.mark.parametrize(
+    "query", ["top_n_totals_with_ties", "top_cats_by_latest_weight", "series_moving_average"]
+)
+def test_rows_that_are_needed_twice_are_read_once(spark, sample_dir, query):
+    result = QUERIES[query](spark, sample_dir)
+    result.collect()
+    final_plan, *_ = plan_of(result).split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1

@@ -20,7 +20,8 @@ def test_the_three_tie_rules_differ(scores):
     listed = ("rank_no", "name")
     assert rows(ranking.top_rows(scores, 2, by_score), *listed) == [(1, "a"), (2, "b")]
     assert rows(ranking.top_distinct(scores, 2, "score", "seq"), *listed) == [(1, "b"), (2, "c")]
-    assert rows(ranking.top_with_ties(scores, 2, "score"), *listed) == [(1, "a"), (1, "b"), (2, "c")]
+    with_ties = ranking.top_with_ties(scores, 2, "score")
+    assert rows(with_ties, *listed) == [(1, "a"), (1, "b"), (2, "c")]
 
 
 def test_lowest_lists_skip_missing_scores(scores):
@@ -49,7 +50,8 @@ def test_merged_lists_equal_the_list_of_the_whole(spark, values, n, n_parts):
     lists = ranking.top_distinct(frame, n, "score", "seq", within=["name"])
     merged = ranking.merge_top_lists([lists, lists], n, "score", "seq")
     assert rows(merged, "rank_no", "score", "seq") == expected
-    assert rows(ranking.top_distinct(frame, n, "score", "seq"), "rank_no", "score", "seq") == expected
+    whole = ranking.top_distinct(frame, n, "score", "seq")
+    assert rows(whole, "rank_no", "score", "seq") == expected
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -133,7 +133,8 @@ def test_a_job_needs_both_its_paths(spark, weights, output):
 def test_a_strict_job_publishes_nothing_until_its_input_is_repaired(spark, tallies, output):
     # The malformed line is made up for the test.
     write_text(tallies, {"3.csv": ["gus,n/a"]})
-    with pytest.raises(MalformedInputError, match=r"1 malformed .*3\.csv \(bad_number\): 'gus,n/a'"):
+    message = r"1 malformed .*3\.csv \(bad_number\): 'gus,n/a'"
+    with pytest.raises(MalformedInputError, match=message):
         top_lists.report_top_keys(spark, tallies, output, strict=True)
     assert visible(output) == []
     write_text(tallies, {"3.csv": ["gus,99"]})

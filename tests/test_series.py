@@ -3,15 +3,13 @@
 import random
 from fractions import Fraction
 from itertools import groupby, pairwise
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from keyfold.jobs.tables import publish_table
 from keyfold.operators import series
 from keyfold.sources.store import Store
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, rows, stored_rows
 from tests.made_up_tables import INT_MAX, INT_MIN
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -59,8 +57,7 @@ def test_the_last_complete_row_of_a_tick_wins(spark):
 
 def test_numbered_points_are_written_in_order(spark, points, by_name, output):
     publish_table(series.number_points(points), output, "test")
-    parts = sorted(Path(Store(spark, output).path("result")).glob("part-*"))
-    written = [tuple(row.values()) for part in parts for row in pq.read_table(part).to_pylist()]
+    written = [row for part in stored_rows(Store(spark, output).path("result")) for row in part]
     assert written == [
         (name, *point, number) for name in by_name for number, point in enumerate(by_name[name], 1)
     ]
@@ -99,7 +96,7 @@ def test_trends_match_exact_fractions(points, by_name):
     expected = []
     for name, listed in by_name.items():
         if len(listed) > 1:
-            mean_x, mean_y = (Fraction(sum(axis), len(listed)) for axis in zip(*listed, strict=True))
+            mean_x, mean_y = (Fraction(sum(axis), len(axis)) for axis in zip(*listed, strict=True))
             spread = sum((x - mean_x) ** 2 for x, _ in listed)
             slope = sum((x - mean_x) * (y - mean_y) for x, y in listed) / spread
             forecast = mean_y + slope * (listed[-1][0] + 100 - mean_x)

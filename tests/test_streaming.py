@@ -78,7 +78,8 @@ def test_a_crash_around_publishing_takes_effect_once(spark, tmp_path, monkeypatc
         after("a", "b")
     assert after("b", "c") == [("p", 3)]
     assert after("a", "b", "c") == [("p", 3)]
-    assert [note["batch_id"] for note in Store(spark, run.output).notes()] == [0, 1, 2, 3]
+    store = Store(spark, run.output)
+    assert (store.versions(), store.note["batch_id"]) == ([1, 2, 3, 4], 3)
 
 
 def test_top_weights_go_by_seq_and_not_by_delivery(spark, tmp_path):
@@ -130,7 +131,8 @@ def test_a_running_query_keeps_the_user_lookup_current(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(Store(spark, run.output).read(enrichment.USER_LOOKUP)) == [("u", "first", None, 9, 3)]
+    lookup = Store(spark, run.output).read(enrichment.USER_LOOKUP)
+    assert rows(lookup) == [("u", "first", None, 9, 3)]
 
 
 def test_unknown_is_withdrawn_when_the_user_turns_up(spark, tmp_path):
@@ -154,7 +156,8 @@ def test_purchases_wait_until_their_user_batches_are_complete(spark, tmp_path):
 
     assert after(purchases=[("t1", "p", "u", 1, 1.0, 1), ("t2", "p", "u", 1, 1.0, 9)]) == []
     assert after(user_locations=[(1, "u", "early", 3)]) == []
-    assert after(user_locations=[(2, "u", "in time", 3), (3, "u", "late", 4)]) == [("t1", "in time")]
+    moves = [(2, "u", "in time", 3), (3, "u", "late", 4)]
+    assert after(user_locations=moves) == [("t1", "in time")]
     for _ in range(2):
         ended = enrichment.settle_remaining(spark, run.output)
         assert settled(ended) == [("t1", "in time"), ("t2", "late")]

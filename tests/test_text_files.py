@@ -25,7 +25,8 @@ def test_a_path_may_be_a_file_a_folder_or_a_glob(spark, tmp_path):
 
 @pytest.mark.usefixtures("either_size")
 def test_numbers_and_order_do_not_depend_on_splits(spark, tmp_path):
-    files = {name: [f"{name} line {n}" for n in range(size)] for name, size in [("a", 30), ("b", 3000)]}
+    sizes = {"a": 30, "b": 3000}
+    files = {name: [f"{name} line {n}" for n in range(size)] for name, size in sizes.items()}
     folder = write_text(tmp_path, files)
     expected = [(name, n, line) for name in files for n, line in enumerate(files[name], 1)]
     assert numbered(spark, folder) == expected
