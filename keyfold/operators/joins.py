@@ -86,6 +86,37 @@ def lookup_join(
     return fill_defaults(joined, defaults)
 
 
+def as_of_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str,
+    period: str,
+    order: str,
+    defaults: Mapping[str, Any],
+    *,
+    grace: int = 0,
+) -> DataFrame:
+    """Give each fact its key's last dimension row among those known by the fact's own period.
+
+    Rows up to ``grace`` periods later still count. Both sides have the integer ``period``, such as
+    a day or a delivery. A key carries one entry per period into the join, however many rows it has.
+    """
+    values = [name for name in dimension.columns if name not in (on, period, order)]
+    timelines = (
+        one_per_key(dimension, [on, period], order)
+        .groupBy(on)
+        .agg(F.collect_list(F.struct(order, period, *values)).alias("_timeline"))
+    )
+    deadline = F.col(period).cast("bigint") + grace
+    latest = F.array_max(F.filter("_timeline", lambda entry: entry[period] <= deadline))
+    joined = (
+        balanced_join(facts, timelines, on, "left", right_is_unique=True)
+        .withColumn("_row", latest)
+        .select(*facts.columns, *(F.col("_row")[name].alias(name) for name in values))
+    )
+    return fill_defaults(joined, defaults)
+
+
 def union_tagged(sources: Mapping[str, DataFrame], tag: str = "source_tag") -> DataFrame:
     """Stack tables by column name, labelling each row with its source. Missing columns are null."""
     tagged = [frame.withColumn(tag, F.lit(label)) for label, frame in sources.items()]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.nulls import present
 from keyfold.operators.aggregates import gather_set, one_per_key
 from keyfold.operators.joins import balanced_join, join_with_defaults, lookup_join, union_tagged
+from keyfold.operators.ordering import aggregate_before
 
 UNKNOWN = "unknown"
 DEFAULT_LOCATION = {"user_location": UNKNOWN}
@@ -141,6 +142,26 @@ def match_audit(purchases: DataFrame, users: DataFrame) -> DataFrame:
     return counts.withColumns({"match_status": status, "n_joined_rows": n_joined_rows})
 
 
+def location_moves(users: DataFrame) -> DataFrame:
+    """How often, and by how many users, each ``origin`` was left for each ``destination``.
+
+    A move is a change between consecutive records of a user; those without a location are skipped.
+    """
+    records = users.where(present("user_id", "user_location")).select(
+        "user_id", "seq", F.struct("seq", "user_location").alias("record")
+    )
+    steps = aggregate_before(records, ["user_id"], ["seq"], "max", "record", "previous").select(
+        "user_id",
+        F.col("previous.user_location").alias("origin"),
+        F.col("record.user_location").alias("destination"),
+    )
+    return (
+        steps.where(steps.origin != steps.destination)
+        .groupBy("origin", "destination")
+        .agg(F.count("*").alias("n_moves"), F.count_distinct("user_id").alias("n_users"))
+    )
+
+
 def _pairs(purchases: DataFrame) -> DataFrame:
     """Who bought what, once each: repeats would be multiplied by a user's several locations."""
     return purchases.select("product_id", "user_id").where(present("product_id")).distinct()

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from keyfold.functions.nulls import present
 from keyfold.operators.aggregates import Keep, one_per_key, totals_by_key
 from keyfold.operators.joins import balanced_join
-from keyfold.operators.ordering import number_rows
+from keyfold.operators.ordering import aggregate_before, number_rows
+from keyfold.sources.scratch import materialize
 
 # Lists up to this length are finished in one task and may be broadcast; longer ones are not.
 MAX_SHORT_LIST = 10_000
@@ -78,6 +79,26 @@ def top_distinct(
     return top_rows(winners, n, [_best_first(score, lowest)], within=within)
 
 
+def top_share(frame: DataFrame, percent: int, value: str, key: str, *, within: str) -> DataFrame:
+    """The fewest rows that make up ``percent`` of each group's sum of positive integer values.
+
+    Rows are taken by descending value, then by the unique key. Adds ``running_total`` and
+    ``group_total``. The list is as long as the data makes it, so it is never put in one task.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, got {percent}")
+    positive = materialize(frame.where(present(within) & (F.col(value) > 0)))
+    ordered = positive.withColumn("_negated", -F.col(value))
+    running = aggregate_before(ordered, [within], ["_negated", key], "sum", value, "_before")
+    sums = positive.groupBy(within).agg(F.sum(value).alias("group_total"))
+    before = F.coalesce("_before", F.lit(0))
+    return (
+        balanced_join(running, sums, within, right_is_unique=True, skew_like=positive)
+        .where(before * 100 < F.col("group_total") * percent)
+        .select(*frame.columns, (before + F.col(value)).alias("running_total"), "group_total")
+    )
+
+
 def merge_top_lists(
     lists: Sequence[DataFrame],
     n: int,

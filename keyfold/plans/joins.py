@@ -7,9 +7,15 @@ from keyfold.functions.arrays import first_or_default, span, sum_of
 from keyfold.functions.nulls import present
 from keyfold.operators import products
 from keyfold.operators.groups import cogroup_pages
-from keyfold.operators.joins import balanced_join, join_with_defaults, lookup_join, union_tagged
+from keyfold.operators.joins import (
+    as_of_join,
+    balanced_join,
+    join_with_defaults,
+    lookup_join,
+    union_tagged,
+)
 from keyfold.plans import shared_sql as sql
-from keyfold.sources.feeds import read_purchases_and_users
+from keyfold.sources.feeds import read_purchases_and_users, read_table
 
 PAGE_SIZE = 1000
 
@@ -67,6 +73,15 @@ FROM purchases LEFT JOIN {sql.FIRST_LOCATIONS} USING (user_id)
 """
 
 
+def join_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase exactly once, with the location its user had at the time, or ``unknown``."""
+    purchases, users = read_purchases_and_users(spark, data_dir)
+    return as_of_join(purchases, users, "user_id", "batch_no", "seq", products.DEFAULT_LOCATION)
+
+
+JOIN_LOOKUP_AS_OF_SQL = sql.located_as_of_sql(grace=0)
+
+
 def distinct_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product and first location once per buyer, so equal rows from different buyers survive."""
     purchases, users = read_purchases_and_users(spark, data_dir)
@@ -182,6 +197,22 @@ WHERE user_id IS NOT NULL
 """
 
 
+def user_location_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves from place to place that make the first, last and as-of lookups disagree."""
+    return products.location_moves(read_table(spark, data_dir, "user_locations"))
+
+
+USER_LOCATION_MOVES_SQL = """
+SELECT origin, destination, count(*) AS n_moves, count(DISTINCT user_id) AS n_users
+FROM (
+    SELECT user_id, lag(user_location) OVER (PARTITION BY user_id ORDER BY seq) AS origin,
+           user_location AS destination
+    FROM user_locations WHERE user_id IS NOT NULL AND user_location IS NOT NULL
+)
+WHERE origin <> destination GROUP BY origin, destination
+"""
+
+
 def _with_first_location(facts: DataFrame, users: DataFrame, source: DataFrame) -> DataFrame:
     locations = users.select("user_id", "user_location", "seq")
     defaults = {"user_location": FIRST_UNKNOWN}

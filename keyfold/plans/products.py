@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.nulls import present
 from keyfold.operators import products
 from keyfold.operators.aggregates import totals_by_key
-from keyfold.operators.ranking import top_rows, top_with_ties
+from keyfold.operators.ranking import top_rows, top_share, top_with_ties
 from keyfold.plans import shared_sql as sql
 from keyfold.sources.feeds import read_purchases_and_users, read_table
 
@@ -84,10 +84,7 @@ FROM ({PRODUCT_LOCATION_COUNT_SQL}) QUALIFY rank_no <= 10
 
 def top_products_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most units sold in each buyer location, net of returns."""
-    purchases, users = read_purchases_and_users(spark, data_dir)
-    sales = purchases.select("user_id", "product_id", "quantity")
-    located = products.with_last_location(sales.where(present("product_id", "quantity")), users)
-    units = totals_by_key(located, ["user_location", "product_id"], "quantity", "units")
+    units = _units_by_location(spark, data_dir)
     best = top_rows(units, 10, [F.desc("units"), F.asc("product_id")], within=["user_location"])
     return best.select("user_location", "rank_no", "product_id", "units")
 
@@ -102,6 +99,26 @@ GROUP BY user_location, product_id QUALIFY rank_no <= 10
 """
 
 
+def core_products_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest best sellers that make up 80% of the units sold in each buyer location."""
+    units = _units_by_location(spark, data_dir)
+    core = top_share(units, 80, "units", "product_id", within="user_location")
+    return core.withColumnsRenamed({"running_total": "running_units", "group_total": "all_units"})
+
+
+CORE_PRODUCTS_PER_LOCATION_SQL = f"""
+SELECT *,
+       (sum(units) OVER (PARTITION BY user_location ORDER BY units DESC, product_id))::BIGINT
+           AS running_units,
+       (sum(units) OVER (PARTITION BY user_location))::BIGINT AS all_units
+FROM (
+    SELECT user_location, product_id, sum(quantity)::BIGINT AS units FROM {sql.LOCATED_PURCHASES}
+    WHERE product_id IS NOT NULL GROUP BY user_location, product_id HAVING units > 0
+)
+QUALIFY (running_units - units) * 5 < all_units * 4
+"""
+
+
 def top_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five buyers who took the most units of each product, with their last locations."""
     purchases, users = read_purchases_and_users(spark, data_dir)
@@ -132,3 +149,10 @@ SELECT user_location, count(*) AS n_purchases, count(DISTINCT user_id) AS n_buye
        coalesce(fsum(quantity * price) FILTER (isfinite(price)), 0) AS revenue
 FROM {sql.LOCATED_PURCHASES} GROUP BY user_location
 """
+
+
+def _units_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, users = read_purchases_and_users(spark, data_dir)
+    sales = purchases.where(present("product_id", "quantity"))
+    located = products.with_last_location(sales.select("user_id", "product_id", "quantity"), users)
+    return totals_by_key(located, ["user_location", "product_id"], "quantity", "units")

@@ -81,6 +81,17 @@ def points_sql(readings: str) -> str:
     )"""
 
 
+def located_as_of_sql(grace: int) -> str:
+    """Each purchase with the last location known some batches after it."""
+    return f"""
+        SELECT p.*, coalesce((
+            SELECT arg_max_null(user_location, seq) FROM user_locations u
+            WHERE u.user_id = p.user_id AND u.batch_no <= p.batch_no::BIGINT + {grace}
+        ), 'unknown') AS user_location
+        FROM purchases p
+    """
+
+
 LAST_LOCATIONS = one_location_sql("user_locations")
 FIRST_LOCATIONS = one_location_sql("user_locations", "ASC")
 TOTALS = totals_sql("tallies")

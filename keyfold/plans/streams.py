@@ -100,13 +100,7 @@ def stream_join_late_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.settle_remaining(spark, store.root)
 
 
-STREAM_JOIN_LATE_USERS_SQL = """
-SELECT p.*, coalesce((
-    SELECT arg_max_null(user_location, seq) FROM user_locations u
-    WHERE u.user_id = p.user_id AND u.batch_no <= p.batch_no::BIGINT + 2
-), 'unknown') AS user_location
-FROM purchases p
-"""
+STREAM_JOIN_LATE_USERS_SQL = sql.located_as_of_sql(grace=2)
 
 
 def stream_product_buyer_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyfold.functions.nulls import present
 from keyfold.jobs.runner import screen
 from keyfold.operators.aggregates import one_per_key
-from keyfold.operators.joins import balanced_join, fill_defaults, union_tagged
+from keyfold.operators.joins import as_of_join, balanced_join, fill_defaults, union_tagged
 from keyfold.operators.products import DEFAULT_LOCATION, last_locations
 from keyfold.sources.feeds import PURCHASES, TABLE_SCHEMAS
 from keyfold.sources.scratch import materialize
@@ -121,15 +121,6 @@ def settle_remaining(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _settle(draft: Draft, due: DataFrame) -> None:
-    """Append purchases, each with the highest-seq location among its admissible batches."""
-    per_batch = one_per_key(draft.read(USER_HISTORY), ["user_id", "batch_no"], "seq")
-    # One entry per batch, however many rows the user has.
-    timelines = per_batch.groupBy("user_id").agg(
-        F.collect_list(F.struct("seq", "batch_no", "user_location")).alias("timeline")
-    )
-    deadline = F.col("batch_no").cast("bigint") + draft.note["wait"]
-    latest = F.array_max(F.filter("timeline", lambda entry: entry.batch_no <= deadline))
-    located = balanced_join(due, timelines, "user_id", "left", right_is_unique=True).withColumn(
-        "user_location", latest.user_location
-    )
-    draft.add(SETTLED, fill_defaults(located, DEFAULT_LOCATION))
+    history, wait = draft.read(USER_HISTORY), draft.note["wait"]
+    located = as_of_join(due, history, "user_id", "batch_no", "seq", DEFAULT_LOCATION, grace=wait)
+    draft.add(SETTLED, located)

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold.operators.joins import balanced_join, join_with_defaults, lookup_join, union_tagged
+from keyfold.operators.joins import (
+    as_of_join,
+    balanced_join,
+    join_with_defaults,
+    lookup_join,
+    union_tagged,
+)
 from keyfold.operators.skew import HotKeys
 from tests.helpers import plan_of, rows
 
@@ -49,6 +55,17 @@ def test_a_lookup_takes_one_row_and_no_fallback(facts, dimension, keep, of_a, of
     assert rows(joined, "n", "place") == [(1, of_a), (1, of_a), (2, of_b), (3, "?"), (4, "?")]
 
 
+@pytest.mark.parametrize(
+    ("grace", "places"), [(0, ["?", "first", "newest", "newest"]), (1, ["first", *["newest"] * 3])]
+)
+def test_an_as_of_lookup_takes_the_last_row_that_was_known_in_time(spark, grace, places):
+    days = spark.createDataFrame([("a", day) for day in (1, 2, 3, 2**31 - 1)], "k string, day int")
+    records = [("a", 2, 1, "first"), ("a", 3, 9, "newest"), ("a", 3, 2, "old"), ("a", 4, 5, "late")]
+    history = spark.createDataFrame(records, "k string, day int, seq int, place string")
+    joined = as_of_join(days, history, "k", "day", "seq", {"place": "?"}, grace=grace)
+    assert [place for _, _, place in rows(joined)] == places
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(("left_hot", "right_hot"), [(7, 7), (7, 8), (-1, 8), (7, -1)])

@@ -91,6 +91,14 @@ def test_one_ranking_serves_all_tie_rules(scores):
     ]
 
 
+@pytest.mark.parametrize(("percent", "names"), [(50, "a"), (51, "ab"), (75, "ab"), (100, "abc")])
+def test_a_share_list_ends_as_soon_as_the_share_is_reached(spark, percent, names):
+    records = [(1, "a", 10), (1, "c", 5), (1, "b", 5), (1, "d", 0), (1, "e", -9), (1, "f", None)]
+    frame = spark.createDataFrame(records, "shop int, name string, units int")
+    listed = ranking.top_share(frame, percent, "units", "name", within="shop")
+    assert rows(listed, "name", "group_total") == [(name, 20) for name in names]
+
+
 def test_a_key_returns_to_the_leaderboard_without_a_row_of_its_own(spark):
     records = [(10, "a", 5), (10, "b", 3), (20, "c", 9), (25, "d", None), (9000, "a", -4)]
     frame = spark.createDataFrame(records, "day int, key string, amount int")
