@@ -22,6 +22,7 @@ TEST_ONE_IN = 5
 # How much of what a buyer takes is assumed to follow their location, not the overall mix.
 LOCAL_SHARE = 0.3
 
+# The share of a product's buyers that a location needs, so a product has at most ten votes.
 MIN_BUYER_SHARE = 0.1
 
 PRIORS = Table("priors", "user_location string, n_users bigint, n_links bigint")

@@ -21,7 +21,7 @@ VECTOR_UNIT = 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the undirected edges (``a``, ``b``) a ``component``, named by a member.
+    """Give each ``node`` of the undirected edges (``a``, ``b``) the label of its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
     2020): each node moves to the lowest-hashed node that it is known to be connected to, until no

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.models import locations
+from keyfold.models.clustering import cluster_directions
 from keyfold.models.recommendations import recommend_products
 from keyfold.operators.graph import Network
 from keyfold.plans.shared_sql import LAST_LOCATIONS, LINKS
 from keyfold.sources.feeds import read_purchases_and_users, read_table
 from keyfold.sources.store import Store
-from tests.helpers import duck, rows
+from tests.helpers import duck, rows, settings
+from tests.made_up_tables import BATCHES
 
 PURCHASES = "user_id string, product_id string, batch_no int"
 USERS = "seq bigint, user_id string, user_location string"
@@ -124,6 +126,28 @@ def test_recommendations_on_odd_tables(spark, odd_dir, output):
     checked_recommendations(spark, odd_dir, output)
 
 
+def test_neither_held_out_rows_nor_partitioning_change_the_lists(spark, odd_dir, tmp_path):
+    purchases = read_table(spark, odd_dir, "purchases")
+    swapped = F.when(purchases.batch_no > max(BATCHES) - 3, "p1").otherwise(purchases.product_id)
+    altered = purchases.withColumn("product_id", swapped).repartition(3)
+    before = rows(recommend_products(purchases, f"{tmp_path}/before"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows(recommend_products(altered, f"{tmp_path}/after")) == before
+
+
+def test_clusters_follow_direction_and_not_length(spark):
+    directions = {"east": (9, 0), "north": (0, 9), "south": (0, -9), "west": (-9, 0)}
+    points = [
+        (f"{name}{length}", name, [500 + x * length, 500 + y * length])
+        for name, (x, y) in directions.items()
+        for length in range(1, 11)
+    ]
+    frame = spark.createDataFrame(points, "id string, direction string, vector array<int>")
+    clustered = cluster_directions(frame.coalesce(2), "id", k=31, steps=2, name="cluster")
+    pairs = set(rows(clustered, "direction", "cluster"))
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == 4
+
+
 @pytest.mark.parametrize(
     ("bought", "expected"),
     [
