@@ -47,7 +47,8 @@ def report_location_sets(
     """List each product's distinct buyer locations, taking the last line of each user."""
 
     def write(draft: Draft, listed: DataFrame, bought: DataFrame) -> None:
-        sets = products.location_sets(bought, with_position(listed), "position")
+        locations = draft.stage(products.last_locations(with_position(listed), "position"))
+        sets = products.location_sets(bought, locations)
         _write_report(draft, LOCATION_SETS, sets, LOCATION_SET_LINE)
 
     inputs = {USERS: users, PURCHASE_PAIRS: purchases}

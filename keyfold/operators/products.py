@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.nulls import present
 from keyfold.operators.aggregates import gather_set, one_per_key
-from keyfold.operators.joins import balanced_join, join_with_defaults, lookup_join, union_tagged
+from keyfold.operators.joins import balanced_join, fill_defaults, join_with_defaults, union_tagged
 from keyfold.operators.ordering import aggregate_before
 
 UNKNOWN = "unknown"
@@ -33,12 +33,21 @@ def last_locations(users: DataFrame, order: str = "seq") -> DataFrame:
     return one_per_key(listed, ["user_id"], order, with_order=False)
 
 
+def with_location(
+    facts: DataFrame, locations: DataFrame, *, skew_like: DataFrame | None = None
+) -> DataFrame:
+    """Give each row its ``user_location`` from a table with one row per user, or ``unknown``."""
+    joined = balanced_join(
+        facts, locations, "user_id", "left", right_is_unique=True, skew_like=skew_like
+    )
+    return fill_defaults(joined, DEFAULT_LOCATION)
+
+
 def with_last_location(
-    facts: DataFrame, users: DataFrame, order: str = "seq", *, skew_like: DataFrame | None = None
+    facts: DataFrame, users: DataFrame, *, skew_like: DataFrame | None = None
 ) -> DataFrame:
-    """Give each row its user's last ``user_location``, or ``unknown``."""
-    locations = users.select("user_id", "user_location", order)
-    return lookup_join(facts, locations, "user_id", order, DEFAULT_LOCATION, skew_like=skew_like)
+    """Give each row the ``user_location`` of its user's last record, or ``unknown``."""
+    return with_location(facts, last_locations(users), skew_like=skew_like)
 
 
 def location_counts(purchases: DataFrame, users: DataFrame) -> DataFrame:
@@ -49,11 +58,11 @@ def location_counts(purchases: DataFrame, users: DataFrame) -> DataFrame:
     return located.groupBy("product_id").agg(F.count_distinct("user_location").alias("n_locations"))
 
 
-def location_sets(purchases: DataFrame, users: DataFrame, order: str = "seq") -> DataFrame:
-    """Each product's distinct buyer ``locations``, by their last rows, and ``n_locations``."""
+def location_sets(purchases: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each product's distinct buyer ``locations`` and ``n_locations``, given one row per user."""
     sales = purchases.select("product_id", "user_id").where(present("product_id"))
     sets = gather_set(
-        with_last_location(sales, users, order),
+        with_location(sales, locations),
         ["product_id"],
         "user_location",
         name="locations",

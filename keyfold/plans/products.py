@@ -25,7 +25,8 @@ WHERE product_id IS NOT NULL GROUP BY product_id
 
 def product_location_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's set of buyer locations, by each user's last record."""
-    return products.location_sets(*read_purchases_and_users(spark, data_dir))
+    purchases, users = read_purchases_and_users(spark, data_dir)
+    return products.location_sets(purchases, products.last_locations(users))
 
 
 PRODUCT_LOCATION_SET_SQL = f"""

@@ -27,7 +27,8 @@ from keyfold.concurrency import ActionPool
 from keyfold.sources import files
 from keyfold.sources.scratch import materialize
 
-MAX_CHANGE_SETS = 16
+# The most parts that a read of a keyed table has to reconcile.
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -182,13 +183,12 @@ class Draft(Store):
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append rows, or upsert them if the table has a key, and return them as stored.
 
-        Only the given rows are written, at most one per key. A keyed table is rewritten whole once
-        in ``MAX_CHANGE_SETS`` upserts, which keeps the number of change sets to read small.
+        Only the given rows are written, as a new part of the table; give at most one per key.
         """
         part = self._write(table, rows, table.name)
         self._parts[table.name] = [*self._parts.get(table.name, []), part]
-        if table.key and len(self._parts[table.name]) > MAX_CHANGE_SETS:
-            self._parts[table.name] = [self._write(table, self.read(table), f"{table.name}.full")]
+        if table.key and len(self._parts[table.name]) > MAX_PARTS:
+            self._compact(table)
         return self._scan(table, [part])
 
     def accumulate(self, table: Table, additions: DataFrame, column: str) -> DataFrame:
@@ -199,6 +199,16 @@ class Draft(Store):
         total = F.col(column) + F.coalesce("_stored", F.lit(0))
         return self.add(table, paired.withColumn(column, total))
 
+    def _compact(self, table: Table) -> None:
+        """Merge the newest parts. A large old part is rewritten only once they outweigh it."""
+        parts = self._parts[table.name]
+        sizes = [files.size_of(self.spark, self._resolve(part)) for part in parts]
+        start = 0
+        while start < len(parts) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+            start += 1
+        merged = self._write(table, self._newest(table, parts[start:]), f"{table.name}.merged")
+        self._parts[table.name] = [*parts[:start], merged]
+
     def _publish(self) -> None:
         """Move the draft into place. The marker comes last, as not every rename is atomic."""
         for write in self._side_writes:

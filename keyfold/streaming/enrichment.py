@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from keyfold.functions.nulls import present
 from keyfold.jobs.runner import screen
 from keyfold.operators.aggregates import one_per_key
-from keyfold.operators.joins import as_of_join, balanced_join, fill_defaults, union_tagged
-from keyfold.operators.products import DEFAULT_LOCATION, last_locations
+from keyfold.operators.joins import as_of_join, union_tagged
+from keyfold.operators.products import DEFAULT_LOCATION, last_locations, with_location
 from keyfold.sources.feeds import PURCHASES, TABLE_SCHEMAS
 from keyfold.sources.scratch import materialize
 from keyfold.sources.store import Draft, Store, Table
@@ -63,9 +63,7 @@ def enrich_purchase_files(
 
     def merge(draft: Draft, lines: DataFrame) -> None:
         [accepted] = screen(draft, {PURCHASES: lines}, strict)
-        bought = accepted.select(*PURCHASES.names)
-        located = balanced_join(bought, locations, "user_id", "left", right_is_unique=True)
-        draft.add(ENRICHED, fill_defaults(located, DEFAULT_LOCATION))
+        draft.add(ENRICHED, with_location(accepted.select(*PURCHASES.names), locations))
 
     return publish_stream(purchase_lines, output, "enrich_purchase_files", merge, interval)
 

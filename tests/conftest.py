@@ -9,8 +9,8 @@ from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
+def spark(tmp_path_factory):
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("keyfold-tests")
         .config("spark.sql.shuffle.partitions", "8")
@@ -18,8 +18,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
     )
+    # Started outside the repository, the workers cannot import the package, as on a bare cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -39,16 +39,29 @@ def test_keyed_tables_are_upserted_and_others_appended(spark, tmp_path):
     assert rows(Store(spark, output, version=1).read(TOTALS)) == [("a", 1), ("b", 2)]
 
 
-def test_amounts_accumulate_across_a_rewrite(spark, output, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+def folders_of(frame):
+    return {"/".join(Path(uri).parent.parts[-2:]) for uri in frame.inputFiles()}
+
+
+def test_amounts_accumulate_across_a_merge_of_all_parts(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     store = Store(spark, output)
     for key in "abcd":
         with store.commit(NOTE) as draft:
             additions = spark.createDataFrame([("all", 2**31), (key, 1)], TOTALS.schema)
             draft.accumulate(TOTALS, additions, "total")
     assert rows(store.read(TOTALS)) == [("a", 1), ("all", 2**33), ("b", 1), ("c", 1), ("d", 1)]
-    folders = {Path(uri).parent.parts[-2:] for uri in store.read(TOTALS).inputFiles()}
-    assert folders == {("00000003", "totals.full"), ("00000004", "totals")}
+    assert folders_of(store.read(TOTALS)) == {"00000003/totals.merged", "00000004/totals"}
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    store = Store(spark, output)
+    add(store, TOTALS, *((str(n), n) for n in range(20_000)))
+    add(store, TOTALS, ("1", -1), ("2", -1))
+    add(store, TOTALS, ("2", -2))
+    assert folders_of(store.read(TOTALS)) == {"00000001/totals", "00000003/totals.merged"}
+    assert rows(store.read(TOTALS).where("total < 4")) == [("0", 0), ("1", -1), ("2", -2), ("3", 3)]
 
 
 @pytest.mark.parametrize("on_the_side", [False, True])
