@@ -146,7 +146,9 @@ def _page_entries(
     if page_size < 1:
         raise ValueError(f"page_size must be at least 1, got {page_size}")
     counted = frame.groupBy(*keys, *order, value).agg(F.count("*").alias("_copies"))
-    placed = aggregate_before(counted, keys, [*order, value], "sum", "_copies", "_start")
+    placed = aggregate_before(
+        counted, keys, [*order, value], "sum", "_copies", "_start", skew_like=frame
+    )
     placed = placed.fillna(0, "_start").withColumn("_end", F.col("_start") + F.col("_copies"))
     first_page = F.expr(f"_start div {page_size} + 1")
     last_page = F.expr(f"(_end - 1) div {page_size} + 1")

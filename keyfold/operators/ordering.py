@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from keyfold.operators.skew import HotKeys
 from keyfold.sources.scratch import checkpoint, materialize
 
 # For each running aggregate: the function, and how to combine two results that may be null.
@@ -51,11 +52,30 @@ def aggregate_before(
     how: Literal["sum", "max"],
     value: str,
     name: str,
+    *,
+    skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sum or maximum of ``value`` over the key's earlier rows; null for its first row.
 
-    ``order`` must be unique within a key.
+    ``order`` must be unique within a key. Only the hot keys are sliced; the others take a plain
+    window. ``skew_like`` is a cheaper table with the same key columns in which to look for them.
     """
+    aggregate, _ = _RUNNING[how]
+    running = aggregate(value).over(earlier_rows(keys, order))
+    # A hash stands for the key, which may have several columns or be null.
+    hashed = {"_hash": F.xxhash64(*keys)}
+    hot = HotKeys.of((frame if skew_like is None else skew_like).withColumns(hashed), "_hash")
+    if not hot.pieces:
+        return frame.withColumn(name, running)
+    hot_rows = frame.withColumns(hashed).where(hot.is_hot()).drop("_hash")
+    other_rows = frame.withColumns(hashed).where(~hot.is_hot()).drop("_hash")
+    sliced = _aggregate_in_slices(hot_rows, keys, order, how, value, name)
+    return other_rows.withColumn(name, running).unionByName(sliced)
+
+
+def _aggregate_in_slices(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], how: str, value: str, name: str
+) -> DataFrame:
     aggregate, combine = _RUNNING[how]
     sliced = materialize(
         frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())

@@ -12,7 +12,7 @@ from keyfold.operators.groups import paged_lists
 from keyfold.operators.ordering import number_rows
 from keyfold.plans import shared_sql as sql
 from keyfold.sources.feeds import WEIGHTS, read_table
-from keyfold.sources.scratch import work_folder
+from keyfold.sources.scratch import materialize, work_folder
 
 WEIGHING = ["seq", "cat_id", "cat_name", "weight"]
 RANKED_RECORD = ["rank_no", "weight", "seq", "cat_id", "cat_name", "batch_no"]
@@ -93,9 +93,8 @@ FROM cat_weights WHERE weight IS NOT NULL QUALIFY rank_no <= 10
 def array_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of all lines tied at each of the ten highest weights, 1000 lines to a page."""
     lines = WEIGHTS.accepted(read_table(spark, data_dir, WEIGHTS.feed))
-    tied = ranking.top_with_ties(lines, 10, "weight").withColumn(
-        "fields", split_fields("raw_line", WEIGHTS.separator)
-    )
+    split = split_fields("raw_line", WEIGHTS.separator).alias("fields")
+    tied = materialize(ranking.top_with_ties(lines, 10, "weight").select("weight", "seq", split))
     fields = F.flatten("values")
     return paged_lists(tied, ["weight"], "fields", ["seq"], 1000).select(
         "weight",

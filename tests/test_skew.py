@@ -89,5 +89,9 @@ def test_a_hot_key_is_spread(frame, name):
     assert heaviest_share(OPERATORS[name](frame)) < 0.2
 
 
+def test_the_null_key_can_be_hot_too(frame):
+    assert heaviest_share(running_maximum(frame.replace(-1, None, "key"))) < 0.2
+
+
 def test_the_measure_notices_a_plain_shuffle_by_key(frame):
     assert heaviest_share(frame.repartition("key")) > 0.4
