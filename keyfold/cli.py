@@ -6,6 +6,7 @@ A job's positional parameters are required paths, and its keyword-only parameter
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,20 @@ from keyfold.streaming import series as series_streams
 from keyfold.streaming import top_lists as top_streams
 from keyfold.streaming.runner import watch_table, watch_text
 
-Reader = Callable[[SparkSession, str], DataFrame]
+
+@dataclass(frozen=True)
+class Input:
+    """How a path becomes a job's DataFrame: as one of the record tables, or as watched text."""
+
+    table: str | None
+    watched: bool = False
+
+    def read(self, spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+        if self.table is None:
+            return watch_text(spark, path, max_files)
+        if self.watched:
+            return watch_table(spark, path, self.table, max_files)
+        return spark.read.schema(feeds.TABLE_SCHEMAS[self.table]).parquet(path)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
@@ -75,16 +89,8 @@ def export_tallies(spark: SparkSession, tallies: str, output: str) -> DataFrame:
     return export_table(spark, tallies, output, feeds.TALLIES, "batch_no")
 
 
-def _table(name: str) -> Reader:
-    return lambda spark, path: spark.read.schema(feeds.TABLE_SCHEMAS[name]).parquet(path)
-
-
-def _stream(name: str) -> Reader:
-    return lambda spark, path: watch_table(spark, path, name)
-
-
 # Each job, with how to read those of its parameters that are DataFrames and not paths.
-JOBS: dict[Callable[..., Any], dict[str, Reader]] = {
+JOBS: dict[Callable[..., Any], dict[str, Input]] = {
     top_lists.report_top_weights: {},
     top_lists.report_top_records: {},
     top_lists.report_top_name_totals: {},
@@ -98,41 +104,41 @@ JOBS: dict[Callable[..., Any], dict[str, Reader]] = {
     load_text: {},
     audit_feeds: {},
     export_tallies: {},
-    incremental.start_locations: {"users": _table("user_locations")},
+    incremental.start_locations: {"users": Input("user_locations")},
     incremental.update_locations: {},
-    incremental.start_totals: {"tallies": _table("tallies")},
+    incremental.start_totals: {"tallies": Input("tallies")},
     incremental.update_totals: {},
-    incremental.start_series: {"readings": _table("readings")},
+    incremental.start_series: {"readings": Input("readings")},
     incremental.update_series: {},
     incremental.start_product_locations: {
-        "users": _table("user_locations"),
-        "purchases": _table("purchases"),
+        "users": Input("user_locations"),
+        "purchases": Input("purchases"),
     },
     incremental.update_product_locations: {},
-    top_streams.track_top_totals: {"tallies": _stream("tallies")},
-    top_streams.track_top_weights: {"cat_weights": _stream("cat_weights")},
-    top_streams.track_hourly_peaks: {"readings": _stream("readings")},
-    series_streams.track_segments: {"readings": _stream("readings")},
-    enrichment.track_user_locations: {"user_locations": _stream("user_locations")},
+    top_streams.track_top_totals: {"tallies": Input("tallies", watched=True)},
+    top_streams.track_top_weights: {"cat_weights": Input("cat_weights", watched=True)},
+    top_streams.track_hourly_peaks: {"readings": Input("readings", watched=True)},
+    series_streams.track_segments: {"readings": Input("readings", watched=True)},
+    enrichment.track_user_locations: {"user_locations": Input("user_locations", watched=True)},
     enrichment.enrich_purchase_files: {
-        "purchase_lines": watch_text,
-        "users": _table("user_locations"),
+        "purchase_lines": Input(None, watched=True),
+        "users": Input("user_locations"),
     },
     enrichment.settle_purchases: {
-        "purchases": _stream("purchases"),
-        "user_locations": _stream("user_locations"),
+        "purchases": Input("purchases", watched=True),
+        "user_locations": Input("user_locations", watched=True),
     },
     enrichment.settle_remaining: {},
-    product_streams.track_buyer_counts: {"purchases": _stream("purchases")},
+    product_streams.track_buyer_counts: {"purchases": Input("purchases", watched=True)},
     product_streams.track_location_counts: {
-        "purchases": _stream("purchases"),
-        "user_locations": _stream("user_locations"),
+        "purchases": Input("purchases", watched=True),
+        "user_locations": Input("user_locations", watched=True),
     },
     locations.infer_locations: {
-        "purchases": _table("purchases"),
-        "users": _table("user_locations"),
+        "purchases": Input("purchases"),
+        "users": Input("user_locations"),
     },
-    recommendations.recommend_products: {"purchases": _table("purchases")},
+    recommendations.recommend_products: {"purchases": Input("purchases")},
     query: {},
 }
 
@@ -141,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the chosen ``job`` and that job's arguments."""
     parser = argparse.ArgumentParser(prog="keyfold")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job, inputs in JOBS.items():
         description = inspect.getdoc(job) or ""
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.split("\n")[0], description=description
@@ -152,6 +158,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
             elif parameter.name != "spark":
                 _add_argument(command, parameter)
+        if any(source.watched for source in inputs.values()):
+            command.add_argument("--files-per-batch", type=int, help="default: all new files")
     return parser
 
 
@@ -160,7 +168,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
     spark = job_session(f"keyfold {job.__name__}")
-    arguments.update({name: read(spark, arguments[name]) for name, read in JOBS[job].items()})
+    files_per_batch = arguments.pop("files_per_batch", None)
+    for name, source in JOBS[job].items():
+        arguments[name] = source.read(spark, arguments[name], files_per_batch)
     if "spark" in inspect.signature(job).parameters:
         arguments["spark"] = spark
     try:

@@ -81,6 +81,7 @@ def run_report(
 
 def start_table(store: Store, job: str, write: Callable[[Draft], Any]) -> Store:
     """Publish ``write(draft)`` as the first version of an output, unless it has one."""
+    store.check_job(job)
     if not store.version:
         with store.commit({"job": job, "files": []}) as draft:
             write(draft)
@@ -98,11 +99,12 @@ def apply_new_files(
 ) -> Store:
     """Publish ``merge(draft, *accepted_lines)`` for the files that no version has taken in yet.
 
-    Files are taken in name order, at most ``max_files`` per feed; the rest wait for the next run.
+    New files are taken in name order, at most ``max_files`` per feed; the rest wait their turn.
     They are known by their path, so a file must be complete when it appears and not change later.
     """
     if max_files is not None and max_files < 1:
         raise ValueError(f"max_files must be at least 1, got {max_files}")
+    store.check_job(job)
     applied = set(store.note.get("files", []))
     feeds, taken = {}, []
     for layout, path in inputs.items():

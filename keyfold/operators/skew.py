@@ -1,4 +1,4 @@
-"""Finding the keys that would overload one task of a join, and cutting them into pieces."""
+"""Finding the keys that would overload one task, and cutting them into pieces."""
 
 import math
 from dataclasses import dataclass
@@ -42,8 +42,11 @@ class HotKeys:
     def of(cls, frame: DataFrame, key: str) -> "HotKeys":
         """Measure a table's keys in one pass over that column."""
         piece_share = max(1 / (PIECES_PER_PARTITION * shuffle_partitions(frame)), MIN_HOT_SHARE)
-        frequent = frequent_keys(frame, key, piece_share).collect()
-        return cls(key, {row[key]: math.ceil(row.approx_share / piece_share) for row in frequent})
+        pieces = {
+            row[key]: 2 ** math.ceil(math.log2(row.approx_share / piece_share))
+            for row in frequent_keys(frame, key, piece_share).collect()
+        }
+        return cls(key, pieces)
 
     def is_hot(self) -> Column:
         """Whether a row's key is one of the hot keys."""
@@ -65,7 +68,9 @@ class HotKeys:
         return frame.withColumn(piece, F.explode(F.sequence(F.lit(0), self._n_pieces() - 1)))
 
     def _n_pieces(self) -> Column:
-        if not self.pieces:
-            return F.lit(1)
-        by_key = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        return F.when(self.is_hot(), by_key[F.col(self.key)]).otherwise(1)
+        # The counts are powers of two, so a row takes a few set lookups however many keys are hot.
+        n_pieces = F.lit(1)
+        for count in sorted(set(self.pieces.values()) - {1}):
+            keys = [key for key, its_count in self.pieces.items() if its_count == count]
+            n_pieces = F.when(F.col(self.key).isin(keys), count).otherwise(n_pieces)
+        return n_pieces

@@ -49,11 +49,23 @@ def test_loading_a_layout_given_as_options(spark, run, tmp_path, output):
 
 def test_a_stream_works_off_its_folder_and_stops(spark, run, tmp_path, output):
     tallies = spark.createDataFrame([("a", 1, 1), ("a", 2, 1)], TABLE_SCHEMAS["tallies"])
-    tallies.write.parquet(f"{tmp_path}/in")
-    folder = run("track-top-totals", f"{tmp_path}/in", output)
+    tallies.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/in")
+    folder = run("track-top-totals", f"{tmp_path}/in", output, "--files-per-batch", "1")
+    assert folder == f"{output}/00000002/"
     assert rows(spark.read.parquet(f"{folder}/top_totals")) == [(1, "a", 3)]
 
 
+def test_a_table_is_started_and_updated(spark, run, tmp_path, output):
+    history = spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], TABLE_SCHEMAS["tallies"])
+    history.write.parquet(f"{tmp_path}/history")
+    exported = run("export-tallies", f"{tmp_path}/history", f"{tmp_path}/exported")
+    audited = run("audit-feeds", f"{tmp_path}/audit", "--tallies", f"{exported}/text")
+    assert spark.read.parquet(f"{audited}/quarantine").isEmpty()
+    run("start-totals", f"{tmp_path}/history", output)
+    folder = run("update-totals", f"{exported}/text", output, "--max-files", "1", "--strict")
+    assert rows(spark.read.parquet(f"{folder}/totals")) == [("a", 2)]
+
+
 def test_a_named_query(spark, run, sample_dir, output):
     folder = run("query", "bottom_n_totals", sample_dir, output)
     assert spark.read.parquet(f"{folder}/result").count() == 5
