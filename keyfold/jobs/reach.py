@@ -16,7 +16,7 @@ from keyfold.sources.store import Draft, Table
 BUYERS = Table("buyers", "user_id string, product_id string")
 SUPPORT = Table(
     "support",
-    "product_id string, user_location string, support bigint",
+    "product_id string, user_location string, support bigint, last_change bigint",
     key=("product_id", "user_location"),
 )
 REACH = Table("reach", "product_id string, n_locations bigint", key=("product_id",))
@@ -42,11 +42,15 @@ class ReachUpdate:
         changes = located.withColumn("sign", F.lit(1))
         if moves is not None:
             changes = changes.unionByName(balanced_join(self._earlier, moves, "user_id"))
-        deltas = changes.groupBy(*SUPPORT.key).agg(F.sum("sign").alias("support"))
-        touched = self._draft.accumulate(SUPPORT, deltas, "support").select("product_id")
-        counts = (
-            self._draft.lookup(SUPPORT, touched)
+        change = F.sum("sign")
+        deltas = changes.groupBy(*SUPPORT.key).agg(
+            change.alias("support"), change.alias("last_change")
+        )
+        updated = self._draft.accumulate(SUPPORT, deltas, "support")
+        gain = F.sign(updated.support) - F.sign(updated.support - updated.last_change)
+        gains = (
+            updated.where(gain != 0)
             .groupBy("product_id")
-            .agg(F.count_if(F.col("support") > 0).alias("n_locations"))
+            .agg(F.sum(gain.cast("bigint")).alias("n_locations"))
         )
-        self._draft.add(REACH, counts)
+        self._draft.accumulate(REACH, gains, "n_locations")
