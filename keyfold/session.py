@@ -1,5 +1,8 @@
 """The Spark session of the command line. Library functions use their caller's session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Used unless spark-submit says otherwise. RocksDB keeps streaming state off the heap.
@@ -28,3 +31,14 @@ def job_session(name: str) -> SparkSession:
         if not submitted.contains(setting):
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

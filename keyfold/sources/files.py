@@ -15,6 +15,12 @@ def literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same wherever it is used."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, target = _locate(spark, path)
@@ -75,15 +81,36 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+class OwnFolders:
+    """Makes folders with new, unique names, and can remove those again but no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, parent: str, prefix: str) -> str:
+        """Create an empty folder in ``parent`` and return its path."""
+        path = make_folder(self._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._made.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove a folder if it was made here; leave any other alone."""
+        if path in self._made:
+            self._made.remove(path)
+            system, target = _locate(self._spark, path)
+            system.delete(target, True)
+
+
 @contextmanager
 def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder that Spark's readers skip, and remove that folder again afterwards."""
-    path = make_folder(spark, f"{parent}/_pending-{uuid.uuid4().hex}")
+    folders = OwnFolders(spark)
+    path = folders.make(parent, "_pending")
     try:
         yield path
     finally:
-        system, target = _locate(spark, path)
-        system.delete(target, True)
+        folders.discard(path)
 
 
 def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -2,12 +2,15 @@
 
 import re
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.session import overriding
 from keyfold.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="keyfold-")
+        folder = files.application_folder(spark, f"file:{tempfile.gettempdir()}", "keyfold")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -44,3 +47,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame to the shared folder, keeping its partitions and their row order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free the shuffle files of each write in a block as soon as that write ends.
+
+    Otherwise they stay until the next full garbage collection, and a job of many steps holds the
+    disk space of all of them at once.
+    """
+    return overriding(spark, SHUFFLE_CLEANUP_SETTING, True)
