@@ -71,16 +71,21 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value, indent=1).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Load a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Load a small file."""
     system, target = _locate(spark, path)
     stream = system.open(target)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Load a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
 class OwnFolders:
     """Makes folders with new, unique names, and can remove those again but no others."""
 
