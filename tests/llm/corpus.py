@@ -1,6 +1,8 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +19,27 @@ def prose(seed, n_words):
     return " ".join(words)
 
 
+AWKWARD_TEXTS = [
+    "",
+    " ",
+    "\n",
+    " leading and  trailing ",
+    "it's 's\n'll ' s 12 345.67",
+    "tabs\tand\r\nbreaks \n \n\n  x\x0b\x0c\x1c\x85\xa0\u2003y",
+    "ΟΔΟΣ ΟΔΟΣ. İ ẞ ﬁ ① e\u0301 \u0301e",
+    "<|endoftext|> a<|startoftext|>b <s> </s><unk> <0x41>",
+    "▁ ▁▁  ▁a▁ b",
+    "日本語のテキスト 😀 \0 \ufffd",
+    "x" * 3000,
+    prose(0, 400),
+]
+
+
+def vocabulary(name):
+    """The file of a public tokenizer."""
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
 def documents(spark, pairs, partitions=2):
     """A frame of ``(doc_id, text)`` pairs."""
     ids, texts = zip(*pairs, strict=True) if pairs else ((), ())
