@@ -1,0 +1 @@
+"""The main text of web pages: ``blocks`` cuts a page up, and ``main_text`` chooses the blocks."""

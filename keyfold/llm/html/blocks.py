@@ -1,0 +1,178 @@
+"""Cutting HTML, however broken, into blocks of text, in one pass and linear time."""
+
+import html
+import re
+from collections import Counter
+from enum import Enum, auto
+from typing import NamedTuple
+
+# Elements whose content is not markup and is never shown as text.
+RAW_TAGS = frozenset("script style title textarea noscript iframe noembed noframes".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+INLINE_TAGS = frozenset(
+    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s
+    samp small span strike strong sub sup time tt u var wbr""".split()
+)
+HEADING_TAGS = frozenset(f"h{level}" for level in range(1, 7))
+
+# Elements, and words in an element's class, id or role, that say it is not part of an article.
+BOILERPLATE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+BOILERPLATE_WORDS = frozenset(
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe
+    widget""".split()
+)
+ARTICLE_TAGS = frozenset(["article", "main"])
+ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
+
+# Elements whose end tag may be left out before a sibling of these kinds.
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
+
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+      | <[!?/][^>]*>?""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_RAW_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>|\Z", re.IGNORECASE) for tag in RAW_TAGS}
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DESCRIBES_LAYOUT = re.compile(r"(has|with|no|without|tag|category)[-_]")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+class Region(Enum):
+    """What the markup around a block says about it."""
+
+    UNMARKED = auto()
+    ARTICLE = auto()
+    FORM = auto()
+    BOILERPLATE = auto()
+
+
+class Block(NamedTuple):
+    """A run of text. ``shared_depth`` counts the elements around both it and the block before."""
+
+    text: str
+    link_density: float
+    tag: str
+    region: Region
+    shared_depth: int
+
+
+class _Element(NamedTuple):
+    tag: str
+    block_tag: str
+    region: Region
+    is_link: bool
+
+
+def split_blocks(page: str) -> list[Block]:
+    """The page's non-empty blocks, with references decoded and white space made single spaces."""
+    splitter, position = _Splitter(), 0
+    while markup := _MARKUP.search(page, position):
+        splitter.add_text(page[position : markup.start()])
+        position = markup.end()
+        if not (tag := (markup["tag"] or "").lower()):
+            continue
+        if markup["end"]:
+            splitter.close(tag)
+        elif tag in RAW_TAGS and not markup["attributes"].endswith("/"):
+            position = _RAW_END[tag].search(page, position).end()
+        else:
+            splitter.open(tag, markup["attributes"])
+    splitter.add_text(page[position:])
+    splitter.end_block()
+    return splitter.blocks
+
+
+class _Splitter:
+    def __init__(self) -> None:
+        self.blocks: list[Block] = []
+        self._open = [_Element("", "", Region.UNMARKED, False)]
+        self._n_open: Counter[str] = Counter()
+        self._texts: list[str] = []
+        self._link_length = self._shared_depth = 0
+
+    def add_text(self, text: str) -> None:
+        if "&" in text:
+            text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
+        self._texts.append(text)
+        if self._open[-1].is_link:
+            self._link_length += len(" ".join(text.split()))
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag == "br":
+            self._texts.append(" ")
+            return
+        is_block = tag not in INLINE_TAGS
+        if is_block:
+            self.close("p")
+            while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
+                self.close(self._open[-1].block_tag)
+        elif tag == "a":
+            self.close("a")
+        if tag in VOID_TAGS or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
+            return
+        parent = self._open[-1]
+        named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        region = _region(tag, named, parent.region)
+        if region is not parent.region:
+            self.end_block()
+        is_link = parent.is_link or (tag == "a" and "href" in named)
+        self._open.append(_Element(tag, tag if is_block else parent.block_tag, region, is_link))
+        self._n_open[tag] += 1
+
+    def close(self, tag: str) -> None:
+        if tag not in INLINE_TAGS:
+            self.end_block()
+        while self._n_open[tag]:
+            inner, outer = self._open[-1], self._open[-2]
+            if inner.tag not in INLINE_TAGS and tag in INLINE_TAGS:
+                return
+            if inner.region is not outer.region:
+                self.end_block()
+            self._n_open[self._open.pop().tag] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._open))
+            if inner.tag == tag:
+                return
+
+    def end_block(self) -> None:
+        if text := " ".join("".join(self._texts).split()):
+            _, tag, region, _ = self._open[-1]
+            link_density = self._link_length / len(text)
+            self.blocks.append(Block(text, link_density, tag, region, self._shared_depth))
+            self._shared_depth = len(self._open)
+        self._texts, self._link_length = [], 0
+
+
+def _region(tag: str, attributes: dict[str, str], around: Region) -> Region:
+    if tag == "main" or attributes.get("role") == "main":
+        return Region.ARTICLE
+    if around is Region.BOILERPLATE or tag in ("html", "body"):
+        return around
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        return Region.BOILERPLATE
+    if tag in INLINE_TAGS:
+        return around
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    own_names = (name for name in names.split() if not _DESCRIBES_LAYOUT.match(name))
+    words = {word.lower() for name in own_names for word in _NAME_WORD.findall(name)}
+    if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
+        return Region.BOILERPLATE
+    if tag == "form":
+        return Region.FORM
+    if tag in ARTICLE_TAGS or words & ARTICLE_WORDS:
+        return Region.ARTICLE
+    is_page_header = (tag == "header" or "header" in words) and around is not Region.ARTICLE
+    return Region.BOILERPLATE if is_page_header else around

@@ -1,0 +1,167 @@
+"""The article of a page, chosen by block rules in two passes.
+
+The first pass judges each block alone, by its length and its densities of stop words and of links;
+markup that names a block a menu, an advert or an article counts as evidence too. The second gives
+each undecided block the label of its nearest decided neighbours. The scheme follows Pomikálek,
+"Removing boilerplate and duplicate content from web corpora", 2011.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from enum import Enum, auto
+from itertools import accumulate
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyfold.llm.documents import utf8
+from keyfold.llm.html.blocks import HEADING_TAGS, Block, Region, split_blocks
+from keyfold.llm.stop_words import STOP_WORDS
+from keyfold.llm.tasks import ship_package
+
+_PROSE_TAGS = HEADING_TAGS | {"p", "li", "blockquote", "pre", "dd", "dt", "figcaption"}
+
+
+@dataclass(frozen=True)
+class BlockRules:
+    """The thresholds of the first pass. Lengths are in characters."""
+
+    short_length: int = 70
+    long_length: int = 200
+    low_stop_density: float = 0.1
+    high_stop_density: float = 0.2
+    max_link_density: float = 0.3
+    max_article_link_density: float = 0.7
+    stop_words: frozenset[str] = STOP_WORDS
+
+
+class Label(Enum):
+    GOOD = auto()
+    BAD = auto()
+    NEAR_GOOD = auto()
+    AMBIGUOUS = auto()
+
+
+class _Neighbour(NamedTuple):
+    is_good: bool
+    shared_depth: float
+
+
+def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
+    """Add each page's main ``text`` from its whole ``html``, replacing any column of that name.
+
+    The text is empty if the html is null or has no article. Rows are independent, so nulls in other
+    columns and repeated rows pass through, and no rows give no rows. Nothing is shuffled.
+    """
+
+    @F.arrow_udf("string")
+    def extract(sources: pa.Array) -> pa.Array:
+        texts = [main_text(source.as_py().decode(errors="replace"), rules) for source in sources]
+        return pa.array(texts, pa.string())
+
+    ship_package(pages.sparkSession)
+    return pages.withColumn("text", extract(utf8("html")))
+
+
+def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
+    """The page's good blocks in order, joined by single spaces."""
+    blocks = split_blocks(page)
+    labels = _focus(blocks, [classify(block, rules) for block in blocks])
+    kept = _inherit(blocks, labels)
+    return " ".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
+
+
+def classify(block: Block, rules: BlockRules = BlockRules()) -> Label:
+    """The first pass: what a block is, judged without its neighbours."""
+    in_article = block.region is Region.ARTICLE
+    max_links = rules.max_article_link_density if in_article else rules.max_link_density
+    if block.region in (Region.BOILERPLATE, Region.FORM) or ("©" in block.text and not in_article):
+        return Label.BAD
+    if block.link_density > max_links and not (in_article and block.tag == "h1"):
+        return Label.BAD
+    if len(block.text) < rules.short_length:
+        return Label.AMBIGUOUS
+    words = block.text.lower().split()
+    stop_density = sum(word.strip(".,;:!?\"'()") in rules.stop_words for word in words) / len(words)
+    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
+        return Label.GOOD
+    return Label.NEAR_GOOD if stop_density >= rules.low_stop_density else Label.AMBIGUOUS
+
+
+def _focus(blocks: Sequence[Block], labels: list[Label]) -> list[Label]:
+    """Mark what lies outside the article as bad, and make sure that some block inside is good.
+
+    Unmarked comments and teasers read like the article, and only their place gives them away. A
+    short article, or one in an unknown language, has no good block for the others to inherit from.
+    """
+    sizes = [len(b.text) * (label is not Label.BAD) for b, label in zip(blocks, labels, strict=True)]
+    inside = _article_extent(blocks, sizes)
+    labels = [label if within else Label.BAD for label, within in zip(labels, inside, strict=True)]
+    candidates = [at for at, label in enumerate(labels) if label is not Label.BAD]
+    if candidates and Label.GOOD not in labels:
+        labels[max(candidates, key=sizes.__getitem__)] = Label.GOOD
+    return labels
+
+
+def _article_extent(blocks: Sequence[Block], sizes: list[int]) -> list[bool]:
+    """The marked article if it is credible, or else the headline's element with most of the text."""
+    marked = [block.region is Region.ARTICLE for block in blocks]
+    headlines = [at for at, block in enumerate(blocks) if block.tag == "h1" and sizes[at]]
+    marked_size = sum(size for size, is_marked in zip(sizes, marked, strict=True) if is_marked)
+    if 4 * marked_size > sum(sizes) or any(marked[at] for at in headlines) and sum(marked) > 1:
+        return marked
+    if not headlines:
+        return [True] * len(blocks)
+    at, depths = headlines[-1], [block.shared_depth for block in blocks]
+    before, after = accumulate(depths[at:0:-1], min), accumulate(depths[at + 1 :], min)
+    with_headline = [*reversed([*before]), math.inf, *after]
+    nearest_first = sorted(zip(with_headline, sizes, strict=True), reverse=True)[1:]
+    wanted, depth = (sum(sizes) - sizes[at]) / 2, 0.0
+    for depth, size in nearest_first:
+        if (wanted := wanted - size) <= 0:
+            break
+    return [shared >= depth for shared in with_headline]
+
+
+def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[bool]:
+    """The second pass: whether each block is kept.
+
+    Between neighbours that disagree, a nearly good block is kept. An ambiguous one follows the
+    neighbour that is closer in the page's tree, or on a tie is kept if it is an element of prose.
+    """
+    depths = [block.shared_depth for block in blocks]
+    earlier = _nearest_decided(blocks, labels, depths)
+    later = _nearest_decided(blocks[::-1], labels[::-1], [*depths[1:], 0][::-1])[::-1]
+    for block, label, *sides in zip(blocks, labels, earlier, later, strict=True):
+        worse, better = sorted(sides)
+        if label in (Label.GOOD, Label.BAD):
+            yield label is Label.GOOD
+        elif worse.is_good or label is Label.NEAR_GOOD or block.region is Region.ARTICLE:
+            yield better.is_good or (label is Label.NEAR_GOOD and block.region is Region.ARTICLE)
+        else:
+            closer = better.shared_depth + (block.tag in _PROSE_TAGS) > worse.shared_depth
+            yield better.is_good and closer
+
+
+def _nearest_decided(
+    blocks: Sequence[Block], labels: Sequence[Label], depths: Sequence[int]
+) -> list[_Neighbour]:
+    """For each block, the last decided one before it.
+
+    The edge of the page counts as bad and that of a marked article as good. Marked boilerplate, such
+    as an advert between two paragraphs, says nothing about its surroundings and is passed over.
+    """
+    found, is_good, shared, in_article = [], False, 0.0, False
+    for block, label, depth in zip(blocks, labels, depths, strict=False):
+        shared = min(shared, depth)
+        counts = block.region in (Region.ARTICLE, Region.UNMARKED)
+        if counts:
+            is_good |= block.region is Region.ARTICLE and not in_article
+            in_article = block.region is Region.ARTICLE
+        found.append(_Neighbour(is_good, shared))
+        if counts and label in (Label.GOOD, Label.BAD):
+            is_good, shared = label is Label.GOOD, math.inf
+    return found
