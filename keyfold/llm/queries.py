@@ -3,9 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.llm.decontamination.leaks import find_leaks, leak_report
 from keyfold.llm.documents import read_table
+from keyfold.llm.html.main_text import extract_main_text
+from keyfold.llm.licenses.scan import scan_licenses
+from keyfold.llm.quality.rules import judge, learn_rules
+from keyfold.llm.sharding import assign_shards
 from keyfold.llm.simhash import near_duplicate_groups
 from keyfold.llm.suffixes.repeats import cut_repeats
+from keyfold.llm.tokens.id_files import read_id_files, write_id_files
+from keyfold.llm.tokens.pieces import encode_documents
+from keyfold.llm.tokens.words import vocabulary_path
+from keyfold.llm.warc.archive import archive_pages, list_captures
+from keyfold.sources.scratch import work_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 1
+
+N_SHARDS = 40
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +41,62 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC responses and revisits, and list them from the archives."""
+    folder = work_folder(spark)
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return list_captures(spark, folder)
+
+
+def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 40 shards that are equal in bytes, and cannot grow by one."""
+    docs = read_table(spark, data_dir, "documents")
+    return assign_shards(docs, SHARD_DIMENSIONS, n_shards=N_SHARDS).select(
+        "key.doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, how closely, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    return leak_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts, and whether the base rules and the learned ones keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = learn_rules(docs, read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is or names, and the strictest kind among them."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as range-coded ids, and read back each one's place, length and CRC."""
+    folder = work_folder(spark)
+    docs = read_table(spark, data_dir, "documents")
+    write_id_files(docs, folder, vocabulary_path(WORD_TOKENIZER), END_ID)
+    return read_id_files(spark, folder, with_ids=False)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they have parity and decode to its text."""
+    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL))

@@ -62,18 +62,24 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex | None = None) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, index: SuffixIndex | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, index: SuffixIndex | None = None, length_column: str | None = None
+) -> DataFrame:
     """The documents, with all their columns, and the repeats cut out of ``text``.
 
-    A character goes if any of its bytes does. A document that loses all but white space is dropped;
-    one without repeats is unchanged, even if its text is null or empty.
+    A character goes if any of its bytes does, and ``length_column`` gets the number that are left.
+    A document that loses all but white space is dropped; one without repeats is unchanged, even if
+    its text is null or empty.
     """
     text = F.col("cut.kept").cast("string")
+    changed = F.col("row").withField("text", text)
+    if length_column:
+        length = F.length(text).cast(docs.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
     return (
         _cut(docs, index, whole_characters=True)
         .where(text.isNull() | text.rlike(r"\S"))
-        .select(F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row"))
-        .select("row.*")
+        .select(F.inline(F.array(F.when(text.isNull(), F.col("row")).otherwise(changed))))
     )
 
 
