@@ -98,9 +98,10 @@ def with_block_keys(fingerprints: DataFrame, flips: int = 0) -> DataFrame:
 def _majority(windows: DataFrame, kept: Sequence[str]) -> DataFrame:
     """The bitwise majority of the ``votes``, counted for all 64 bits at once by carry-save adders.
 
-    Each layer of adders is its own projection, so that shared terms are computed once.
+    Each layer of adders is its own projection, so that shared terms are computed once. Votes are
+    declared non-null, as null checks would make the generated method too large to be compiled.
     """
-    by_weight = [deque(f"votes[{at}]" for at in range(MAX_WINDOW_WORDS))]
+    by_weight = [deque(f"coalesce(votes[{at}], 0)" for at in range(MAX_WINDOW_WORDS))]
     while any(len(terms) > 1 for terms in by_weight):
         layer: list[list[str]] = [[] for _ in range(len(by_weight) + 1)]
         for weight, terms in enumerate(by_weight):
