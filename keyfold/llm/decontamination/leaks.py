@@ -5,7 +5,7 @@ each window whose SimHash is within ``radius`` of a window of an item. That prop
 item. The passage at that place is then compared exactly: its *similarity* is the weighted share of
 the item's shingles that it contains, where a shingle weighs less the more items have it.
 
-Words are runs of letters and digits, in lower case, so a copy that differs in case, punctuation or
+Words are runs of letters and digits, in upper case, so a copy that differs in case, punctuation or
 spacing alone is always found. An item shorter than a shingle must appear whole, and one without
 words matches nothing. Null and empty texts hold nothing. Rows with null ids, and repeated rows, are
 judged like any others; repeated items count once. Other columns never clash.
@@ -89,7 +89,8 @@ def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    # Upper case also equates "ß" with "SS" and the two forms of sigma, which lower case does not.
+    return F.regexp_extract_all(F.upper(text_or_empty()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:

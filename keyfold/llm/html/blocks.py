@@ -17,14 +17,13 @@ HEADING_TAGS = frozenset(f"h{level}" for level in range(1, 7))
 
 # Elements, and words in an element's class, id or role, that say it is not part of an article.
 BOILERPLATE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
-BOILERPLATE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe
-    widget""".split()
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsored".split())
+BOILERPLATE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup recommended related replies reply share sharing sidebar signup
+    social sponsor subscribe widget""".split()
 )
-ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 
 # Elements whose end tag may be left out before a sibling of these kinds.
@@ -55,10 +54,15 @@ class Region(Enum):
     """What the markup around a block says about it."""
 
     UNMARKED = auto()
+    MAIN = auto()
     ARTICLE = auto()
     FORM = auto()
     BOILERPLATE = auto()
 
+    @property
+    def is_content(self) -> bool:
+        return self in (Region.MAIN, Region.ARTICLE)
+
 
 class Block(NamedTuple):
     """A run of text. ``shared_depth`` counts the elements around both it and the block before."""
@@ -77,9 +81,12 @@ class _Element(NamedTuple):
     is_link: bool
 
 
-def split_blocks(page: str) -> list[Block]:
-    """The page's non-empty blocks, with references decoded and white space made single spaces."""
-    splitter, position = _Splitter(), 0
+def split_blocks(page: str, trust_names: bool = True) -> list[Block]:
+    """The page's non-empty blocks, with references decoded and white space made single spaces.
+
+    Without ``trust_names``, regions go by tags alone and not by classes, ids and roles.
+    """
+    splitter, position = _Splitter(trust_names), 0
     while markup := _MARKUP.search(page, position):
         splitter.add_text(page[position : markup.start()])
         position = markup.end()
@@ -97,7 +104,8 @@ def split_blocks(page: str) -> list[Block]:
 
 
 class _Splitter:
-    def __init__(self) -> None:
+    def __init__(self, trust_names: bool) -> None:
+        self._naming = ("class", "id", "role", "itemprop") if trust_names else ()
         self.blocks: list[Block] = []
         self._open = [_Element("", "", Region.UNMARKED, False)]
         self._n_open: Counter[str] = Counter()
@@ -126,7 +134,7 @@ class _Splitter:
             return
         parent = self._open[-1]
         named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        region = _region(tag, named, parent.region)
+        region = _region(tag, named, self._naming, parent.region)
         if region is not parent.region:
             self.end_block()
         is_link = parent.is_link or (tag == "a" and "href" in named)
@@ -156,23 +164,24 @@ class _Splitter:
         self._texts, self._link_length = [], 0
 
 
-def _region(tag: str, attributes: dict[str, str], around: Region) -> Region:
+def _region(tag: str, attributes: dict[str, str], naming: tuple[str, ...], around: Region) -> Region:
     if tag == "main" or attributes.get("role") == "main":
-        return Region.ARTICLE
+        return Region.MAIN
     if around is Region.BOILERPLATE or tag in ("html", "body"):
         return around
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+    names = " ".join(attributes.get(name, "") for name in naming)
+    own_names = (name for name in names.split() if not _DESCRIBES_LAYOUT.match(name))
+    words = {word.lower() for name in own_names for word in _NAME_WORD.findall(name)}
+    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
+    if is_hidden or words & ADVERT_WORDS:
         return Region.BOILERPLATE
     if tag in INLINE_TAGS:
         return around
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    own_names = (name for name in names.split() if not _DESCRIBES_LAYOUT.match(name))
-    words = {word.lower() for name in own_names for word in _NAME_WORD.findall(name)}
     if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
         return Region.BOILERPLATE
     if tag == "form":
         return Region.FORM
-    if tag in ARTICLE_TAGS or words & ARTICLE_WORDS:
+    if tag == "article" or words & ARTICLE_WORDS:
         return Region.ARTICLE
-    is_page_header = (tag == "header" or "header" in words) and around is not Region.ARTICLE
+    is_page_header = (tag == "header" or "header" in words) and not around.is_content
     return Region.BOILERPLATE if is_page_header else around

@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -69,6 +69,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The page's good blocks in order, joined by single spaces."""
     blocks = split_blocks(page)
+    has_headline = any(block.tag == "h1" for block in blocks)
+    if has_headline and all(block.region is Region.BOILERPLATE for block in blocks):
+        blocks = split_blocks(page, trust_names=False)
     labels = _focus(blocks, [classify(block, rules) for block in blocks])
     kept = _inherit(blocks, labels)
     return " ".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
@@ -76,7 +79,7 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
 
 def classify(block: Block, rules: BlockRules = BlockRules()) -> Label:
     """The first pass: what a block is, judged without its neighbours."""
-    in_article = block.region is Region.ARTICLE
+    in_article = block.region.is_content
     max_links = rules.max_article_link_density if in_article else rules.max_link_density
     if block.region in (Region.BOILERPLATE, Region.FORM) or ("©" in block.text and not in_article):
         return Label.BAD
@@ -108,11 +111,14 @@ def _focus(blocks: Sequence[Block], labels: list[Label]) -> list[Label]:
 
 def _article_extent(blocks: Sequence[Block], sizes: list[int]) -> list[bool]:
     """The marked article if it is credible, or else the headline's element with most of the text."""
-    marked = [block.region is Region.ARTICLE for block in blocks]
     headlines = [at for at, block in enumerate(blocks) if block.tag == "h1" and sizes[at]]
-    marked_size = sum(size for size, is_marked in zip(sizes, marked, strict=True) if is_marked)
-    if 4 * marked_size > sum(sizes) or any(marked[at] for at in headlines) and sum(marked) > 1:
-        return marked
+    for regions in ({Region.ARTICLE}, {Region.ARTICLE, Region.MAIN}):
+        marked = [block.region in regions for block in blocks]
+        has_headline = any(marked[at] for at in headlines)
+        if 4 * sum(compress(sizes, marked)) > sum(sizes) or (has_headline and sum(marked) > 1):
+            for at in headlines:
+                marked[at] |= blocks[at].region.is_content or any(marked[at + 1 : at + 2])
+            return marked
     if not headlines:
         return [True] * len(blocks)
     at, depths = headlines[-1], [block.shared_depth for block in blocks]
@@ -139,8 +145,8 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[bool]
         worse, better = sorted(sides)
         if label in (Label.GOOD, Label.BAD):
             yield label is Label.GOOD
-        elif worse.is_good or label is Label.NEAR_GOOD or block.region is Region.ARTICLE:
-            yield better.is_good or (label is Label.NEAR_GOOD and block.region is Region.ARTICLE)
+        elif worse.is_good or label is Label.NEAR_GOOD or block.region.is_content:
+            yield better.is_good or (label is Label.NEAR_GOOD and block.region.is_content)
         else:
             closer = better.shared_depth + (block.tag in _PROSE_TAGS) > worse.shared_depth
             yield better.is_good and closer
@@ -157,10 +163,10 @@ def _nearest_decided(
     found, is_good, shared, in_article = [], False, 0.0, False
     for block, label, depth in zip(blocks, labels, depths, strict=False):
         shared = min(shared, depth)
-        counts = block.region in (Region.ARTICLE, Region.UNMARKED)
+        counts = block.region.is_content or block.region is Region.UNMARKED
         if counts:
-            is_good |= block.region is Region.ARTICLE and not in_article
-            in_article = block.region is Region.ARTICLE
+            is_good |= block.region.is_content and not in_article
+            in_article = block.region.is_content
         found.append(_Neighbour(is_good, shared))
         if counts and label in (Label.GOOD, Label.BAD):
             is_good, shared = label is Label.GOOD, math.inf

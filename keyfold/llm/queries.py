@@ -84,6 +84,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+BASE_QUALITY_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(whole, chr(10))
+                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place
+                            ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+), repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
+    FROM (FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+         range(5) steps(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       length(regexp_replace(whole, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n_repeat_words, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * coalesce(n_repeat_words, 0) > 20 * n_words AS base_failed
+FROM split LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document is or names, and the strictest kind among them."""
     return scan_licenses(read_table(spark, data_dir, "documents"))

@@ -58,14 +58,14 @@ def list_captures(spark: SparkSession, folder: str) -> DataFrame:
     """
     folder = files.absolute(spark, folder)
     shared = ["page_id", "record_type", "target_uri"]
+    with_payload = [*shared, "record_id", "payload_digest", "payload"]
     responses = materialize(
-        read_warc(spark, folder, [*shared, "record_id", "payload_digest", "payload"])
-        .where("record_type = 'response'")
+        read_warc(spark, folder, with_payload, where="record_type = 'response'")
         .withColumn("payload_bytes", F.length("payload").cast("bigint"))
         .drop("payload")
     )
     revisits = materialize(
-        read_warc(spark, folder, [*shared, "refers_to"]).where("record_type = 'revisit'")
+        read_warc(spark, folder, [*shared, "refers_to"], where="record_type = 'revisit'")
     )
     originals = responses.selectExpr(
         "record_id AS refers_to", "page_id AS original", "payload_bytes", "payload_digest"

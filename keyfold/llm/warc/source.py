@@ -3,6 +3,10 @@
 Reading packs small files into partitions and splits large ones that have a list of record offsets
 beside them, as written files do. Predicates on header columns are pushed into the scan, which then
 never reads the payload of a record that fails them, nor any payload if the schema has none.
+
+Spark 4.1 keeps the predicates last pushed into a Python source, and applies them to every other query
+on the same loaded frame too. So pushdown is an option, for a load that is filtered in only one way.
+:func:`read_warc` guarantees that, and switches it on.
 """
 
 import io
@@ -17,8 +21,9 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,17 +78,21 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = COLUMNS) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = COLUMNS, where: Column | str = "true"
+) -> DataFrame:
     """One row per record of a file, or of the ``.warc`` and ``.warc.gz`` files under a folder.
 
-    Name only the ``columns`` you need, as Spark does not prune those of a Python source. Besides
-    ``COLUMNS`` there are ``block`` and any header. A missing header is null. A payload that is read
-    is checked against its SHA-1 header, and a damaged file fails the read. No files give no rows.
+    ``where`` is pushed into the scan. Name only the ``columns`` you need, as Spark does not prune
+    those of a Python source; besides ``COLUMNS`` there are ``block`` and any header. A missing header
+    is null. A payload that is read is checked against its SHA-1 header, and a damaged file fails the
+    read. No files give no rows.
     """
     register(spark)
-    schema = ", ".join(f"`{name}` {_TYPES.get(name, 'string')}" for name in columns)
-    size = spark._jconf.filesMaxPartitionBytes()
-    return spark.read.format("warc").schema(schema).option("partitionBytes", size).load(path)
+    options = {"partitionBytes": spark._jconf.filesMaxPartitionBytes(), "pushdown": True}
+    scan = spark.read.format("warc").schema(_schema(columns)).options(**options).load(path)
+    # Spark moves no later filter past one that it takes for non-deterministic.
+    return scan.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(rows: DataFrame, folder: str) -> None:
@@ -93,18 +102,19 @@ def write_warc(rows: DataFrame, folder: str) -> None:
 
 
 class WarcSource(ds.DataSource):
-    """Takes the options ``path`` and, for reading, ``partitionBytes``."""
+    """Takes the options ``path`` and, for reading, ``partitionBytes`` and ``pushdown``."""
 
     @classmethod
     def name(cls) -> str:
         return "warc"
 
     def schema(self) -> str:
-        return ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in COLUMNS)
+        return _schema(COLUMNS)
 
     def reader(self, schema: StructType) -> "WarcReader":
         size = int(self.options.get("partitionBytes", PARTITION_BYTES))
-        return WarcReader(self.options["path"], schema, size)
+        pushdown = self.options.get("pushdown", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, size, pushdown)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -125,14 +135,14 @@ class FileRange:
 class WarcReader(ds.DataSourceReader):
     """Plans the partitions of a scan, and reads each one."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int) -> None:
-        self._path, self._partition_bytes = path, partition_bytes
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, pushdown: bool) -> None:
+        self._path, self._partition_bytes, self._pushdown = path, partition_bytes, pushdown
         self._schema = to_arrow_schema(schema)
         self._filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        self._filters = [wanted for wanted in filters if _is_on_header(wanted)]
-        return [wanted for wanted in filters if not _is_on_header(wanted)]
+        self._filters = [wanted for wanted in filters if self._pushdown and _is_on_header(wanted)]
+        return [wanted for wanted in filters if wanted not in self._filters]
 
     def partitions(self) -> list[ds.InputPartition]:
         groups, filled = [[]], 0
@@ -230,6 +240,10 @@ class WarcWriter(ds.DataSourceArrowWriter):
             system.move(f"{root}/_{name}", f"{root}/{name}")
 
 
+def _schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` {_TYPES.get(name, 'string')}" for name in columns)
+
+
 def _header_of(column: str) -> str:
     return HEADER_OF.get(column) or column.replace("_", "-").title()
 

@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -53,6 +54,14 @@ def table_rows(data_dir, name, *columns):
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def duck(data_dir, statement):
+    """Run a DuckDB statement over the corpus tables in a folder."""
+    connection = duckdb.connect()
+    for table in TABLE_SCHEMAS:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return connection.sql(statement)
+
+
 def write_tables(spark, folder, **rows_by_table):
     """Store the corpus tables in a folder; those that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
