@@ -74,7 +74,7 @@ def learn(
         growing, pruning = np.delete(by_label, slice(2, None, 3)), by_label[2::3]
         if not (rule := _grow(examples, is_bad, growing)):
             break
-        rule = _prune(rule, examples, is_bad, pruning)
+        rule = _prune(rule, examples, is_bad, pruning, min_precision)
         covered, checked = _covered(rule, examples, left), _covered(rule, examples, pruning)
         imprecise = any(is_bad[rows].sum() < min_precision * len(rows) for rows in (covered, checked))
         unconfirmed = is_bad[pruning].any() and not len(checked)
@@ -126,11 +126,13 @@ def _best_cuts(
     return cuts
 
 
-def _prune(rule: Rule, examples: Examples, is_bad: np.ndarray, rows: np.ndarray) -> Rule:
-    """The start of the rule that is most precise on unseen examples; the shortest among equals."""
+def _prune(
+    rule: Rule, examples: Examples, is_bad: np.ndarray, rows: np.ndarray, min_precision: float
+) -> Rule:
+    """Drop final conditions while the unseen examples that this adds are mostly bad enough."""
 
-    def smoothed_precision(start: Rule) -> float:
+    def worth(start: Rule) -> float:
         covered = _covered(start, examples, rows)
-        return (is_bad[covered].sum() + 1) / (len(covered) + 2)
+        return is_bad[covered].sum() - min_precision * len(covered)
 
-    return max((rule[: end + 1] for end in range(len(rule))), key=smoothed_precision)
+    return max((rule[: end + 1] for end in range(len(rule))), key=worth)
