@@ -1,8 +1,8 @@
 """Filling in unknown buyer locations from what the buyers bought.
 
-The model is naive Bayes with Jelinek-Mercer smoothing, made sparse: a product is evidence only for
-the locations that hold a good share of its buyers. That drops the noise of products which sell
-everywhere, and leaves a table that is trained and applied with joins, at a few rows per purchase.
+The model is naive Bayes with Jelinek-Mercer smoothing: every product votes for every location that
+it has a buyer in. Votes are added up as vectors over blocks of locations, so a purchase costs a row
+per block that it votes in and not one per vote, however many locations there are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from keyfold.models.metrics import report_metrics
 from keyfold.operators.graph import Network
 from keyfold.operators.joins import balanced_join
+from keyfold.operators.ordering import number_rows
 from keyfold.operators.products import buyer_links, last_locations
+from keyfold.sources.scratch import materialize
 from keyfold.sources.store import Draft, Store, Table
 
 # Listed locations that say nothing about where a user lives.
@@ -22,14 +24,13 @@ TEST_ONE_IN = 5
 # How much of what a buyer takes is assumed to follow their location, not the overall mix.
 LOCAL_SHARE = 0.3
 
-# The share of a product's buyers that a location needs, so a product has at most ten votes.
-MIN_BUYER_SHARE = 0.1
+# Scores are logarithms in these units, as integers, so the order of summation cannot change them.
+SCORE_UNIT = 1e-9
 
-PRIORS = Table("priors", "user_location string, n_users bigint, n_links bigint")
-EVIDENCE = Table(
-    "evidence",
-    "product_id string, votes array<struct<user_location: string, prior: double, weight: double>>",
-)
+LOCATIONS_PER_BLOCK = 32
+
+PRIORS = Table("priors", "location_no bigint, user_location string, n_users bigint, n_links bigint")
+VOTES = Table("votes", "product_id string, location_no bigint, weight bigint")
 PREDICTIONS = Table("predictions", "user_id string, cohort string, predicted_location string")
 
 
@@ -72,47 +73,59 @@ def train(draft: Draft, network: Network, labelled: DataFrame) -> None:
     sizes = labelled.groupBy("user_location").agg(
         F.count("*").alias("n_users"), F.sum("n_links").alias("n_links")
     )
-    priors = draft.add(PRIORS, sizes)
+    # Numbered by size, so that most votes fall into the first few blocks.
+    order = [F.desc("n_users"), F.asc("user_location")]
+    priors = draft.add(PRIORS, number_rows(sizes, order, "location_no", keep_order=False))
     counts = (
         network.send(labelled.select("user_id", "user_location"), "user_id")
         .groupBy("product_id", "user_location")
         .agg(F.count("*").alias("n_buyers"))
     )
-    products = (
-        balanced_join(counts, priors, "user_location", right_is_unique=True)
-        .groupBy("product_id")
-        .agg(
-            F.sum("n_buyers").alias("n_buyers"),
-            F.collect_list(F.struct(*PRIORS.columns, "n_buyers")).alias("places"),
-        )
-        .withColumn("overall", F.col("n_buyers") / priors.agg(F.sum("n_links")).scalar())
-    )
-
-    def vote(place: Column) -> Column:
-        lift = place.n_buyers / place.n_links / F.col("overall")
-        weight = F.log1p(LOCAL_SHARE / (1 - LOCAL_SHARE) * lift)
-        return F.struct(
-            place.user_location.alias("user_location"),
-            F.log(place.n_users).alias("prior"),
-            weight.alias("weight"),
-        )
-
-    enough = MIN_BUYER_SHARE * products.n_buyers
-    notable = F.filter("places", lambda place: place.n_buyers >= enough)
-    draft.add(EVIDENCE, products.withColumn("votes", F.transform(notable, vote)))
+    counts = draft.stage(counts)
+    share = F.sum("n_buyers") / F.lit(priors.agg(F.sum("n_links")).first()[0])
+    overall = counts.groupBy("product_id").agg(share.alias("overall"))
+    lift = F.col("n_buyers") / F.col("n_links") / F.col("overall")
+    weight = F.ceil(F.log1p(LOCAL_SHARE / (1 - LOCAL_SHARE) * lift) / SCORE_UNIT)
+    placed = balanced_join(counts, priors, "user_location", right_is_unique=True)
+    draft.add(VOTES, placed.join(overall, "product_id").withColumn("weight", weight))
 
 
 def predict(model: Store, network: Network) -> DataFrame:
     """Each buyer's ``predicted_location`` under a stored model; without evidence, the commonest."""
-    scores = (
-        network.send(model.read(EVIDENCE), "product_id")
-        .select("user_id", F.inline("votes"))
-        .groupBy("user_id", "user_location")
-        .agg((F.max("prior") + F.sum("weight")).alias("score"))
+    lanes = range(LOCATIONS_PER_BLOCK)
+    block = F.expr(f"location_no div {LOCATIONS_PER_BLOCK}").alias("block")
+
+    def by_lane(value: str, name: str) -> Column:
+        cells = (f"max(if(location_no % {len(lanes)} = {lane}, {value}, NULL))" for lane in lanes)
+        return F.expr(f"array({', '.join(cells)})").alias(name)
+
+    vectors = (
+        model.read(VOTES)
+        .groupBy("product_id", block)
+        .agg(by_lane("weight", "weights"))
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("block", "weights")).alias("vectors"))
+    )
+    blocks = (
+        model.read(PRIORS)
+        .groupBy(block)
+        .agg(
+            by_lane("user_location", "names"),
+            by_lane(f"ceil(ln(n_users) / {SCORE_UNIT})", "priors"),
+        )
+    )
+    voted = network.send(materialize(vectors), "product_id").select("user_id", F.inline("vectors"))
+    sums = F.expr(f"array({', '.join(f'sum(weights[{lane}])' for lane in lanes)})").alias("sums")
+    best_in_block = F.expr(
+        """array_min(transform(sums, (total, lane) ->
+            if(total IS NULL, NULL, (-total - priors[lane] AS cost, names[lane] AS name))))"""
+    )
+    scores = materialize(voted.groupBy("user_id", "block").agg(sums))
+    best = (
+        balanced_join(scores, blocks, "block", right_is_unique=True)
+        .groupBy("user_id")
+        .agg(F.min(best_in_block)["name"].alias("likeliest"))
     )
-    # Rounding keeps the order of summation from deciding between equally likely locations.
-    likeliest = F.min(F.struct(-F.round("score", 9), "user_location"))["user_location"]
-    best = scores.groupBy("user_id").agg(likeliest.alias("likeliest"))
     return (
         network.links.select("user_id")
         .distinct()

@@ -5,8 +5,6 @@ A user's list is their segment's best sellers, followed by the overall best sell
 already bought. No step pairs all users with all products, or a user's products with each other.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,47 +24,54 @@ DIMENSIONS = 32
 HOPS = 7
 CLUSTERING_STEPS = 5
 
-# Keeps the cluster centres, which every task needs, within 4 MB.
-MAX_SEGMENTS = 16_384
+SEGMENTS = 128
 
 # The segment that holds everybody. It sorts after all others.
-EVERYBODY = MAX_SEGMENTS
+EVERYBODY = 2**31 - 1
 
 RECOMMENDATIONS = Table("recommendations", "user_id string, rank_no bigint, product_id string")
 
 
 def recommend_products(
-    purchases: DataFrame, output: str, *, n: int = 10, held_out_batches: int = 3
+    purchases: DataFrame,
+    output: str,
+    *,
+    n: int = 10,
+    held_out_batches: int = 3,
+    segments: int = SEGMENTS,
 ) -> DataFrame:
     """Store n unbought products per user, and how often the lists foresee the held-out batches.
 
-    The baseline offers every user the overall best sellers that they have not bought.
+    Users are grouped into this many segments of taste, whatever their number, so the work grows in
+    proportion to users times segments. The baseline offers the overall best sellers instead.
     """
+    if segments < 1:
+        raise ValueError(f"segments must be at least 1, got {segments}")
     rows = purchases.where(present("user_id", "product_id"))
     last_batch = rows.agg(F.max("batch_no")).first()[0] or 0
     is_history = F.col("batch_no") <= last_batch - held_out_batches
     history = Network(buyer_links(rows.where(is_history)), "user_id", "product_id")
-    users = segment_users(history)
+    users = segment_users(history, segments)
     charts = Charts(history, users)
 
     store = Store(purchases.sparkSession, output)
     with store.commit({"job": "recommend_products"}, fresh=True) as draft:
-        lists = draft.add(RECOMMENDATIONS, charts.best_unbought(users, n))
-        baseline = charts.best_unbought(users.withColumn("segment", F.lit(EVERYBODY)), n)
+        lists = draft.meanwhile(lambda: draft.add(RECOMMENDATIONS, charts.best_unbought(users, n)))
         later = buyer_links(rows.where(~is_history))
-        wanted = later.join(history.links, later.columns, "left_anti")
-        report_metrics(draft, hit_rates(wanted, users, lists, baseline))
+        wanted = draft.stage(later.join(history.links, later.columns, "left_anti"))
+        tested = draft.stage(users.join(wanted.select("user_id").distinct(), "user_id", "semi"))
+        baseline = charts.best_unbought(tested.withColumn("segment", F.lit(EVERYBODY)), n)
+        report_metrics(draft, hit_rates(wanted, tested, lists.result(), baseline))
     return store.read(RECOMMENDATIONS)
 
 
-def segment_users(history: Network) -> DataFrame:
+def segment_users(history: Network, segments: int = SEGMENTS) -> DataFrame:
     """Each user's ``degree`` (their number of products) and taste ``segment``."""
     embedded = materialize(member_embeddings(history, DIMENSIONS, HOPS))
-    n_segments = min(2 * math.isqrt(embedded.count()), MAX_SEGMENTS)
-    if n_segments == 0:
+    if embedded.isEmpty():
         return embedded.select("user_id", "degree", F.lit(0).alias("segment"))
-    segments = cluster_directions(embedded, "user_id", n_segments, CLUSTERING_STEPS, "segment")
-    return materialize(segments)
+    clustered = cluster_directions(embedded, "user_id", segments, CLUSTERING_STEPS, "segment")
+    return materialize(clustered)
 
 
 class Charts:
@@ -81,7 +86,7 @@ class Charts:
         )
         order = [F.asc("segment"), F.desc("count"), F.asc("product_id")]
         self._bought = history.links
-        self._slots = materialize(number_rows(sales, order, "slot"))
+        self._slots = number_rows(sales, order, "slot", keep_order=False)
         ends = F.min("slot").alias("first"), F.max("slot").alias("last")
         self._extents = materialize(self._slots.groupBy("segment").agg(*ends))
 

@@ -27,9 +27,14 @@ def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Sort by a unique order and number all rows from 1. The result is still in that order."""
-    sliced = checkpoint(
+def number_rows(
+    frame: DataFrame, order: Sequence[Column], name: str, *, keep_order: bool = True
+) -> DataFrame:
+    """Sort by a unique order and number all rows from 1.
+
+    The result is still in that order, or without ``keep_order`` is a compact Parquet table instead.
+    """
+    sliced = (checkpoint if keep_order else materialize)(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})

@@ -110,6 +110,19 @@ def test_a_stored_model_places_new_buyers(spark, output):
     assert rows(predicted) == [("reader", "coast"), ("skier", "hills")]
 
 
+@pytest.mark.parametrize("n_places", [20, 70])
+def test_a_product_bought_evenly_keeps_a_vote_for_every_location(spark, output, n_places):
+    names = [name for n in range(200) if cohort_of(name := f"u{n}", "somewhere") == "train"]
+    listed = [(n, name, f"place {n}") for n, name in enumerate(names[:n_places])]
+    bought = [(name, product, 1) for _, name, place in listed for product in ("bread", place)]
+    predicted = locations.infer_locations(
+        spark.createDataFrame(bought, PURCHASES), spark.createDataFrame(listed, USERS), output
+    )
+    votes = Store(spark, output).read(locations.VOTES)
+    assert votes.where("product_id = 'bread' AND weight > 0").count() == n_places
+    assert rows(predicted.drop("cohort")) == sorted(row[1:] for row in listed)
+
+
 def test_without_labels_nothing_is_predicted(spark, output):
     purchases = spark.createDataFrame([("a", "net", 1)], PURCHASES)
     predicted = locations.infer_locations(purchases, spark.createDataFrame([], USERS), output)
