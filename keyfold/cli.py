@@ -12,7 +12,17 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keyfold.jobs import incremental, ingest, product_reports, series_report, tables, top_lists
+from keyfold.jobs import (
+    incremental,
+    ingest,
+    ledger,
+    product_reports,
+    recovery,
+    series_report,
+    series_tables,
+    tables,
+    top_lists,
+)
 from keyfold.jobs.export import export_table
 from keyfold.jobs.runner import MalformedInputError
 from keyfold.models import locations, recommendations
@@ -103,6 +113,9 @@ JOBS: dict[Callable[..., Any], dict[str, Input]] = {
     series_report.report_sorted_series: {},
     load_text: {},
     audit_feeds: {},
+    recovery.recover_purchases: {},
+    series_tables.resample_series: {"readings": Input("readings")},
+    series_tables.remove_spikes: {"readings": Input("readings")},
     export_tallies: {},
     incremental.start_locations: {"users": Input("user_locations")},
     incremental.update_locations: {},
@@ -115,6 +128,7 @@ JOBS: dict[Callable[..., Any], dict[str, Input]] = {
         "purchases": Input("purchases"),
     },
     incremental.update_product_locations: {},
+    ledger.apply_corrections: {"purchases": Input("purchases")},
     top_streams.track_top_totals: {"tallies": Input("tallies", watched=True)},
     top_streams.track_top_weights: {"cat_weights": Input("cat_weights", watched=True)},
     top_streams.track_hourly_peaks: {"readings": Input("readings", watched=True)},

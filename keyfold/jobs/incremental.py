@@ -16,7 +16,6 @@ from keyfold.operators.products import UNKNOWN, last_locations
 from keyfold.operators.series import to_points
 from keyfold.sources.feeds import PURCHASE_PAIRS, READINGS, TALLIES, USERS
 from keyfold.sources.store import Draft, Store, Table
-from keyfold.sources.text import with_position
 
 LOCATIONS = Table("locations", "user_id string, user_location string", key=("user_id",))
 TOTALS = Table("totals", "tally_key string, total bigint", key=("tally_key",))
@@ -40,10 +39,11 @@ def update_locations(
     """Upsert new user files into the table of current locations; a user's last line wins."""
 
     def merge(draft: Draft, lines: DataFrame) -> None:
-        draft.add(LOCATIONS, last_locations(with_position(lines), "position"))
+        draft.add(LOCATIONS, last_locations(lines, "position"))
 
     store = Store(spark, output)
-    apply_new_files(store, "locations", {USERS: users}, merge, strict=strict, max_files=max_files)
+    options = {"strict": strict, "max_files": max_files, "extras": {USERS: ["position"]}}
+    apply_new_files(store, "locations", {USERS: users}, merge, **options)
     return store.read(LOCATIONS)
 
 
@@ -89,11 +89,11 @@ def update_series(
     """Upsert new, late and corrected readings; each stored file is sorted by series and tick."""
 
     def merge(draft: Draft, lines: DataFrame) -> None:
-        draft.add(POINTS, to_points(with_position(lines), "position"))
+        draft.add(POINTS, to_points(lines, "position"))
 
     store = Store(spark, output)
-    inputs = {READINGS: readings}
-    apply_new_files(store, "series", inputs, merge, strict=strict, max_files=max_files)
+    options = {"strict": strict, "max_files": max_files, "extras": {READINGS: ["position"]}}
+    apply_new_files(store, "series", {READINGS: readings}, merge, **options)
     return store.read(POINTS)
 
 
@@ -102,7 +102,8 @@ def start_product_locations(users: DataFrame, purchases: DataFrame, output: str)
 
     def write(draft: Draft) -> None:
         update = reach.ReachUpdate(draft, purchases)
-        update.finish(draft.add(LOCATIONS, last_locations(users)))
+        draft.add(LOCATIONS, last_locations(users))
+        update.finish(LOCATIONS)
 
     return start_table(Store(users.sparkSession, output), "product_locations", write)
 
@@ -120,13 +121,14 @@ def update_product_locations(
 
     def merge(draft: Draft, listed: DataFrame, bought: DataFrame) -> None:
         update = reach.ReachUpdate(draft, bought)
-        arrived = draft.add(LOCATIONS, last_locations(with_position(listed), "position"))
+        arrived = draft.add(LOCATIONS, last_locations(listed, "position"))
         moves = _moves(store.with_stored(LOCATIONS, arrived, "user_location", "origin"))
-        update.finish(draft.read(LOCATIONS), draft.stage(moves))
+        update.finish(LOCATIONS, draft.stage(moves))
 
     store = Store(spark, output)
     inputs = {USERS: users, PURCHASE_PAIRS: purchases}
-    apply_new_files(store, "product_locations", inputs, merge, strict=strict, max_files=max_files)
+    options = {"strict": strict, "max_files": max_files, "extras": {USERS: ["position"]}}
+    apply_new_files(store, "product_locations", inputs, merge, **options)
     return store.read(reach.REACH)
 
 

@@ -26,9 +26,11 @@ def load_table(
     table = Table("result", f"file_name string, {layout.schema}")
 
     def write(draft: Draft, lines: DataFrame) -> None:
-        draft.add(table, with_position(lines))
+        draft.add(table, lines)
 
-    return run_report(spark, "load_table", {layout: path}, output, write, strict=strict).read(table)
+    inputs, extras = {layout: path}, {layout: ["file_name"]}
+    store = run_report(spark, "load_table", inputs, output, write, strict=strict, extras=extras)
+    return layout.non_null(store.read(table))
 
 
 def audit_lines(spark: SparkSession, inputs: Mapping[Layout, str], output: str) -> DataFrame:

@@ -12,7 +12,6 @@ from keyfold.jobs.runner import run_report
 from keyfold.operators import products
 from keyfold.sources.feeds import PURCHASE_PAIRS, PURCHASES, USERS
 from keyfold.sources.store import Draft, Table
-from keyfold.sources.text import with_position
 
 # The line formats of the reports.
 LOCATION_COUNT_LINE = "{product_id},{n_locations}"
@@ -47,12 +46,11 @@ def report_location_sets(
     """List each product's distinct buyer locations, taking the last line of each user."""
 
     def write(draft: Draft, listed: DataFrame, bought: DataFrame) -> None:
-        locations = draft.stage(products.last_locations(with_position(listed), "position"))
-        sets = products.location_sets(bought, locations)
+        sets = products.location_sets(bought, products.last_locations(listed, "position"))
         _write_report(draft, LOCATION_SETS, sets, LOCATION_SET_LINE)
 
-    inputs = {USERS: users, PURCHASE_PAIRS: purchases}
-    store = run_report(spark, "location_sets", inputs, output, write, strict=strict)
+    inputs, extras = {USERS: users, PURCHASE_PAIRS: purchases}, {USERS: ["position"]}
+    store = run_report(spark, "location_sets", inputs, output, write, strict=strict, extras=extras)
     return store.read(LOCATION_SETS)
 
 

@@ -2,7 +2,8 @@
 
 A distinct count cannot be updated on its own, so the ``support`` table counts the purchases behind
 each product and location. New purchases and moving users adjust those counts, and the report
-changes only where one of them starts or stops being zero.
+changes only where one of them starts or stops being zero. Of the stored history, an update reads
+only the users who bought or moved and the counts that they touch.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from keyfold.operators.joins import balanced_join, join_with_defaults
 from keyfold.operators.products import DEFAULT_LOCATION
 from keyfold.sources.store import Draft, Table
 
-BUYERS = Table("buyers", "user_id string, product_id string")
+BUYERS = Table("buyers", "user_id string, product_id string", index=("user_id", "product_id"))
 SUPPORT = Table(
     "support",
     "product_id string, user_location string, support bigint, last_change bigint",
@@ -23,25 +24,27 @@ REACH = Table("reach", "product_id string, n_locations bigint", key=("product_id
 
 
 class ReachUpdate:
-    """One update of the report. It stores the purchases while the caller works out the moves."""
+    """One update of the report. It sifts the purchases while the caller works out the moves."""
 
     def __init__(self, draft: Draft, purchases: DataFrame) -> None:
-        pairs = purchases.select(*BUYERS.columns).where(present("product_id")).distinct()
         self._draft = draft
-        self._earlier = draft.read(BUYERS)
-        self._new = draft.meanwhile(draft.add, BUYERS, pairs)
+        self._new = draft.meanwhile(self._unseen_pairs, purchases)
 
-    def finish(self, residences: DataFrame, moves: DataFrame | None = None) -> None:
+    def finish(self, residences: Table, moves: DataFrame | None = None) -> None:
         """Take the new purchases and the changes of location into the stored report.
 
         ``residences`` (``user_id``, ``user_location``) says where users count from now on; anyone
         else counts as ``unknown``. ``moves`` has those columns and a ``sign``: 1 for each location
         that a user gained since the last update and -1 for each they lost, ``unknown`` included.
         """
-        located = join_with_defaults(self._new.result(), residences, "user_id", DEFAULT_LOCATION)
-        changes = located.withColumn("sign", F.lit(1))
+        new = self._new.result()
+        homes = self._draft.lookup(residences, new.select("user_id").distinct())
+        changes = join_with_defaults(new, homes, "user_id", DEFAULT_LOCATION)
+        changes = changes.withColumn("sign", F.lit(1))
         if moves is not None:
-            changes = changes.unionByName(balanced_join(self._earlier, moves, "user_id"))
+            earlier = self._draft.lookup(BUYERS, moves.select("user_id").distinct())
+            changes = changes.unionByName(balanced_join(earlier, moves, "user_id"))
+        self._draft.meanwhile(self._draft.add, BUYERS, new.where(present("user_id")))
         change = F.sum("sign")
         deltas = changes.groupBy(*SUPPORT.key).agg(
             change.alias("support"), change.alias("last_change")
@@ -54,3 +57,11 @@ class ReachUpdate:
             .agg(F.sum(gain.cast("bigint")).alias("n_locations"))
         )
         self._draft.accumulate(REACH, gains, "n_locations")
+
+    def _unseen_pairs(self, purchases: DataFrame) -> DataFrame:
+        draft = self._draft
+        bought = purchases.select(BUYERS.columns).where(present("product_id"))
+        pairs = draft.stage(bought.distinct())
+        if not draft.has(BUYERS):
+            return pairs
+        return draft.stage(pairs.join(draft.lookup(BUYERS, pairs), BUYERS.columns, "left_anti"))

@@ -1,30 +1,52 @@
 """What all jobs over text files share: validation, quarantine and exactly-once output."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from keyfold.concurrency import map_concurrently
 from keyfold.sources import files
 from keyfold.sources.layouts import Layout
 from keyfold.sources.store import Draft, Store, Table
-from keyfold.sources.text import fingerprint, list_files, read_lines
+from keyfold.sources.text import fingerprint, list_files, read_lines, skipped_files, with_position
 
 QUARANTINE = Table("quarantine", "feed string, file_path string, reason string, raw_line string")
+APPLIED_FILES = Table("applied_files", "file string")
+
+# By feed, which of ``position``, ``file_name`` and ``raw_line`` a job needs besides the fields.
+Extras = Mapping[Layout, Sequence[str]]
 
 
 class MalformedInputError(ValueError):
     """A strict job met lines that do not fit their layout."""
 
 
-def screen(draft: Draft, feeds: Mapping[Layout, DataFrame], strict: bool) -> list[DataFrame]:
-    """Quarantine the bad lines of each feed and return the good ones, parsed.
+def screen(
+    draft: Draft,
+    feeds: Mapping[Layout, DataFrame],
+    strict: bool,
+    extras: Extras | None = None,
+    skipped: Sequence[tuple[str, str]] = (),
+) -> list[DataFrame]:
+    """Read each feed once, quarantine its bad lines and return the good ones, parsed.
 
-    With ``strict``, any bad line fails the job instead, before it has published anything.
+    The ``skipped`` feeds and files are listed in the quarantine too. With ``strict``, anything in
+    it fails the job instead, before it has published anything.
     """
-    good, bad = zip(*(layout.sort_out(lines) for layout, lines in feeds.items()), strict=True)
-    quarantined = draft.meanwhile(draft.add, QUARANTINE, reduce(DataFrame.unionByName, bad))
+
+    def sort_out(layout: Layout) -> tuple[DataFrame, DataFrame]:
+        keep = (extras or {}).get(layout, ())
+        lines = with_position(feeds[layout]) if {*keep} - {"raw_line"} else feeds[layout]
+        return layout.sort_out(lines, draft.staging_path(), keep)
+
+    good, bad = zip(*map_concurrently(draft.spark, sort_out, feeds), strict=True)
+    refused = reduce(DataFrame.union, (rows.select(QUARANTINE.columns) for rows in bad))
+    if unread := [(feed, file, "skipped_file", None) for feed, file in skipped]:
+        refused = refused.union(draft.spark.createDataFrame(unread, QUARANTINE.schema))
+    quarantined = draft.meanwhile(draft.add, QUARANTINE, refused)
     if strict and (example := quarantined.result().first()):
         raise MalformedInputError(
             f"{quarantined.result().count()} malformed line(s), such as this one in "
@@ -68,13 +90,19 @@ def run_report(
     write: Callable[..., Any],
     *,
     strict: bool,
+    extras: Extras | None = None,
     **settings: Any,
 ) -> Store:
     """Read and screen each input, and publish ``write(draft, *accepted_lines)`` once."""
 
     def from_text(draft: Draft) -> None:
         feeds = {layout: read_lines(spark, path) for layout, path in inputs.items()}
-        write(draft, *screen(draft, feeds, strict))
+        skipped = [
+            (layout.feed, file)
+            for layout, path in inputs.items()
+            for file in skipped_files(feeds[layout], path)
+        ]
+        write(draft, *screen(draft, feeds, strict, extras, skipped))
 
     return publish_once(spark, job, inputs, output, from_text, strict=strict, **settings)
 
@@ -83,7 +111,7 @@ def start_table(store: Store, job: str, write: Callable[[Draft], Any]) -> Store:
     """Publish ``write(draft)`` as the first version of an output, unless it has one."""
     store.check_job(job)
     if not store.version:
-        with store.commit({"job": job, "files": []}) as draft:
+        with store.commit({"job": job}) as draft:
             write(draft)
     return store
 
@@ -96,22 +124,41 @@ def apply_new_files(
     *,
     strict: bool,
     max_files: int | None,
+    extras: Extras | None = None,
 ) -> Store:
     """Publish ``merge(draft, *accepted_lines)`` for the files that no version has taken in yet.
 
     New files are taken in name order, at most ``max_files`` per feed; the rest wait their turn.
     They are known by their path, so a file must be complete when it appears and not change later.
+    Until then it can have a name that starts with ``_`` or ``.``.
     """
     if max_files is not None and max_files < 1:
         raise ValueError(f"max_files must be at least 1, got {max_files}")
     store.check_job(job)
-    applied = set(store.note.get("files", []))
-    feeds, taken = {}, []
-    for layout, path in inputs.items():
-        new = [file for file in list_files(store.spark, path) if file not in applied][:max_files]
-        feeds[layout] = read_lines(store.spark, [files.literal(file) for file in new])
-        taken += new
-    if taken:
-        with store.commit({"job": job, "files": sorted(applied.union(taken))}) as draft:
-            merge(draft, *screen(draft, feeds, strict))
+    if "files" in store.note:
+        _move_file_list(store)
+    new = {layout: _new_files(store, path, max_files) for layout, path in inputs.items()}
+    if taken := [file for paths in new.values() for file in paths]:
+        feeds = {of: read_lines(store.spark, [*map(files.literal, new[of])]) for of in inputs}
+        with store.commit({"job": job}) as draft:
+            draft.meanwhile(draft.add, APPLIED_FILES, _file_table(store.spark, taken).coalesce(1))
+            merge(draft, *screen(draft, feeds, strict, extras))
     return store
+
+
+def _move_file_list(store: Store) -> None:
+    """Upgrade an output that still lists its applied files in the manifest."""
+    with store.commit({"job": store.note["job"]}) as draft:
+        draft.add(APPLIED_FILES, _file_table(store.spark, store.note["files"]))
+
+
+def _new_files(store: Store, path: str, max_files: int | None) -> list[str]:
+    present = _file_table(store.spark, list_files(store.spark, path))
+    new = present.join(store.read(APPLIED_FILES), "file", "left_anti")
+    first = new.orderBy("file_no").limit(max_files) if max_files else new
+    return [file for _, file in sorted(first.select("file_no", "file").collect())]
+
+
+def _file_table(spark: SparkSession, paths: list[str]) -> DataFrame:
+    columns = {"file_no": pa.arange(0, len(paths)), "file": pa.array(paths, pa.string())}
+    return spark.createDataFrame(pa.table(columns))

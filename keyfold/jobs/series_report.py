@@ -7,7 +7,6 @@ from keyfold.jobs.runner import run_report
 from keyfold.operators import series
 from keyfold.sources.feeds import READINGS
 from keyfold.sources.store import Draft, Table
-from keyfold.sources.text import with_position
 
 SERIES_LINE = "{series_name},{points}"
 
@@ -20,9 +19,10 @@ def report_sorted_series(
     """Write each series as one line in time order; the last line for a tick wins."""
 
     def write(draft: Draft, lines: DataFrame) -> None:
-        points = series.to_points(with_position(lines), "position")
+        points = series.to_points(lines, "position")
         stored = draft.add(SERIES, series.to_lines(points))
         stored.select(format_line(SERIES_LINE)).write.text(draft.path("report"))
 
-    store = run_report(spark, "sorted_series", {READINGS: readings}, output, write, strict=strict)
+    inputs, extras = {READINGS: readings}, {READINGS: ["position"]}
+    store = run_report(spark, "sorted_series", inputs, output, write, strict=strict, extras=extras)
     return store.read(SERIES)

@@ -16,7 +16,6 @@ from keyfold.operators.joins import union_tagged
 from keyfold.operators.ranking import top_distinct, top_rows, top_with_ties
 from keyfold.sources.feeds import TALLIES, WEIGHTS
 from keyfold.sources.store import Draft, Table
-from keyfold.sources.text import with_position
 
 # The line formats of the reports.
 WEIGHT_LINE = "{weight}---{cat_name}"
@@ -41,11 +40,12 @@ def report_top_weights(
     """List the n highest distinct weights, lightest first, each with the name on its last line."""
 
     def write(draft: Draft, lines: DataFrame) -> None:
-        names = with_position(lines).select("weight", "cat_name", "position")
+        names = lines.select("weight", "cat_name", "position")
         best = top_distinct(names, n, "weight", "position")
         _write_listings(draft, TOP_WEIGHTS, {"report": _lowest_first(best, n, WEIGHT_LINE)})
 
-    store = run_report(spark, "top_weights", {WEIGHTS: weights}, output, write, strict=strict, n=n)
+    options = {"strict": strict, "extras": {WEIGHTS: ["position"]}, "n": n}
+    store = run_report(spark, "top_weights", {WEIGHTS: weights}, output, write, **options)
     return store.read(TOP_WEIGHTS)
 
 
@@ -56,7 +56,7 @@ def report_top_records(
 
     def write(draft: Draft, lines: DataFrame) -> None:
         record = F.rtrim("raw_line", F.lit(WEIGHTS.separator)).alias("record_text")
-        records = with_position(lines).select("weight", "position", record)
+        records = lines.select("weight", "position", record)
         tied = draft.stage(top_with_ties(records, n, "weight"))
         last = one_per_key(tied, ["rank_no", "weight"], "position")
         every = gather_text(
@@ -73,7 +73,8 @@ def report_top_records(
         }
         _write_listings(draft, TOP_RECORDS, listings)
 
-    store = run_report(spark, "top_records", {WEIGHTS: weights}, output, write, strict=strict, n=n)
+    options = {"strict": strict, "extras": {WEIGHTS: ["position", "raw_line"]}, "n": n}
+    store = run_report(spark, "top_records", {WEIGHTS: weights}, output, write, **options)
     return store.read(TOP_RECORDS)
 
 
@@ -144,6 +145,7 @@ def _write_listings(draft: Draft, table: Table, listings: Mapping[str, DataFrame
     stored = draft.add(table, union_tagged(listings, "listing"))
     for name in listings:
         rows = stored.where(F.col("listing") == name) if len(listings) > 1 else stored
-        # A listing has at most n lines, and goes into a single file.
-        in_order = rows.coalesce(1).sortWithinPartitions("line_no")
+        # A listing has at most n lines, but a line with all ties can be huge, so those are spread.
+        parts = rows.repartitionByRange("line_no") if name == "all_ties" else rows.coalesce(1)
+        in_order = parts.sortWithinPartitions("line_no")
         draft.meanwhile(in_order.select("report_line").write.text, draft.path(name))

@@ -3,14 +3,14 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.operators.chunks import map_chunks, merge_group
+from keyfold.operators.chunks import merge_group
 from keyfold.operators.joins import union_tagged
 from keyfold.operators.ordering import aggregate_before
 from keyfold.operators.skew import shuffle_partitions
+from keyfold.sources.scratch import materialize
 
 RANGE_STRIDE = 4096
 
@@ -32,14 +32,15 @@ class Fold:
 def fold_by_key(frame: DataFrame, key: str, value: str, fold: Fold) -> DataFrame:
     """Fold each key's values into one ``state``.
 
-    Values are folded in the task that reads them, so only states are shuffled. These are merged in
-    two steps, which spreads the states of a key that occurs in every task.
+    The values that one task read are folded apart from all others, so no list outgrows a partition.
+    The states are merged in two steps, which spreads those of a key that occurs in every task.
     """
+    values_with_nulls = F.collect_list(F.struct(value))[value]
     merged = F.aggregate(F.collect_list("state"), fold.start, fold.merge).alias("state")
     return (
-        _group_within_tasks(frame, key, value)
-        .select(key, F.aggregate(value, fold.start, fold.add).alias("state"))
-        .withColumn("_group", merge_group())
+        frame.withColumns({"_task": F.spark_partition_id(), "_group": merge_group()})
+        .groupBy(key, "_group", "_task")
+        .agg(F.aggregate(values_with_nulls, fold.start, fold.add).alias("state"))
         .groupBy(key, "_group")
         .agg(merged)
         .groupBy(key)
@@ -145,10 +146,8 @@ def _page_entries(
     """A row for each run of equal values and each page it reaches, with its copies on that page."""
     if page_size < 1:
         raise ValueError(f"page_size must be at least 1, got {page_size}")
-    counted = frame.groupBy(*keys, *order, value).agg(F.count("*").alias("_copies"))
-    placed = aggregate_before(
-        counted, keys, [*order, value], "sum", "_copies", "_start", skew_like=frame
-    )
+    counted = materialize(frame.groupBy(*keys, *order, value).agg(F.count("*").alias("_copies")))
+    placed = aggregate_before(counted, keys, [*order, value], "sum", "_copies", "_start")
     placed = placed.fillna(0, "_start").withColumn("_end", F.col("_start") + F.col("_copies"))
     first_page = F.expr(f"_start div {page_size} + 1")
     last_page = F.expr(f"(_end - 1) div {page_size} + 1")
@@ -162,17 +161,3 @@ def _page_entries(
 def _page_values(entry: Column) -> Column:
     entries = F.sort_array(F.collect_list(entry))
     return F.flatten(F.transform(entries, lambda e: F.array_repeat(e.value, e.copies)))
-
-
-def _group_within_tasks(frame: DataFrame, key: str, value: str) -> DataFrame:
-    """Pack each task's values into per-key arrays of bounded length, without a shuffle."""
-
-    def pack(chunk: pa.RecordBatch) -> pa.Table:
-        places = pa.table({"key": chunk[key], "place": pa.arange(0, len(chunk))})
-        grouped = places.group_by("key", use_threads=False).aggregate([("place", "list")])
-        lists = grouped["place_list"].combine_chunks()
-        packed = pa.ListArray.from_arrays(lists.offsets, chunk[value].take(lists.values))
-        return pa.table({key: grouped["key"], value: packed})
-
-    schema = frame.select(key, F.array(value).alias(value)).schema
-    return map_chunks(frame.select(key, value), pack, schema)

@@ -74,7 +74,13 @@ def top_distinct(
     within: Sequence[str] = (),
     lowest: bool = False,
 ) -> DataFrame:
-    """The ``n`` best distinct scores, each with its first or last row by ``order``, in one pass."""
+    """The ``n`` best distinct scores, each with its first or last row by ``order``.
+
+    For a whole table the scores are found first, so that only their rows are compared.
+    """
+    if not within:
+        tied = top_with_ties(frame, n, score, lowest=lowest).drop("n_tied")
+        return one_per_key(tied, ["rank_no", score], order, keep=keep)
     winners = one_per_key(frame.where(present(score)), [*within, score], order, keep=keep)
     return top_rows(winners, n, [_best_first(score, lowest)], within=within)
 

@@ -15,13 +15,18 @@ from keyfold.functions.arrays import sum_of
 from keyfold.functions.nulls import present
 from keyfold.functions.text import format_line
 from keyfold.operators.aggregates import gather_text, one_per_key
-from keyfold.operators.groups import GroupRule, flat_map_groups
+from keyfold.operators.groups import GroupRule, explode_range, flat_map_groups
+from keyfold.operators.joins import balanced_join
 from keyfold.operators.ordering import aggregate_before, earlier_rows
+from keyfold.sources.scratch import materialize
 
 BLOCK_TICKS = 65_536
 TICKS_PER_HOUR = 3_600
 TICKS_PER_DAY = 86_400
 
+# Arrival numbers are unique, so a block that agrees in all but this many bits is bounded too.
+ARRIVAL_BLOCK_BITS = 20
+
 POINT = ["series_name", "tick", "reading"]
 
 
@@ -147,29 +152,96 @@ def constant_runs(points: DataFrame, min_points: int = 2) -> DataFrame:
 def arrival_audit(readings: DataFrame, arrival: str = "seq") -> DataFrame:
     """Per series: its rows, how many were overwritten or late, how late, and its longest silence.
 
-    A row is late by the distance to the highest tick that arrived before it.
+    A row is late by the distance to the highest tick that arrived before it. Arrivals are cut into
+    blocks, each led by a marker row with the highest tick of the series' earlier blocks.
     """
-    rows = readings.where(present(*POINT)).select("series_name", "tick", arrival)
+    block = F.shiftright(arrival, ARRIVAL_BLOCK_BITS).alias("_block")
+    rows = readings.where(present(*POINT)).select("series_name", "tick", arrival, block)
+    markers = (
+        rows.groupBy("series_name", "_block")
+        .agg(F.max("tick").alias("tick"))
+        .withColumn("tick", F.max("tick").over(earlier_rows(["series_name"], ["_block"])))
+    )
+    in_block = Window.partitionBy("series_name", "_block").orderBy(F.asc_nulls_first(arrival))
     tick = F.col("tick").cast("bigint")
-    lateness = F.greatest(F.col("_highest") - tick, F.lit(0))
-    arrivals = (
-        aggregate_before(rows, ["series_name"], [arrival], "max", "tick", "_highest")
-        .groupBy("series_name")
+    ticks = (
+        rows.unionByName(markers, allowMissingColumns=True)
+        .withColumn("lateness", F.max("tick").over(in_block) - tick)
+        .where(present(arrival))
+        .groupBy("series_name", "tick")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(lateness > 0).alias("n_late"),
-            F.max(lateness).alias("max_lateness"),
+            F.count_if(F.col("lateness") > 0).alias("n_late"),
+            F.max("lateness").alias("lateness"),
         )
     )
-    ticks = rows.select("series_name", "tick").distinct()
-    spacing = (
-        look_back(ticks, 1, lambda ordered: {"_gap": tick - F.lag("tick").over(ordered)})
+    return (
+        look_back(ticks, 1, lambda ordered: {"gap": tick - F.lag("tick").over(ordered)})
         .groupBy("series_name")
-        .agg(F.count("*").alias("_n_ticks"), F.coalesce(F.max("_gap"), F.lit(0)).alias("max_gap"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            (F.sum("n_rows") - F.count("*")).alias("n_overwritten"),
+            F.sum("n_late").alias("n_late"),
+            F.max("lateness").alias("max_lateness"),
+            F.coalesce(F.max("gap"), F.lit(0)).alias("max_gap"),
+        )
+    )
+
+
+def resample_hourly(points: DataFrame) -> DataFrame:
+    """A row per series and ``hour_no``, from its first point's hour to its last, without gaps.
+
+    A reading holds until the next point. ``mean_reading`` weighs each by the seconds it held within
+    the hour, and ``last_reading`` is the one at the hour's end. Points are reduced hour by hour
+    first, and 32-bit ticks span 1.2 million hours at most; long silences are filled by many tasks.
+    """
+    hour_start = F.col("hour_no").cast("bigint") * TICKS_PER_HOUR
+    in_hour = Window.partitionBy("series_name", "hour_no").orderBy("tick")
+    held = F.coalesce(F.lead("tick").over(in_hour), hour_start + TICKS_PER_HOUR) - F.col("tick")
+    in_series = Window.partitionBy("series_name").orderBy("hour_no")
+    carried = F.lag("last_reading").over(in_series)
+    mean = F.coalesce(
+        (F.col("area") + carried * F.col("lead_in")) / TICKS_PER_HOUR,
+        F.col("area") / (TICKS_PER_HOUR - F.col("lead_in")),
+    )
+    hours = (
+        points.withColumn("hour_no", period_of(TICKS_PER_HOUR))
+        .withColumn("area", held * F.col("reading"))
+        .groupBy("series_name", "hour_no")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.max_by("reading", "tick").alias("last_reading"),
+            F.sum("area").alias("area"),
+            (F.min("tick") - hour_start).alias("lead_in"),
+        )
+        .withColumn("mean", mean)
+        .withColumn("until", F.coalesce(F.lead("hour_no").over(in_series) - 1, "hour_no"))
     )
-    n_overwritten = (F.col("n_rows") - F.col("_n_ticks")).alias("n_overwritten")
-    return arrivals.join(spacing, "series_name").select(
-        "series_name", "n_rows", n_overwritten, "n_late", "max_lateness", "max_gap"
+    is_silent = F.col("hour") > F.col("hour_no")
+    return explode_range(hours, F.col("hour_no"), F.col("until"), "hour", spread=True).select(
+        "series_name",
+        F.col("hour").alias("hour_no"),
+        F.when(is_silent, 0).otherwise(F.col("n_points")).alias("n_points"),
+        "last_reading",
+        F.when(is_silent, F.col("last_reading")).otherwise(F.col("mean")).alias("mean_reading"),
+    )
+
+
+def quartiles(points: DataFrame) -> DataFrame:
+    """Each series' ``n_points`` and exact quartiles: the readings at those places, rounded up."""
+    n_equal = F.count("*").alias("n_equal")
+    counts = materialize(points.groupBy("series_name", "reading").agg(n_equal))
+    sizes = counts.groupBy("series_name").agg(F.sum("n_equal").alias("n_points"))
+    placed = aggregate_before(counts, ["series_name"], ["reading"], "sum", "n_equal", "n_lower")
+    n_up_to = F.coalesce("n_lower", F.lit(0)) + F.col("n_equal")
+    readings = (
+        F.min(F.when(4 * n_up_to >= quarters * F.col("n_points"), F.col("reading"))).alias(name)
+        for quarters, name in enumerate(["lower_quartile", "median_reading", "upper_quartile"], 1)
+    )
+    return (
+        balanced_join(placed, sizes, "series_name", right_is_unique=True, skew_like=counts)
+        .groupBy("series_name", "n_points")
+        .agg(*readings)
     )
 
 

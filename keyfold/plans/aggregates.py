@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.arrays import highest_distinct
 from keyfold.functions.nulls import present
 from keyfold.operators.aggregates import gather_set, gather_text
-from keyfold.operators.groups import Fold, fold_by_key
+from keyfold.operators.groups import Fold, fold_by_key, paged_lists
 from keyfold.sources.feeds import PURCHASES, read_table
 
 # seq is unique, so rows that agree in all but its lowest 20 bits number about a million at most.
@@ -76,6 +76,27 @@ FROM cat_weights WHERE weight IS NOT NULL AND cat_name IS NOT NULL GROUP BY weig
 """
 
 
+def collect_by_key_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same names in pages of 1000, which hold a weight of any size."""
+    named = read_table(spark, data_dir, "cat_weights").where(present("weight", "cat_name"))
+    return paged_lists(named, ["weight"], "cat_name", ["seq"], page_size=1000).select(
+        "weight",
+        "page_no",
+        F.size("values").cast("bigint").alias("n_names"),
+        F.array_join("values", ",").alias("cat_names"),
+    )
+
+
+COLLECT_BY_KEY_PAGES_SQL = """
+SELECT weight, page_no, count(*) AS n_names, string_agg(cat_name, ',' ORDER BY seq) AS cat_names
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY weight ORDER BY seq) + 999) // 1000 AS page_no
+    FROM cat_weights WHERE weight IS NOT NULL AND cat_name IS NOT NULL
+)
+GROUP BY weight, page_no
+"""
+
+
 def collect_set_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct locations, which shows whose purchases a plain join would spread."""
     users = read_table(spark, data_dir, "user_locations").where(present("user_id"))

@@ -92,7 +92,8 @@ FROM cat_weights WHERE weight IS NOT NULL QUALIFY rank_no <= 10
 
 def array_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of all lines tied at each of the ten highest weights, 1000 lines to a page."""
-    lines = WEIGHTS.accepted(read_table(spark, data_dir, WEIGHTS.feed))
+    arrived = read_table(spark, data_dir, WEIGHTS.feed)
+    lines = WEIGHTS.accepted(arrived, f"{work_folder(spark)}/lines", keep=["seq", "raw_line"])
     split = split_fields("raw_line", WEIGHTS.separator).alias("fields")
     tied = materialize(ranking.top_with_ties(lines, 10, "weight").select("weight", "seq", split))
     fields = F.flatten("values")

@@ -9,6 +9,7 @@ from keyfold.operators.products import DEFAULT_LOCATION, UNKNOWN
 from keyfold.plans import shared_sql as sql
 from keyfold.sources.feeds import PURCHASES, TALLIES, WEIGHTS, read_table
 from keyfold.sources.layouts import Layout
+from keyfold.sources.scratch import work_folder
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,9 @@ TAGGED_UNION_SQL = f"""
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally records followed by the good new tally lines, repeats kept."""
     stored = read_table(spark, data_dir, "tallies")
-    arrived = TALLIES.accepted(read_table(spark, data_dir, TALLIES.feed))
-    return stored.select(*TALLIES.names).unionByName(arrived.select(*TALLIES.names))
+    lines = read_table(spark, data_dir, TALLIES.feed)
+    arrived = TALLIES.accepted(lines, f"{work_folder(spark)}/lines")
+    return stored.select(*TALLIES.names).unionByName(arrived)
 
 
 UNION_ALL_SQL = f"SELECT tally_key, amount FROM tallies UNION ALL SELECT * FROM {sql.NEW_TALLIES}"

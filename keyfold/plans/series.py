@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.jobs import series_tables
 from keyfold.jobs.tables import publish_table
 from keyfold.operators import series
 from keyfold.operators.ranking import top_rows
@@ -130,5 +131,57 @@ FROM {sql.POINTS} GROUP BY series_name HAVING count(*) >= 2
 """
 
 
+def series_hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series as a stored hourly series, with readings weighted by how long they held."""
+    readings = read_table(spark, data_dir, "readings")
+    return series_tables.resample_series(readings, work_folder(spark))
+
+
+SERIES_HOURLY_RESAMPLE_SQL = f"""
+WITH held AS (
+    SELECT series_name, tick::BIGINT AS since, reading,
+           coalesce(lead(tick) OVER (PARTITION BY series_name ORDER BY tick),
+                    floor(tick / 3600)::BIGINT * 3600 + 3600) AS until
+    FROM {sql.POINTS}
+), by_hour AS (
+    SELECT *, least(until, hour_no * 3600 + 3600) - greatest(since, hour_no * 3600) AS seconds
+    FROM (
+        SELECT *, unnest(range(floor(since / 3600)::BIGINT, ceil(until / 3600)::BIGINT)) AS hour_no
+        FROM held
+    )
+)
+SELECT series_name, hour_no::INTEGER AS hour_no,
+       count(*) FILTER (since >= hour_no * 3600) AS n_points,
+       arg_max(reading, since) AS last_reading,
+       sum(reading * seconds) / sum(seconds) AS mean_reading
+FROM by_hour GROUP BY series_name, hour_no
+"""
+
+
+def remove_series_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' exact quartiles, the spikes that they rule out, and the range of the rest."""
+    return series_tables.remove_spikes(read_table(spark, data_dir, "readings"), work_folder(spark))
+
+
+REMOVE_SERIES_SPIKES_SQL = f"""
+WITH quartiles AS (
+    SELECT series_name, count(*) AS n_points,
+           list(reading ORDER BY reading)[(count(*) + 3) // 4] AS lower_quartile,
+           list(reading ORDER BY reading)[(count(*) + 1) // 2] AS median_reading,
+           list(reading ORDER BY reading)[(3 * count(*) + 3) // 4] AS upper_quartile
+    FROM {sql.POINTS} GROUP BY series_name
+), judged AS (
+    SELECT *, 3 * (upper_quartile::BIGINT - lower_quartile) AS reach,
+           reach > 0 AND reading NOT BETWEEN lower_quartile - reach AND upper_quartile + reach
+               AS spike
+    FROM {sql.POINTS} JOIN quartiles USING (series_name)
+)
+SELECT series_name, n_points, lower_quartile, median_reading, upper_quartile,
+       count(*) FILTER (spike) AS n_spikes, min(reading) FILTER (NOT spike) AS min_kept,
+       max(reading) FILTER (NOT spike) AS max_kept
+FROM judged GROUP BY ALL
+"""
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.to_points(read_table(spark, data_dir, "readings"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.jobs import export, ingest
+from keyfold.jobs import export, ingest, recovery
 from keyfold.jobs.top_lists import KEY_TOTAL_LINE
 from keyfold.operators.aggregates import totals_by_key
 from keyfold.plans import shared_sql as sql
@@ -25,19 +25,19 @@ FROM purchase_lines
 
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name and weight of every good line of the weight files, picked by position."""
+    """The name and weight of every good weight line, by position; the rest is quarantined."""
     layout = feeds.WEIGHTS.only("cat_name", "weight")
-    lines = read_lines(spark, restore_files(spark, data_dir, layout))
-    return layout.accepted(lines).select(*layout.names)
+    [path] = restore_files(spark, data_dir, layout)
+    return ingest.load_table(spark, path, work_folder(spark), layout).select(*layout.names)
 
 
 SCAN_DELIMITED_SQL = f"SELECT cat_name, weight FROM {sql.NEW_WEIGHTS}"
 
 
 def scan_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every good line of the reading files as typed, non-null columns, with its file."""
-    lines = read_lines(spark, restore_files(spark, data_dir, feeds.READINGS))
-    return with_position(feeds.READINGS.accepted(lines)).select("file_name", *feeds.READINGS.names)
+    """Every good reading line in typed, non-null columns and its file; the rest is quarantined."""
+    [path] = restore_files(spark, data_dir, feeds.READINGS)
+    return ingest.load_table(spark, path, work_folder(spark), feeds.READINGS)
 
 
 SCAN_WITH_SCHEMA_SQL = f"SELECT file_name, series_name, tick, reading FROM {sql.NEW_READINGS}"
@@ -82,6 +82,27 @@ FROM checked QUALIFY reason IS NOT NULL
 """
 
 
+def replay_quarantined_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined purchase lines that become valid once their formatting is mended."""
+    [path], output = restore_files(spark, data_dir, feeds.PURCHASES), work_folder(spark)
+    ingest.audit_lines(spark, {feeds.PURCHASES: path}, output)
+    return recovery.recover_purchases(spark, output)
+
+
+REPLAY_QUARANTINED_PURCHASES_SQL = rf"""
+WITH quarantined AS (
+    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY seq) AS line_no,
+           if(contains(raw_line, chr(9)), raw_line, replace(raw_line, ';', chr(9))) AS raw_line
+    FROM {sql.PURCHASE_FIELDS}
+    QUALIFY {sql.integer_sql("f[4]")} IS NULL OR {sql.decimal_sql("f[5]")} IS NULL
+)
+SELECT file_name, line_no, f[1] AS transaction_id, f[2] AS product_id, f[3] AS user_id,
+       {sql.integer_sql("regexp_replace(trim(f[4], ' '), '[.]0$', '')")} AS quantity,
+       {sql.decimal_sql("replace(f[5], ',', '.')")} AS price
+FROM {sql.fields_sql("quarantined", chr(9))} WHERE quantity IS NOT NULL AND price IS NOT NULL
+"""
+
+
 def export_tallies_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tallies written as ``key,amount`` lines, a folder per batch, and read back."""
     tallies = table_path(data_dir, "tallies")

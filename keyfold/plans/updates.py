@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.jobs import incremental
+from keyfold.jobs import incremental, ledger
 from keyfold.jobs.reach import REACH
 from keyfold.plans import shared_sql as sql
 from keyfold.sources import feeds
@@ -94,6 +94,39 @@ GROUP BY product_id
 """
 
 
+def apply_purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each batch of new, resent and corrected transactions changed each product's sales."""
+    purchases, output = read_table(spark, data_dir, "purchases"), work_folder(spark)
+    half = max(purchases.select("batch_no").distinct().count() // 2, 1)
+    ledger.apply_corrections(purchases, output, max_batches=half)
+    return ledger.apply_corrections(purchases, output)
+
+
+APPLY_PURCHASE_CORRECTIONS_SQL = """
+WITH versions AS (
+    SELECT *, lead(batch_no) OVER (PARTITION BY transaction_id ORDER BY batch_no) AS replaced_in
+    FROM (
+        FROM purchases
+        WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY transaction_id, batch_no ORDER BY quantity DESC, product_id
+        ) = 1
+    )
+), changes AS (
+    SELECT product_id, batch_no, sum(sign) AS n_change, sum(sign * quantity) AS units_change
+    FROM (
+        SELECT product_id, batch_no, quantity, 1::BIGINT AS sign FROM versions
+        UNION ALL
+        SELECT product_id, replaced_in, quantity, -1 FROM versions WHERE replaced_in IS NOT NULL
+    )
+    GROUP BY ALL HAVING n_change <> 0 OR units_change <> 0
+)
+SELECT product_id, batch_no, (sum(n_change) OVER so_far)::BIGINT AS n_transactions,
+       (sum(units_change) OVER so_far)::BIGINT AS units, units_change::BIGINT AS units_change
+FROM changes WINDOW so_far AS (PARTITION BY product_id ORDER BY batch_no)
+"""
+
+
 def _update_twice(
     start: Store, data_dir: str, update: Callable[..., DataFrame], *layouts: Layout
 ) -> DataFrame:

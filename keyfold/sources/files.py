@@ -118,6 +118,20 @@ def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         folders.discard(path)
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder that does not exist yet, and take it back if the block fails."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    make_folder(spark, path)
+    try:
+        yield path
+    except BaseException:
+        system, target = _locate(spark, path)
+        system.delete(target, True)
+        raise
+
+
 def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder that is removed when the Spark application exits."""
     path = make_folder(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

@@ -1,13 +1,24 @@
 """Declared layouts of headerless, unquoted, delimited text, for reading and for writing."""
 
+import logging
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.nulls import present
-from keyfold.functions.text import breaks_line, parse_decimal, parse_integer, split_fields
+from keyfold.functions.text import (
+    breaks_line,
+    format_line,
+    parse_decimal,
+    parse_integer,
+    split_fields,
+)
+from keyfold.sources import files
+
+logger = logging.getLogger(__name__)
 
 _PARSERS = {
     "string": lambda text: text,
@@ -91,17 +102,43 @@ class Layout:
             .select(*lines.columns, *self.names, reason.alias("reason"))
         )
 
-    def accepted(self, lines: DataFrame) -> DataFrame:
-        """The good lines with their typed fields, none of which is null."""
-        return self.sort_out(lines)[0]
-
-    def sort_out(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The good lines as in :meth:`accepted`, and the bad ones with ``feed`` and ``reason``."""
-        parsed = self.parse(lines)
-        is_good = F.col("reason").isNull()
-        feed = F.lit(self.feed).alias("feed")
-        bad = parsed.where(~is_good).select(feed, *lines.columns, "reason")
-        return parsed.where(is_good).drop("reason"), bad
+    def checked(self, lines: DataFrame) -> DataFrame:
+        """Add the typed fields, declared non-null. Any bad line fails whatever query reads it."""
+        problem = F.concat(F.lit(f"malformed {self.feed}"), format_line(" ({reason}): {raw_line}"))
+        # As a filter, the check runs even if the query uses none of the fields.
+        is_good = F.assert_true(F.isnull("reason"), problem).isNull()
+        return self.non_null(self.parse(lines).where(is_good).drop("reason"))
+
+    def accepted(self, lines: DataFrame, folder: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The good lines of :meth:`sort_out`, after a warning that counts and locates the rest."""
+        good, bad = self.sort_out(lines, folder, keep)
+        if n_bad := bad.count():
+            message = "%d malformed line(s) of %s are set aside in %s"
+            logger.warning(message, n_bad, self.feed, folder)
+        return good
+
+    def sort_out(
+        self, lines: DataFrame, folder: str, keep: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Parse each line once into a new folder, and return the good and the bad lines from there.
+
+        Good lines have their typed fields and the columns to ``keep``. Bad ones have all their
+        columns, with ``feed`` and ``reason``.
+        """
+        rejected = F.isnotnull("reason")
+        failure = F.when(rejected, F.struct(*lines.columns, "reason"))
+        parsed = self.parse(lines).select(
+            *keep, *self.names, failure.alias("_failure"), rejected.alias("_rejected")
+        )
+        parsed.write.partitionBy("_rejected").parquet(folder)
+        stored = lines.sparkSession.read.schema(parsed.schema).parquet(files.literal(folder))
+        bad = stored.where("_rejected").select(F.lit(self.feed).alias("feed"), "_failure.*")
+        return stored.where("NOT _rejected").select(*keep, *self.names), bad
+
+    def non_null(self, good: DataFrame) -> DataFrame:
+        """Declare the fields of good lines non-null, which Spark does for no column of a file."""
+        zeros = {field.name: F.lit(0).cast(field.data_type) for field in self.fields}
+        return good.withColumns({name: F.coalesce(name, zero) for name, zero in zeros.items()})
 
     def render(self, rows: DataFrame) -> DataFrame:
         """Add the ``raw_line`` of each row, or the ``reason`` why it would not read back the same.

@@ -1,7 +1,7 @@
 """Job outputs that appear whole or not at all.
 
-A job writes its tables into a hidden folder, which then becomes the next numbered version of the
-output folder::
+A job writes its tables straight into the next numbered version of the output folder, which counts
+once it has its marker. Nothing is renamed, so publishing is as cheap on an object store::
 
     output/00000001/{totals, _manifest.json, _SUCCESS}
     output/00000002/{totals, quarantine, _manifest.json, _SUCCESS}
@@ -17,6 +17,7 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +28,27 @@ from keyfold.concurrency import ActionPool
 from keyfold.sources import files
 from keyfold.sources.scratch import materialize
 
-# The most parts that a read of a keyed table has to reconcile.
+# The most parts that a table has before some are merged.
 MAX_PARTS = 16
 
+# A lookup of few keys reads only the Parquet pages that can hold them, which are this short. One of
+# more keys scans the table, but drops other rows before any shuffle while the keys' hashes fit.
+ROWS_PER_PAGE = 512
+MAX_SOUGHT_KEYS = 500
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table of an output. With a ``key``, which is never null, it takes upserts."""
+    """A Parquet table of an output. With a ``key``, which is never null, it takes upserts.
+
+    Files are sorted for lookups: by the key, or for a table that is only appended to by ``index``.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    index: tuple[str, ...] = ()
 
     @cached_property
     def row_type(self) -> StructType:
@@ -70,6 +81,10 @@ class Store:
         """The folder of something that this version holds, such as a text report."""
         return self._resolve(self._part(name))
 
+    def has(self, table: Table) -> bool:
+        """Whether anything has been written to the table."""
+        return bool(self._parts.get(table.name))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
         parts = self._parts.get(table.name, [])
@@ -80,10 +95,13 @@ class Store:
         return untouched.unionByName(self._newest(table, parts[1:])).select(*table.columns)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows of a keyed table that have one of the given keys, or parts of keys."""
-        # Spark applies the semi-join to the scans, so only the rows asked for are shuffled.
-        rows = self._newest(table, self._parts.get(table.name, []))
-        return rows.join(keys, keys.columns, "left_semi")
+        """The rows that have one of some distinct values of the first key or index columns.
+
+        ``keys`` is evaluated more than once, so it should come from a stored table.
+        """
+        if not self.has(table):
+            return self.read(table)
+        return self._newest(table, self._parts[table.name], lambda rows: _having(rows, keys))
 
     def with_stored(self, table: Table, rows: DataFrame, column: str, alias: str) -> DataFrame:
         """Give each row the stored value of ``column`` for its key, or null, as ``alias``."""
@@ -104,29 +122,44 @@ class Store:
         ``job`` and whatever else that job needs to resume.
         """
         self.check_job(note["job"])
+        version = self._free_version(RuntimeError)
+        with files.new_folder(self.spark, f"{self.root}/{version:08d}"):
+            pending = files.pending_folder(self.spark, self.root)
+            with pending as work, ActionPool(self.spark) as pool:
+                draft = Draft(self, version, note, work, pool)
+                if fresh:
+                    draft._parts.clear()
+                yield draft
+                draft._finish()
+            self._free_version(FileExistsError)
+        draft._publish()
+        self.version, self.note, self._parts = draft.version, draft.note, draft._parts
+
+    def _free_version(self, conflict: type[Exception]) -> int:
+        """The next number without a folder, provided that no later version has been published."""
         version = self.version + 1
         while files.exists(self.spark, f"{self.root}/{version:08d}"):
             if files.exists(self.spark, f"{self.root}/{version:08d}/_SUCCESS"):
-                raise RuntimeError(f"another writer has published version {version} of {self.root}")
+                raise conflict(f"another writer has published version {version} of {self.root}")
             version += 1
-        with files.pending_folder(self.spark, self.root) as pending, ActionPool(self.spark) as pool:
-            draft = Draft(self, version, note, pending, pool)
-            if fresh:
-                draft._parts.clear()
-            yield draft
-            draft._publish()
-        self.version, self.note, self._parts = draft.version, draft.note, draft._parts
-
-    def _newest(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        if len(parts) < 2:
-            return self._scan(table, parts)
+        return version
+
+    def _newest(
+        self,
+        table: Table,
+        parts: Sequence[str],
+        select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The selected rows of some parts, less those that a later one of the parts replaces."""
+        if not table.key or len(parts) < 2:
+            return select(self._scan(table, parts))
         numbered = [
             self._scan(table, [part]).withColumn("_part_no", F.lit(part_no))
             for part_no, part in enumerate(parts)
         ]
         values = [name for name in table.columns if name not in table.key]
         return (
-            reduce(DataFrame.unionByName, numbered)
+            select(reduce(DataFrame.unionByName, numbered))
             .groupBy(*table.key)
             .agg(*(F.max_by(name, "_part_no").alias(name) for name in values))
         )
@@ -169,7 +202,11 @@ class Draft(Store):
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once for use within this draft; they are not published."""
-        return materialize(rows, f"{self._pending}/staged-{uuid.uuid4().hex}")
+        return materialize(rows, self.staging_path())
+
+    def staging_path(self) -> str:
+        """A new path for files that last only as long as this draft."""
+        return f"{self._pending}/staged-{uuid.uuid4().hex}"
 
     def clear(self, table: Table) -> None:
         """Make the table empty from this version on."""
@@ -187,13 +224,13 @@ class Draft(Store):
         """
         part = self._write(table, rows, table.name)
         self._parts[table.name] = [*self._parts.get(table.name, []), part]
-        if table.key and len(self._parts[table.name]) > MAX_PARTS:
+        if len(self._parts[table.name]) > MAX_PARTS:
             self._compact(table)
         return self._scan(table, [part])
 
     def accumulate(self, table: Table, additions: DataFrame, column: str) -> DataFrame:
         """Add one amount per key to the stored ``column``, which starts at zero for a new key."""
-        if not self._parts.get(table.name):
+        if not self.has(table):
             return self.add(table, additions)
         paired = self.with_stored(table, self.stage(additions), column, "_stored")
         total = F.col(column) + F.coalesce("_stored", F.lit(0))
@@ -209,23 +246,35 @@ class Draft(Store):
         merged = self._write(table, self._newest(table, parts[start:]), f"{table.name}.merged")
         self._parts[table.name] = [*parts[:start], merged]
 
-    def _publish(self) -> None:
-        """Move the draft into place. The marker comes last, as not every rename is atomic."""
+    def _finish(self) -> None:
         for write in self._side_writes:
             write.result()
         manifest = {"note": self.note, "parts": self._parts}
         files.write_json(self.spark, self.path("_manifest.json"), manifest)
-        folder = f"{self.version:08d}"
-        files.move(self.spark, f"{self._pending}/{folder}", f"{self.root}/{folder}")
-        files.write_bytes(self.spark, f"{self.root}/{folder}/_SUCCESS", b"")
+
+    def _publish(self) -> None:
+        files.write_bytes(self.spark, self.path("_SUCCESS"), b"")
 
     def _write(self, table: Table, rows: DataFrame, name: str) -> str:
-        rows = rows.to(table.row_type)
-        if table.key:
-            rows = rows.sortWithinPartitions(*table.key)
-        rows.write.parquet(self.path(name))
+        rows, options = rows.to(table.row_type), {}
+        if order := table.key or table.index:
+            rows = rows.sortWithinPartitions(*order)
+            options["parquet.page.row.count.limit"] = ROWS_PER_PAGE
+        rows.write.options(**options).parquet(self.path(name))
         return self._part(name)
 
-    def _resolve(self, part: str) -> str:
-        unpublished = part.startswith(self._part(""))
-        return f"{self._pending if unpublished else self.root}/{part}"
+
+def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi-join that discards other rows as early as the number of keys allows."""
+    n_keys = keys.count()
+    if n_keys <= MAX_SOUGHT_KEYS:
+        sought = keys.collect()
+        for name in keys.columns:
+            values = list({row[name] for row in sought} - {None})
+            # Parquet skips pages by each value of a short list, but by the range of a long one.
+            lists = (F.col(name).isin(values[at : at + 10]) for at in range(0, len(values), 10))
+            rows = rows.where(reduce(or_, lists, F.lit(False)))
+    elif n_keys <= MAX_BROADCAST_KEYS:
+        hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
+        rows = rows.join(F.broadcast(hashes), F.xxhash64(*keys.columns) == F.col("_hash"), "semi")
+    return rows.join(keys, keys.columns, "semi")

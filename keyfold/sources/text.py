@@ -5,6 +5,7 @@ Spark's ``partitionBy("file_name")`` writes it. Such a folder is read as one fil
 """
 
 import re
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -13,20 +14,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import BYTE_ORDER_MARK
+from keyfold.sources import files
 from keyfold.sources.scratch import materialize
 
 MAX_BROADCAST_FILES = 1_000_000
 
 _PART_OF_FILE = re.compile(r"(?P<folder>.*/file_name=(?P<name>[^/]*))/part-(?P<part_no>\d+)[^/]*")
 
+# What Spark and Hadoop leave beside the files they write.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
 
 class _Origin(NamedTuple):
+    """Sorts in reading order: by the real name, which the path of a file in parts has escaped."""
+
+    folder: str
+    file_name: str
     file: str
     part_no: int
-    file_name: str
     uri: str
 
 
@@ -47,7 +55,7 @@ def as_lines(text: DataFrame) -> DataFrame:
 def with_position(lines: DataFrame) -> DataFrame:
     """Add ``file_name`` and ``position`` to rows of :func:`read_lines` that were not shuffled yet.
 
-    ``position`` orders lines by file path and then by place in the file, however Spark splits the
+    ``position`` orders lines by folder, file name and place in the file, however Spark splits the
     files. It costs neither a shuffle nor a pass; use it wherever "first" or "last" matters.
     """
     split = F.struct("_file.file_no", "_file.part_no", "split_start")
@@ -63,10 +71,11 @@ def number_lines(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame
     """Add ``line_no``, from 1 in each file, to lines with a position. No task gets a whole file.
 
     A line's number is its place in its split plus the lengths of the file's earlier splits.
-    ``splits`` (``split``, ``n_lines``, ``first_row_id``) saves the pass that measures them, and is
-    needed if ``lines`` is only a selection.
+    The lines are stored first, as a second scan might be split differently. For a selection of
+    stored lines, pass the ``splits`` (``split``, ``n_lines``, ``first_row_id``) of the same scan.
     """
     if splits is None:
+        lines = materialize(lines)
         splits = lines.groupBy("position.split").agg(
             F.count("*").alias("n_lines"), F.min("position.row_id").alias("first_row_id")
         )
@@ -75,10 +84,7 @@ def number_lines(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame
     offsets = materialize(
         splits.withColumn("lines_before", F.sum("n_lines").over(so_far) - F.col("n_lines"))
     )
-    place = F.col("position.row_id") - F.col("first_row_id") + 1
-    line_no = F.when(place.between(1, F.col("n_lines")), F.col("lines_before") + place).otherwise(
-        F.raise_error("the files, or the way they are split, changed while they were numbered")
-    )
+    line_no = F.col("lines_before") + F.col("position.row_id") - F.col("first_row_id") + 1
     return lines.join(offsets, F.col("position.split") == F.col("split"), "left").select(
         *lines.columns, line_no.alias("line_no")
     )
@@ -89,6 +95,18 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return list(dict.fromkeys(origin.file for origin in _origins(read_lines(spark, path))))
 
 
+def skipped_files(lines: DataFrame, path: str) -> list[str]:
+    """What :func:`read_lines` passed over at a path because its name starts with ``_`` or ``.``."""
+    spark, path = lines.sparkSession, files.absolute(lines.sparkSession, path)
+    parent, _, last = path.rpartition("/")
+    beside = files.matching(spark, f"{parent}/[_.]*")
+    hidden = [found for found in beside if fnmatchcase(found.rpartition("/")[2], last)]
+    deepest = max((_depth(uri) for uri in lines.inputFiles()), default=0)
+    for levels in range(max(deepest - _depth(path), 1)):
+        hidden += files.matching(spark, f"{path}{'/*' * levels}/[_.]*")
+    return [found for found in hidden if not _BOOKKEEPING.fullmatch(found.rpartition("/")[2])]
+
+
 def fingerprint(spark: SparkSession, path: str | list[str]) -> str:
     """A digest of the names, sizes and modification times of files. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -122,7 +140,7 @@ def write_files(lines: DataFrame, folder: str) -> None:
 def _listing(lines: DataFrame) -> DataFrame:
     """A row per physical file, so that paths are decoded once per file and not once per line."""
     origins = _origins(lines)
-    file_numbers = {file: no for no, file in enumerate(sorted({o.file for o in origins}))}
+    file_numbers = {file: no for no, file in enumerate(dict.fromkeys(o.file for o in origins))}
     columns = {
         "file_path": [origin.uri for origin in origins],
         "file_name": [origin.file_name for origin in origins],
@@ -142,8 +160,12 @@ def _origins(lines: DataFrame) -> list[_Origin]:
     for uri in lines.inputFiles():
         path = unquote(uri)
         if part := _PART_OF_FILE.fullmatch(path):
-            origin = _Origin(part["folder"], int(part["part_no"]), unquote(part["name"]), uri)
+            file, name, part_no = part["folder"], unquote(part["name"]), int(part["part_no"])
         else:
-            origin = _Origin(path, 0, path.rpartition("/")[2], uri)
-        origins.append(origin)
+            file, name, part_no = path, path.rpartition("/")[2], 0
+        origins.append(_Origin(file.rpartition("/")[0], name, file, part_no, uri))
     return sorted(origins)
+
+
+def _depth(uri: str) -> int:
+    return len(re.findall("/+", uri))

@@ -21,7 +21,7 @@ USER_LOOKUP = Table(
 )
 ENRICHED = Table("enriched", f"{PURCHASES.schema}, user_location string")
 
-USER_HISTORY = Table("user_history", TABLE_SCHEMAS["user_locations"])
+USER_HISTORY = Table("user_history", TABLE_SCHEMAS["user_locations"], index=("user_id",))
 WAITING = Table("waiting", TABLE_SCHEMAS["purchases"])
 SETTLED = Table("settled", f"{TABLE_SCHEMAS['purchases']}, user_location string")
 
@@ -78,21 +78,23 @@ def settle_purchases(
 ) -> StreamingQuery:
     """Append each purchase with the last location known a number of batches after it.
 
-    User records must arrive in batch_no order. A purchase waits until they have moved past its last
-    admissible batch, so its location is final when it is written. When both streams have ended,
-    settle_remaining releases the purchases that are still waiting.
+    A purchase waits until the user records have moved past its last admissible batch, and is never
+    changed once written. A user record that comes after those of a later batch still counts for the
+    purchases not written yet; such records are tallied in the metrics. When both streams have
+    ended, settle_remaining releases the purchases that are still waiting.
     """
 
     def merge(draft: Draft, arrived: DataFrame) -> None:
         listed = arrived.where(F.col("source_tag") == "L").select(*USER_HISTORY.columns)
         pending = arrived.where(F.col("source_tag") == "P").select(*WAITING.columns)
-        latest = draft.add(USER_HISTORY, one_per_key(listed, ["user_id", "batch_no"], "seq"))
-        lowest, highest = latest.agg(F.min("batch_no"), F.max("batch_no")).first()
+        draft.add(USER_HISTORY, one_per_key(listed, ["user_id", "batch_no"], "seq"))
         reached = draft.note.get("user_batch_no")
-        if None not in (lowest, reached) and lowest < reached:
-            raise ValueError(f"user records of batch {lowest} came after batch {reached}")
+        is_late = F.col("batch_no") < F.lit(reached)
+        n_late, highest = listed.agg(F.count_if(is_late), F.max("batch_no")).first()
+        n_late += draft.note.get("metrics", {}).get("n_late_user_records", 0)
+        draft.note["metrics"] = {"n_late_user_records": n_late}
         # Waiting purchases are read again only when the user records reach a new batch.
-        if highest not in (None, reached):
+        if highest is not None and (reached is None or highest > reached):
             reached = highest
             pending = pending.unionByName(draft.read(WAITING))
             draft.clear(WAITING)
@@ -119,6 +121,6 @@ def settle_remaining(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _settle(draft: Draft, due: DataFrame) -> None:
-    history, wait = draft.read(USER_HISTORY), draft.note["wait"]
+    history, wait = draft.lookup(USER_HISTORY, due.select("user_id").distinct()), draft.note["wait"]
     located = as_of_join(due, history, "user_id", "batch_no", "seq", DEFAULT_LOCATION, grace=wait)
     draft.add(SETTLED, located)

@@ -14,7 +14,7 @@ from keyfold.sources.store import Draft, Table
 from keyfold.streaming.runner import publish_stream
 
 BUYER_COUNTS = Table("buyer_counts", "product_id string, n_buyers bigint", key=("product_id",))
-RESIDENCES = Table("residences", "user_id string, user_location string")
+RESIDENCES = Table("residences", "user_id string, user_location string", index=("user_id",))
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,7 +56,7 @@ def track_location_counts(
     def merge(draft: Draft, arrived: DataFrame) -> None:
         update = ReachUpdate(draft, arrived.where(F.col("source_tag") == "P"))
         listed = arrived.where(F.col("source_tag") == "L").select(*RESIDENCES.columns).distinct()
-        known = draft.read(RESIDENCES)
+        known = draft.stage(draft.lookup(RESIDENCES, listed.select("user_id").distinct()))
         gained = draft.add(RESIDENCES, listed.join(known, RESIDENCES.columns, "left_anti"))
         newcomers = (
             gained.select("user_id")
@@ -66,7 +66,7 @@ def track_location_counts(
         moves = gained.withColumn("sign", F.lit(1)).unionByName(
             newcomers.withColumns({"user_location": F.lit(UNKNOWN), "sign": F.lit(-1)})
         )
-        update.finish(draft.read(RESIDENCES), moves)
+        update.finish(RESIDENCES, draft.stage(moves))
 
     users = fill_defaults(user_locations.where(present("user_id")), DEFAULT_LOCATION)
     both = union_tagged(

@@ -28,12 +28,25 @@ def track_top_totals(
 ) -> StreamingQuery:
     """Publish the n highest distinct running totals with all their keys.
 
-    Totals can fall, so any key may reach the list later and every key's total is kept.
+    A key that did not change and is not listed lies below the list's lowest total. So the list and
+    the changed keys give the new list, unless totals fell and too few are left above that cut. Only
+    then are all the stored totals ranked again.
     """
 
     def merge(draft: Draft, changed: DataFrame) -> None:
-        draft.add(TOTALS, changed)
-        draft.replace(TOP_TOTALS, top_with_ties(draft.read(TOTALS), n, "total"))
+        # Without a cut the list holds every key, as it does before the first delivery.
+        length, cut = draft.note.get("list", (n, None))
+        changed = draft.add(TOTALS, changed)
+        listed = draft.read(TOP_TOTALS).select(TOTALS.columns)
+        contenders = listed.join(changed, "tally_key", "left_anti").unionByName(changed)
+        if cut is not None:
+            contenders = contenders.where(F.col("total") >= cut)
+        new_cut = _nth_total(contenders, n)
+        if length != n or (cut is not None and new_cut is None):
+            contenders = draft.read(TOTALS)
+            new_cut = _nth_total(contenders, n)
+        draft.replace(TOP_TOTALS, top_with_ties(contenders, n, "total"))
+        draft.note["list"] = n, new_cut
 
     totals = totals_by_key(tallies, ["tally_key"], "amount")
     return publish_stream(totals, output, "track_top_totals", merge, interval)
@@ -87,3 +100,9 @@ def track_hourly_peaks(
         period_of(TICKS_PER_HOUR).alias("hour_no"), "series_name", F.col("reading").alias("peak")
     )
     return publish_stream(rows, output, f"track_hourly_peaks(n={n})", merge, interval)
+
+
+def _nth_total(totals: DataFrame, n: int) -> int | None:
+    """The n-th highest distinct total, if there are that many."""
+    best = top_rows(totals.select("total").distinct(), n, [F.desc("total")])
+    return best.where(F.col("rank_no") == n).agg(F.min("total")).first()[0]

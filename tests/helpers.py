@@ -1,13 +1,19 @@
 """Small tools for building inputs and comparing results."""
 
+import itertools
 import math
+from collections import Counter
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
 from keyfold.sources.feeds import TABLE_SCHEMAS
+from keyfold.sources.store import Store
+from keyfold.streaming.runner import watch_table
+from tests.made_up_tables import as_table
 
 # Makes small inputs take the paths of large ones: no broadcasts, many partitions and splits.
 AS_IF_LARGE = {
@@ -101,3 +107,69 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Run:
+    """A streaming job with an inbox per table."""
+
+    def __init__(self, spark, folder, job, *tables, **options):
+        self.spark, self.job, self.options = spark, job, options
+        self.output = f"{folder}/output"
+        self.inboxes = {table: folder / table for table in tables}
+        self.numbers = itertools.count()
+        for inbox in self.inboxes.values():
+            inbox.mkdir()
+
+    def land(self, **records):
+        for table, delivery in records.items():
+            name = f"{next(self.numbers)}"
+            held = self.inboxes[table].with_name(name)
+            pq.write_table(as_table(table, delivery), held)
+            held.rename(self.inboxes[table] / name)
+
+    def start(self):
+        streams = [watch_table(self.spark, str(path), name) for name, path in self.inboxes.items()]
+        return self.job(*streams, self.output, **self.options)
+
+    def deliver(self, result, **records):
+        self.land(**records)
+        self.start().awaitTermination()
+        return Store(self.spark, self.output).read(result)
+
+
+@dataclass
+class Activity:
+    """What Spark ran: the plans, and the rows that it read from files of each format."""
+
+    plans: list = field(default_factory=list)
+    rows_read: Counter = field(default_factory=Counter)
+
+
+@contextmanager
+def watching(spark):
+    """Record the queries that run during a block, those inside jobs included."""
+    history, activity = spark._jsparkSession.sharedState().statusStore(), Activity()
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    def items(sequence):
+        return [sequence.apply(at) for at in range(sequence.size())]
+
+    first_id = last_id() + 1
+    yield activity
+    for execution_id in range(first_id, last_id() + 1):
+        activity.plans.append(history.execution(execution_id).get().physicalPlanDescription())
+        values = history.executionMetrics(execution_id).mkString("|").split("|")
+        values = dict(value.split(" -> ", 1) for value in values if value)
+        scans = {
+            str(metric.accumulatorId()): node.name().split()[1]
+            for node in items(history.planGraph(execution_id).allNodes())
+            if node.name().startswith("Scan ")
+            for metric in items(node.metrics())
+            if metric.name() == "number of output rows"
+        }
+        for metric_id, source in scans.items():
+            activity.rows_read[source] += int(values.get(metric_id, "0").replace(",", ""))

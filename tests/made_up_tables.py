@@ -11,7 +11,10 @@ ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double":
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 BATCHES = [-4, 0, 1, 2, 3, 5, 6, 9, 14]
+
+# The last two pairs change places if the names are compared in their escaped form.
 FILE_NAMES = ["_first", "a", "a b+c%20[1].txt", "a-1", "a.csv", "part-00001", "é.csv"]
+FILE_NAMES += ["ü-1", "ü=2", "üf.csv", "üf[1].csv"]
 
 ODD_TEXTS = [
     "",
@@ -106,13 +109,16 @@ def odd_rows(seed=7):
     }
 
 
+def as_table(table, rows):
+    """Rows of one of the ten tables, under its schema."""
+    columns = [column.split() for column in TABLE_SCHEMAS[table].split(",")]
+    schema = pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write(folder, rows_by_table):
     """Write all ten tables as Parquet files; those without rows are written empty."""
-    for table, ddl in TABLE_SCHEMAS.items():
-        columns = [column.split() for column in ddl.split(",")]
-        schema = pa.schema([(name, ARROW_TYPES[data_type]) for name, data_type in columns])
-        rows = rows_by_table.get(table, [])
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        path = folder / f"{table}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=200)
+    for table in TABLE_SCHEMAS:
+        rows = as_table(table, rows_by_table.get(table, []))
+        pq.write_table(rows, folder / f"{table}.parquet", row_group_size=200)
     return str(folder)

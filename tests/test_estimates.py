@@ -7,6 +7,7 @@ from keyfold.operators import sketches
 from keyfold.plans import estimates
 from keyfold.plans.products import PRODUCT_BUYER_COUNT_SQL
 from keyfold.plans.shared_sql import LOCATED_PURCHASES
+from tests import made_up_tables
 from tests.helpers import duck, rows
 
 
@@ -39,6 +40,17 @@ def test_buyers_to_date(spark, data_dir):
     assert_close(estimated, duck(data_dir, exact).fetchall())
 
 
+def test_both_estimates_hold_once_their_sketches_overflow(spark, tmp_path):
+    buyers = [(f"u{n + 30_000 * day}", day) for day in range(3) for n in range(60_000)]
+    bought = [("t", "p", buyer, 1, 1.0, day) for buyer, day in buyers]
+    data_dir = made_up_tables.write(tmp_path, {"purchases": bought})
+    [(_, buyers)] = rows(estimates.approx_product_buyer_count(spark, data_dir))
+    to_date = [row[-1] for row in rows(estimates.approx_buyers_to_date(spark, data_dir))]
+    assert 120_000 != buyers == pytest.approx(120_000, rel=0.05)
+    exact = [60_000, 90_000, 120_000]
+    assert exact != to_date == pytest.approx(exact, rel=0.03)
+
+
 def test_frequent_tally_keys(spark, data_dir):
     counts = "SELECT tally_key, count(*) FROM tallies WHERE tally_key IS NOT NULL GROUP BY ALL"
     exact = dict(duck(data_dir, counts).fetchall())

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.jobs.tables import publish_table
-from keyfold.operators import chunks, groups
+from keyfold.operators import groups
 from keyfold.operators.aggregates import gather_set, gather_text, one_per_key, totals_by_key
 from keyfold.operators.ordering import aggregate_before, number_rows
 from keyfold.sources.store import Store
-from tests.helpers import in_order, rows, settings, stored_rows
+from tests.helpers import in_order, rows, stored_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -83,15 +83,13 @@ def test_running_aggregates_carry_over_from_slice_to_slice(frame, values, how, s
         assert before == [None, *accumulate(values[key][:-1], step)]
 
 
-def test_a_fold_gives_the_same_state_however_its_values_are_split(frame, values, monkeypatch):
-    monkeypatch.setattr(chunks, "CHUNK_ROWS", 7)
+def test_a_fold_gives_the_same_state_however_its_values_are_split(frame, values):
     distinct_texts = groups.Fold(
         start=F.array().cast("array<string>"),
         add=lambda seen, value: F.array_union(seen, F.array(value.cast("string"))),
         merge=lambda a, b: F.array_union(a, b),
     )
-    with settings(frame.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        folded = groups.fold_by_key(frame, "key", "value", distinct_texts).collect()
+    folded = groups.fold_by_key(frame.repartition(23), "key", "value", distinct_texts).collect()
     assert {row.key: sorted(row.state) for row in folded} == {
         key: sorted({str(value) for value in values[key]}) for key in KEYS
     }

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from keyfold.jobs.export import export_table, publish_lines
 from keyfold.jobs.ingest import load_table
@@ -12,30 +13,44 @@ def lines_of(spark, lines):
     return spark.createDataFrame([(line,) for line in lines], "raw_line string")
 
 
-def test_each_line_is_accepted_or_rejected_with_a_reason(spark):
+def test_each_line_is_accepted_or_rejected_with_a_reason(spark, output):
     good = {"a,1,extra": ("a", 1), ",2": ("", 2), "a,+5,,": ("a", 5)}
     # The malformed lines are made up for the test.
     bad = dict.fromkeys(["", "a", "a,", ",,,", "a\t1"], "missing_field")
     bad |= dict.fromkeys(["a,x", "a, 5", "a,5.0", "a,2147483648", '"a,b",1', "a,,1"], "bad_number")
-    accepted, rejected = TALLIES.sort_out(lines_of(spark, [*good, *bad]))
+    accepted, rejected = TALLIES.sort_out(lines_of(spark, [*good, *bad]), output)
     assert rows(accepted, "tally_key", "amount") == sorted(good.values())
     assert rows(rejected, "raw_line", "reason") == sorted(bad.items())
 
 
-def test_declared_fields_are_checked_even_if_unused(spark):
+def test_declared_fields_are_checked_even_if_unused(spark, tmp_path, caplog):
     lines = lines_of(spark, ["t1\tp1\tu1\t1\tfree", "t2\tp2\tu2", "t3\tp3\t\t1\t2.5"])
-    assert rows(PURCHASES.accepted(lines), "product_id") == [("p3",)]
-    assert rows(PURCHASE_PAIRS.accepted(lines), "user_id") == [("",), ("u1",), ("u2",)]
+    assert rows(PURCHASES.accepted(lines, f"{tmp_path}/all"), "product_id") == [("p3",)]
+    assert f"2 malformed line(s) of purchase_lines are set aside in {tmp_path}/all" in caplog.text
+    pairs = PURCHASE_PAIRS.accepted(lines, f"{tmp_path}/pairs")
+    assert rows(pairs, "user_id") == [("",), ("u1",), ("u2",)]
+
+
+def test_a_checked_scan_has_no_nulls_and_fails_whichever_fields_are_used(spark):
+    good = PURCHASES.checked(lines_of(spark, ["t\tp\t\t1\t2.5"])).select(PURCHASES.names)
+    assert rows(good) == [("t", "p", "", 1, 2.5)]
+    assert ", ".join(map(" ".join, good.dtypes)) == PURCHASES.schema
+    assert not any(field.nullable for field in good.schema)
+    # The price is made up for the test.
+    bad = PURCHASES.checked(lines_of(spark, ["t\tp\tu\t1\tfree"]))
+    for action in (bad.count, bad.select("product_id").collect):
+        with pytest.raises(PySparkException, match="bad_number"):
+            action()
 
 
 def test_a_line_is_split_only_once(spark):
-    assert plan_of(PURCHASES.accepted(lines_of(spark, ["x"]))).count("split(") == 1
+    assert plan_of(PURCHASES.checked(lines_of(spark, ["x"]))).count("split(") == 1
 
 
-def test_fields_can_be_placed_in_any_order(spark):
+def test_fields_can_be_placed_in_any_order(spark, output):
     layout = Layout.of("feed", "|", "size bigint at 2, unit string, name string at 0")
     assert layout.fields == (Field("size", 2, "bigint"), Field("unit", 3), Field("name", 0))
-    accepted = layout.accepted(lines_of(spark, ["disk|?|5000000000|B", "disk|?|5"]))
+    accepted = layout.accepted(lines_of(spark, ["disk|?|5000000000|B", "disk|?|5"]), output)
     assert rows(accepted, *layout.names) == [(5_000_000_000, "B", "disk")]
 
 

@@ -8,6 +8,10 @@ from tests.helpers import AS_IF_LARGE, assert_same_rows, duck, plan_of, rows, se
 
 STATED = [name for name in QUERIES if statement_of(name)]
 
+# Most series of the odd tables span all 1.2 million hours of the tick range, so resampling them has
+# a test of its own, on fewer series.
+STATED_FOR_ODD = [name for name in STATED if name != "series_hourly_resample"]
+
 
 def run_selected(request, spark, data_dir):
     """Run the queries of all selected tests that use a fixture. Small jobs overlap very well."""
@@ -53,7 +57,7 @@ def test_sample_tables(on_sample, sample_dir, name):
     check(on_sample[name], name, sample_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", STATED_FOR_ODD)
 def test_odd_tables_on_the_large_data_paths(on_odd, odd_dir, name):
     check(on_odd[name], name, odd_dir)
 

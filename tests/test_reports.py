@@ -142,12 +142,22 @@ def test_a_strict_job_publishes_nothing_until_its_input_is_repaired(spark, talli
     assert rows(best, "report_line") == [("99--gus",)]
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.csv"])
+def test_files_that_spark_passes_over_are_reported(spark, tallies, output, pattern):
+    write_text(tallies, {"_3.csv": ["gus,99"], "_SUCCESS": []})
+    with pytest.raises(MalformedInputError, match="_3.csv"):
+        top_lists.report_top_keys(spark, tallies + pattern, output, strict=True)
+    top_lists.report_top_keys(spark, tallies + pattern, output)
+    quarantine = Store(spark, output).read(QUARANTINE)
+    assert rows(quarantine, "file_path", "reason") == [(f"file:{tallies}/_3.csv", "skipped_file")]
+
+
 def test_reruns_after_a_stop_leave_one_output(spark, tallies, output, published, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(files, "move", stop)
+        patch.setattr(files, "write_json", stop)
         top_lists.report_top_keys(spark, tallies, output, n=1)
     for _ in range(2):
         top_lists.report_top_keys(spark, tallies, output, n=1)

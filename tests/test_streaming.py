@@ -1,6 +1,5 @@
 """Streaming jobs, delivery by delivery. Every delivery is a fresh start from the checkpoint."""
 
-import itertools
 from pathlib import Path
 
 import pytest
@@ -12,37 +11,8 @@ from keyfold.session import DEFAULT_SETTINGS
 from keyfold.sources.feeds import TABLE_SCHEMAS
 from keyfold.sources.store import Draft, Store
 from keyfold.streaming import enrichment, products, series, top_lists
-from keyfold.streaming.runner import watch_table, watch_text
-from tests.helpers import rows, settings, write_text
-
-
-class Run:
-    """A streaming job with an inbox per table."""
-
-    def __init__(self, spark, folder, job, *tables, **options):
-        self.spark, self.job, self.options = spark, job, options
-        self.output = f"{folder}/output"
-        self.inboxes = {table: folder / table for table in tables}
-        self.numbers = itertools.count()
-        for inbox in self.inboxes.values():
-            inbox.mkdir()
-
-    def land(self, **records):
-        for table, delivery in records.items():
-            name = f"{next(self.numbers)}"
-            held = self.inboxes[table].with_name(name)
-            frame = self.spark.createDataFrame(delivery, TABLE_SCHEMAS[table])
-            frame.coalesce(2).write.parquet(str(held))
-            held.rename(self.inboxes[table] / name)
-
-    def start(self):
-        streams = [watch_table(self.spark, str(path), name) for name, path in self.inboxes.items()]
-        return self.job(*streams, self.output, **self.options)
-
-    def deliver(self, result, **records):
-        self.land(**records)
-        self.start().awaitTermination()
-        return Store(self.spark, self.output).read(result)
+from keyfold.streaming.runner import watch_text
+from tests.helpers import Run, rows, settings, write_text
 
 
 @pytest.mark.parametrize("session_settings", [{}, DEFAULT_SETTINGS], ids=["heap", "rocksdb"])
@@ -161,8 +131,17 @@ def test_purchases_wait_until_their_user_batches_are_complete(spark, tmp_path):
     for _ in range(2):
         ended = enrichment.settle_remaining(spark, run.output)
         assert settled(ended) == [("t1", "in time"), ("t2", "late")]
-    with pytest.raises(StreamingQueryException, match="batch 2 came after batch 4"):
-        after(user_locations=[(4, "u", "out of order", 2)])
+
+
+def test_a_late_user_batch_counts_for_the_purchases_still_waiting(spark, tmp_path):
+    run = Run(spark, tmp_path, enrichment.settle_purchases, "purchases", "user_locations")
+    bought = [("written", "p", "u", 1, 1.0, 1), ("waiting", "p", "u", 1, 1.0, 3)]
+    run.deliver(enrichment.SETTLED, purchases=bought, user_locations=[(1, "other", "west", 4)])
+    run.deliver(enrichment.SETTLED, user_locations=[(2, "u", "north", 2)])
+    settled = run.deliver(enrichment.SETTLED, user_locations=[(3, "u", "south", 9)])
+    found = rows(settled, "transaction_id", "user_location")
+    assert found == [("waiting", "north"), ("written", "unknown")]
+    assert Store(spark, run.output).note["metrics"] == {"n_late_user_records": 1}
 
 
 def test_purchase_files_are_validated_and_appended_once(spark, tmp_path, output):

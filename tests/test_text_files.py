@@ -1,7 +1,6 @@
 import gzip
 
 import pytest
-from pyspark.errors import PySparkException
 
 from keyfold.jobs.ingest import FILE_COUNTS, audit_lines
 from keyfold.sources.feeds import TALLIES, USERS
@@ -44,14 +43,11 @@ def test_compression_line_endings_and_byte_order_marks(spark, tmp_path):
     assert numbered(spark, str(tmp_path)) == [("a.gz", 1, "x"), ("a.gz", 2, "y")]
 
 
-def test_numbering_fails_if_the_splits_change_under_it(spark, tmp_path):
-    folder = write_text(tmp_path, {"a": ["some line"] * 500})
+def test_numbers_survive_a_change_of_split_size(spark, tmp_path):
+    folder = write_text(tmp_path, {"a": [f"line {n}" for n in range(1, 501)]})
     lines = number_lines(with_position(read_lines(spark, folder)))
-    with (
-        settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}),
-        pytest.raises(PySparkException, match="changed while they were numbered"),
-    ):
-        lines.collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert rows(lines, "line_no", "raw_line") == [(n, f"line {n}") for n in range(1, 501)]
 
 
 @pytest.mark.usefixtures("as_if_large")
