@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate twice, decontaminate, encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
-``sf_dir`` is the folder of the ``documents``, ``labels`` and ``benchmark`` tables. All stages but the
-last return the columns they were given, whatever their names, and no rows give no rows.
+``sf_dir`` is the folder of the ``documents``, ``labels`` and ``benchmark`` tables. All stages but
+the last return the columns they were given, whatever their names, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
