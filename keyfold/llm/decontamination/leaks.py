@@ -32,7 +32,7 @@ RADIUS = 7
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# A larger index is broadcast in parts of about this many rows, with a pass over the corpus for each.
+# A larger index is broadcast in parts of about this many rows, each with its pass over the corpus.
 MAX_INDEX_ROWS = 4_000_000
 
 
@@ -67,7 +67,7 @@ def find_leaks(
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Every document's ``doc_id``, ``contaminated``, best ``similarity`` and leaked ``item_ids``."""
+    """Each document's ``doc_id``, ``contaminated``, best ``similarity`` and leaked ``item_ids``."""
     by_document = leaks.groupBy("key").agg(
         F.max("similarity").alias("similarity"), F.collect_list("item_id").alias("item_ids")
     )

@@ -46,39 +46,38 @@ def window_fingerprints(texts: DataFrame, shapes: Column) -> DataFrame:
     half of its words' hashes.
     """
     tile_starts = f"sequence(0, greatest(size(hashes) - 1, 0), {_TILE_WORDS})"
+    tile = f"slice(hashes, tile_start + 1, {_TILE_WORDS + MAX_WINDOW_WORDS})"
     last_offset = f"least(size(tile) - size, {_TILE_WORDS - 1})"
+    offsets = f"if(size(tile) >= size, sequence(0, {last_offset}, stride), NULL)"
     # Extra votes, just enough of them for, make a window's majority that of a full count.
     n_for = f"{MAX_WINDOW_WORDS // 2} - int(size div 2)"
     n_against = f"{MAX_WINDOW_WORDS} - size - ({n_for})"
+    padding = f"array_repeat(-1L, {n_for}) || array_repeat(0L, {n_against})"
+    # What comes out of a generator is computed once, and not again for every window.
     windows = (
         texts.select("key", F.transform("words", lambda word: F.xxhash64(word)), shapes)
         .toDF("key", "hashes", "shapes")
         .selectExpr("*", f"explode({tile_starts}) AS tile_start")
-        .selectExpr(
-            "key",
-            "shapes",
-            "tile_start",
-            f"explode(array(slice(hashes, tile_start + 1, {_TILE_WORDS + MAX_WINDOW_WORDS}))) AS tile",
-        )
+        .selectExpr("key", "shapes", "tile_start", f"explode(array({tile})) AS tile")
         .selectExpr("key", "tile_start", "tile", "inline(shapes)")
+        .selectExpr("*", f"explode(array({padding})) AS padding")
+        .selectExpr("*", f"explode({offsets}) AS offset")
         .selectExpr(
-            "*",
-            f"explode(array(array_repeat(-1L, {n_for}) || array_repeat(0L, {n_against}))) AS padding",
-        )
-        .selectExpr("*", f"explode(if(size(tile) >= size, sequence(0, {last_offset}, stride), NULL))")
-        .selectExpr(
-            "key", "size", "tile_start + col AS start", "slice(tile, col + 1, size) || padding AS votes"
+            "key",
+            "size",
+            "tile_start + offset AS start",
+            "slice(tile, offset + 1, size) || padding AS votes",
         )
     )
     return _majority(windows, ["key", "size", "start"])
 
 
 def with_block_keys(fingerprints: DataFrame, flips: int = 0) -> DataFrame:
-    """Repeat each window with a ``block_key`` per block, and per way of flipping up to ``flips`` bits.
+    """Repeat each window with a ``block_key`` per block, and per way to flip up to ``flips`` bits.
 
-    Fingerprints within a radius have a block that differs in at most ``radius // N_BLOCKS`` bits, so
-    with that many flips on one side they share a key (Norouzi, Punjani and Fleet, "Fast search in
-    Hamming space with multi-index hashing", 2012).
+    Fingerprints within a radius have a block that differs in at most ``radius // N_BLOCKS`` bits,
+    so with that many flips on one side they share a key (Norouzi, Punjani and Fleet, "Fast search
+    in Hamming space with multi-index hashing", 2012).
     """
     blocks = (
         f"(shiftleft(bigint(size * {N_BLOCKS} + {block}), {_BLOCK_BITS})"
@@ -110,7 +109,10 @@ def _majority(windows: DataFrame, kept: Sequence[str]) -> DataFrame:
                 layer[weight].append(f"{a} ^ {b} ^ {c}")
                 layer[weight + 1].append(f"{a} & {b} | ({a} ^ {b}) & {c}")
             layer[weight].extend(terms)
-        named = [{f"w{w}_{n}": term for n, term in enumerate(terms)} for w, terms in enumerate(layer)]
+        named = [
+            {f"w{weight}_{n}": term for n, term in enumerate(terms)}
+            for weight, terms in enumerate(layer)
+        ]
         columns = (f"{term} AS {name}" for terms in named for name, term in terms.items())
         windows = windows.selectExpr(*kept, *columns)
         by_weight = [deque(terms) for terms in named if terms]

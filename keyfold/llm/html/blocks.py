@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 # Elements whose content is not markup and is never shown as text.
 RAW_TAGS = frozenset("script style title textarea noscript iframe noembed noframes".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 INLINE_TAGS = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s
     samp small span strike strong sub sup time tt u var wbr""".split()
@@ -164,7 +166,9 @@ class _Splitter:
         self._texts, self._link_length = [], 0
 
 
-def _region(tag: str, attributes: dict[str, str], naming: tuple[str, ...], around: Region) -> Region:
+def _region(
+    tag: str, attributes: dict[str, str], naming: tuple[str, ...], around: Region
+) -> Region:
     if tag == "main" or attributes.get("role") == "main":
         return Region.MAIN
     if around is Region.BOILERPLATE or tag in ("html", "body"):

@@ -100,7 +100,7 @@ def _focus(blocks: Sequence[Block], labels: list[Label]) -> list[Label]:
     Unmarked comments and teasers read like the article, and only their place gives them away. A
     short article, or one in an unknown language, has no good block for the others to inherit from.
     """
-    sizes = [len(b.text) * (label is not Label.BAD) for b, label in zip(blocks, labels, strict=True)]
+    sizes = [len(block.text) * (labels[at] is not Label.BAD) for at, block in enumerate(blocks)]
     inside = _article_extent(blocks, sizes)
     labels = [label if within else Label.BAD for label, within in zip(labels, inside, strict=True)]
     candidates = [at for at, label in enumerate(labels) if label is not Label.BAD]
@@ -110,7 +110,7 @@ def _focus(blocks: Sequence[Block], labels: list[Label]) -> list[Label]:
 
 
 def _article_extent(blocks: Sequence[Block], sizes: list[int]) -> list[bool]:
-    """The marked article if it is credible, or else the headline's element with most of the text."""
+    """The marked article if credible, or else the headline's element that has most of the text."""
     headlines = [at for at, block in enumerate(blocks) if block.tag == "h1" and sizes[at]]
     for regions in ({Region.ARTICLE}, {Region.ARTICLE, Region.MAIN}):
         marked = [block.region in regions for block in blocks]
@@ -157,8 +157,9 @@ def _nearest_decided(
 ) -> list[_Neighbour]:
     """For each block, the last decided one before it.
 
-    The edge of the page counts as bad and that of a marked article as good. Marked boilerplate, such
-    as an advert between two paragraphs, says nothing about its surroundings and is passed over.
+    The edge of the page counts as bad and that of a marked article as good. Marked boilerplate,
+    such as an advert between two paragraphs, says nothing about its surroundings and is passed
+    over.
     """
     found, is_good, shared, in_article = [], False, 0.0, False
     for block, label, depth in zip(blocks, labels, depths, strict=False):

@@ -80,7 +80,12 @@ _GNU_FAMILY = {
     "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 _COMMONS_CODES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 
 # A one-sentence notice is a subject, a verb and a licence's name.
@@ -117,14 +122,16 @@ def _full_texts() -> Iterator[tuple[str, str]]:
 
 
 def _notices() -> Iterator[tuple[str, str]]:
-    yield from [(RESERVED, "All rights reserved"), ("MIT", _MIT_GRANT), ("Apache-2.0", _APACHE_HEADER)]
+    yield RESERVED, "All rights reserved"
+    yield "MIT", _MIT_GRANT
+    yield "Apache-2.0", _APACHE_HEADER
     for code, (name, versions) in _GNU_FAMILY.items():
         for version, work in product(versions, ["program", "library"]):
             header = _GNU_HEADER.format(work=work, name=name, version=version.removesuffix(".0"))
             yield f"{code}-{version}-or-later", header
     for license_id, names in _names():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
-        spelt = [license_id, f"the {license_id} License", *names, *(f"the {name}" for name in names)]
+        spelt = [license_id, *names, *(f"the {name}" for name in [f"{license_id} License", *names])]
         for parts in product(_SUBJECTS, _VERBS, spelt):
             yield license_id, " ".join(parts)
 

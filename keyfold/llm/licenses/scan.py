@@ -1,8 +1,8 @@
 """Looking texts up among known licences by canonical digest, with Spark's own functions alone.
 
 The canonical form ignores case, punctuation, white space, comment marks, list numbers, copyright
-lines and equivalent spellings, after the SPDX matching guidelines. Any other change of wording makes
-a different text, so an edited licence is never taken for the original.
+lines and equivalent spellings, after the SPDX matching guidelines. Any other change of wording
+makes a different text, so an edited licence is never taken for the original.
 
 A document's entire text is looked up, which identifies a licence file. So is each entire paragraph,
 line and sentence, which finds the notices that other documents carry.
@@ -53,9 +53,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     digests = _known_digests(builtin_licenses(docs.sparkSession) if known is None else known)
     parts = (F.split("canonical", boundary) for boundary in ("\n\n", "\n", r"\."))
+    whole_and_parts = F.concat(F.array("canonical"), *parts)
     found = (
         docs.select(document_key(), _canonical())
-        .select("key", F.posexplode(F.concat(F.array("canonical"), *parts)).alias("part_no", "part"))
+        .select("key", F.posexplode(whole_and_parts).alias("part_no", "part"))
         .select("key", "part_no", _digest("part"))
         .join(digests, "digest")
         .groupBy("key")

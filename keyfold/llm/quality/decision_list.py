@@ -76,7 +76,7 @@ def learn(
             break
         rule = _prune(rule, examples, is_bad, pruning, min_precision)
         covered, checked = _covered(rule, examples, left), _covered(rule, examples, pruning)
-        imprecise = any(is_bad[rows].sum() < min_precision * len(rows) for rows in (covered, checked))
+        imprecise = any(is_bad[r].sum() < min_precision * len(r) for r in (covered, checked))
         unconfirmed = is_bad[pruning].any() and not len(checked)
         if imprecise or is_bad[covered].sum() < min_support * (3 if unconfirmed else 1):
             break

@@ -16,12 +16,15 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DecisionList:
+def learn_rules(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DecisionList:
     """Learn to reject what ``labels`` (``doc_id``, ``quality``) marks with quality 0.
 
     The fit uses at most ``max_examples`` labelled documents, drawn by a hash of the id, and of
-    those the ones that pass the base rules. Null labels, and labels without a document, are ignored;
-    of two labels for one id the lower counts. Without examples of both kinds there are no rules.
+    those the ones that pass the base rules. Null labels, and labels without a document, are
+    ignored; of two labels for one id the lower counts. Without examples of both kinds there are no
+    rules.
     """
     drawn = (
         labels.select("doc_id", "quality")

@@ -73,7 +73,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text, and its length in code points."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

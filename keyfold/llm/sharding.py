@@ -1,8 +1,8 @@
 """Shards of nearly equal bytes whose documents are alike, from a k-d tree over their metadata.
 
 A node that is to become ``n`` shards is cut along its widest dimension at the weighted median, or
-for odd ``n`` at the quantile that gives each side its number of shards. All nodes of a level are cut
-in one pass, from histograms of bounded size; no task ever holds a node's documents.
+for odd ``n`` at the quantile that gives each side its number of shards. All nodes of a level are
+cut in one pass, from histograms of bounded size; no task ever holds a node's documents.
 
 Equal texts form one point and so share a shard, unless together they would unbalance it.
 """
@@ -165,11 +165,12 @@ def _cuts(points: DataFrame) -> DataFrame:
             F.expr(f"sort_array(collect_list((rank * {_LOTS} + lot AS place, weight))) AS bins"),
         )
     )
-    # A bin goes left if its middle does, but each side keeps a bin per shard while there are enough.
+    # A bin goes left if its middle does, but each side keeps a bin per shard if there are enough.
     by_weight = """aggregate(bins, (0 AS n, 0L AS weight), (seen, bin) -> (
         seen.n + int(seen.weight + bin.weight / 2 <= total / n_shards * n_left) AS n,
         seen.weight + bin.weight AS weight)).n"""
-    n_bins = f"greatest(least({by_weight}, size(bins) - n_shards + n_left), least(n_left, size(bins)))"
+    at_most, at_least = "size(bins) - n_shards + n_left", "least(n_left, size(bins))"
+    n_bins = f"greatest(least({by_weight}, {at_most}), {at_least})"
     return (
         histograms.withColumn("n_left", F.expr("int(n_shards div 2)"))
         .withColumn("last_left", F.expr(f"bins[{n_bins} - 1].place"))

@@ -44,8 +44,9 @@ def sorted_runs(batches: Batches, window: int, run_bytes: int = RUN_BYTES) -> Ba
     """Turn documents into suffix arrays of about ``run_bytes`` of text each, in ``RUN_SCHEMA``.
 
     Repeats within a run are settled on the spot, so a passage in a third of all documents sends on
-    only one suffix per run. Rows with a ``head`` are those suffixes. Rows that are ``matched`` share
-    their head with another place, or, if ``before`` is null, are known to be repeated as a whole.
+    only one suffix per run. Rows with a ``head`` are those suffixes. Rows that are ``matched``
+    share their head with another place, or, if ``before`` is null, are known to be repeated as a
+    whole.
     """
     pieces, n_bytes = [], 0
     for piece in _pieces(batches, window, run_bytes):

@@ -81,7 +81,8 @@ class SuffixIndex:
             return
         texts = docs.select(document_key(), utf8().alias("text")).select("key.*", "text")
         runs = map_batches(texts, partial(sorted_runs, window=self.min_repeat_bytes), RUN_SCHEMA)
-        with short_lived_shuffles(self.spark), files.pending_folder(self.spark, self.folder) as work:
+        scratch = files.pending_folder(self.spark, self.folder)
+        with short_lived_shuffles(self.spark), scratch as work:
             runs = materialize(runs, f"{work}/runs")
             suffixes = runs.where(F.isnotnull("head")).repartition(self.n_buckets, "head")
             new = self._store(suffixes)
@@ -161,7 +162,8 @@ class SuffixIndex:
         }
         with files.pending_folder(self.spark, self.folder) as work:
             files.write_json(self.spark, f"{work}/index.json", state)
-            files.move(self.spark, f"{work}/index.json", self._path(f"index-{len(matches):08d}.json"))
+            manifest = self._path(f"index-{len(matches):08d}.json")
+            files.move(self.spark, f"{work}/index.json", manifest)
         self.levels, self._matches = levels, matches
 
     def _new_folder(self, prefix: str) -> str:

@@ -1,4 +1,4 @@
-"""Archiving pages so that each distinct payload is stored once, and listing what an archive holds."""
+"""Archiving pages with each distinct payload stored once, and listing what an archive holds."""
 
 from datetime import datetime, timezone
 
@@ -53,8 +53,8 @@ def archive_pages(
 def list_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived page with the length and digest of its full payload, which is read and checked.
 
-    Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` (for a
-    revisit, the ``page_id`` of its response) and ``url``.
+    Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` (for
+    a revisit, the ``page_id`` of its response) and ``url``.
     """
     folder = files.absolute(spark, folder)
     shared = ["page_id", "record_type", "target_uri"]

@@ -45,7 +45,8 @@ def pack(headers: Mapping[str, str], block: bytes) -> bytes:
     head = f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n"
     record = b"".join([head.encode(), block, b"\r\n\r\n"])
     packer = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=-zlib.MAX_WBITS)
-    body = packer.compress(record) + packer.flush() + _TWO_NUMBERS.pack(zlib.crc32(record), len(record))
+    trailer = _TWO_NUMBERS.pack(zlib.crc32(record), len(record))
+    body = packer.compress(record) + packer.flush() + trailer
     length = len(_MEMBER_START) + _TWO_NUMBERS.size + len(body)
     return _MEMBER_START + _TWO_NUMBERS.pack(length, len(record)) + body
 

@@ -4,9 +4,9 @@ Reading packs small files into partitions and splits large ones that have a list
 beside them, as written files do. Predicates on header columns are pushed into the scan, which then
 never reads the payload of a record that fails them, nor any payload if the schema has none.
 
-Spark 4.1 keeps the predicates last pushed into a Python source, and applies them to every other query
-on the same loaded frame too. So pushdown is an option, for a load that is filtered in only one way.
-:func:`read_warc` guarantees that, and switches it on.
+Spark 4.1 keeps the predicates last pushed into a Python source, and applies them to every other
+query on the same loaded frame too. So pushdown is an option, for a load that is filtered in only
+one way. :func:`read_warc` guarantees that, and switches it on.
 """
 
 import io
@@ -55,7 +55,7 @@ _TYPES = {
     "payload": "binary",
 }
 _NOT_HEADERS = {"headers", "file", "block", "payload"}
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES, _ROW_BYTES = 4 * 2**20, 512
 
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
@@ -84,9 +84,9 @@ def read_warc(
     """One row per record of a file, or of the ``.warc`` and ``.warc.gz`` files under a folder.
 
     ``where`` is pushed into the scan. Name only the ``columns`` you need, as Spark does not prune
-    those of a Python source; besides ``COLUMNS`` there are ``block`` and any header. A missing header
-    is null. A payload that is read is checked against its SHA-1 header, and a damaged file fails the
-    read. No files give no rows.
+    those of a Python source; besides ``COLUMNS`` there are ``block`` and any header. A missing
+    header is null. A payload that is read is checked against its SHA-1 header, and a damaged file
+    fails the read. No files give no rows.
     """
     register(spark)
     options = {"partitionBytes": spark._jconf.filesMaxPartitionBytes(), "pushdown": True}
@@ -193,7 +193,8 @@ class WarcReader(ds.DataSourceReader):
                     if "payload" in names:
                         others["payload"] = _checked_payload(headers, block)
                     values = zip(names, getters, strict=True)
-                    yield [get(headers) if get else others[n] for n, get in values], len(block) + 512
+                    row = [get(headers) if get else others[name] for name, get in values]
+                    yield row, len(block) + _ROW_BYTES
             except records.MalformedWarcError as error:
                 raise records.MalformedWarcError(f"{piece.path}: {error}") from error
 
@@ -293,7 +294,8 @@ def _checked_payload(headers: Headers, block: bytes) -> bytes:
     is_partial = headers.get("warc-type") == "revisit" or bool(
         headers.keys() & {"warc-truncated", "warc-segment-number"}
     )
-    if stated.startswith("sha1:") and not is_partial and stated != (found := records.digest(payload)):
+    is_checkable = stated.startswith("sha1:") and not is_partial
+    if is_checkable and stated != (found := records.digest(payload)):
         is_chunked = b"chunked" in block[: len(block) - len(payload)].lower()
         if len(stated) == len(found) and not is_chunked:
             raise records.MalformedWarcError(f"{headers.get('warc-record-id')} fails its digest")

@@ -52,9 +52,9 @@ def test_the_window_code_is_small_enough_to_be_compiled(spark):
 
 
 def test_every_fingerprint_within_the_radius_shares_a_key(spark):
-    draw, radius = random.Random(1), 7
+    draw, radius, bits = random.Random(1), 7, [1 << bit for bit in range(63)]
     pairs = [
-        (n, value := draw.getrandbits(63), value ^ sum(1 << b for b in draw.sample(range(63), radius)))
+        (n, value := draw.getrandbits(63), value ^ sum(draw.sample(bits, radius)))
         for n in range(500)
     ]
     frame = spark.createDataFrame(pairs, "key int, a bigint, b bigint")
@@ -70,12 +70,14 @@ def test_copies_are_found_and_lookalikes_are_not(spark):
         for lead in (0, 1, 2, 2041):
             dressed = item.upper().replace(" ", "!\n") if lead % 2 else item
             expected.append((len(pairs), n, 1.0))
-            pairs.append((len(pairs), f"{prose(lead + 1000, lead)} {dressed} {prose(999, lead % 2)}"))
+            before, after = prose(lead + 1000, lead), prose(999, lead % 2)
+            pairs.append((len(pairs), f"{before} {dressed} {after}"))
         words = item.split()
         pairs.append((len(pairs), " ".join(words[::-1])))
         pairs.append((len(pairs), " ".join(words[: n * 2 // 3]) + " " + prose(998, n)))
 
-    leaks = find_leaks(documents(spark, pairs), benchmark(spark, [*items.items()]), max_index_rows=15_000)
+    docs = documents(spark, pairs)
+    leaks = find_leaks(docs, benchmark(spark, [*items.items()]), max_index_rows=15_000)
 
     assert rows(leaks, "key.doc_id", "item_id", "similarity") == expected
 
@@ -88,7 +90,8 @@ def test_most_copies_with_an_edited_word_are_found(spark):
         at = draw.randrange(len(words))
         words[at : at + (n % 3 > 0)] = ["edit"] * (n % 3 < 2)
         edited.append((n, " ".join([prose(n + 500, n), *words, prose(n + 900, 30)])))
-    found = rows(find_leaks(documents(spark, edited), benchmark(spark, items)), "key.doc_id", "item_id")
+    leaks = find_leaks(documents(spark, edited), benchmark(spark, items))
+    found = rows(leaks, "key.doc_id", "item_id")
     assert all(doc_id == item_id for doc_id, item_id in found)
     assert len(found) >= 0.9 * len(items)
 
@@ -106,7 +109,8 @@ def test_odd_rows(spark):
     dirty = [(None, item), (3, item), (3, item), (4, f"{prose(4, 100_000)} {item}")]
     docs = documents(spark, clean + dirty).withColumns(dict.fromkeys(["key", "words"], F.lit(0)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2**20)
-    leaks = find_leaks(docs, benchmark(spark, [(7, item), (7, item), (None, item), (8, None), (9, "?")]))
+    items = [(7, item), (7, item), (None, item), (8, None), (9, "?")]
+    leaks = find_leaks(docs, benchmark(spark, items))
 
     assert drop_leaks(docs, leaks).columns == docs.columns
     assert rows(drop_leaks(docs, leaks), "doc_id", "text") == clean

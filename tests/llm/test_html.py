@@ -30,12 +30,12 @@ EXPECTED = f"Title {ONE} Part Brief. {TWO} The end."
     "page",
     [
         f"<header><h1>Site</h1>{LINKS}</header><article>{STORY}</article><footer>{OTHER}</footer>",
-        f"<main><article>{STORY}<section id=comments><article>{OTHER}</article></section></article>",
+        f"<main><article>{STORY}<section id=comments><article>{OTHER}</article></section>",
         f"<main><div>Sign in today</div><article>{STORY}</article><div><p>{OTHER}</div></main>",
         f'<div class="cookieNotice">{OTHER}</div><div>{STORY}</div><div role=complementary>{OTHER}',
         f'<body class="sidebar-left"><div class="has-sidebar">{STORY}<aside>{OTHER}</aside></div>',
-        f'<div class="content-sidebar-wrap"><div>{STORY}</div><div class=sidebar>{OTHER}</div></div>',
-        f"<div>{LINKS}</div><div>{STORY}</div><div><b>Ann</b><p>{OTHER}</p></div><div>© Paper</div>",
+        f'<div class="content-sidebar-wrap"><div>{STORY}</div><div class=sidebar>{OTHER}</div>',
+        f"<div>{LINKS}</div><div>{STORY}</div><div><b>Ann</b><p>{OTHER}</p></div><div>© Paper",
         f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather: fine<tr><td>{LINKS}</table>",
         f"<form><article>{STORY}</article></form><form>{OTHER}<input><button>Go</button></form>",
         f"<article>{STORY.replace('<h2>', f'<div class=ad>{OTHER}</div><h2>')}<p>{LINKS}</article>",
@@ -77,7 +77,8 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text(f"<p>&#{'9' * 5000};") == "�"
 
 
-PIECES = "< > </ /> <!-- --> <p> </p> <a href=x> </a> <li> <td> <nav> <h1> <article> <script> & x ' ="
+PIECES = """< > </ /> <!-- --> <p> </p> <a href=x> </a> <li> <td> <nav> <h1> <article> <script>
+    & x ' ="""
 
 
 @settings(max_examples=300, deadline=None)

@@ -29,7 +29,10 @@ CASES = [
     ),
     (textwrap.indent(textwrap.fill(ISC, 20), " * "), (["ISC"], True, "permissive")),
     (ISC.replace("any purpose", "any peaceful purpose"), NOTHING),
-    (f"{prose(1, 200_000)}\nLICENCED UNDER CC BY-NC 4.0", (["CC-BY-NC-4.0"], False, "non_commercial")),
+    (
+        f"{prose(1, 200_000)}\nLICENCED UNDER CC BY-NC 4.0",
+        (["CC-BY-NC-4.0"], False, "non_commercial"),
+    ),
     (
         "Hello. Released under the\nMIT License. Bye.\n// SPDX-License-Identifier: GPL-2.0-only",
         (["GPL-2.0-only", "MIT"], False, "copyleft"),
@@ -55,7 +58,8 @@ def test_known_texts_are_found_in_any_dress_and_edited_ones_are_not(spark):
 
 
 def test_a_folder_of_texts_serves_as_the_catalog(spark, tmp_path):
-    made_up = {"House+1.0.txt": ["1. The licensee is authorised.", "2. No more."], "Blank.txt": ["-"]}
+    terms = ["1. The licensee is authorised.", "2. No more."]
+    made_up = {"House+1.0.txt": terms, "Blank.txt": ["-"]}
     known = read_licenses(spark, write_text(tmp_path, made_up))
     docs = documents(spark, [(1, "(a) the LICENCEE is authorized\n(b) no more"), (2, "")])
     assert rows(scan_licenses(docs, known)) == [(1, ["House+1.0"], True, "other"), (2, *NOTHING)]

@@ -23,7 +23,8 @@ def checked_sizes(assignment):
 def test_the_query_fills_every_shard_about_equally(spark, sample_dir):
     found = queries.kd_tree_shards(spark, sample_dir).collect()
     docs = table_rows(sample_dir, "documents", "doc_id", "text")
-    expected = [(i, len(text.encode()) + 16, zlib.crc32(text.encode()), "bytes") for i, text in docs]
+    encoded = [(doc_id, text.encode()) for doc_id, text in docs]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes") for doc_id, text in encoded]
     assert in_order(row[:4] for row in found) == in_order(expected)
     sizes = checked_sizes(found)
     assert sizes == pytest.approx(dict.fromkeys(range(40), sizes.total() / 40), rel=0.15)
@@ -53,8 +54,10 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     write_shards(docs, assignment, str(tmp_path / "shards"))
 
     assert checked_sizes(assignment.collect()).keys() == {0, 1}
-    assert rows(assignment, "key.doc_id", "size") == [(i, len((t or "").encode()) + 16) for i, t in pairs]
-    stored = [row[0] for n in "01" for part in stored_rows(tmp_path / f"shards/shard={n}") for row in part]
+    sizes = [(doc_id, len((text or "").encode()) + 16) for doc_id, text in pairs]
+    assert rows(assignment, "key.doc_id", "size") == sizes
+    parts = [part for shard in "01" for part in stored_rows(tmp_path / f"shards/shard={shard}")]
+    stored = [row[0] for part in parts for row in part]
     assert stored == [row[2] for row in rows(assignment, "shard", "slot", "key.doc_id")]
 
 

@@ -62,7 +62,8 @@ def test_crowded_heads_give_the_same_bytes(spark):
     docs = documents(spark, pairs)
     spans = repeated_spans(docs, index_in_batches(docs, 24, n_batches=1), crowd=3)
     found = {(r.doc_id, i) for r in spans.collect() for i in range(r.start, r.end)}
-    assert found == {(d, i) for d, runs, _ in brute_force(pairs, 24) for s in runs for i in range(*s)}
+    expected = [(doc_id, span) for doc_id, spans, _ in brute_force(pairs, 24) for span in spans]
+    assert found == {(doc_id, i) for doc_id, span in expected for i in range(*span)}
 
 
 def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_path):
@@ -90,7 +91,8 @@ def test_a_folder_named_like_a_glob_is_refused(spark, tmp_path):
 def test_copies_send_on_one_suffix_per_run():
     def n_suffixes(n_copies):
         texts = [prose(1, 300).encode()] * n_copies
-        batch = pa.record_batch({"doc_id": [1] * n_copies, "text_hash": [1] * n_copies, "text": texts})
+        ones = [1] * n_copies
+        batch = pa.record_batch({"doc_id": ones, "text_hash": ones, "text": texts})
         return sum(len(run["head"].drop_null()) for run in sorted_runs(iter([batch]), 200))
 
     assert n_suffixes(500) == n_suffixes(1)

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import datasource as ds
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from keyfold.llm import queries
@@ -110,7 +109,7 @@ def test_small_files_share_partitions_and_unfinished_ones_are_ignored(tmp_path):
 
 def test_a_large_file_is_split_and_filters_reach_the_scan(spark, output):
     draw = random.Random(2)
-    made_up = [(str(n), "resource" if n % 2 else "metadata", draw.randbytes(2**18)) for n in range(16)]
+    made_up = [(str(n), ["metadata", "resource"][n % 2], draw.randbytes(2**18)) for n in range(16)]
     schema = "number string, record_type string, block binary"
     write_warc(spark.createDataFrame(made_up, schema).coalesce(1), output)
     partitions = scan(output, partition_bytes=2**20)
@@ -125,7 +124,10 @@ def test_a_large_file_is_split_and_filters_reach_the_scan(spark, output):
 
 def test_the_query_matches_the_table(spark, sample_dir):
     pages = table_rows(sample_dir, "pages", "page_id", "url", "html")
-    expected = [(i, len(html.encode()), sha1(html), "response", None, url) for i, url, html in pages]
+    expected = [
+        (page_id, len(html.encode()), sha1(html), "response", None, url)
+        for page_id, url, html in pages
+    ]
     assert rows(queries.warc_round_trip(spark, sample_dir)) == in_order(expected)
 
 
