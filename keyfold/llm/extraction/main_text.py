@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.documents import utf8
-from keyfold.llm.html.blocks import HEADING_TAGS, Block, Region, split_blocks
+from keyfold.llm.extraction.blocks import HEADING_TAGS, Block, Region, split_blocks
 from keyfold.llm.stop_words import STOP_WORDS
 from keyfold.llm.tasks import ship_package
 

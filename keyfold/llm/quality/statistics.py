@@ -1,7 +1,7 @@
 """Counts over each whole text, and the ratios that quality rules are written in."""
 
 import string
-from itertools import count, islice
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,7 @@ RATIOS = {
     "stop_word_share": ("n_stop_words", "n_words"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
+    "echo_word_share": ("n_echo_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
 }
 FEATURES = ("n_words", *RATIOS)
@@ -50,13 +51,15 @@ class Counts(NamedTuple):
     """Words are separated by ASCII white space, and only lines that hold a word count.
 
     A duplicate line equals an earlier one. A repeated word lies in a window of ``REPEAT_WORDS``
-    words that occurs at least twice, its first occurrence included.
+    words that occurs at least twice, its first occurrence included. An echo word equals the word
+    just before it.
     """
 
     n_words: int
     n_distinct_words: int
     n_stop_words: int
     n_repeat_words: int
+    n_echo_words: int
     n_lines: int
     n_dup_lines: int
     word_chars: int
@@ -69,11 +72,14 @@ class Counts(NamedTuple):
     def of(cls, text: bytes) -> "Counts":
         words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
         by_kind = _BYTE_KINDS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+        first_seen: dict[bytes, int] = {}
+        numbers = np.fromiter(map(first_seen.setdefault, words, count()), np.int64, len(words))
         return cls(
             len(words),
-            len(set(words)),
+            len(first_seen),
             sum(map(_STOP_WORDS.__contains__, words)),
-            _n_repeat_words(words),
+            _n_repeat_words(numbers),
+            int(np.count_nonzero(numbers[1:] == numbers[:-1])),
             len(lines),
             len(lines) - len(set(lines)),
             *by_kind.tolist(),
@@ -105,11 +111,17 @@ def _ratio(dividend: str, divisor: str) -> Column:
     return F.col(dividend) / F.greatest(F.col(divisor), F.lit(1))
 
 
-def _n_repeat_words(words: list[bytes]) -> int:
-    windows = zip(*(islice(words, skip, None) for skip in range(REPEAT_WORDS)), strict=False)
-    first_seen: dict[tuple[bytes, ...], int] = {}
-    firsts = np.fromiter(map(first_seen.setdefault, windows, count()), np.int64)
-    if len(first_seen) == len(firsts):
+def _n_repeat_words(numbers: np.ndarray) -> int:
+    """Give equal windows equal numbers, a word at a time, and measure what the repeats cover."""
+    if len(numbers) <= REPEAT_WORDS:
         return 0
-    repeated = np.bincount(firsts)[firsts] > 1
-    return int(np.count_nonzero(np.convolve(repeated, np.ones(REPEAT_WORDS))))
+    windows, bound = numbers, len(numbers)
+    for skip in range(1, REPEAT_WORDS):
+        if bound * len(numbers) >= 2**63:
+            windows, bound = np.unique(windows, return_inverse=True)[1], len(numbers)
+        windows, bound = windows[:-1] * len(numbers) + numbers[skip:], bound * len(numbers)
+    ordered = np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return 0
+    return int(np.count_nonzero(np.convolve(np.isin(windows, twice), np.ones(REPEAT_WORDS))))

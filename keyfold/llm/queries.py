@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.decontamination.leaks import find_leaks, leak_report
 from keyfold.llm.documents import read_table
-from keyfold.llm.html.main_text import extract_main_text
+from keyfold.llm.extraction.main_text import extract_main_text
 from keyfold.llm.licenses.scan import scan_licenses
 from keyfold.llm.quality.rules import judge, learn_rules
 from keyfold.llm.sharding import assign_shards

@@ -108,7 +108,7 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex, crowd: int | None = None
 
 
 def _id_ranges(docs: DataFrame, n_batches: int) -> Iterator[DataFrame]:
-    """Cut the documents into batches of about equal length. Null ids go into the first."""
+    """Cut the documents into batches of about equally many. Null ids go into the first."""
     if n_batches < 1:
         raise ValueError(f"n_batches must be positive, got {n_batches}")
     shares = [step / n_batches for step in range(1, n_batches + 1)]

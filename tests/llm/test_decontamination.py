@@ -108,7 +108,6 @@ def test_odd_rows(spark):
     item, clean = prose(1, 20), [(None, prose(2, 30)), (1, None), (2, ""), (3, prose(3, 30))]
     dirty = [(None, item), (3, item), (3, item), (4, f"{prose(4, 100_000)} {item}")]
     docs = documents(spark, clean + dirty).withColumns(dict.fromkeys(["key", "words"], F.lit(0)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 2**20)
     items = [(7, item), (7, item), (None, item), (8, None), (9, "?")]
     leaks = find_leaks(docs, benchmark(spark, items))
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from keyfold.llm import queries
 from keyfold.llm.documents import TABLE_SCHEMAS
-from keyfold.llm.html.blocks import split_blocks
-from keyfold.llm.html.main_text import Label, classify, extract_main_text, main_text
+from keyfold.llm.extraction.blocks import split_blocks
+from keyfold.llm.extraction.main_text import Label, classify, extract_main_text, main_text
 from tests.helpers import in_order, rows
 from tests.llm.corpus import table_rows
 

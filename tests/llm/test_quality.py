@@ -27,6 +27,11 @@ def test_base_counts(text, expected):
     assert (c.n_words, c.word_chars, c.n_symbols, c.n_dup_lines, c.n_repeat_words) == expected
 
 
+def test_repeats_are_counted_exactly_in_a_long_text():
+    words = [str(n) for n in range(100_000)]
+    assert Counts.of(" ".join(words + words[-9:-2] + words[:4]).encode()).n_repeat_words == 14
+
+
 def test_covering_recovers_planted_rules_despite_noise():
     draw = np.random.default_rng(1)
     examples = {name: draw.random(6000) for name in "abcd"}

@@ -150,7 +150,6 @@ def test_repeated_payloads_become_revisits_of_the_largest_id(spark, output, as_i
         (i, len((html or "").encode()), sha1(html), "revisit" if to else "response", to)
         for i, _, html, to in pages
     ]
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 2**20)
     assert rows(list_captures(spark, output).drop("url")) == in_order(expected)
     content = b"".join(gzip.decompress(file.read_bytes()) for file in Path(output).glob("*.gz"))
     assert content.count("\r\n\r\né\r\n".encode()) == 2
