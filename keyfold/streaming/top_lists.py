@@ -35,7 +35,7 @@ def track_top_totals(
 
     def merge(draft: Draft, changed: DataFrame) -> None:
         # Without a cut the list holds every key, as it does before the first delivery.
-        length, cut = draft.note.get("list", (n, None))
+        length, cut = draft.note.get("list", (None if draft.has(TOTALS) else n, None))
         changed = draft.add(TOTALS, changed)
         listed = draft.read(TOP_TOTALS).select(TOTALS.columns)
         contenders = listed.join(changed, "tally_key", "left_anti").unionByName(changed)
