@@ -119,17 +119,17 @@ def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 @contextmanager
-def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """Make a folder that does not exist yet, and take it back if the block fails."""
+def new_folder(spark: SparkSession, path: str, marker: str) -> Iterator[str]:
+    """Make a folder that does not exist yet, and take it back unless it gets its marker."""
     if exists(spark, path):
         raise FileExistsError(path)
     make_folder(spark, path)
     try:
         yield path
-    except BaseException:
-        system, target = _locate(spark, path)
-        system.delete(target, True)
-        raise
+    finally:
+        if not exists(spark, f"{path}/{marker}"):
+            system, target = _locate(spark, path)
+            system.delete(target, True)
 
 
 def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -123,7 +123,7 @@ class Store:
         """
         self.check_job(note["job"])
         version = self._free_version(RuntimeError)
-        with files.new_folder(self.spark, f"{self.root}/{version:08d}"):
+        with files.new_folder(self.spark, f"{self.root}/{version:08d}", "_SUCCESS"):
             pending = files.pending_folder(self.spark, self.root)
             with pending as work, ActionPool(self.spark) as pool:
                 draft = Draft(self, version, note, work, pool)
@@ -132,7 +132,7 @@ class Store:
                 yield draft
                 draft._finish()
             self._free_version(FileExistsError)
-        draft._publish()
+            draft._publish()
         self.version, self.note, self._parts = draft.version, draft.note, draft._parts
 
     def _free_version(self, conflict: type[Exception]) -> int:
