@@ -7,7 +7,7 @@ induction", 1995).
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MIN_SUPPORT = 2
+MIN_SUPPORT = 3
 MIN_PRECISION = 0.8
 
 Examples = Mapping[str, np.ndarray]
@@ -65,20 +65,28 @@ def learn(
 ) -> DecisionList:
     """Add rules for as long as each rejects ``min_support`` new bad examples, and few good ones.
 
-    Examples should come in random order. Without examples of both kinds there are no rules.
+    Each third of the examples takes a turn as the pruning set, and the best of the rules that prove
+    themselves there is added. Examples should come in random order. Without examples of both kinds
+    there are no rules.
     """
+
+    def worth(rows: np.ndarray, rule: Rule) -> float:
+        """Positive if the rule is precise enough on these rows, and more so the more it covers."""
+        covered = _covered(rule, examples, rows)
+        return is_bad[covered].sum() - min_precision * len(covered)
+
     rules: list[Rule] = []
     left = np.arange(len(is_bad))
     while is_bad[left].any():
-        by_label = left[np.argsort(~is_bad[left], kind="stable")]
-        growing, pruning = np.delete(by_label, slice(2, None, 3)), by_label[2::3]
-        if not (rule := _grow(examples, is_bad, growing)):
-            break
-        rule = _prune(rule, examples, is_bad, pruning, min_precision)
-        covered, checked = _covered(rule, examples, left), _covered(rule, examples, pruning)
-        imprecise = any(is_bad[r].sum() < min_precision * len(r) for r in (covered, checked))
-        unconfirmed = is_bad[pruning].any() and not len(checked)
-        if imprecise or is_bad[covered].sum() < min_support * (3 if unconfirmed else 1):
+        by_label, proven = left[np.argsort(is_bad[left], kind="stable")], []
+        for third in (slice(first, None, 3) for first in range(3)):
+            grown, unseen = _grow(examples, is_bad, np.delete(by_label, third)), by_label[third]
+            starts = [grown[: end + 1] for end in range(len(grown))]
+            if starts and worth(unseen, pruned := max(starts, key=partial(worth, unseen))) > 0:
+                proven.append(pruned)
+        rule = max(proven, key=partial(worth, left), default=())
+        covered = _covered(rule, examples, left)
+        if not rule or worth(left, rule) <= 0 or is_bad[covered].sum() < min_support:
             break
         rules.append(rule)
         left = np.setdiff1d(left, covered)
@@ -94,7 +102,7 @@ def _covered(rule: Rule, examples: Examples, rows: np.ndarray) -> np.ndarray:
 def _grow(examples: Examples, is_bad: np.ndarray, rows: np.ndarray) -> Rule:
     """Add the most informative condition until no good example is covered, or none helps."""
     rule: Rule = ()
-    while not is_bad[rows].all():
+    while 0 < is_bad[rows].sum() < len(rows):
         options = [
             option
             for feature, values in examples.items()
@@ -124,15 +132,3 @@ def _best_cuts(
             condition = Condition(feature, is_above, (low + high) / 2)
             cuts.append((float(gains.max()), (high - low) / (values[-1] - values[0]), condition))
     return cuts
-
-
-def _prune(
-    rule: Rule, examples: Examples, is_bad: np.ndarray, rows: np.ndarray, min_precision: float
-) -> Rule:
-    """Drop final conditions while the unseen examples that this adds are mostly bad enough."""
-
-    def worth(start: Rule) -> float:
-        covered = _covered(start, examples, rows)
-        return is_bad[covered].sum() - min_precision * len(covered)
-
-    return max((rule[: end + 1] for end in range(len(rule))), key=worth)
