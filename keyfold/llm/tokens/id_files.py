@@ -15,7 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from keyfold.llm.documents import document_key, utf8
 from keyfold.llm.tasks import Batches, file_system, map_batches, slices
 from keyfold.llm.tokens import range_coder
+from keyfold.llm.tokens.tokenizer_files import word_encoder
 from keyfold.llm.tokens.words import SLICE_BYTES, WordEncoder, share_model
 from keyfold.operators.skew import shuffle_partitions
 from keyfold.sources import files
@@ -86,23 +86,9 @@ def read_id_files(spark: SparkSession, folder: str, *, with_ids: bool = True) ->
     return map_batches(located, read, f"{schema}, ids array<int>" if with_ids else schema)
 
 
-@lru_cache(maxsize=1)
-def word_encoder(definition: bytes, threads: int = 1) -> WordEncoder:
-    """An encoder for a tokenizer's JSON. It works by words only if white space yields no ids."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    words = ["to", "get", "her", "1", "2", ".", "."]
-    by_word = [*chain.from_iterable(map(ids, words))]
-    ignores_spacing = all(ids(gap.join(["", *words, ""])) == by_word for gap in (" ", "\n", " \n "))
-    return WordEncoder(tokenizer, b" \n" if ignores_spacing else b"", threads)
-
-
-def _write_part(batches: Batches, folder: str, model: Broadcast, end_id: int, threads: int) -> Batches:
+def _write_part(
+    batches: Batches, folder: str, model: Broadcast, end_id: int, threads: int
+) -> Batches:
     frames = _frames(batches, word_encoder(model.value, threads), end_id)
     if (first := next(frames, None)) is None:
         return
@@ -168,7 +154,7 @@ def _read_frames(batches: Batches, folder: str, with_ids: bool) -> Batches:
             "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
             "start": frame["start"] + bounds[:-1],
             "n_tokens": np.diff(bounds),
-            "ids_crc32": [range_coder.checksum(ids[first:last]) for first, last in pairwise(bounds)],
+            "ids_crc32": [*map(range_coder.checksum, np.split(ids, bounds[1:-1]))],
         }
         if with_ids:
             columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))

@@ -79,7 +79,7 @@ class PieceModel:
         return normalizers.Sequence(steps) if steps else None
 
     def tokenizer(self) -> Tokenizer:
-        """The tokenizer for normalised text. Control pieces such as ``<s>`` are plain text to it."""
+        """The tokenizer for normalised text, to which control pieces like ``<s>`` are mere text."""
         tokenizer = Tokenizer(self._bpe() if self.algorithm == Algorithm.BPE else self._unigram())
         tokenizer.normalizer = normalizers.Replace(" ", MARKER)
         if self.algorithm == Algorithm.UNIGRAM and self.byte_fallback:

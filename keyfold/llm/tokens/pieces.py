@@ -12,10 +12,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from keyfold.llm.documents import document_key, utf8
+from keyfold.llm.documents import utf8
 from keyfold.llm.tasks import Batches, map_batches, slices
 from keyfold.llm.tokens.piece_model import MARKER, Kind, Piece, PieceModel
-from keyfold.llm.tokens.words import SLICE_BYTES, WordEncoder, share_model
+from keyfold.llm.tokens.words import SLICE_BYTES, WordEncoder, in_threads, share_model
 
 THREADS = 2
 
@@ -41,7 +41,7 @@ def encode_documents(
     schema = "doc_id bigint, n_tokens bigint, token_ids array<int>"
     model = share_model(docs.sparkSession, model_path)
     return map_batches(
-        docs.select(document_key()["doc_id"].alias("doc_id"), utf8().alias("text")),
+        docs.select(docs["doc_id"].cast("bigint"), utf8().alias("text")),
         partial(_encode_batches, model=model, verify=verify, threads=threads),
         f"{schema}, has_parity boolean, round_trips boolean" if verify else schema,
     )
@@ -68,7 +68,7 @@ class PieceCodec:
         self._serialized = serialized
         self._model = model = PieceModel.parse(serialized)
         self._normalizer = model.normalizer()
-        self._words = WordEncoder(model.tokenizer(), model.separators(), threads)
+        self._words = WordEncoder(in_threads(model.tokenizer(), threads), model.separators())
         self._surfaces = pa.array(map(self._surface, model.pieces), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -1,6 +1,8 @@
 """Tokenizing word by word, so that a tokenizer sees each distinct word once and not every use."""
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ CACHE_BYTES = 48 * 2**20
 # How much text to hand to an encoder at a time.
 SLICE_BYTES = 6 * 2**20
 
+Tokenize = Callable[[list[str]], list[list[int]]]
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file, by default in the local folder named by ``TOKENIZER_DIR``."""
@@ -30,20 +34,31 @@ def share_model(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(files.read_bytes(spark, path))
 
 
+def in_threads(tokenizer: Tokenizer, threads: int) -> Tokenize:
+    """A function that encodes a batch of texts on several threads, adding no special tokens."""
+    # The library sizes its thread pool on first use, by default to all cores of the machine.
+    os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return lambda texts: [encoding.ids for encoding in encode(texts)]
+
+
 class WordEncoder:
-    """Gives the ids that a tokenizer gives whole texts, if no token reaches across a word's start.
+    """Gives the ids that ``tokenize`` gives whole texts, if no token reaches across a word's start.
 
-    A word starts where a run of one of the ``separators`` does, and includes that run. New words go
-    to the tokenizer in one batch, which it spreads over ``threads``. The most recently used words
-    are remembered, up to ``cache_bytes``.
+    A word starts where a run of one of the ``separators`` does, and includes that run. It also
+    starts at any of the ``stops`` that follows an ASCII letter. Only new words are tokenized: the
+    most recently used are remembered, up to ``cache_bytes``.
     """
 
     def __init__(
-        self, tokenizer: Tokenizer, separators: bytes, threads: int, cache_bytes: int = CACHE_BYTES
+        self,
+        tokenize: Tokenize,
+        separators: bytes,
+        stops: bytes = b"",
+        cache_bytes: int = CACHE_BYTES,
     ) -> None:
-        # The library sizes its thread pool on first use, by default to all cores of the machine.
-        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        self._tokenizer, self._separators, self._cache_bytes = tokenizer, separators, cache_bytes
+        self._tokenize_texts, self._cache_bytes = tokenize, cache_bytes
+        self._separators, self._stops = separators, stops
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._last_used = np.empty(0, np.int32)
@@ -66,9 +81,13 @@ class WordEncoder:
         for separator in self._separators:
             found = data == separator
             starts_word[1:-1] |= found[1:] > found[:-1]
+        for stop in self._stops:
+            before = np.flatnonzero(data[1:] == stop)
+            starts_word[before + 1] |= (data[before] | 0x20) - ord("a") < 26
         starts_word[bounds] = True
         cuts = np.flatnonzero(starts_word).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+        buffers = [None, pa.py_buffer(cuts), content]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
         return words, np.searchsorted(cuts, bounds)
 
     def _look_up(self, words: pa.BinaryArray) -> pa.ListArray:
@@ -93,8 +112,7 @@ class WordEncoder:
         parts = []
         for first in range(0, len(words), at_once):
             texts = [word.decode(errors="replace") for word in words.slice(first, at_once).tolist()]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            parts.append(pa.array(self._tokenize_texts(texts), self._ids.type))
         return parts
 
     def _forget_oldest(self) -> None:

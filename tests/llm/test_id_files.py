@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyfold.llm import queries
-from keyfold.llm.tokens.id_files import FRAME_IDS, read_id_files, word_encoder, write_id_files
+from keyfold.llm.tokens.id_files import FRAME_IDS, read_id_files, write_id_files
 from keyfold.llm.tokens.range_coder import (
     BLOCK_IDS,
     CorruptBlockError,
     decode_blocks,
     encode_blocks,
 )
-from keyfold.llm.tokens.words import WordEncoder
+from keyfold.llm.tokens.tokenizer_files import word_encoder
+from keyfold.llm.tokens.words import WordEncoder, in_threads
 from tests.helpers import rows
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, table_rows, vocabulary
 
@@ -89,16 +90,24 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     assert found.tolist() == library_ids(name, AWKWARD_TEXTS)
 
 
+def test_random_strings_take_no_wrong_shortcut():
+    alphabet = [*map(chr, range(0x310)), *"    \n..,,''stre" * 30, "<|endoftext|>"]
+    texts = ["".join(draw.choice(alphabet, 40)) for _ in range(3000)]
+    found = word_encoder(vocabulary(WORD_BPE).read_bytes()).encode(pa.array(texts))
+    assert found.tolist() == library_ids(WORD_BPE, texts)
+
+
 def test_forgetting_words_changes_no_ids():
     tokenizer = Tokenizer.from_file(str(vocabulary(WORD_BPE)))
-    encoder = WordEncoder(tokenizer, b" \n", threads=1, cache_bytes=2000)
+    encoder = WordEncoder(in_threads(tokenizer, 1), b" \n", cache_bytes=2000)
     texts = ["", *(prose(seed % 3, 200) for seed in range(8))]
     found = [encoder.encode(pa.array([text])).tolist()[0] for text in texts]
     assert found == library_ids(WORD_BPE, texts)
 
 
 def test_the_query_matches_the_library(spark, sample_dir, as_if_large):
-    doc_ids, texts = zip(*sorted(table_rows(sample_dir, "documents", "doc_id", "text")), strict=True)
+    pairs = sorted(table_rows(sample_dir, "documents", "doc_id", "text"))
+    doc_ids, texts = zip(*pairs, strict=True)
     expected, start = [], 0
     for doc_id, ids in zip(doc_ids, library_ids(WORD_BPE, texts), strict=True):
         expected.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 1], "<u4"))))
