@@ -117,7 +117,7 @@ def test_a_large_file_is_split_and_filters_reach_the_scan(spark, output):
     assert sum(partitions, []) == [number for number, *_ in made_up]
 
     resources = read_warc(spark, output, ["number", "record_type"], "record_type = 'resource'")
-    assert "EqualTo(record_type,resource)" in plan_of(resources)
+    assert "resource" not in plan_of(resources), "the scan filters, so Spark need not"
     assert rows(resources.where("number = '1'"), "number") == [("1",)]
     assert resources.count() == 8, "one query's filter must not stick to the frame"
 
