@@ -34,7 +34,8 @@ EQUIVALENTS = {
     "https": "http",
 }
 
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n]*?"
+# Only line feeds end lines here, so that a long run of other breaks is scanned once.
+_LINE_START = r"(?md)^[^\p{L}\p{N}\n]*?"
 _COPYRIGHT = r"(?:copyright\W*(?:\(c\)|©|\d{4}|[<\[]y)|\(c\) *\d{4}|©)"
 _NOTICE_FOLLOWS = r"(?= all rights reserved|(?<=\.) (?:licen[cs]ed|released|permission|this) |$)"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)](?= )"

@@ -44,6 +44,7 @@ CASES = [
     ),
     ("This is not released under the MIT License.", NOTHING),
     ("... \n\n", NOTHING),
+    ("\r" * 500_000, NOTHING),
     ("", NOTHING),
     (None, NOTHING),
 ]
