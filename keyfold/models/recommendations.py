@@ -24,7 +24,7 @@ DIMENSIONS = 32
 HOPS = 7
 CLUSTERING_STEPS = 5
 
-SEGMENTS = 128
+SEGMENTS = 320
 
 # The segment that holds everybody. It sorts after all others.
 EVERYBODY = 2**31 - 1
