@@ -1,9 +1,9 @@
 """Known licence texts and notices, by SPDX identifier. The wordings are the published ones."""
 
+import json
 from collections.abc import Iterator
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +95,9 @@ _VERBS = ["licensed under", "released under", "distributed under", "available un
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
     """Common licences as ``license_id`` and ``text``: short ones in full, and notices of all."""
-    ids, texts = zip(*_full_texts(), *_notices(), strict=True)
-    return spark.createDataFrame(pa.table({"license_id": ids, "text": texts}))
+    pairs = F.from_json(F.lit(json.dumps([*_full_texts(), *_notices()])), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    return rows.selectExpr("pair[0] AS license_id", "pair[1] AS text")
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
