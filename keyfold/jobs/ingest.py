@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keyfold.jobs.runner import publish_once, run_report
 from keyfold.sources.layouts import Layout
 from keyfold.sources.store import Draft, Table
-from keyfold.sources.text import number_lines, read_lines, with_position
+from keyfold.sources.text import number_lines, read_lines, report_skipped, with_position
 
 FAILING_LINES = Table(
     "quarantine", "feed string, file_name string, line_no bigint, reason string, raw_line string"
@@ -40,7 +40,7 @@ def audit_lines(spark: SparkSession, inputs: Mapping[Layout, str], output: str)
     """
 
     def write(draft: Draft) -> None:
-        checked = (_check(layout, read_lines(spark, path)) for layout, path in inputs.items())
+        checked = (_check(spark, layout, path) for layout, path in inputs.items())
         findings = draft.stage(_condense(reduce(DataFrame.unionByName, checked)))
         draft.meanwhile(draft.add, FILE_COUNTS, _count_by_file(findings))
         draft.add(FAILING_LINES, _number_failures(findings))
@@ -48,7 +48,9 @@ def audit_lines(spark: SparkSession, inputs: Mapping[Layout, str], output: str)
     return publish_once(spark, "audit_lines", inputs, output, write).read(FAILING_LINES)
 
 
-def _check(layout: Layout, lines: DataFrame) -> DataFrame:
+def _check(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
+    lines = read_lines(spark, path)
+    report_skipped(lines, path)
     return layout.parse(lines).select(F.lit(layout.feed).alias("feed"), *lines.columns, "reason")
 
 

@@ -11,7 +11,7 @@ from keyfold.concurrency import map_concurrently
 from keyfold.sources import files
 from keyfold.sources.layouts import Layout
 from keyfold.sources.store import Draft, Store, Table
-from keyfold.sources.text import fingerprint, list_files, read_lines, skipped_files, with_position
+from keyfold.sources.text import fingerprint, list_files, read_lines, report_skipped, with_position
 
 QUARANTINE = Table("quarantine", "feed string, file_path string, reason string, raw_line string")
 APPLIED_FILES = Table("applied_files", "file string")
@@ -100,7 +100,7 @@ def run_report(
         skipped = [
             (layout.feed, file)
             for layout, path in inputs.items()
-            for file in skipped_files(feeds[layout], path)
+            for file in report_skipped(feeds[layout], path)
         ]
         write(draft, *screen(draft, feeds, strict, extras, skipped))
 

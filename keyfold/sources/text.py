@@ -4,6 +4,7 @@ A file too large for one writer may come as a folder ``file_name=<name>`` of num
 Spark's ``partitionBy("file_name")`` writes it. Such a folder is read as one file.
 """
 
+import logging
 import re
 from fnmatch import fnmatchcase
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from keyfold.functions.text import BYTE_ORDER_MARK
 from keyfold.sources import files
 from keyfold.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 MAX_BROADCAST_FILES = 1_000_000
 
 _PART_OF_FILE = re.compile(r"(?P<folder>.*/file_name=(?P<name>[^/]*))/part-(?P<part_no>\d+)[^/]*")
@@ -92,11 +95,13 @@ def number_lines(lines: DataFrame, splits: DataFrame | None = None) -> DataFrame
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """The paths of the text files at a file, folder or glob, in name order."""
-    return list(dict.fromkeys(origin.file for origin in _origins(read_lines(spark, path))))
+    lines = read_lines(spark, path)
+    report_skipped(lines, path)
+    return list(dict.fromkeys(origin.file for origin in _origins(lines)))
 
 
-def skipped_files(lines: DataFrame, path: str) -> list[str]:
-    """What :func:`read_lines` passed over at a path because its name starts with ``_`` or ``.``."""
+def report_skipped(lines: DataFrame, path: str) -> list[str]:
+    """Log and return what :func:`read_lines` passed over as its name starts with ``_`` or ``.``."""
     spark, path = lines.sparkSession, files.absolute(lines.sparkSession, path)
     parent, _, last = path.rpartition("/")
     beside = files.matching(spark, f"{parent}/[_.]*")
@@ -104,7 +109,10 @@ def skipped_files(lines: DataFrame, path: str) -> list[str]:
     deepest = max((_depth(uri) for uri in lines.inputFiles()), default=0)
     for levels in range(max(deepest - _depth(path), 1)):
         hidden += files.matching(spark, f"{path}{'/*' * levels}/[_.]*")
-    return [found for found in hidden if not _BOOKKEEPING.fullmatch(found.rpartition("/")[2])]
+    skipped = [found for found in hidden if not _BOOKKEEPING.fullmatch(found.rpartition("/")[2])]
+    if skipped:
+        logger.warning("%d hidden file(s) are not read, such as %s", len(skipped), skipped[0])
+    return skipped
 
 
 def fingerprint(spark: SparkSession, path: str | list[str]) -> str:

@@ -26,6 +26,19 @@ def test_each_file_is_added_once_and_never_read_again(spark, tmp_path, output):
     assert rows(store.read(QUARANTINE), "reason") == [("missing_field",)]
 
 
+def test_a_hidden_file_waits_with_a_warning(spark, tmp_path, output, caplog):
+    inbox = write_text(tmp_path / "in", {"a.csv": ["a,1"], "_b.csv": ["a,10"]})
+    assert rows(incremental.update_totals(spark, inbox, output)) == [("a", 1)]
+    assert "_b.csv" in caplog.text
+
+
+def test_files_listed_in_an_older_manifest_are_not_applied_again(spark, tmp_path, output):
+    inbox = write_text(tmp_path / "in", {"1.csv": ["a,1"], "2.csv": ["a,10"]})
+    with Store(spark, output).commit({"job": "totals", "files": [f"file://{inbox}/1.csv"]}):
+        pass
+    assert rows(incremental.update_totals(spark, inbox, output)) == [("a", 10)]
+
+
 @pytest.mark.parametrize("stop_at", ["_manifest.json", "_SUCCESS"])
 def test_a_stop_while_publishing_neither_loses_nor_repeats_a_file(
     spark, tmp_path, output, monkeypatch, stop_at
