@@ -1,8 +1,8 @@
 """The corpus tables, and the conventions that all operators share.
 
 Documents have a ``doc_id`` and a ``text``. A null text counts as an empty one. Ids should be unique
-and present, but nothing relies on it: a row is recognised by its id together with a hash of its
-text, so rows with a null or repeated id never get each other's results.
+and present, but need not be: a row is recognised by its id together with a 32-bit hash of its text,
+which tells apart the rows that share an id or have none.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ TABLE_SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+KEY_TYPE = "struct<doc_id: bigint, text_hash: int>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables in a folder under its declared schema."""
@@ -35,9 +37,8 @@ def utf8(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """What a row is recognised by. As a struct it equals itself even if the id is null."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(text_or_empty()).alias("text_hash")
-    ).alias("key")
+    # The type that it also has once stored, so that a join adds no cast and keeps the partitioning.
+    return F.struct("doc_id", F.hash(text_or_empty())).cast(KEY_TYPE).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keyfold.llm.documents import document_key, keyed, utf8
+from keyfold.llm.documents import KEY_TYPE, document_key, keyed, utf8
 from keyfold.llm.tasks import Batches, map_batches, whole_groups
 from keyfold.operators.graph import connected_components
 from keyfold.operators.joins import balanced_join
@@ -101,7 +101,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     hashed = map_batches(
         docs.select(document_key(), utf8().alias("text")),
         partial(_fingerprint_batches, shingle_words=shingle_words),
-        "key struct<doc_id: bigint, text_hash: int>, fingerprint bigint",
+        f"key {KEY_TYPE}, fingerprint bigint",
     )
     with short_lived_shuffles(docs.sparkSession):
         rows = materialize(hashed)
