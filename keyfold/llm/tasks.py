@@ -37,8 +37,14 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run a function of this package over the Arrow batches of each partition."""
+
+    def then_release_memory(batches: Batches) -> Batches:
+        yield from task(batches)
+        # Workers outlive their tasks, and Arrow would keep each one at its peak size.
+        pa.default_memory_pool().release_unused()
+
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(task, schema)
+    return frame.mapInArrow(then_release_memory, schema)
 
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
