@@ -20,6 +20,41 @@ CATEGORIES = {
     "reserved": RESERVED,
 }
 
+# The ``license_digests`` of the published texts of long licences. A second one is that of the terms
+# without the appendix on how to apply them.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    ],
+    "CC0-1.0": ["2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f"],
+    "GFDL-1.2-only": ["a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"],
+    "GFDL-1.3-only": ["45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"],
+    "GPL-1.0-only": [
+        "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+        "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
+    ],
+    "GPL-2.0-only": [
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ],
+    "GPL-3.0-only": [
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    ],
+    "LGPL-2.0-only": [
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ],
+    "LGPL-2.1-only": [
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ],
+    "LGPL-3.0-only": ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
+    "MPL-1.1": ["53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"],
+    "MPL-2.0": ["8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"],
+}
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -95,9 +130,13 @@ _VERBS = ["licensed under", "released under", "distributed under", "available un
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
     """Common licences as ``license_id`` and ``text``: short ones in full, and notices of all."""
-    pairs = F.from_json(F.lit(json.dumps([*_full_texts(), *_notices()])), "array<array<string>>")
-    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
-    return rows.selectExpr("pair[0] AS license_id", "pair[1] AS text")
+    return _table(spark, [*_full_texts(), *_notices()], "text")
+
+
+def builtin_digests(spark: SparkSession) -> DataFrame:
+    """The entire texts of long licences, as ``license_id`` and ``digest``."""
+    pairs = [(name, digest) for name, digests in LONG_TEXT_DIGESTS.items() for digest in digests]
+    return _table(spark, pairs, "digest")
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +147,12 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _table(spark: SparkSession, pairs: list[tuple[str, str]], column: str) -> DataFrame:
+    parsed = F.from_json(F.lit(json.dumps(pairs)), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(parsed).alias("pair"))
+    return rows.selectExpr("pair[0] AS license_id", f"pair[1] AS {column}")
+
+
 def _full_texts() -> Iterator[tuple[str, str]]:
     texts = {
         "MIT": _MIT,

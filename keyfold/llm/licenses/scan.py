@@ -1,18 +1,19 @@
 """Looking texts up among known licences by canonical digest, with Spark's own functions alone.
 
 The canonical form ignores case, punctuation, white space, comment marks, list numbers, copyright
-lines and equivalent spellings, after the SPDX matching guidelines. Any other change of wording
-makes a different text, so an edited licence is never taken for the original.
+lines, equivalent spellings and the holder's name in a disclaimer, after the SPDX matching
+guidelines. Any other change of wording makes a different text, so an edited licence is not taken
+for the original.
 
 A document's entire text is looked up, which identifies a licence file. So is each entire paragraph,
 line and sentence, which finds the notices that other documents carry.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm.documents import document_key, text_or_empty
-from keyfold.llm.licenses.catalog import CATEGORIES, builtin_licenses
+from keyfold.llm.licenses.catalog import CATEGORIES, builtin_digests, builtin_licenses
 from keyfold.sources.scratch import materialize
 
 MAX_BROADCAST_DIGESTS = 1_000_000
@@ -30,17 +31,25 @@ EQUIVALENTS = {
     "favour": "favor",
     "whilst": "while",
     "wilful": "willful",
-    "copyrightowner": "copyrightholder",
     "https": "http",
 }
 
 # Only line feeds end lines here, so that a long run of other breaks is scanned once.
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n]*?"
-_COPYRIGHT = r"(?:copyright\W*(?:\(c\)|©|\d{4}|[<\[]y)|\(c\) *\d{4}|©)"
+_COPYRIGHT = r"(?:copyright\W*(?:\(c\)|©|\d{4}|[<\[{]y)|\(c\) *\d{4}|©)"
 _NOTICE_FOLLOWS = r"(?= all rights reserved|(?<=\.) (?:licen[cs]ed|released|permission|this) |$)"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)](?= )"
 _NEITHER_WORD_NOR_BREAK = r"[^\p{L}\p{N}\n.]+|\.(?=[\p{L}\p{N}])"
 
+# What stands before and after the places where a licensor fills in its own name.
+_AROUND_HOLDER = {
+    "neitherthenameof": "northenames",
+    "softwareisprovidedby": "asisand",
+    "softwareisprovidedasisand": "disclaim",
+    "innoeventshall": "beliable",
+}
+_HOLDER = "|".join(f"(?<={start}).{{1,80}}?(?={end})" for start, end in _AROUND_HOLDER.items())
+
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, sorted ``licenses``, ``is_license_text`` and ``category``.
@@ -52,7 +61,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Null and empty texts match nothing, on either side. Rows with a null id, and repeated rows, each
     get their row. Other columns are ignored, and no rows give no rows.
     """
-    digests = _known_digests(builtin_licenses(docs.sparkSession) if known is None else known)
+    digests = _known_digests(docs.sparkSession, known)
     parts = (F.split("canonical", boundary) for boundary in ("\n\n", "\n", r"\."))
     whole_and_parts = F.concat(F.array("canonical"), *parts)
     found = (
@@ -79,9 +88,21 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _known_digests(known: DataFrame) -> DataFrame:
-    usable = known.select("license_id", _canonical()).where(F.col("canonical").rlike(r"[^\n.]"))
-    digests = materialize(usable.select("license_id", _digest("canonical")).dropna().distinct())
+def license_digests(licenses: DataFrame) -> DataFrame:
+    """Turn ``license_id`` and ``text`` into ``license_id`` and the canonical ``digest``.
+
+    Rows without an id, or without a letter or digit in their text, are left out.
+    """
+    usable = licenses.select("license_id", _canonical()).where(F.col("canonical").rlike(r"[^\n.]"))
+    return usable.select("license_id", _digest("canonical")).dropna()
+
+
+def _known_digests(spark: SparkSession, known: DataFrame | None) -> DataFrame:
+    if known is None:
+        digests = license_digests(builtin_licenses(spark)).unionByName(builtin_digests(spark))
+    else:
+        digests = license_digests(known)
+    digests = materialize(digests.distinct())
     return F.broadcast(digests) if digests.count() <= MAX_BROADCAST_DIGESTS else digests
 
 
@@ -97,4 +118,8 @@ def _canonical() -> Column:
 
 
 def _digest(part: str) -> Column:
-    return F.sha2(F.replace(F.replace(part, F.lit("\n")), F.lit(".")), 256).alias("digest")
+    """A part's digest. Phrases are normalised only here, where no line break can interrupt them."""
+    text = F.replace(F.replace(part, F.lit("\n")), F.lit("."))
+    text = F.replace(text, F.lit("copyrightowner"), F.lit("copyrightholder"))
+    nameless = F.when(text.contains("innoeventshall"), F.regexp_replace(text, _HOLDER, ""))
+    return F.sha2(nameless.otherwise(text), 256).alias("digest")

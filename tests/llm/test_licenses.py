@@ -1,9 +1,16 @@
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyfold.llm import queries
-from keyfold.llm.licenses.catalog import RESERVED, read_licenses
+from keyfold.llm.licenses.catalog import (
+    LONG_TEXT_DIGESTS,
+    RESERVED,
+    builtin_licenses,
+    read_licenses,
+)
 from keyfold.llm.licenses.scan import scan_licenses
 from tests.helpers import in_order, plan_of, rows, write_text
 from tests.llm.corpus import documents, prose, table_rows
@@ -20,6 +27,9 @@ TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 
 NOTHING = ([], False, "none")
 
+# Where Debian and its derivatives keep the published texts of common licences.
+PUBLISHED_TEXTS = Path("/usr/share/common-licenses")
+
 # The copyright holders and the surrounding texts are made up.
 CASES = [
     (ISC, (["ISC"], True, "permissive")),
@@ -58,6 +68,39 @@ def test_known_texts_are_found_in_any_dress_and_edited_ones_are_not(spark):
     assert "Python" not in plan_of(scanned) and "Arrow" not in plan_of(scanned)
 
 
+@pytest.mark.skipif(not PUBLISHED_TEXTS.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    cases = []
+    for name in LONG_TEXT_DIGESTS:
+        text = (PUBLISHED_TEXTS / name.replace(".0-only", "").removesuffix("-only")).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        # The holder is made up.
+        signed = text.replace("[yyyy] [name of copyright owner]", "2020 Some Inc.")
+        dressed = textwrap.indent(signed.upper(), "# ").replace("\n", "\r\n")
+        cases += [(name, variant, True) for variant in (text, terms, dressed)]
+        cases.append((name, text.replace(" not ", " "), False))
+
+    scanned = scan_licenses(documents(spark, [(n, case[1]) for n, case in enumerate(cases)]))
+
+    found = rows(scanned, "doc_id", "licenses", "is_license_text")
+    assert [is_text for _, _, is_text in found] == [is_text for _, _, is_text in cases]
+    assert all(cases[n][0] in names for n, names, is_text in found if is_text)
+
+
+def test_a_disclaimer_may_name_its_holder_and_wrap_anywhere(spark):
+    (text,) = builtin_licenses(spark).where("license_id = 'BSD-3-Clause'").select("text").first()
+    # The holders are made up.
+    variants = [
+        text.replace("the copyright holder nor", "Some Inc. nor"),
+        text.replace("SHALL THE COPYRIGHT HOLDER", "SHALL THE COPYRIGHT\nOWNER"),
+        text.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "A. PERSON"),
+        ISC.replace("THE AUTHOR", "SOME INC."),
+        text.replace("BE LIABLE", "BE THANKED"),
+    ]
+    found = rows(scan_licenses(documents(spark, [*enumerate(variants)])), "doc_id", "licenses")
+    assert [names for _, names in found] == [["BSD-3-Clause"]] * 3 + [["ISC"], []]
+
+
 def test_a_folder_of_texts_serves_as_the_catalog(spark, tmp_path):
     terms = ["1. The licensee is authorised.", "2. No more."]
     made_up = {"House+1.0.txt": terms, "Blank.txt": ["-"]}
