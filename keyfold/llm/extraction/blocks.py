@@ -3,11 +3,14 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from enum import Enum, auto
 from typing import NamedTuple
 
 # Elements whose content is not markup and is never shown as text.
 RAW_TAGS = frozenset("script style title textarea noscript iframe noembed noframes".split())
+# Elements whose content is markup, but only a fallback or a blueprint.
+UNSHOWN_TAGS = frozenset("audio canvas datalist object template video".split())
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
@@ -18,13 +21,13 @@ INLINE_TAGS = frozenset(
 HEADING_TAGS = frozenset(f"h{level}" for level in range(1, 7))
 
 # Elements, and words in an element's class, id or role, that say it is not part of an article.
-BOILERPLATE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+BOILERPLATE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
 ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo sponsored".split())
 BOILERPLATE_WORDS = ADVERT_WORDS | frozenset(
     """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
     cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup recommended related replies reply share sharing sidebar signup
-    social sponsor subscribe widget""".split()
+    notice pager pagination popup recommended related replies reply search share sharing sidebar
+    signup social sponsor subscribe widget""".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
 
@@ -44,7 +47,7 @@ _MARKUP = re.compile(
       | <[!?/][^>]*>?""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_RAW_END = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>|\Z", re.IGNORECASE) for tag in RAW_TAGS}
+_RAW_END = {tag: re.compile(rf"</{tag}(?:>|[\s/][^>]*>?)|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_LAYOUT = re.compile(r"(has|with|no|without|tag|category)[-_]")
@@ -60,6 +63,7 @@ class Region(Enum):
     ARTICLE = auto()
     FORM = auto()
     BOILERPLATE = auto()
+    HIDDEN = auto()
 
     @property
     def is_content(self) -> bool:
@@ -81,14 +85,27 @@ class _Element(NamedTuple):
     block_tag: str
     region: Region
     is_link: bool
+    number: int
 
 
-def split_blocks(page: str, trust_names: bool = True) -> list[Block]:
-    """The page's non-empty blocks, with references decoded and white space made single spaces.
+def split_blocks(page: str, trust_wrappers: bool = True) -> list[Block]:
+    """The page's visible blocks, with references decoded and white space made single spaces.
 
-    Without ``trust_names``, regions go by tags alone and not by classes, ids and roles.
+    Without ``trust_wrappers``, the elements around the last headline, or else the first article,
+    are not boilerplate for being a form or for their classes, ids and roles.
     """
-    splitter, position = _Splitter(trust_names), 0
+    splitter = _split(page, frozenset())
+    if not trust_wrappers:
+        splitter = _split(page, frozenset(splitter.wrappers()))
+    return splitter.blocks
+
+
+def _closes_itself(attributes: str) -> bool:
+    return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+
+
+def _split(page: str, wrappers: frozenset[int]) -> "_Splitter":
+    splitter, position = _Splitter(wrappers), 0
     while markup := _MARKUP.search(page, position):
         splitter.add_text(page[position : markup.start()])
         position = markup.end()
@@ -96,25 +113,35 @@ def split_blocks(page: str, trust_names: bool = True) -> list[Block]:
             continue
         if markup["end"]:
             splitter.close(tag)
-        elif tag in RAW_TAGS and not markup["attributes"].endswith("/"):
+        elif tag in RAW_TAGS and not _closes_itself(markup["attributes"]):
             position = _RAW_END[tag].search(page, position).end()
         else:
             splitter.open(tag, markup["attributes"])
     splitter.add_text(page[position:])
     splitter.end_block()
-    return splitter.blocks
+    return splitter
 
 
 class _Splitter:
-    def __init__(self, trust_names: bool) -> None:
-        self._naming = ("class", "id", "role", "itemprop") if trust_names else ()
+    def __init__(self, wrappers: frozenset[int]) -> None:
+        self._wrappers = wrappers
         self.blocks: list[Block] = []
-        self._open = [_Element("", "", Region.UNMARKED, False)]
+        self._open = [_Element("", "", Region.UNMARKED, False, 0)]
+        self._parents, self._headline = [0], 0
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_length = self._shared_depth = 0
 
+    def wrappers(self) -> Iterator[int]:
+        """The numbers of the headline and of the elements around it."""
+        number = self._headline
+        while number:
+            yield number
+            number = self._parents[number]
+
     def add_text(self, text: str) -> None:
+        if self._open[-1].region is Region.HIDDEN:
+            return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
         self._texts.append(text)
@@ -132,15 +159,20 @@ class _Splitter:
                 self.close(self._open[-1].block_tag)
         elif tag == "a":
             self.close("a")
-        if tag in VOID_TAGS or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
+        if tag in VOID_TAGS or _closes_itself(attributes):
             return
         parent = self._open[-1]
         named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        region = _region(tag, named, self._naming, parent.region)
-        if region is not parent.region:
+        number = len(self._parents)
+        self._parents.append(parent.number)
+        region = _region(tag, named, parent.region, number in self._wrappers)
+        if region not in (parent.region, Region.HIDDEN):
             self.end_block()
+        if region is not Region.HIDDEN and (tag == "h1" or tag == "article" and not self._headline):
+            self._headline = number
         is_link = parent.is_link or (tag == "a" and "href" in named)
-        self._open.append(_Element(tag, tag if is_block else parent.block_tag, region, is_link))
+        block_tag = tag if is_block else parent.block_tag
+        self._open.append(_Element(tag, block_tag, region, is_link, number))
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -150,7 +182,7 @@ class _Splitter:
             inner, outer = self._open[-1], self._open[-2]
             if inner.tag not in INLINE_TAGS and tag in INLINE_TAGS:
                 return
-            if inner.region is not outer.region:
+            if inner.region not in (outer.region, Region.HIDDEN):
                 self.end_block()
             self._n_open[self._open.pop().tag] -= 1
             self._shared_depth = min(self._shared_depth, len(self._open))
@@ -159,32 +191,36 @@ class _Splitter:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            _, tag, region, _ = self._open[-1]
+            _, tag, region, *_ = self._open[-1]
             link_density = self._link_length / len(text)
             self.blocks.append(Block(text, link_density, tag, region, self._shared_depth))
             self._shared_depth = len(self._open)
         self._texts, self._link_length = [], 0
 
 
-def _region(
-    tag: str, attributes: dict[str, str], naming: tuple[str, ...], around: Region
-) -> Region:
+def _region(tag: str, attributes: dict[str, str], around: Region, is_wrapper: bool) -> Region:
+    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
+    if tag in ("html", "body"):
+        return around
+    if around is Region.HIDDEN or is_hidden or tag in UNSHOWN_TAGS:
+        return Region.HIDDEN
     if tag == "main" or attributes.get("role") == "main":
         return Region.MAIN
-    if around is Region.BOILERPLATE or tag in ("html", "body"):
+    if around is Region.BOILERPLATE:
         return around
-    names = " ".join(attributes.get(name, "") for name in naming)
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     own_names = (name for name in names.split() if not _DESCRIBES_LAYOUT.match(name))
     words = {word.lower() for name in own_names for word in _NAME_WORD.findall(name)}
-    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    if is_hidden or words & ADVERT_WORDS:
+    if is_wrapper:
+        words &= ARTICLE_WORDS
+    if words & ADVERT_WORDS:
         return Region.BOILERPLATE
     if tag in INLINE_TAGS:
         return around
     if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
         return Region.BOILERPLATE
-    if tag == "form":
-        return Region.FORM
+    if tag == "form" and not is_wrapper:
+        return Region.BOILERPLATE if around is Region.ARTICLE else Region.FORM
     if tag == "article" or words & ARTICLE_WORDS:
         return Region.ARTICLE
     is_page_header = (tag == "header" or "header" in words) and not around.is_content

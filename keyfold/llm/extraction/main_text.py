@@ -68,12 +68,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The page's good blocks in order, joined by single spaces."""
-    blocks = split_blocks(page)
-    has_headline = any(block.tag == "h1" for block in blocks)
-    if has_headline and all(block.region is Region.BOILERPLATE for block in blocks):
-        blocks = split_blocks(page, trust_names=False)
-    labels = _focus(blocks, [classify(block, rules) for block in blocks])
-    kept = _inherit(blocks, labels)
+    blocks, labels = _first_pass(page, rules)
+    kept = _inherit(blocks, _focus(blocks, labels))
     return " ".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
@@ -94,6 +90,23 @@ def classify(block: Block, rules: BlockRules = BlockRules()) -> Label:
     return Label.NEAR_GOOD if stop_density >= rules.low_stop_density else Label.AMBIGUOUS
 
 
+def _first_pass(page: str, rules: BlockRules) -> tuple[list[Block], list[Label]]:
+    """The blocks and their labels.
+
+    A page that seems to have no article is read again, in case a wrapper such as ``layout-sidebar``
+    or a form around the whole page made it look like boilerplate.
+    """
+    readings = []
+    for trust_wrappers in (True, False):
+        blocks = split_blocks(page, trust_wrappers)
+        labels = [classify(block, rules) for block in blocks]
+        usable = compress(blocks, (label is not Label.BAD for label in labels))
+        if any(b.region.is_content or len(b.text) >= rules.short_length for b in usable):
+            return blocks, labels
+        readings.append((blocks, labels))
+    return readings[0]
+
+
 def _focus(blocks: Sequence[Block], labels: list[Label]) -> list[Label]:
     """Mark what lies outside the article as bad, and make sure that some block inside is good.
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -42,6 +43,12 @@ EXPECTED = f"Title {ONE} Part Brief. {TWO} The end."
         f"<div>{STORY.replace('<p>Brief', f'<ins class=advert>{OTHER}</ins><p>Brief')}</div>",
         f'<script>x = "</p>"</script>{STORY}<!-- <p>{OTHER} --><p hidden>{OTHER}<style>p{{}}',
         f"<article><header><h1>Title</h1></header>{STORY.removeprefix('<h1>Title</h1>')}</article>",
+        f'<article class="post comments-open">{STORY}<div id=comments>{OTHER}</article><div>Hi',
+        f'<div>Skip</div><div class="layout-sidebar"><div>{STORY}</div><div class=sidebar>{OTHER}',
+        f"<form id=page><div>{LINKS}</div><div>{STORY}</div><form>{OTHER}</form></form>",
+        f"<main hidden>{OTHER}</main><template><main>{OTHER}</main></template><main>{STORY}</main>",
+        f"<article>{STORY}<script src=/a/>x = 1</script><video>No video.</video></article>",
+        f"<article>{STORY}<form><div class=post-box>Name</div></form><div role=search>Find</div>",
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -72,6 +79,28 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "xy&lt;éA 1 < 2 z"
 
 
+def test_hidden_text_leaves_no_gap_in_its_block():
+    assert main_text("<article><p>un<span hidden>seen</span>broken</article>") == "unbroken"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=masthead><h1>Site</h1></div><div class=sidebar>{OTHER}</div>",
+        f"<article></article><div id=comments><article><p>{OTHER}</article></div>",
+    ],
+)
+def test_a_page_of_boilerplate_has_no_text(page):
+    assert main_text(page) == ""
+
+
+@pytest.mark.parametrize("piece", ["</script ", "<a", "= ", "<a b='x ", "<!--", "<h1>"])
+def test_unfinished_markup_takes_linear_time(piece):
+    started = time.process_time()
+    assert main_text("<script>" + piece * 50_000) == main_text("<a " + piece * 50_000) == ""
+    assert time.process_time() - started < 5
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<article>" + "<div><b>word " * 50_000) == " ".join(["word"] * 50_000)
     assert main_text(f"<p>&#{'9' * 5000};") == "�"
