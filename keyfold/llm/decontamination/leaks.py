@@ -19,21 +19,23 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.decontamination.windows import (
     MAX_WINDOW_WORDS,
-    N_BLOCKS,
+    close_fingerprints,
+    entries_per_fingerprint,
+    multi_index,
     shape_for,
     window_fingerprints,
-    with_block_keys,
 )
 from keyfold.llm.documents import document_key, keyed, text_or_empty
 from keyfold.operators.joins import balanced_join
+from keyfold.operators.skew import shuffle_partitions
 from keyfold.sources.scratch import materialize, short_lived_shuffles
 
-RADIUS = 7
+RADIUS = 9
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# A larger index is broadcast in parts of about this many rows, each with its pass over the corpus.
-MAX_INDEX_ROWS = 4_000_000
+# A larger index is broadcast in parts of about this many entries, each with a pass over the corpus.
+MAX_INDEX_ENTRIES = 20_000_000
 
 
 def find_leaks(
@@ -42,7 +44,7 @@ def find_leaks(
     radius: int = RADIUS,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    max_index_rows: int = MAX_INDEX_ROWS,
+    max_index_entries: int = MAX_INDEX_ENTRIES,
 ) -> DataFrame:
     """A row per document ``key`` and ``item_id``, with the best ``similarity`` and its ``start``.
 
@@ -51,7 +53,9 @@ def find_leaks(
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
     with short_lived_shuffles(docs.sparkSession):
         items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")))
-        candidates = _candidates(docs, items, radius, max_index_rows)
+        # A benchmark is small on disk, but each item becomes many windows and shingles.
+        items = items.repartition(shuffle_partitions(items), "item")
+        candidates = _candidates(docs, items, radius, max_index_entries)
         found = materialize(_passage_shingles(docs, candidates, shingle_words))
         weights = materialize(_shingle_weights(items, shingle_words))
         return materialize(
@@ -93,35 +97,32 @@ def _words() -> Column:
     return F.regexp_extract_all(F.upper(text_or_empty()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
+def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_entries: int) -> DataFrame:
     """Each document ``key`` with an ``item``, its ``n_words`` and the ``start`` proposed for it."""
     length = F.least(F.size("words"), F.lit(2 * MAX_WINDOW_WORDS))
     shapes = {n: shape_for(n) for (n,) in items.select(length).distinct().collect() or [(1,)]}
     size_of = F.create_map(*(F.lit(value) for n in shapes for value in (n, shapes[n].size)))
-    item_windows = window_fingerprints(
-        items.select(F.struct("item", F.size("words").alias("n_words")).alias("key"), "words"),
-        F.array(_shape(size_of[length], 1)),
-    )
-    index = materialize(
-        with_block_keys(item_windows, radius // N_BLOCKS).selectExpr(
-            "block_key", "key.*", "start AS offset", "fingerprint AS wanted"
-        )
-    )
-    probes = with_block_keys(
+    item_windows = materialize(
         window_fingerprints(
-            docs.select(document_key(), _words().alias("words")),
-            F.array(*(_shape(*shape) for shape in sorted(set(shapes.values())))),
+            items.select(F.struct("item", F.size("words").alias("n_words")).alias("key"), "words"),
+            F.array(_shape(size_of[length], 1)),
         )
     )
-    n_parts = math.ceil(index.count() / max_index_rows) or 1
-    parts = (index.where(F.pmod(F.hash("*"), n_parts) == part_no) for part_no in range(n_parts))
-    found = (
-        probes.join(F.broadcast(part), "block_key")
-        .where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        .selectExpr("key", "item", "n_words", "start - offset AS start")
-        for part in parts
+    windows = window_fingerprints(
+        docs.select(document_key(), _words().alias("words")),
+        F.array(*(_shape(*shape) for shape in sorted(set(shapes.values())))),
     )
-    return reduce(DataFrame.unionByName, map(materialize, found))
+    n_parts = math.ceil(item_windows.count() * entries_per_fingerprint(radius) / max_entries) or 1
+    part_no = F.pmod(F.hash("fingerprint"), n_parts)
+    indexes = (multi_index(item_windows.where(part_no == n), radius) for n in range(n_parts))
+    hits = (materialize(close_fingerprints(windows, index, radius)) for index in indexes)
+
+    window = F.concat_ws(" ", "size", "fingerprint").alias("window")
+    return balanced_join(
+        reduce(DataFrame.unionByName, hits).select("key", "start", window).distinct(),
+        item_windows.select("key.*", F.col("start").alias("offset"), window),
+        "window",
+    ).selectExpr("key", "item", "n_words", "start - offset AS start")
 
 
 def _shape(size: Column | int, stride: int) -> Column:

@@ -1,5 +1,6 @@
 """SimHash fingerprints of sliding windows of words, and a multi-index for close fingerprints."""
 
+import math
 from collections import deque
 from collections.abc import Sequence
 from itertools import combinations
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 # One less than a power of two, so that the top bit of a count of this many votes is the majority.
 MAX_WINDOW_WORDS = 63
 
-N_BLOCKS = 4
-_BLOCK_BITS = 64 // N_BLOCKS
+# Words up to this length are so frequent that, voting alone, they would make all windows alike.
+SHORT_WORD_LENGTH = 3
+
+N_BLOCKS = 5
+_BLOCK_BITS = math.ceil(64 / N_BLOCKS)
 
 # Long texts are cut into tiles first, which bounds the size of a row.
 _TILE_WORDS = 2048
@@ -43,10 +47,14 @@ def window_fingerprints(texts: DataFrame, shapes: Column) -> DataFrame:
     """Turn rows of ``key`` and ``words`` into ``key``, ``size``, ``start`` and ``fingerprint``.
 
     ``shapes`` is an array of sizes and strides. A fingerprint has the bits that are set in over
-    half of its words' hashes.
+    half of its words' hashes. A short word is hashed together with the next one in the window.
     """
+    paired = "xxhash64(word, get(words, at + 1))"
+    vote = f"if(length(word) <= {SHORT_WORD_LENGTH}, {paired}, xxhash64(word))"
+    last_vote = "array(xxhash64(tile_words[offset + size - 1]))"
     tile_starts = f"sequence(0, greatest(size(hashes) - 1, 0), {_TILE_WORDS})"
-    tile = f"slice(hashes, tile_start + 1, {_TILE_WORDS + MAX_WINDOW_WORDS})"
+    extent = f"tile_start + 1, {_TILE_WORDS + MAX_WINDOW_WORDS}"
+    tile = f"(slice(hashes, {extent}) AS tile, slice(words, {extent}) AS tile_words)"
     last_offset = f"least(size(tile) - size, {_TILE_WORDS - 1})"
     offsets = f"if(size(tile) >= size, sequence(0, {last_offset}, stride), NULL)"
     # Extra votes, just enough of them for, make a window's majority that of a full count.
@@ -55,43 +63,76 @@ def window_fingerprints(texts: DataFrame, shapes: Column) -> DataFrame:
     padding = f"array_repeat(-1L, {n_for}) || array_repeat(0L, {n_against})"
     # What comes out of a generator is computed once, and not again for every window.
     windows = (
-        texts.select("key", F.transform("words", lambda word: F.xxhash64(word)), shapes)
-        .toDF("key", "hashes", "shapes")
+        texts.select("key", "words", shapes.alias("shapes"))
+        .selectExpr("*", f"transform(words, (word, at) -> {vote}) AS hashes")
         .selectExpr("*", f"explode({tile_starts}) AS tile_start")
-        .selectExpr("key", "shapes", "tile_start", f"explode(array({tile})) AS tile")
-        .selectExpr("key", "tile_start", "tile", "inline(shapes)")
+        .selectExpr("key", "shapes", "tile_start", f"inline(array({tile}))")
+        .selectExpr("key", "tile_start", "tile", "tile_words", "inline(shapes)")
         .selectExpr("*", f"explode(array({padding})) AS padding")
         .selectExpr("*", f"explode({offsets}) AS offset")
         .selectExpr(
             "key",
             "size",
             "tile_start + offset AS start",
-            "slice(tile, offset + 1, size) || padding AS votes",
+            f"concat(slice(tile, offset + 1, size - 1), {last_vote}, padding) AS votes",
         )
     )
     return _majority(windows, ["key", "size", "start"])
 
 
-def with_block_keys(fingerprints: DataFrame, flips: int = 0) -> DataFrame:
-    """Repeat each window with a ``block_key`` per block, and per way to flip up to ``flips`` bits.
-
-    Fingerprints within a radius have a block that differs in at most ``radius // N_BLOCKS`` bits,
-    so with that many flips on one side they share a key (Norouzi, Punjani and Fleet, "Fast search
-    in Hamming space with multi-index hashing", 2012).
-    """
+def with_block_keys(windows: DataFrame) -> DataFrame:
+    """Repeat each window with a ``block_key`` for each block of its ``fingerprint``."""
     blocks = (
         f"(shiftleft(bigint(size * {N_BLOCKS} + {block}), {_BLOCK_BITS})"
-        f" | shiftright(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1} AS block_key,"
-        " fingerprint)"
+        f" | shiftrightunsigned(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
+        " AS block_key, fingerprint)"
         for block in range(N_BLOCKS)
     )
-    keyed = fingerprints.selectExpr("key", "start", f"inline(array({', '.join(blocks)}))")
-    if not flips:
-        return keyed
-    chosen = (bits for n in range(flips + 1) for bits in combinations(range(_BLOCK_BITS), n))
-    masks = ", ".join(str(sum(1 << bit for bit in bits)) for bits in chosen)
-    variants = F.expr(f"transform(array({masks}), mask -> block_key ^ mask)")
-    return keyed.withColumn("block_key", F.explode(variants))
+    others = (name for name in windows.columns if name != "fingerprint")
+    return windows.selectExpr(*others, f"inline(array({', '.join(blocks)}))")
+
+
+def entries_per_fingerprint(radius: int) -> int:
+    """In how many buckets of a :func:`multi_index` each fingerprint is listed."""
+    return N_BLOCKS * len(_flips(radius))
+
+
+def multi_index(windows: DataFrame, radius: int) -> DataFrame:
+    """Each ``block_key`` with the ``bucket`` of fingerprints that a window with it may be close to.
+
+    Fingerprints within a radius have a block that differs in at most ``radius // N_BLOCKS`` bits,
+    so each is listed under every such variant of its blocks (Norouzi, Punjani and Fleet, "Fast
+    search in Hamming space with multi-index hashing", 2012). An entry takes eight bytes.
+    """
+    return (
+        with_block_keys(windows.select("size", "fingerprint"))
+        .groupBy("block_key")
+        .agg(F.collect_set("fingerprint").alias("bucket"))
+        .withColumn("flip", F.explode(F.lit(_flips(radius))))
+        .groupBy(F.expr("block_key ^ flip").alias("block_key"))
+        .agg(F.flatten(F.collect_list("bucket")).alias("bucket"))
+    )
+
+
+def close_fingerprints(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """Each window with every fingerprint of its size in the index that is within the radius.
+
+    That one becomes its ``fingerprint``, once per block that leads to it. The index is broadcast,
+    so the caller must bound its entries.
+    """
+    return (
+        with_block_keys(windows)
+        .join(F.broadcast(index), "block_key")
+        .withColumn("listed", F.explode("bucket"))
+        .where(f"bit_count(fingerprint ^ listed) <= {radius}")
+        .selectExpr("key", "size", "start", "listed AS fingerprint")
+    )
+
+
+def _flips(radius: int) -> list[int]:
+    counts = range(radius // N_BLOCKS + 1)
+    chosen = (bits for count in counts for bits in combinations(range(_BLOCK_BITS), count))
+    return [sum(1 << bit for bit in bits) for bits in chosen]
 
 
 def _majority(windows: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -1,13 +1,15 @@
 import random
+from itertools import combinations, pairwise
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from keyfold.llm import queries
-from keyfold.llm.decontamination.leaks import drop_leaks, find_leaks, leak_report
+from keyfold.llm.decontamination.leaks import RADIUS, drop_leaks, find_leaks, leak_report
 from keyfold.llm.decontamination.windows import (
-    N_BLOCKS,
+    close_fingerprints,
+    multi_index,
     shape_for,
     window_fingerprints,
     with_block_keys,
@@ -21,7 +23,10 @@ def benchmark(spark, pairs):
 
 
 def simhash(words):
-    hashes = [xxhash.xxh64(word.encode(), 42).intdigest() for word in words]
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
+    for at, (word, following) in enumerate(pairwise(words)):
+        if len(word) <= 3:
+            hashes[at] = xxhash.xxh64_intdigest(following.encode(), hashes[at])
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
@@ -51,16 +56,31 @@ def test_the_window_code_is_small_enough_to_be_compiled(spark):
     assert max(sizes) < 7000
 
 
-def test_every_fingerprint_within_the_radius_shares_a_key(spark):
-    draw, radius, bits = random.Random(1), 7, [1 << bit for bit in range(63)]
-    pairs = [
-        (n, value := draw.getrandbits(63), value ^ sum(draw.sample(bits, radius)))
-        for n in range(500)
-    ]
+@pytest.mark.parametrize("radius", [0, 4, RADIUS, 12])
+def test_the_index_yields_exactly_the_fingerprints_within_the_radius(spark, radius):
+    draw, bits = random.Random(1), [-(2**63), *(1 << bit for bit in range(63))]
+    values = [draw.getrandbits(64) - 2**63 for _ in range(600)]
+    pairs = [(n, v, v ^ sum(draw.sample(bits, radius + n % 2))) for n, v in enumerate(values)]
     frame = spark.createDataFrame(pairs, "key int, a bigint, b bigint")
     a, b = (frame.selectExpr("key", "0 start", "9 size", f"{side} fingerprint") for side in "ab")
-    shared = with_block_keys(a).join(with_block_keys(b, radius // N_BLOCKS), ["key", "block_key"])
-    assert shared.select("key").distinct().count() == len(pairs)
+
+    found = close_fingerprints(a, multi_index(b, radius), radius).distinct()
+
+    assert rows(found, "key", "fingerprint") == sorted(
+        (n, listed)
+        for n, value, _ in pairs
+        for _, _, listed in pairs
+        if ((value ^ listed) % 2**64).bit_count() <= radius
+    )
+
+
+def test_frequent_short_words_do_not_make_unrelated_windows_close(spark):
+    draw, frequent = random.Random(2), ["the"] * 9 + ["of"] * 6 + ["and"] * 3
+    texts = [(n, draw.sample(frequent + prose(n, 27).split(), 45)) for n in range(300)]
+    frame = spark.createDataFrame(texts, "key int, words array<string>")
+    found = rows(window_fingerprints(frame, F.expr("array((45 size, 1 stride))")), "fingerprint")
+    assert len(found) == len(texts)
+    assert all(((a ^ b) % 2**64).bit_count() > RADIUS for (a,), (b,) in combinations(found, 2))
 
 
 def test_copies_are_found_and_lookalikes_are_not(spark):
@@ -77,7 +97,7 @@ def test_copies_are_found_and_lookalikes_are_not(spark):
         pairs.append((len(pairs), " ".join(words[: n * 2 // 3]) + " " + prose(998, n)))
 
     docs = documents(spark, pairs)
-    leaks = find_leaks(docs, benchmark(spark, [*items.items()]), max_index_rows=15_000)
+    leaks = find_leaks(docs, benchmark(spark, [*items.items()]), max_index_entries=15_000)
 
     assert rows(leaks, "key.doc_id", "item_id", "similarity") == expected
 
@@ -93,7 +113,7 @@ def test_most_copies_with_an_edited_word_are_found(spark):
     leaks = find_leaks(documents(spark, edited), benchmark(spark, items))
     found = rows(leaks, "key.doc_id", "item_id")
     assert all(doc_id == item_id for doc_id, item_id in found)
-    assert len(found) >= 0.9 * len(items)
+    assert len(found) >= 0.95 * len(items)
 
 
 def test_a_template_that_many_items_share_counts_for_little(spark):
