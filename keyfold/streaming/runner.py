@@ -9,18 +9,20 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from keyfold.sources import files
 from keyfold.sources.feeds import TABLE_SCHEMAS
 from keyfold.sources.store import Draft, Store
-from keyfold.sources.text import as_lines
+from keyfold.sources.text import as_lines, read_lines, report_skipped
 
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, max_files: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a record table as they appear anywhere under a folder."""
+    _warn_of_hidden_files(spark, folder)
     return _reader(spark, max_files).schema(TABLE_SCHEMAS[table]).parquet(folder)
 
 
 def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream text files as they appear, with the columns of ``read_lines``."""
+    _warn_of_hidden_files(spark, folder)
     return as_lines(_reader(spark, max_files).text(folder))
 
 
@@ -61,6 +63,12 @@ def publish_stream(
     )
 
 
+def _warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Log the files, of those that are there so far, which a stream will never deliver."""
+    if files.matching(spark, folder):
+        report_skipped(read_lines(spark, folder), folder)
+
+
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     # By default Spark skips files a week older than the newest, which would lose late deliveries.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

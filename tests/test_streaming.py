@@ -157,3 +157,14 @@ def test_purchase_files_are_validated_and_appended_once(spark, tmp_path, output)
     assert rows(enriched, "transaction_id", "user_location") == [("t1", "north"), ("t3", "unknown")]
     [(path, line)] = rows(store.read(QUARANTINE), "file_path", "raw_line")
     assert (Path(path).name, line) == ("1.tsv", "t2\tp")
+
+
+def test_a_stream_warns_of_the_files_that_it_will_skip(spark, tmp_path, caplog):
+    inbox = write_text(tmp_path / "in", {"a.csv": ["key,1"], "_SUCCESS": []})
+    watch_text(spark, inbox)
+    watch_text(spark, f"{inbox}/*.tsv")
+    assert "hidden" not in caplog.text
+
+    write_text(tmp_path / "in", {"_b.csv": ["key,2"]})
+    watch_text(spark, inbox)
+    assert "1 hidden file" in caplog.text and "_b.csv" in caplog.text
