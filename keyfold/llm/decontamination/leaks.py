@@ -1,9 +1,13 @@
 """Which documents hold a benchmark item, or most of one.
 
-Every document is covered with windows about the size of the items, and a Hamming multi-index yields
-each window whose SimHash is within ``radius`` of a window of an item. That proposes a place for the
-item. The passage at that place is then compared exactly: its *similarity* is the weighted share of
-the item's shingles that it contains, where a shingle weighs less the more items have it.
+A *passage* is as long as the item, plus an eighth at either end for added words. Its *similarity*
+is the weighted share of the item's shingles that it contains, where a shingle weighs less the more
+items have it. Every document with a passage of ``min_similarity`` is found, however it was edited.
+
+Such a passage must have one of the item's anchors, so only documents with an anchor are searched
+further. They get a window at every word, and a Hamming multi-index yields each window whose SimHash
+is within ``radius`` of a window of an item. All passages around those windows are compared exactly.
+So are all around the anchors, since a few edits can put every window of a copy beyond the radius.
 
 Words are runs of letters and digits, in upper case, so a copy that differs in case, punctuation or
 spacing alone is always found. An item shorter than a shingle must appear whole, and one without
@@ -14,9 +18,10 @@ judged like any others; repeated items count once. Other columns never clash.
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfold.llm.decontamination.anchors import anchor_places, choose_anchors
 from keyfold.llm.decontamination.windows import (
     MAX_WINDOW_WORDS,
     close_fingerprints,
@@ -34,7 +39,7 @@ RADIUS = 9
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-# A larger index is broadcast in parts of about this many entries, each with a pass over the corpus.
+# A larger index is broadcast in parts of about this many entries, each with a pass over the texts.
 MAX_INDEX_ENTRIES = 20_000_000
 
 
@@ -48,23 +53,29 @@ def find_leaks(
 ) -> DataFrame:
     """A row per document ``key`` and ``item_id``, with the best ``similarity`` and its ``start``.
 
-    ``benchmark`` has ``item_id`` and ``text``. ``start`` counts the document's words from 0.
+    ``benchmark`` has ``item_id`` and ``text``. ``start`` is where the passage's first shingle of
+    the item begins, counting the document's words from 0.
     """
     items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
     with short_lived_shuffles(docs.sparkSession):
         items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")))
         # A benchmark is small on disk, but each item becomes many windows and shingles.
         items = items.repartition(shuffle_partitions(items), "item")
-        candidates = _candidates(docs, items, radius, max_index_entries)
-        found = materialize(_passage_shingles(docs, candidates, shingle_words))
         weights = materialize(_shingle_weights(items, shingle_words))
+        anchors = materialize(choose_anchors(weights, min_similarity))
+        texts, words = docs.select(document_key(), "text"), _words().alias("words")
+        places = materialize(anchor_places(texts.select("key", words), anchors, max_index_entries))
+        suspects = materialize(
+            texts.join(places.select("key").distinct(), "key", "left_semi").select("key", words)
+        )
+        places = places.unionByName(_candidates(suspects, items, radius, max_index_entries))
+        nearby = materialize(_nearby_shingles(suspects, places, shingle_words))
+        matches = balanced_join(nearby, weights, "item_shingle", right_is_unique=True)
         return materialize(
-            balanced_join(found, weights, "item_shingle", right_is_unique=True)
-            .groupBy("key", "item", "item_id", "start", "total")
-            .agg((F.sum("weight") / F.col("total")).alias("similarity"))
+            _similarities(matches, shingle_words)
             .where(F.col("similarity") >= min_similarity)
             .groupBy("key", "item_id")
-            .agg(F.max(F.struct("similarity", F.greatest("start", F.lit(0)).alias("start"))))
+            .agg(F.max(F.struct("similarity", "start")))
             .toDF("key", "item_id", "best")
             .select("key", "item_id", "best.*")
         )
@@ -97,7 +108,7 @@ def _words() -> Column:
     return F.regexp_extract_all(F.upper(text_or_empty()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_entries: int) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_entries: int) -> DataFrame:
     """Each document ``key`` with an ``item``, its ``n_words`` and the ``start`` proposed for it."""
     length = F.least(F.size("words"), F.lit(2 * MAX_WINDOW_WORDS))
     shapes = {n: shape_for(n) for (n,) in items.select(length).distinct().collect() or [(1,)]}
@@ -109,8 +120,7 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_entries: int
         )
     )
     windows = window_fingerprints(
-        docs.select(document_key(), _words().alias("words")),
-        F.array(*(_shape(*shape) for shape in sorted(set(shapes.values())))),
+        texts, F.array(*(_shape(*shape) for shape in sorted(set(shapes.values()))))
     )
     n_parts = math.ceil(item_windows.count() * entries_per_fingerprint(radius) / max_entries) or 1
     part_no = F.pmod(F.hash("fingerprint"), n_parts)
@@ -129,23 +139,53 @@ def _shape(size: Column | int, stride: int) -> Column:
     return F.struct(F.lit(size).alias("size"), F.lit(stride).alias("stride"))
 
 
-def _passage_shingles(docs: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct shingles at each proposed place, with a margin for added or dropped words."""
-    places = candidates.groupBy("key").agg(
-        F.collect_set(F.struct("item", "n_words", "start")).alias("places")
+def _passage_words() -> Column:
+    return F.col("n_words") + 2 * (F.col("n_words") / 8).cast("int")
+
+
+def _nearby_shingles(texts: DataFrame, places: DataFrame, shingle_words: int) -> DataFrame:
+    """Each shingle within a passage's length of a proposed place, and the word it is ``at``.
+
+    Texts are divided into stretches of that length, so that close places share their shingles.
+    """
+    own = (F.col("start") / _passage_words()).cast("int")
+    stretches = (
+        places.withColumn("stretch", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own + 1)))
+        .withColumn("first", F.col("stretch") * _passage_words())
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("item", "n_words", "first")).alias("stretches"))
     )
-    margin = (F.col("n_words") / 8).cast("int")
-    first = F.greatest(F.col("start") - margin, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("start") + F.col("n_words") + margin - first)
-    shingles = _shingles("passage", F.least("n_words", F.lit(shingle_words)))
+    width = F.least("n_words", F.lit(shingle_words))
+    stretch = F.slice("words", F.col("first") + 1, _passage_words() + width - 1)
+    item_shingle = F.concat_ws(" ", "item", "shingle").alias("item_shingle")
+    return (
+        texts.join(stretches, "key")
+        .select("key", "words", F.inline("stretches"))
+        .select("key", "item", "n_words", "first", F.explode(F.array(stretch)).alias("stretch"))
+        .select("*", F.posexplode(_shingles("stretch", width)).alias("offset", "shingle"))
+        .select("key", (F.col("first") + F.col("offset")).alias("at"), item_shingle)
+    )
+
+
+def _similarities(matches: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``similarity`` of each passage whose ``start`` is a match, as that of a best one is.
+
+    A passage that slides over the text gains a shingle's weight when it first reaches the shingle,
+    and loses it when its start moves past. A repeat counts only once the one before it has left.
+    """
+    pair = Window.partitionBy("key", "item")
+    reach = _passage_words() - F.least("n_words", F.lit(shingle_words))
+    same = pair.orderBy("shingle", "at")
+    previous = F.when(F.lag("shingle").over(same) == F.col("shingle"), F.lag("at").over(same))
+    changes = "array((enters AS start, weight AS change), (at AS start, -weight AS change))"
+    before = pair.orderBy("start", F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        docs.select(document_key(), "text")
-        .join(places, "key")
-        .select("key", "places", F.explode(F.array(_words())).alias("words"))
-        .select("key", "words", F.inline("places"))
-        .select("key", "item", "n_words", "start", F.explode(F.array(passage)).alias("passage"))
-        .select("key", "item", "start", F.explode(F.array_distinct(shingles)).alias("shingle"))
-        .select("key", "start", F.concat_ws(" ", "item", "shingle").alias("item_shingle"))
+        matches.withColumn("enters", F.greatest(F.col("at") - reach, previous + 1))
+        # Repeated rows bring the same match again.
+        .where("enters <= at")
+        .selectExpr("key", "item", "item_id", "total", f"inline({changes})")
+        .withColumn("similarity", F.sum("change").over(before) / F.col("total"))
+        .where("change < 0")
     )
 
 
@@ -153,8 +193,9 @@ def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each ``item_shingle`` with its ``weight`` and the item's ``total``, as exact integers."""
     shingles = _shingles("words", F.least(F.size("words"), F.lit(shingle_words)))
     counts = materialize(
-        items.select("item", "item_id", F.explode(shingles).alias("shingle"))
-        .groupBy("item", "item_id", "shingle")
+        items.withColumn("n_words", F.size("words"))
+        .select("item", "item_id", "n_words", F.explode(shingles).alias("shingle"))
+        .groupBy("item", "item_id", "n_words", "shingle")
         .count()
     )
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*")))
@@ -162,7 +203,7 @@ def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     weighted = counts.join(rarities, "shingle").withColumn("weight", F.expr("count * rarity"))
     totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
     item_shingle = F.concat_ws(" ", "item", "shingle").alias("item_shingle")
-    return weighted.join(totals, "item").select(item_shingle, "item", "item_id", "weight", "total")
+    return weighted.join(totals, "item").select("*", item_shingle).drop("count")
 
 
 def _shingles(words: str, width: Column) -> Column:

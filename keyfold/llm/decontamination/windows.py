@@ -32,15 +32,13 @@ class Shape(NamedTuple):
 def shape_for(n_words: int) -> Shape:
     """The windows in which to look for an item of this length.
 
-    Lengths within a quarter of each other share a shape, so a few shapes serve any benchmark. Size
-    and stride add up to no more than the length plus one. So a window always falls wholly inside a
-    copy of the item, and has the very fingerprint of one of the item's own windows.
+    Lengths within a quarter of each other share a shape, so a few shapes serve any benchmark.
+    Windows start at every word, so each of the item's own windows meets its counterpart in a copy.
     """
     length = 1
     while (longer := length + max(length // 4, 1)) <= min(n_words, 2 * MAX_WINDOW_WORDS):
         length = longer
-    stride = max(length // 4, 1)
-    return Shape(min(length + 1 - stride, MAX_WINDOW_WORDS), min(stride, MAX_WINDOW_WORDS // 3))
+    return Shape(min(length + 1 - max(length // 4, 1), MAX_WINDOW_WORDS), 1)
 
 
 def window_fingerprints(texts: DataFrame, shapes: Column) -> DataFrame:

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
@@ -30,6 +32,52 @@ def simhash(words):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def shingles(words, width):
+    return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+
+
+def leaks_by_brute_force(pairs, items):
+    """Compare each item with the passage at every word of every text."""
+    items = {item_id: text.upper().split() for item_id, text in items}
+    counts = {n: Counter(shingles(words, min(len(words), 5))) for n, words in items.items()}
+    holders = Counter(shingle for own in counts.values() for shingle in own)
+    rarity = {s: math.ceil(1000 * math.log1p(len(items) / n)) for s, n in holders.items()}
+    leaks = []
+    for doc_id, text in pairs:
+        by_width = {width: shingles(text.upper().split(), width) for width in range(1, 6)}
+        for item_id, words in items.items():
+            width, own = min(len(words), 5), counts[item_id]
+            found, span = by_width[width], len(words) + 2 * (len(words) // 8) - width + 1
+            if own.keys().isdisjoint(found):
+                continue
+            held, start = max(
+                (sum(own[s] * rarity[s] for s in own.keys() & found[at : at + span]), at)
+                for at in range(len(found))
+            )
+            if (similarity := held / sum(own[s] * rarity[s] for s in own)) >= 0.8:
+                leaks.append((doc_id, item_id, similarity, start))
+    return sorted(leaks)
+
+
+def edited_copies(items, edits):
+    """Made-up leaks: each item with a phrase dropped and one added, midway and anywhere."""
+    draw, pairs = random.Random(4), []
+    for _, item in items:
+        for n_dropped, n_added in edits:
+            words = item.split()
+            for at in (len(words) // 2, draw.randrange(len(words))):
+                lead, phrase, tail = (
+                    prose(draw.random(), n) for n in (draw.randrange(150), n_added, len(pairs) % 9)
+                )
+                copy = [lead, *words[:at], phrase, *words[at + n_dropped :], tail]
+                pairs.append((len(pairs), " ".join(copy)))
+    return pairs
+
+
+def test_windows_start_at_every_word():
+    assert {shape_for(n).stride for n in range(1, 1000)} == {1}
+
+
 def test_a_copy_of_any_length_holds_a_whole_window():
     shapes = {n: shape_for(n) for n in range(1, 1000)}
     assert all(min(n / 2, 63) <= size <= n + 1 - stride for n, (size, stride) in shapes.items())
@@ -116,6 +164,19 @@ def test_most_copies_with_an_edited_word_are_found(spark):
     assert len(found) >= 0.95 * len(items)
 
 
+def test_copies_with_edited_phrases_are_judged_as_by_brute_force(spark):
+    items = [(n, prose(n, n)) for n in (3, 5, *range(14, 100, 3), 300)]
+    items += [(400 + n, f"{prose(400, 30)} {prose(401 + n, 4 * n)}") for n in range(5)]
+    items.append((500, " ".join([prose(500, 12)] * 3 + [prose(501, 15)])))
+    pairs = edited_copies(items, [(0, 3), (0, 5), (0, 20), (3, 3), (5, 5), (4, 0)])
+
+    leaks = find_leaks(documents(spark, pairs + pairs[::7]), benchmark(spark, items))
+
+    expected = leaks_by_brute_force(pairs, items)
+    assert len(pairs) / 2 < len({doc_id for doc_id, *_ in expected}) < len(pairs)
+    assert rows(leaks, "key.doc_id", "item_id", "similarity", "start") == expected
+
+
 def test_a_template_that_many_items_share_counts_for_little(spark):
     template = prose(0, 52)
     items = benchmark(spark, [(n, f"{template} {prose(n, 8)}") for n in range(1, 40)])
