@@ -2,7 +2,7 @@
 
 Each task writes one file of *frames*, and a frame holds whole documents. In little-endian order::
 
-    "KFT1" | n_documents u32 | n_blocks u32
+    "KFT2" | n_documents u32 | n_blocks u32
     per document: doc_id i64 | has_id u8 | n_tokens u32
     per block: its length u32
     CRC-32 of all the above u32 | the blocks, as in ``range_coder``
@@ -38,7 +38,7 @@ MANIFEST_SCHEMA = (
     "part_no int, file string, offset bigint, length bigint, start_in_part bigint, n_tokens bigint"
 )
 
-_MAGIC = b"KFT1"
+_MAGIC = b"KFT2"
 _FRAME_HEADER = struct.Struct("<4sII")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 

@@ -9,8 +9,8 @@ A block is, in little-endian order::
     n_ids u16 | n_distinct u16 | id_width u8 | CRC-32 of the ids u32
     the distinct ids in order of first use | the range code | CRC-32 of all bytes before u32
 
-The code is over *symbols*: an id's place among the block's distinct ids. The coder's arithmetic is
-on integers below 2**52 held in doubles, where it is exact, and the mixer uses only IEEE 754's basic
+The code is over *symbols*: an id's place among the block's distinct ids. All coder arithmetic is on
+integers below 2**52 held in doubles, where it is exact, and the mixer uses only IEEE 754's basic
 operations, so blocks decode alike on every machine.
 """
 
@@ -30,12 +30,11 @@ _HEADER = struct.Struct("<HHBI")
 # The coder moves its 48-bit window on by one 24-bit digit at a time.
 _DIGIT = float(2**24)
 
-# A block's counts and three weights of this size add up within 16 bits.
-_MAX_WEIGHT = 9000
-_FIRST_RECOUNT = 32
-_CREDITS_PER_RECOUNT = 64
-_ORDER2_SLOTS = 1024
-_NO_GUESS = 2**15 - 1
+# The mass of the order-0 counts, and the bounds and step size of the other models' weights.
+_ORDER0_MASS = 2**16
+_MIN_WEIGHT, _MAX_WEIGHT, _LEARNING_RATE = 2.0**8, 2.0**21, 2.0**12
+_FIRST_RECOUNT, _RECOUNT_EVERY = 32, 256
+_ORDER2_SLOTS = 2048
 
 
 class CorruptBlockError(ValueError):
@@ -64,11 +63,10 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
 class _Mixer:
     """Each block's distribution of its next symbol, as a weighted sum of four predictions.
 
-    Order 0 is the symbols' counts. The others each back one symbol: the next unused one, what
-    followed the last symbol before (order 1), and what followed the last two (order 2). A context
-    that has not occurred yet backs the unused symbol too. Contexts learn from every symbol.
-    Whenever the history has doubled, the counts are taken anew and each model is weighted by the
-    credit it has earned since: its share in the probabilities that the actual symbols got.
+    Order 0 is the symbols' counts, brought up to date every 256 symbols and more often at first.
+    The others each back one symbol: the next unused one, what followed the last symbol before
+    (order 1), and what followed the last two (order 2). After every symbol their weights take a
+    gradient step towards a shorter code.
     """
 
     def __init__(self, n_blocks: int, n_steps: int, n_symbols: int) -> None:
@@ -76,71 +74,75 @@ class _Mixer:
         self._step, self._width = 0, n_symbols + 2
         self._row = np.arange(n_blocks) * self._width
         self._order2_row = np.arange(n_blocks) * _ORDER2_SLOTS
-        # A symbol's count, the counts below it and its successor lie in one cache line.
-        self._records = np.full((n_blocks * self._width, 4), _NO_GUESS, np.int16)
-        self._order1 = self._records[:, 2]
-        self._order2 = np.full(n_blocks * _ORDER2_SLOTS, _NO_GUESS, np.int16)
-        self._at1, self._at2, self._last = self._row, self._order2_row, self.history[0].copy()
-        self._guesses, self._credits = np.zeros((3, n_blocks), np.int16), np.ones((4, n_blocks))
+        self._order1 = np.full(n_blocks * self._width, -1, np.int16)
+        self._order2 = np.full(n_blocks * _ORDER2_SLOTS, -(2**16), np.int32)
+        self._last = self._second_last = np.zeros(n_blocks, np.int64)
+        self._guesses = np.zeros((3, n_blocks), np.int64)
+        self._weights = np.outer([1, 1 / 4, 1 / 2], np.full(n_blocks, _ORDER0_MASS))
+        self._seen, self._counted = np.zeros((n_blocks, self._width), np.int16), 0
         self._recount()
 
-    def total(self) -> np.ndarray:
-        """The mass of all possible next symbols."""
-        return (self._base_total + self._guesses[0]).astype(float)
+    def predict(self) -> np.ndarray:
+        """Mix the predictions for the next symbol, and return their total mass."""
+        self._at1 = self._row + self._last
+        self._at2 = self._order2_row + ((self._second_last * 1237 + self._last) & _ORDER2_SLOTS - 1)
+        after_one, after_two = self._order1.take(self._at1), self._order2.take(self._at2)
+        self._guesses[1], self._guesses[2] = np.maximum(after_one, 0), after_two & 0xFFFF
+        self._masses = np.floor(self._weights)
+        self._masses[1] *= after_one >= 0
+        self._masses[2] *= after_two >> 16 == self._second_last
+        self._total = self._order0_below(self._guesses[0] + 1) + self._masses.sum(axis=0)
+        return self._total
 
     def symbol_at(self, target: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds each target."""
         if self._symbol_of_count is None:
             symbols = np.tile(np.arange(self._width, dtype=np.int16), len(self._row))
-            self._symbol_of_count = np.repeat(symbols, self._records[:, 0])
-        guesses, weights = self._guesses[1:], self._weights[1:]
-        starts = self._record_at(self._row + guesses)[..., 1].copy()
-        first_leads = guesses[0] <= guesses[1]
-        starts[0] += weights[1] * ~first_leads
-        starts[1] += weights[0] * first_leads
-        backed = np.minimum(np.maximum(target, starts) - starts, weights)
-        count = np.minimum(target - backed[0] - backed[1], self._last_count)
-        return np.minimum(self._symbol_of_count.take(self._first_count + count), self._guesses[0])
+            self._symbol_of_count = np.repeat(symbols, self._counts.ravel())
+        (unused, first, second), masses = self._guesses, self._masses[1:]
+        starts = self._order0_below(self._guesses[1:])
+        starts[0] += masses[1] * (second < first)
+        starts[1] += masses[0] * (first <= second)
+        backed = np.minimum(np.maximum(target - starts, 0), masses)
+        count = ((target - backed[0] - backed[1]) / self._unit).astype(np.int64)
+        at = np.minimum(self._first_count + count, self._last_count)
+        return np.minimum(self._symbol_of_count.take(at), unused)
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and size of each symbol's interval, and then predict the next symbol."""
-        self._order1[self._at1] = self._order2[self._at2] = self.history[self._step] = symbol
-        self._at1 = self._row + symbol
-        self._at2 = self._order2_row + ((self._last * 181 + symbol) & _ORDER2_SLOTS - 1)
-        count, below, successor = np.ascontiguousarray(self._record_at(self._at1).T[:3])
-
-        guesses, hit = self._guesses, self._guesses == symbol
-        before, earned = self._weights * (guesses < symbol), self._weights * hit
-        start, size = below + before[1] + before[2], count + earned[0] + earned[1] + earned[2]
-
-        if self._step % self._credit_every == 0:
-            self._credits += np.vstack([earned, count]).astype(float) / size
-        guesses[0] += hit[0]
-        np.minimum(successor, guesses[0], out=guesses[1])
-        np.minimum(self._order2.take(self._at2), guesses[0], out=guesses[2])
-        self._last, self._step = symbol, self._step + 1
-        if _FIRST_RECOUNT <= self._step < len(self.history) and self._step.bit_count() == 1:
+        """Return the start and size of each symbol's interval, and then learn from the symbol."""
+        below, earned = self._order0_below(symbol), self._masses * (self._guesses == symbol)
+        start = below + (self._masses * (self._guesses < symbol)).sum(axis=0)
+        size = self._order0_below(symbol + 1) - below + earned.sum(axis=0)
+
+        self._weights += earned * (_LEARNING_RATE / size)
+        self._weights -= self._masses * (_LEARNING_RATE / self._total)
+        np.minimum(np.maximum(self._weights, _MIN_WEIGHT), _MAX_WEIGHT, out=self._weights)
+        self._order1[self._at1] = self.history[self._step] = symbol.astype(np.int16)
+        self._order2[self._at2] = (self._second_last << 16 | symbol).astype(np.int32)
+        self._guesses[0] += symbol == self._guesses[0]
+        self._second_last, self._last = self._last, symbol
+        self._step += 1
+        doubled = self._step >= _FIRST_RECOUNT and self._step.bit_count() == 1
+        if doubled or self._step % _RECOUNT_EVERY == 0:
             self._recount()
-        return start.astype(float), size.astype(float)
+        return start, size
 
-    def _record_at(self, places: np.ndarray) -> np.ndarray:
-        return self._records.view(np.int64).take(places).view(np.int16).reshape(*places.shape, 4)
+    def _order0_below(self, symbol: np.ndarray) -> np.ndarray:
+        return self._counts_below.take(self._row + symbol) * self._unit
 
     def _recount(self) -> None:
-        by_block = np.ascontiguousarray(self.history[: self._step].T)
-        seen = np.array([np.bincount(row, minlength=self._width) for row in by_block], np.int16)
-        counts = np.maximum(seen, 1)
-        running = np.cumsum(counts, axis=1, dtype=np.int16)
-        self._records[:, 0], self._records[:, 1] = counts.ravel(), (running - counts).ravel()
-        self._last_count = running[:, -1] - 1
-        self._first_count = np.cumsum(running[:, -1]) - running[:, -1]
+        if self._step == len(self.history):
+            return
+        new = np.ascontiguousarray(self.history[self._counted : self._step].T)
+        np.add.at(self._seen.ravel(), (self._row[:, None] + new).ravel(), np.int16(1))
+        self._counts, self._counted = np.maximum(self._seen, 1), self._step
+        running = np.cumsum(self._counts, axis=1, dtype=np.int16)
+        self._counts_below = (running - self._counts).ravel()
+        self._last_count = np.cumsum(running[:, -1]) - 1
+        self._first_count = self._last_count + 1 - running[:, -1]
+        self._unit = float(_ORDER0_MASS // max(self._step, _FIRST_RECOUNT))
         self._symbol_of_count: np.ndarray | None = None
 
-        weights = max(self._step, _FIRST_RECOUNT // 4) * self._credits[:3] / self._credits[3]
-        self._weights = np.clip(weights, 1, _MAX_WEIGHT).astype(np.int16)
-        self._base_total = self._step + 1 - self._guesses[0] + self._weights.sum(0, np.int16)
-        self._credits[:], self._credit_every = 0.5, self._step // _CREDITS_PER_RECOUNT | 1
-
 
 class _Block(NamedTuple):
     n_ids: int
@@ -174,7 +176,7 @@ def _encode(parts: Sequence[np.ndarray]) -> list[bytes]:
 
     low, width = np.zeros(len(parts)), np.full(len(parts), _DIGIT**2)
     digits = np.zeros((lengths.max() + 2, len(parts)), np.int32)
-    next_digit, short = np.arange(len(parts)), np.flatnonzero(lengths < lengths.max())
+    next_digit = np.arange(len(parts))
 
     def move_on(blocks: np.ndarray) -> None:
         at, bottom = next_digit[blocks], low[blocks]
@@ -183,13 +185,11 @@ def _encode(parts: Sequence[np.ndarray]) -> list[bytes]:
         width[blocks] *= _DIGIT
 
     for step, symbol in enumerate(np.ascontiguousarray(symbols.T)):
-        unit = np.floor(width / mixer.total())
-        start, size = mixer.observe(symbol)
+        unit = np.floor(width / mixer.predict())
+        start, size = mixer.observe(symbol.astype(np.int64))
         # Blocks that have ended are padded with symbol 0, whose interval starts at 0.
         low += start * unit
-        ended = short[lengths[short] <= step]
-        size[ended], unit[ended] = 1, width[ended]
-        np.multiply(size, unit, out=width)
+        np.multiply(size, unit, out=width, where=step < lengths)
         move_on((width < _DIGIT).nonzero()[0])
     for _ in range(2):
         move_on(np.arange(len(parts)))
@@ -219,16 +219,14 @@ def _decode(packed: Sequence[bytes]) -> list[np.ndarray]:
     digits = np.ndarray(len(spelt) // 3, "<i4", spelt + b"\0", strides=(3,)) & 0xFFFFFF
     next_digit = np.cumsum([2, *(len(block.code) // 3 for block in blocks[:-1])])
     code = digits[next_digit - 2] * _DIGIT + digits[next_digit - 1]
-    width, short = np.full(len(blocks), _DIGIT**2), np.flatnonzero(lengths < lengths.max())
+    width = np.full(len(blocks), _DIGIT**2)
 
     for step in range(lengths.max()):
-        unit, ended = np.floor(width / mixer.total()), short[lengths[short] <= step]
-        symbol = mixer.symbol_at((code / unit).astype(np.int16))
-        symbol[ended] = 0
-        start, size = mixer.observe(symbol)
+        active = step < lengths
+        unit = np.floor(width / mixer.predict())
+        start, size = mixer.observe(mixer.symbol_at(np.floor(code / unit)) * active)
         code -= start * unit
-        size[ended], unit[ended] = 1, width[ended]
-        width = size * unit
+        np.multiply(size, unit, out=width, where=active)
         narrow = (width < _DIGIT).nonzero()[0]
         at = next_digit[narrow]
         code[narrow], next_digit[narrow] = code[narrow] * _DIGIT + digits[at], at + 1

@@ -76,6 +76,20 @@ def test_each_order_of_context_shortens_the_code():
     assert bits_per_id(follows_last_two) < 0.6
 
 
+@pytest.mark.parametrize(
+    ("late", "most_bits"),
+    [
+        (np.arange(BLOCK_IDS // 2) % 32, 0.6),
+        (np.random.default_rng(3).integers(0, 8, BLOCK_IDS // 2), 4.5),
+    ],
+    ids=["weights", "counts"],
+)
+def test_the_model_still_learns_late_in_a_block(late, most_bits):
+    early = np.random.default_rng(2).integers(0, 32, BLOCK_IDS // 2)
+    (half,), (whole,) = encode_blocks(early), encode_blocks(np.append(early, late))
+    assert 8 * (len(whole) - len(half)) / len(late) < most_bits
+
+
 def test_every_damaged_byte_is_noticed():
     (block,) = encode_blocks(draw.integers(0, 9, 60))
     for at in range(len(block)):
