@@ -151,12 +151,13 @@ def _signature_cells(fingerprints: DataFrame, segments: list[int]) -> DataFrame:
     )
     with_zero = variants.where("value = signature").select("signature", "wildcard", "segment")
     with_one = variants.where("value != signature").select("signature", "wildcard")
-    shared = with_zero.join(with_one, ["signature", "wildcard"]).select(
+    # Spark sizes exploded rows like the table they came from, and would broadcast millions of them.
+    shared = with_zero.join(with_one.hint("merge"), ["signature", "wildcard"]).select(
         "segment",
         F.expr("explode(array(signature, signature | shiftleft(1L, wildcard)))").alias("value"),
         F.xxhash64("signature", "wildcard").alias("cell"),
     )
-    one_bit_apart = members.join(shared, ["value", "segment"])
+    one_bit_apart = members.join(shared.hint("merge"), ["value", "segment"])
     equal = members.withColumn("cell", F.xxhash64("value", "segment"))
     return equal.unionByName(one_bit_apart).selectExpr("cell", "fingerprint", "~segment AS free")
 

@@ -13,7 +13,8 @@ from keyfold.llm.simhash import (
     fingerprint,
     near_duplicate_groups,
 )
-from tests.helpers import in_order, rows
+from keyfold.sources.scratch import materialize
+from tests.helpers import in_order, rows, watching
 from tests.llm.corpus import documents, prose, table_rows
 
 
@@ -108,3 +109,11 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
+
+
+def test_signatures_are_not_broadcast_however_small_their_source_looks(spark):
+    fingerprints = materialize(spark.range(2000).select(F.xxhash64("id").alias("fingerprint")))
+    with watching(spark) as activity:
+        assert rows(close_links(fingerprints)) == []
+    plans = [plan for plan in activity.plans if "wildcard" in plan]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
