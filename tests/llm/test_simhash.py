@@ -117,3 +117,13 @@ def test_signatures_are_not_broadcast_however_small_their_source_looks(spark):
         assert rows(close_links(fingerprints)) == []
     plans = [plan for plan in activity.plans if "wildcard" in plan]
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_grouping_a_stored_corpus_broadcasts_no_signatures(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n // 2, 50)) for n in range(20)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    with watching(spark) as activity:
+        found = rows(queries.simhash_groups(spark, str(tmp_path)), "doc_id", "component_id")
+    assert found == [(n, n - n % 2) for n in range(20)]
+    plans = [plan for plan in activity.plans if "wildcard" in plan]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
