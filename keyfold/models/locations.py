@@ -1,10 +1,15 @@
 """Filling in unknown buyer locations from what the buyers bought.
 
 The model is naive Bayes with Jelinek-Mercer smoothing: every product votes for every location that
-it has a buyer in. Votes are added up as vectors over blocks of locations, so a purchase costs a row
-per block that it votes in and not one per vote, however many locations there are.
+it has a buyer in. Buyers are scored in blocks. A block receives each of its products' votes once,
+however many of its buyers took the product, and only each buyer's best location leaves the task.
 """
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +18,7 @@ from keyfold.operators.graph import Network
 from keyfold.operators.joins import balanced_join
 from keyfold.operators.ordering import number_rows
 from keyfold.operators.products import buyer_links, last_locations
-from keyfold.sources.scratch import materialize
+from keyfold.sources.scratch import materialize, short_lived_shuffles
 from keyfold.sources.store import Draft, Store, Table
 
 # Listed locations that say nothing about where a user lives.
@@ -27,7 +32,14 @@ LOCAL_SHARE = 0.3
 # Scores are logarithms in these units, as integers, so the order of summation cannot change them.
 SCORE_UNIT = 1e-9
 
-LOCATIONS_PER_BLOCK = 32
+LINKS_PER_BLOCK = 2_000_000
+MIN_BLOCKS = 24
+
+# A buyer with more products would draw much of the model into one block, so many tasks score them.
+MAX_LINKS_IN_BLOCK = 20_000
+
+# About how many votes and scores a task works on at once.
+CELLS_AT_ONCE = 500_000
 
 PRIORS = Table("priors", "location_no bigint, user_location string, n_users bigint, n_links bigint")
 VOTES = Table("votes", "product_id string, location_no bigint, weight bigint")
@@ -39,9 +51,10 @@ def infer_locations(purchases: DataFrame, users: DataFrame, output: str) -> Data
 
     A fifth of the labelled buyers is held out. The baseline always guesses the commonest location.
     """
-    network = Network(buyer_links(purchases), "user_id", "product_id")
     store = Store(purchases.sparkSession, output)
-    with store.commit({"job": "infer_locations"}, fresh=True) as draft:
+    note = {"job": "infer_locations"}
+    with short_lived_shuffles(store.spark), store.commit(note, fresh=True) as draft:
+        network = Network(buyer_links(purchases), "user_id", "product_id")
         buyers = draft.stage(assign_cohorts(network, users))
         train(draft, network, buyers.where(F.col("cohort") == "train"))
         predicted = draft.add(PREDICTIONS, predict(draft, network).join(buyers, "user_id"))
@@ -92,45 +105,92 @@ def train(draft: Draft, network: Network, labelled: DataFrame) -> None:
 
 def predict(model: Store, network: Network) -> DataFrame:
     """Each buyer's ``predicted_location`` under a stored model; without evidence, the commonest."""
-    lanes = range(LOCATIONS_PER_BLOCK)
-    block = F.expr(f"location_no div {LOCATIONS_PER_BLOCK}").alias("block")
-
-    def by_lane(value: str, name: str) -> Column:
-        cells = (f"max(if(location_no % {len(lanes)} = {lane}, {value}, NULL))" for lane in lanes)
-        return F.expr(f"array({', '.join(cells)})").alias(name)
-
-    vectors = (
-        model.read(VOTES)
-        .groupBy("product_id", block)
-        .agg(by_lane("weight", "weights"))
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("block", "weights")).alias("vectors"))
-    )
-    blocks = (
-        model.read(PRIORS)
-        .groupBy(block)
-        .agg(
-            by_lane("user_location", "names"),
-            by_lane(f"ceil(ln(n_users) / {SCORE_UNIT})", "priors"),
+    prior = F.ceil(F.ln("n_users") / SCORE_UNIT).alias("prior")
+    places = model.read(PRIORS).select("location_no", "user_location", prior)
+    votes, links = model.read(VOTES), network.links
+    buyers = materialize(links.groupBy("user_id").agg(F.count("*").alias("n_links")))
+    large = materialize(buyers.where(F.col("n_links") > MAX_LINKS_IN_BLOCK).select("user_id"))
+    n_blocks = max(links.count() // LINKS_PER_BLOCK, MIN_BLOCKS)
+    best = _best_by_block(links.join(large, "user_id", "left_anti"), votes, places, n_blocks)
+    if not large.isEmpty():
+        best = best.unionByName(_best_by_join(network.send(large, "user_id"), votes, places))
+    likeliest = F.coalesce("user_location", _commonest(model)).alias("predicted_location")
+    return buyers.join(best, "user_id", "left").select("user_id", likeliest)
+
+
+def _best_by_block(
+    links: DataFrame, votes: DataFrame, places: DataFrame, n_blocks: int
+) -> DataFrame:
+    """Each buyer's best ``user_location`` among those voted for. Ties go to the first by name."""
+    by_name = places.orderBy("user_location").select("location_no", "prior").toArrow()
+    numbers, priors = (column.to_numpy() for column in by_name.columns)
+    n_places, cells_at_once = len(numbers), CELLS_AT_ONCE
+    place_of = np.zeros(numbers.max(initial=0) + 1, np.int32)
+    place_of[numbers] = np.arange(n_places)
+
+    def elect(bought: pa.Table, ballots: pa.Table) -> pa.Table:
+        ballot = pc.index_in(bought["product_id"], ballots["product_id"].combine_chunks())
+        voters = bought["user_id"].filter(ballot.is_valid()).combine_chunks().dictionary_encode()
+        winners = np.empty(len(voters.dictionary), np.int64)
+        if not len(winners):
+            return pa.table({"user_id": voters.dictionary, "location_no": winners})
+        place = place_of[pc.list_flatten(ballots["locations"]).to_numpy()]
+        weight = pc.list_flatten(ballots["weights"]).to_numpy()
+        lengths = pc.list_value_length(ballots["weights"]).to_numpy()
+        by_voter = np.argsort(voters.indices.to_numpy())
+        voter, ballot = voters.indices.to_numpy()[by_voter], ballot.drop_null().to_numpy()[by_voter]
+        sizes, ends = lengths[ballot], lengths.cumsum()[ballot]
+
+        # Runs of whole voters, cut by their number of votes and scores.
+        firsts = np.flatnonzero(np.diff(voter, prepend=-1))
+        run = (np.add.reduceat(sizes, firsts) + n_places).cumsum() // cells_at_once
+        cuts = [*firsts[np.diff(run, prepend=-1) > 0], len(voter)]
+        tally = np.zeros(cells_at_once + n_places, np.int64)
+        for start, stop in pairwise(cuts):
+            counts = sizes[start:stop]
+            cast = np.repeat(ends[start:stop] - counts.cumsum(), counts) + np.arange(counts.sum())
+            row, column = np.repeat(voter[start:stop] - voter[start], counts), place[cast]
+            cells = row.astype(np.intp) * n_places + column
+            np.add.at(tally, cells, weight[cast])
+            scores = tally[cells] + priors[column]
+            tally[cells] = 0
+            openings = np.flatnonzero(np.diff(row, prepend=-1))
+            leads = scores == np.maximum.reduceat(scores, openings)[row]
+            first_leader = np.minimum.reduceat(np.where(leads, column, n_places), openings)
+            winners[voter[start] : voter[stop - 1] + 1] = numbers[first_leader]
+        return pa.table({"user_id": voters.dictionary, "location_no": winners})
+
+    dealt = links.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)))
+    wanted = dealt.groupBy("product_id").agg(F.collect_set("block").alias("blocks"))
+    ballots = (
+        votes.groupBy("product_id")
+        .agg(F.collect_list(F.struct("location_no", "weight")).alias("votes"))
+        .join(wanted.hint("merge"), "product_id")
+        .select(
+            F.explode("blocks").alias("block"),
+            "product_id",
+            F.col("votes.location_no").alias("locations"),
+            F.col("votes.weight").alias("weights"),
         )
     )
-    voted = network.send(materialize(vectors), "product_id").select("user_id", F.inline("vectors"))
-    sums = F.expr(f"array({', '.join(f'sum(weights[{lane}])' for lane in lanes)})").alias("sums")
-    best_in_block = F.expr(
-        """array_min(transform(sums, (total, lane) ->
-            if(total IS NULL, NULL, (-total - priors[lane] AS cost, names[lane] AS name))))"""
-    )
-    scores = materialize(voted.groupBy("user_id", "block").agg(sums))
-    best = (
-        balanced_join(scores, blocks, "block", right_is_unique=True)
-        .groupBy("user_id")
-        .agg(F.min(best_in_block)["name"].alias("likeliest"))
+    blocks = dealt.groupBy("block").cogroup(ballots.groupBy("block"))
+    elected = materialize(blocks.applyInArrow(elect, "user_id string, location_no bigint"))
+    named = balanced_join(elected, places, "location_no", right_is_unique=True)
+    return named.select("user_id", "user_location")
+
+
+def _best_by_join(links: DataFrame, votes: DataFrame, places: DataFrame) -> DataFrame:
+    """The same choice for a few buyers with very many products, whose votes all tasks add up."""
+    totals = materialize(
+        links.join(votes.hint("merge"), "product_id")
+        .groupBy("user_id", "location_no")
+        .agg(F.sum("weight").alias("total"))
     )
+    choice = F.struct(-F.col("total") - F.col("prior"), "user_location")
     return (
-        network.links.select("user_id")
-        .distinct()
-        .join(best, "user_id", "left")
-        .select("user_id", F.coalesce("likeliest", _commonest(model)).alias("predicted_location"))
+        balanced_join(totals, places, "location_no", right_is_unique=True)
+        .groupBy("user_id")
+        .agg(F.min(choice)["user_location"].alias("user_location"))
     )
 
 

@@ -173,3 +173,10 @@ def watching(spark):
         }
         for metric_id, source in scans.items():
             activity.rows_read[source] += int(values.get(metric_id, "0").replace(",", ""))
+
+
+def shuffled_bytes(spark):
+    """How many bytes the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -1,5 +1,7 @@
 """The models, scored on held-out data in plain Python."""
 
+import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +15,7 @@ from keyfold.operators.graph import Network
 from keyfold.plans.shared_sql import LAST_LOCATIONS, LINKS
 from keyfold.sources.feeds import read_purchases_and_users, read_table
 from keyfold.sources.store import Store
-from tests.helpers import duck, rows, settings
+from tests.helpers import duck, rows, settings, shuffled_bytes
 from tests.made_up_tables import BATCHES
 
 PURCHASES = "user_id string, product_id string, batch_no int"
@@ -123,6 +125,48 @@ def test_a_product_bought_evenly_keeps_a_vote_for_every_location(spark, output,
     assert rows(predicted.drop("cohort")) == sorted(row[1:] for row in listed)
 
 
+def staple_buyers(spark, n_users, n_places):
+    """Made-up purchases and users: everybody takes a few of twelve staples."""
+    draw = random.Random(1)
+    listed = [(n, f"u{n}", f"place {draw.randrange(n_places)}") for n in range(n_users)]
+    bought = [
+        (user, f"p{product}", 1)
+        for _, user, _ in listed
+        for product in draw.sample(range(12), draw.randint(1, 6))
+    ]
+    return spark.createDataFrame(bought, PURCHASES), spark.createDataFrame(listed, USERS)
+
+
+def test_scores_of_every_buyer_and_location_are_not_shuffled(spark, output):
+    n_users = 20_000
+    purchases, users = staple_buyers(spark, n_users, n_places=400)
+    before = shuffled_bytes(spark)
+    assert locations.infer_locations(purchases, users, output).count() == n_users
+    assert shuffled_bytes(spark) - before < 500 * n_users
+
+
+def test_small_and_large_buyers_get_the_location_with_the_highest_score(spark, output, monkeypatch):
+    monkeypatch.setattr(locations, "MAX_LINKS_IN_BLOCK", 4)
+    monkeypatch.setattr(locations, "CELLS_AT_ONCE", 700)
+    purchases, users = staple_buyers(spark, n_users=400, n_places=300)
+    predicted = rows(locations.infer_locations(purchases, users, output).drop("cohort"))
+    model = Store(spark, output)
+    places = {no: (name, size) for no, name, size, _ in rows(model.read(locations.PRIORS))}
+    votes, scores = defaultdict(dict), defaultdict(Counter)
+    for product, no, weight in rows(model.read(locations.VOTES)):
+        votes[product][places[no]] = weight
+    for user, product, _ in rows(purchases):
+        scores[user].update(votes[product])
+
+    def best(totals):
+        return min(
+            (-total - math.ceil(math.log(size) / locations.SCORE_UNIT), name)
+            for (name, size), total in totals.items()
+        )[1]
+
+    assert predicted == sorted((user, best(totals)) for user, totals in scores.items())
+
+
 def test_without_labels_nothing_is_predicted(spark, output):
     purchases = spark.createDataFrame([("a", "net", 1)], PURCHASES)
     predicted = locations.infer_locations(purchases, spark.createDataFrame([], USERS), output)
