@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from keyfold.functions.nulls import present
 from keyfold.models.clustering import cluster_directions
 from keyfold.models.metrics import report_metrics
-from keyfold.operators.graph import Network, member_embeddings
+from keyfold.operators.embeddings import member_embeddings
+from keyfold.operators.graph import Network
 from keyfold.operators.groups import explode_range
 from keyfold.operators.joins import balanced_join, union_tagged
 from keyfold.operators.ordering import number_rows
-from keyfold.operators.products import buyer_links
+from keyfold.operators.products import LINK, buyer_links
 from keyfold.operators.ranking import top_rows
+from keyfold.operators.skew import distinct_pairs
 from keyfold.sources.scratch import materialize
 from keyfold.sources.store import Store, Table
 
@@ -29,6 +31,9 @@ SEGMENTS = 320
 # The segment that holds everybody. It sorts after all others.
 EVERYBODY = 2**31 - 1
 
+# So many of a chart's best sellers are also kept as one array, which is enough for most users.
+HEAD_LENGTH = 256
+
 RECOMMENDATIONS = Table("recommendations", "user_id string, rank_no bigint, product_id string")
 
 
@@ -50,7 +55,7 @@ def recommend_products(
     rows = purchases.where(present("user_id", "product_id"))
     last_batch = rows.agg(F.max("batch_no")).first()[0] or 0
     is_history = F.col("batch_no") <= last_batch - held_out_batches
-    history = Network(buyer_links(rows.where(is_history)), "user_id", "product_id")
+    history = Network(distinct_pairs(rows.where(is_history), *LINK), *LINK)
     users = segment_users(history, segments)
     charts = Charts(history, users)
 
@@ -85,10 +90,11 @@ class Charts:
             .count()
         )
         order = [F.asc("segment"), F.desc("count"), F.asc("product_id")]
-        self._bought = history.links
+        self._history = history
         self._slots = number_rows(sales, order, "slot", keep_order=False)
         ends = F.min("slot").alias("first"), F.max("slot").alias("last")
         self._extents = materialize(self._slots.groupBy("segment").agg(*ends))
+        self._heads = materialize(self._find_heads())
 
     def best_unbought(self, users: DataFrame, n: int) -> DataFrame:
         """Each user's first ``n`` unbought products in their segment's chart, then everybody's.
@@ -96,6 +102,40 @@ class Charts:
         A user with d products finds n others within a chart's first d + n slots, so reading that
         far is exact, and costs no more than the history plus n rows per user.
         """
+        within_head = F.col("degree") + n <= HEAD_LENGTH
+        lists = self._from_heads(users.where(within_head), n)
+        others = materialize(users.where(~within_head))
+        return lists if others.isEmpty() else lists.unionByName(self._from_slots(others, n))
+
+    def _find_heads(self) -> DataFrame:
+        """Each segment's ``head``: the first distinct products of its chart, then everybody's."""
+        entries = F.sort_array(F.collect_list(F.struct("slot", "product_id")))
+        heads = materialize(
+            balanced_join(self._slots, self._extents, "segment", right_is_unique=True)
+            .where(F.col("slot") < F.col("first") + HEAD_LENGTH)
+            .groupBy("segment")
+            .agg(entries["product_id"].alias("head"))
+        )
+        overall = heads.where(F.col("segment") == EVERYBODY).select("head").scalar()
+        return heads.withColumn("head", F.slice(F.array_union("head", overall), 1, HEAD_LENGTH))
+
+    def _from_heads(self, users: DataFrame, n: int) -> DataFrame:
+        """The lists of users with few products, from a single row per user."""
+        baskets = (
+            self._history.send(users.select("user_id", "segment"), "user_id")
+            .groupBy("user_id", "segment")
+            .agg(F.collect_list("product_id").alias("bought"))
+        )
+        unbought = F.array_except(F.slice("head", 1, F.size("bought") + n), "bought")
+        return (
+            balanced_join(baskets, self._heads, "segment", right_is_unique=True, skew_like=users)
+            .select("user_id", F.posexplode(F.slice(unbought, 1, n)).alias("place", "product_id"))
+            .select((F.col("place") + 1).cast("bigint").alias("rank_no"), *LINK)
+        )
+
+    def _from_slots(self, users: DataFrame, n: int) -> DataFrame:
+        """The lists of users with any number of products, from a row per user and slot."""
+        bought = self._history.send(users.select("user_id"), "user_id")
         depth = F.col("degree") + n
         own = balanced_join(users, self._extents, "segment", right_is_unique=True)
         run_short = own.where(F.col("last") - F.col("first") + 1 < depth)
@@ -114,7 +154,7 @@ class Charts:
             right_is_unique=True,
         )
         unbought = (
-            offered.unionByName(self._bought.withColumn("slot", F.lit(0)))
+            offered.unionByName(bought.withColumn("slot", F.lit(0)))
             .groupBy("user_id", "product_id")
             .agg(F.min("slot").alias("slot"))
             .where(F.col("slot") > 0)

@@ -63,6 +63,10 @@ class HotKeys:
         chosen = F.when(F.col(self.key).isNull(), draw).otherwise(F.pmod(draw, self._n_pieces()))
         return frame.withColumn(piece, chosen)
 
+    def divide(self, frame: DataFrame, by: str, piece: str) -> DataFrame:
+        """Put each row in one piece of its key, so that rows with equal values of ``by`` meet."""
+        return frame.withColumn(piece, F.pmod(F.hash(by), self._n_pieces()))
+
     def replicate(self, frame: DataFrame, piece: str) -> DataFrame:
         """Repeat each row for every piece of its key."""
         return frame.withColumn(piece, F.explode(F.sequence(F.lit(0), self._n_pieces() - 1)))
@@ -74,3 +78,13 @@ class HotKeys:
             keys = [key for key, its_count in self.pieces.items() if its_count == count]
             n_pieces = F.when(F.col(self.key).isin(keys), count).otherwise(n_pieces)
         return n_pieces
+
+
+def distinct_pairs(frame: DataFrame, key: str, value: str) -> DataFrame:
+    """The distinct pairs of a non-null key and a value, with those of a key side by side.
+
+    There they take half the space, and combine before any later shuffle by the key.
+    """
+    pairs = frame.select(key, value).where(F.col(key).isNotNull())
+    pieces = HotKeys.of(pairs, key).divide(pairs, value, "_piece").repartition(key, "_piece")
+    return pieces.distinct().drop("_piece").sortWithinPartitions(key, value)
