@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.nulls import present
-from keyfold.operators.joins import balanced_join, join_with_defaults
+from keyfold.operators.joins import balanced_join, fill_defaults
 from keyfold.operators.products import DEFAULT_LOCATION
+from keyfold.operators.skew import distinct_pairs
 from keyfold.sources.store import Draft, Table
 
 BUYERS = Table("buyers", "user_id string, product_id string", index=("user_id", "product_id"))
@@ -28,7 +29,7 @@ class ReachUpdate:
 
     def __init__(self, draft: Draft, purchases: DataFrame) -> None:
         self._draft = draft
-        self._new = draft.meanwhile(self._unseen_pairs, purchases)
+        self._new = draft.meanwhile(self._take_in, purchases)
 
     def finish(self, residences: Table, moves: DataFrame | None = None) -> None:
         """Take the new purchases and the changes of location into the stored report.
@@ -38,13 +39,13 @@ class ReachUpdate:
         that a user gained since the last update and -1 for each they lost, ``unknown`` included.
         """
         new = self._new.result()
-        homes = self._draft.lookup(residences, new.select("user_id").distinct())
-        changes = join_with_defaults(new, homes, "user_id", DEFAULT_LOCATION)
-        changes = changes.withColumn("sign", F.lit(1))
+        homes = self._draft.candidates(residences, new.select("user_id"))
+        one_each = residences.key == ("user_id",)
+        placed = balanced_join(new, homes, "user_id", "left", right_is_unique=one_each)
+        changes = fill_defaults(placed, DEFAULT_LOCATION).withColumn("sign", F.lit(1))
         if moves is not None:
-            earlier = self._draft.lookup(BUYERS, moves.select("user_id").distinct())
+            earlier = self._draft.base.candidates(BUYERS, moves.select("user_id").distinct())
             changes = changes.unionByName(balanced_join(earlier, moves, "user_id"))
-        self._draft.meanwhile(self._draft.add, BUYERS, new.where(present("user_id")))
         change = F.sum("sign")
         deltas = changes.groupBy(*SUPPORT.key).agg(
             change.alias("support"), change.alias("last_change")
@@ -58,10 +59,14 @@ class ReachUpdate:
         )
         self._draft.accumulate(REACH, gains, "n_locations")
 
-    def _unseen_pairs(self, purchases: DataFrame) -> DataFrame:
+    def _take_in(self, purchases: DataFrame) -> DataFrame:
+        """Store the unseen pairs of user and product; return them and those without a user."""
         draft = self._draft
         bought = purchases.select(BUYERS.columns).where(present("product_id"))
-        pairs = draft.stage(bought.distinct())
-        if not draft.has(BUYERS):
-            return pairs
-        return draft.stage(pairs.join(draft.lookup(BUYERS, pairs), BUYERS.columns, "left_anti"))
+        anonymous = draft.meanwhile(draft.stage, bought.where(~present("user_id")).distinct())
+        if draft.has(BUYERS):
+            pairs = draft.stage(bought.where(present("user_id")).distinct())
+            unseen = pairs.join(draft.candidates(BUYERS, pairs), BUYERS.columns, "left_anti")
+        else:
+            unseen = distinct_pairs(bought, *BUYERS.columns)
+        return draft.add(BUYERS, unseen).unionByName(anonymous.result())

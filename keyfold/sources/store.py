@@ -103,6 +103,15 @@ class Store:
             return self.read(table)
         return self._newest(table, self._parts[table.name], lambda rows: _having(rows, keys))
 
+    def candidates(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of :meth:`lookup`, and those others that only a shuffle would tell apart.
+
+        This is for a join on the keys, which drops the others anyway. Keys may repeat.
+        """
+        if not self.has(table):
+            return self.read(table)
+        return self._newest(table, self._parts[table.name], lambda rows: _sifted(rows, keys))
+
     def with_stored(self, table: Table, rows: DataFrame, column: str, alias: str) -> DataFrame:
         """Give each row the stored value of ``column`` for its key, or null, as ``alias``."""
         stored = self.lookup(table, rows.select(*table.key))
@@ -184,13 +193,17 @@ class Store:
 
 
 class Draft(Store):
-    """The next version of an output while it is being written. Reads see its own writes."""
+    """The next version of an output while it is being written. Reads see its own writes.
+
+    Those of ``base``, the version that it follows, do not.
+    """
 
     def __init__(
         self, base: Store, version: int, note: dict[str, Any], pending: str, pool: ActionPool
     ) -> None:
         super().__init__(base.spark, base.root, version=0)
         self.version, self.note, self._parts = version, note, dict(base._parts)
+        self.base = base
         self._pending = pending
         self._pool = pool
         self._side_writes: list[Future[Any]] = []
@@ -266,6 +279,11 @@ class Draft(Store):
 
 def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A semi-join that discards other rows as early as the number of keys allows."""
+    return _sifted(rows, keys).join(keys, keys.columns, "semi")
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows of other keys as far as that takes no shuffle."""
     n_keys = keys.count()
     if n_keys <= MAX_SOUGHT_KEYS:
         sought = keys.collect()
@@ -277,4 +295,4 @@ def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
     elif n_keys <= MAX_BROADCAST_KEYS:
         hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
         rows = rows.join(F.broadcast(hashes), F.xxhash64(*keys.columns) == F.col("_hash"), "semi")
-    return rows.join(keys, keys.columns, "semi")
+    return rows

@@ -80,6 +80,24 @@ def test_a_small_file_reads_little_of_the_stored_totals(spark, tmp_path, output)
     assert rows(totals.where("total > 1")) == [("7", 2)]
 
 
+def test_a_large_refresh_passes_over_the_purchases_few_times(spark, tmp_path, output):
+    bought = spark.range(HISTORY).selectExpr(
+        "string(id % 600) AS user_id", "string(id div 600) AS product_id"
+    )
+    users = spark.range(600).selectExpr("id AS seq", "string(id) AS user_id", "'old' user_location")
+    with watching(spark) as activity:
+        incremental.start_product_locations(users, bought, output)
+    assert activity.rows_read["parquet"] < 4.5 * HISTORY
+
+    moves = write_text(tmp_path / "users", {"1": [f"{n}\tnew" for n in range(550)]})
+    lines = [f"t\t{n // 600 + 50}\t{n % 600}" for n in range(HISTORY)]
+    purchases = write_text(tmp_path / "purchases", {"1": lines})
+    with watching(spark) as activity:
+        report = incremental.update_product_locations(spark, moves, purchases, output)
+    assert activity.rows_read["parquet"] < 10 * HISTORY
+    assert rows(report) == sorted((str(product), 2) for product in range(150))
+
+
 def test_bookkeeping_stops_growing_with_the_deliveries(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     sizes = []
