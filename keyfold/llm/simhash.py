@@ -30,6 +30,10 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 MAX_CELL_SIZE = 1024
 
+# A fingerprint's row takes some 16 bytes in a file and about 100 in a broadcast hash table, so the
+# session's threshold, which goes by the file, would let the groups of a whole corpus through.
+MAX_BROADCAST_BYTES = 256 * 2**10
+
 HASH_SEED = 42
 _ALL_BITS = -1
 
@@ -71,7 +75,8 @@ def drop_near_duplicates(
     It is the one with the smallest id; a row without an id stays only if its group has no other.
     """
     firsts = _group(docs, shingle_words, max_distance).where("key = first").select("key")
-    return keyed(docs).join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = keyed(docs).join(firsts.hint("merge"), "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def close_links(
@@ -103,19 +108,20 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
         partial(_fingerprint_batches, shingle_words=shingle_words),
         f"key {KEY_TYPE}, fingerprint bigint",
     )
+    join = partial(balanced_join, right_is_unique=True, max_broadcast_bytes=MAX_BROADCAST_BYTES)
     with short_lived_shuffles(docs.sparkSession):
         rows = materialize(hashed)
         distinct = materialize(rows.groupBy("fingerprint").agg(_first_key().alias("key")))
-        labels = connected_components(close_links(distinct, max_distance))
+        labels = connected_components(close_links(distinct, max_distance), MAX_BROADCAST_BYTES)
+        linked = distinct.join(labels.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
         labelled = materialize(
-            distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(
+            linked.select(
                 "fingerprint", "key", F.coalesce("component", "fingerprint").alias("component")
             )
         )
         firsts = labelled.groupBy("component").agg(_first_key().alias("first"))
-        led = balanced_join(labelled.drop("key"), firsts, "component", right_is_unique=True)
-        led = materialize(led.drop("component"))
-    return balanced_join(rows, led, "fingerprint", right_is_unique=True)
+        led = materialize(join(labelled.drop("key"), firsts, "component").drop("component"))
+    return join(rows, led, "fingerprint")
 
 
 def _first_key() -> Column:

@@ -4,6 +4,9 @@
 product). Work grows with the number of links: the items of one member are never paired up.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +22,7 @@ from keyfold.sources.scratch import materialize
 STEPS_PER_CHECKPOINT = 10
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_broadcast_bytes: int | None = None) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) the label of its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
@@ -27,17 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edge is left. Neighbours alone shrink the graph by a constant factor per step on average, so
     even a long chain takes logarithmically many steps. Tasks also follow the paths within their
     own share of the edges, which saves most of those steps.
+
+    ``max_broadcast_bytes`` applies to every join, as in :func:`balanced_join`.
     """
+    join = partial(balanced_join, right_is_unique=True, max_broadcast_bytes=max_broadcast_bytes)
     moves: list[DataFrame] = []
     edges = materialize(edges)
     while not moves or not edges.isEmpty():
         moves.append(materialize(_choose_targets(edges, seed=len(moves))))
-        edges = materialize(_contract(edges, moves[-1]))
+        edges = materialize(_contract(edges, moves[-1], join))
 
     labels = moves.pop()
     for move in reversed(moves):
         onward = labels.select(F.col("node").alias("target"), F.col("target").alias("onward"))
-        followed = balanced_join(move, onward, "target", "left", right_is_unique=True)
+        followed = join(move, onward, "target", "left")
         final = F.coalesce("onward", "target").alias("target")
         labels = materialize(followed.select("node", final))
     return labels.withColumnRenamed("target", "component")
@@ -164,11 +170,11 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, move: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     moved = edges
     for end in "ab":
         targets = move.select(F.col("node").alias(end), F.col("target").alias(f"new_{end}"))
-        moved = balanced_join(moved, targets, end, right_is_unique=True, skew_like=edges)
+        moved = join(moved, targets, end, skew_like=edges)
     return (
         moved.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

@@ -19,22 +19,28 @@ def balanced_join(
     *,
     right_is_unique: bool = False,
     skew_like: DataFrame | None = None,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join like ``left.join(right, on, how)``, without sending a hot key to a single task.
 
     ``right`` is broadcast if its size allows. Otherwise both sides are shuffled, with the hot keys
     of each cut into pieces. ``right_is_unique`` promises one row per key, which saves looking for
     hot keys there. ``skew_like`` is a table in which to look for those of ``left``: pass the source
-    that ``left`` was reduced from, so that ``left`` is computed only once.
+    that ``left`` was reduced from, so that ``left`` is computed only once. ``max_broadcast_bytes``
+    lowers the session's broadcast threshold for this join, for rows that take far more room in a
+    hash table than in their files.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
-    if fits_broadcast(right):
+    if fits_broadcast(right, max_broadcast_bytes):
         return left.join(F.broadcast(right), on, how)
 
     left_hot = HotKeys.of(left if skew_like is None else skew_like, on)
     right_hot = HotKeys(on, {}) if right_is_unique else HotKeys.of(right, on)
     left, right = left_hot.scatter(left, "_left_piece"), left_hot.replicate(right, "_left_piece")
+    if max_broadcast_bytes is not None:
+        # Otherwise Spark would still broadcast either side under the session's own threshold.
+        right = right.hint("merge")
     if not right_hot.pieces:
         return left.join(right, [on, "_left_piece"], how).drop("_left_piece")
 

@@ -21,9 +21,14 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for a frame is within the session's broadcast threshold."""
+def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether Spark's size estimate for a frame is within the session's broadcast threshold.
+
+    ``max_bytes`` can lower that threshold, but not raise it.
+    """
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if max_bytes is not None:
+        threshold = min(threshold, max_bytes)
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 

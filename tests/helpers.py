@@ -139,10 +139,11 @@ class Run:
 
 @dataclass
 class Activity:
-    """What Spark ran: the plans, and the rows that it read from files of each format."""
+    """What Spark ran: the plans, the rows read from files of each format, and those broadcast."""
 
     plans: list = field(default_factory=list)
     rows_read: Counter = field(default_factory=Counter)
+    rows_per_broadcast: list = field(default_factory=list)
 
 
 @contextmanager
@@ -164,15 +165,19 @@ def watching(spark):
         activity.plans.append(history.execution(execution_id).get().physicalPlanDescription())
         values = history.executionMetrics(execution_id).mkString("|").split("|")
         values = dict(value.split(" -> ", 1) for value in values if value)
-        scans = {
-            str(metric.accumulatorId()): node.name().split()[1]
+        counted = {
+            str(metric.accumulatorId()): node.name()
             for node in items(history.planGraph(execution_id).allNodes())
-            if node.name().startswith("Scan ")
+            if node.name().startswith(("Scan ", "BroadcastExchange"))
             for metric in items(node.metrics())
             if metric.name() == "number of output rows"
         }
-        for metric_id, source in scans.items():
-            activity.rows_read[source] += int(values.get(metric_id, "0").replace(",", ""))
+        for metric_id, name in counted.items():
+            n_rows = int(values.get(metric_id, "0").replace(",", ""))
+            if name.startswith("Scan "):
+                activity.rows_read[name.split()[1]] += n_rows
+            else:
+                activity.rows_per_broadcast.append(n_rows)
 
 
 def shuffled_bytes(spark):

@@ -127,3 +127,29 @@ def test_grouping_a_stored_corpus_broadcasts_no_signatures(spark, tmp_path):
     assert found == [(n, n - n % 2) for n in range(20)]
     plans = [plan for plan in activity.plans if "wildcard" in plan]
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+@pytest.fixture(scope="module")
+def twins(spark):
+    """Made-up texts in pairs that differ by a last word, and the first id of each one's group."""
+    texts = [" ".join(f"{n}.{word}" for word in range(200)) for n in range(25_000)]
+    texts = [text + ending for text in texts for ending in ("", " end")]
+    prints = [fingerprint(text.encode()) for text in texts]
+    firsts = [n - len(all_close_pairs(prints[n - n % 2 : n + 1], 3)) for n in range(len(texts))]
+    return documents(spark, list(enumerate(texts)), partitions=8), firsts
+
+
+def test_the_links_and_groups_of_a_corpus_are_not_broadcast(spark, twins):
+    docs, firsts = twins
+    with watching(spark) as activity:
+        found = rows(near_duplicate_groups(docs), "doc_id", "component_id")
+    assert found == list(enumerate(firsts))
+    assert sum(activity.rows_per_broadcast) < len(firsts) / 10
+
+
+def test_the_ids_to_keep_are_not_broadcast(spark, twins):
+    docs, firsts = twins
+    with watching(spark) as activity:
+        kept = rows(drop_near_duplicates(docs), "doc_id")
+    assert kept == [(first,) for first in sorted(set(firsts))]
+    assert sum(activity.rows_per_broadcast) < len(firsts) / 10

@@ -100,6 +100,15 @@ def test_only_a_side_known_to_be_small_is_broadcast(spark):
     assert "Broadcast" not in plan_of(shuffled)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_can_lower_the_broadcast_threshold(spark, how):
+    left, right = skewed(spark, 600, 7, "a"), skewed(spark, 30, 8, "b")
+    assert "Broadcast" in plan_of(balanced_join(left, right, "k", how, max_broadcast_bytes=10**6))
+    shuffled = balanced_join(left, right, "k", how, max_broadcast_bytes=10)
+    assert rows(shuffled) == rows(left.join(right, "k", how))
+    assert "Broadcast" not in plan_of(shuffled)
+
+
 def test_other_join_types_are_refused(facts, dimension):
     with pytest.raises(ValueError, match="'inner' or 'left'"):
         balanced_join(facts, dimension, "k", "full")
