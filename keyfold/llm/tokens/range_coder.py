@@ -10,13 +10,13 @@ A block is, in little-endian order::
     the distinct ids in order of first use | the range code | CRC-32 of all bytes before u32
 
 The code is over *symbols*: an id's place among the block's distinct ids. All coder arithmetic is on
-integers below 2**52 held in doubles, where it is exact, and the mixer uses only IEEE 754's basic
+integers below 2**52, which doubles hold exactly, and the mixer uses only IEEE 754's basic
 operations, so blocks decode alike on every machine.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -60,6 +60,94 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint32), *parts])
 
 
+class _Counts:
+    """Order 0: how often each block has used each symbol, taken as at least once."""
+
+    def __init__(self, n_blocks: int, n_symbols: int) -> None:
+        self._seen = np.zeros((n_blocks, n_symbols + 2), np.int16)
+        self._n_counted = self._n_used = 0
+        self.add(np.empty((n_blocks, 0), np.int16))
+
+    def add(self, symbols: np.ndarray) -> None:
+        """Count one stretch of symbols, given as a row per block."""
+        blocks = np.arange(len(symbols))
+        at = blocks[:, None] * self._seen.shape[1] + symbols
+        np.add.at(self._seen.ravel(), at.ravel(), np.int16(1))
+        self._n_counted += symbols.shape[1]
+        self._n_used = max(self._n_used, int(symbols.max(initial=-1)) + 1)
+        # Later symbols cannot come up before the next count.
+        in_reach = self._seen[:, : self._n_used + _RECOUNT_EVERY + 1]
+        self._own = in_reach + (in_reach == 0)
+        self.below = np.cumsum(self._own, axis=1, dtype=np.int16)
+        self.below -= self._own
+        self.row = blocks * in_reach.shape[1]
+        self.unit = np.int32(_ORDER0_MASS // max(self._n_counted, _FIRST_RECOUNT))
+
+    def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts below and of some symbols, each given as its block's ``row`` plus itself."""
+        below = self.below.take(places)
+        return below, self.below.ravel()[1:].take(places) - below
+
+    def inverse(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every symbol as many times as it counts, and where each block's symbols begin."""
+        n_blocks, width = self._own.shape
+        symbols = np.tile(np.arange(width, dtype=np.int16), n_blocks)
+        totals = self.below[:, -1] + self._own[:, -1]
+        return np.repeat(symbols, self._own.ravel()), np.cumsum(totals) - totals
+
+
+class _Contexts:
+    """Orders 1 and 2 for symbols that become known one at a time. -1 is no guess."""
+
+    def __init__(self, n_blocks: int, n_symbols: int) -> None:
+        self._order1_row = np.arange(n_blocks) * (n_symbols + 1)
+        self._order2_row = np.arange(n_blocks) * _ORDER2_SLOTS
+        self._order1 = np.full(n_blocks * (n_symbols + 1), -1, np.int16)
+        self._order2 = np.full(n_blocks * _ORDER2_SLOTS, -1, np.int32)
+        self._last = self._second_last = np.zeros(n_blocks, np.int32)
+        self._at1, self._at2 = self._order1_row, self._order2_row
+        self.guesses = np.full((2, n_blocks), -1, np.int16)
+
+    def observe(self, symbol: np.ndarray) -> None:
+        """Remember what each symbol followed, and guess what follows it."""
+        self.guesses = np.empty_like(self.guesses)
+        self._order1[self._at1] = symbol
+        self._at1 = self._order1_row + symbol
+        self.guesses[0] = self._order1.take(self._at1)
+
+        second_last, last = self._last, symbol.astype(np.int32)
+        self._order2[self._at2] = self._second_last << 16 | last
+        self._at2 = self._order2_row + _order2_slot(second_last, last)
+        after_two = self._order2.take(self._at2)
+        self.guesses[1] = _unless(after_two >> 16 != second_last, after_two.astype(np.int16))
+        self._second_last, self._last = second_last, last
+
+
+def _all_guesses(symbols: np.ndarray) -> np.ndarray:
+    """The guesses of ``_Contexts`` for all steps of one known block, by sorting on the context."""
+    padded = np.append(np.zeros(2, np.int16), symbols)
+    second_last, last = padded[:-2], padded[1:-1]
+    guesses = np.full((2, len(symbols)), -1, np.int16)
+    contexts = [last], [_order2_slot(second_last, last), second_last]
+    for guess, keys in zip(guesses, contexts, strict=True):
+        order = keys[0].argsort(kind="stable")
+        followers = symbols.take(order[:-1])
+        for key in keys:
+            ordered = key.take(order)
+            followers = _unless(ordered[1:] != ordered[:-1], followers)
+        guess[order[1:]] = followers
+    return guesses
+
+
+def _order2_slot(second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (second_last * 1237 + last) & _ORDER2_SLOTS - 1
+
+
+def _unless(other_context: np.ndarray, guesses: np.ndarray) -> np.ndarray:
+    """The guesses, with -1 for those that were learnt in another context."""
+    return guesses | -other_context.astype(np.int16)
+
+
 class _Mixer:
     """Each block's distribution of its next symbol, as a weighted sum of four predictions.
 
@@ -69,79 +157,74 @@ class _Mixer:
     gradient step towards a shorter code.
     """
 
-    def __init__(self, n_blocks: int, n_steps: int, n_symbols: int) -> None:
-        self.history = np.zeros((n_steps, n_blocks), np.int16)
-        self._step, self._width = 0, n_symbols + 2
-        self._row = np.arange(n_blocks) * self._width
-        self._order2_row = np.arange(n_blocks) * _ORDER2_SLOTS
-        self._order1 = np.full(n_blocks * self._width, -1, np.int16)
-        self._order2 = np.full(n_blocks * _ORDER2_SLOTS, -(2**16), np.int32)
-        self._last = self._second_last = np.zeros(n_blocks, np.int64)
-        self._guesses = np.zeros((3, n_blocks), np.int64)
+    def __init__(self, n_blocks: int) -> None:
         self._weights = np.outer([1, 1 / 4, 1 / 2], np.full(n_blocks, _ORDER0_MASS))
-        self._seen, self._counted = np.zeros((n_blocks, self._width), np.int16), 0
-        self._recount()
+        self._unused = np.zeros(n_blocks, np.int16)
+        self._right = np.empty((3, n_blocks), bool)
+
+    def use(self, counts: _Counts) -> None:
+        """Take order 0 from these counts for the next stretch."""
+        self._counts, self._inverse = counts, None
+        self._below_unused = counts.below.take(counts.row + self._unused)
 
-    def predict(self) -> np.ndarray:
+    def predict(self, guesses: np.ndarray) -> np.ndarray:
         """Mix the predictions for the next symbol, and return their total mass."""
-        self._at1 = self._row + self._last
-        self._at2 = self._order2_row + ((self._second_last * 1237 + self._last) & _ORDER2_SLOTS - 1)
-        after_one, after_two = self._order1.take(self._at1), self._order2.take(self._at2)
-        self._guesses[1], self._guesses[2] = np.maximum(after_one, 0), after_two & 0xFFFF
-        self._masses = np.floor(self._weights)
-        self._masses[1] *= after_one >= 0
-        self._masses[2] *= after_two >> 16 == self._second_last
-        self._total = self._order0_below(self._guesses[0] + 1) + self._masses.sum(axis=0)
+        self._guesses = guesses
+        self._masses = masses = self._weights.astype(np.int32)
+        masses[1:] *= guesses >= 0
+        order0 = (self._below_unused + 1) * self._counts.unit
+        self._total = (order0 + masses[0] + masses[1] + masses[2]).astype(float)
         return self._total
 
     def symbol_at(self, target: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds each target."""
-        if self._symbol_of_count is None:
-            symbols = np.tile(np.arange(self._width, dtype=np.int16), len(self._row))
-            self._symbol_of_count = np.repeat(symbols, self._counts.ravel())
-        (unused, first, second), masses = self._guesses, self._masses[1:]
-        starts = self._order0_below(self._guesses[1:])
-        starts[0] += masses[1] * (second < first)
-        starts[1] += masses[0] * (first <= second)
-        backed = np.minimum(np.maximum(target - starts, 0), masses)
-        count = ((target - backed[0] - backed[1]) / self._unit).astype(np.int64)
-        at = np.minimum(self._first_count + count, self._last_count)
-        return np.minimum(self._symbol_of_count.take(at), unused)
-
-    def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and size of each symbol's interval, and then learn from the symbol."""
-        below, earned = self._order0_below(symbol), self._masses * (self._guesses == symbol)
-        start = below + (self._masses * (self._guesses < symbol)).sum(axis=0)
-        size = self._order0_below(symbol + 1) - below + earned.sum(axis=0)
-
-        self._weights += earned * (_LEARNING_RATE / size)
-        self._weights -= self._masses * (_LEARNING_RATE / self._total)
-        np.minimum(np.maximum(self._weights, _MIN_WEIGHT), _MAX_WEIGHT, out=self._weights)
-        self._order1[self._at1] = self.history[self._step] = symbol.astype(np.int16)
-        self._order2[self._at2] = (self._second_last << 16 | symbol).astype(np.int32)
-        self._guesses[0] += symbol == self._guesses[0]
-        self._second_last, self._last = self._last, symbol
-        self._step += 1
-        doubled = self._step >= _FIRST_RECOUNT and self._step.bit_count() == 1
-        if doubled or self._step % _RECOUNT_EVERY == 0:
-            self._recount()
+        counts, (first, second), masses = self._counts, self._guesses, self._masses[1:]
+        symbol_of_count, first_count = self._inverse = self._inverse or counts.inverse()
+        backed = target - counts.below.take(counts.row + self._guesses) * counts.unit
+        second_is_lower = second < first
+        backed[0] -= masses[1] * second_is_lower
+        backed[1] -= masses[0] * ~second_is_lower
+        np.minimum(np.maximum(backed, np.zeros_like(backed)), masses, out=backed)
+        count = np.minimum((target - backed[0] - backed[1]) // counts.unit, self._below_unused)
+        return symbol_of_count.take(first_count + count)
+
+    def observe(
+        self, symbol: np.ndarray, below: np.ndarray, own: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return the start and size of each symbol's interval, and then learn from the symbol.
+
+        ``below`` and ``own`` are the counts of all lower symbols and of the symbol itself.
+        """
+        masses, right, unit = self._masses, self._right, self._counts.unit
+        np.equal(self._unused, symbol, out=right[0])
+        np.equal(self._guesses, symbol, out=right[1:])
+        earned, passed = masses * right, masses[1:] * (self._guesses < symbol)
+        start = below * unit + passed[0] + passed[1]
+        size = (own * unit + earned[0] + earned[1] + earned[2]).astype(float)
+
+        self._weights += earned.astype(float) * (_LEARNING_RATE / size)
+        self._weights -= masses.astype(float) * (_LEARNING_RATE / self._total)
+        self._weights.clip(_MIN_WEIGHT, _MAX_WEIGHT, out=self._weights)
+        self._unused += right[0]
+        self._below_unused += right[0]
         return start, size
 
-    def _order0_below(self, symbol: np.ndarray) -> np.ndarray:
-        return self._counts_below.take(self._row + symbol) * self._unit
 
-    def _recount(self) -> None:
-        if self._step == len(self.history):
-            return
-        new = np.ascontiguousarray(self.history[self._counted : self._step].T)
-        np.add.at(self._seen.ravel(), (self._row[:, None] + new).ravel(), np.int16(1))
-        self._counts, self._counted = np.maximum(self._seen, 1), self._step
-        running = np.cumsum(self._counts, axis=1, dtype=np.int16)
-        self._counts_below = (running - self._counts).ravel()
-        self._last_count = np.cumsum(running[:, -1]) - 1
-        self._first_count = self._last_count + 1 - running[:, -1]
-        self._unit = float(_ORDER0_MASS // max(self._step, _FIRST_RECOUNT))
-        self._symbol_of_count: np.ndarray | None = None
+def _stretches(n_steps: int) -> Iterator[slice]:
+    """The runs of steps between one count and the next."""
+    first = 0
+    while first < n_steps:
+        last = min(first + min(max(first, _FIRST_RECOUNT), _RECOUNT_EVERY), n_steps)
+        yield slice(first, last)
+        first = last
+
+
+def _transposed(table: np.ndarray, at_once: int = 32) -> np.ndarray:
+    """Rows as columns, copied a few at a time so that they stay in the processor's cache."""
+    turned = np.empty(table.shape[::-1], table.dtype)
+    for first in range(0, len(table), at_once):
+        turned[:, first : first + at_once] = table[first : first + at_once].T
+    return turned
 
 
 class _Block(NamedTuple):
@@ -172,7 +255,6 @@ def _encode(parts: Sequence[np.ndarray]) -> list[bytes]:
     symbols = np.zeros((len(parts), lengths.max()), np.int16)
     for row, part in zip(symbols, numbered, strict=True):
         row[: len(part)] = part.indices.to_numpy()
-    mixer = _Mixer(*symbols.shape, int(symbols.max()) + 1)
 
     low, width = np.zeros(len(parts)), np.full(len(parts), _DIGIT**2)
     digits = np.zeros((lengths.max() + 2, len(parts)), np.int32)
@@ -184,9 +266,8 @@ def _encode(parts: Sequence[np.ndarray]) -> list[bytes]:
         next_digit[blocks], low[blocks] = at + len(parts), (bottom - top * _DIGIT) * _DIGIT
         width[blocks] *= _DIGIT
 
-    for step, symbol in enumerate(np.ascontiguousarray(symbols.T)):
-        unit = np.floor(width / mixer.predict())
-        start, size = mixer.observe(symbol.astype(np.int64))
+    for step, (total, start, size) in enumerate(_intervals(symbols)):
+        unit = np.floor(width / total)
         # Blocks that have ended are padded with symbol 0, whose interval starts at 0.
         low += start * unit
         np.multiply(size, unit, out=width, where=step < lengths)
@@ -201,6 +282,26 @@ def _encode(parts: Sequence[np.ndarray]) -> list[bytes]:
     ]
 
 
+def _intervals(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Step by step, each block's total mass and the start and size of its symbol's interval.
+
+    As the symbols are known, guesses and counts are looked up ahead, one block after the other.
+    That is much cheaper than visiting the tables of all blocks at every step.
+    """
+    n_blocks, n_steps = symbols.shape
+    guesses = np.empty((2, n_blocks, n_steps), np.int16)
+    for block, row in enumerate(symbols):
+        guesses[:, block] = _all_guesses(row)
+    mixer, counts = _Mixer(n_blocks), _Counts(n_blocks, int(symbols.max()) + 1)
+    for stretch in _stretches(n_steps):
+        mixer.use(counts)
+        coming, guessed = symbols[:, stretch], guesses.reshape(-1, n_steps)[:, stretch]
+        tables = coming, guessed, *counts.at(counts.row[:, None] + coming)
+        for symbol, guess, below, own in zip(*map(_transposed, tables), strict=True):
+            yield mixer.predict(guess.reshape(2, -1)), *mixer.observe(symbol, below, own)
+        counts.add(coming)
+
+
 def _spell(digits: np.ndarray, n_digits: np.ndarray) -> list[bytes]:
     """Settle the carries between the digits in each column, and write them as 3 bytes each."""
     digits = digits[: n_digits.max()]
@@ -213,7 +314,8 @@ def _spell(digits: np.ndarray, n_digits: np.ndarray) -> list[bytes]:
 def _decode(packed: Sequence[bytes]) -> list[np.ndarray]:
     blocks = [_Block.unpack(data) for data in packed]
     lengths = np.array([block.n_ids for block in blocks])
-    mixer = _Mixer(len(blocks), lengths.max(), max(len(block.distinct) for block in blocks))
+    shape = len(blocks), max(len(block.distinct) for block in blocks)
+    mixer, counts, contexts = _Mixer(len(blocks)), _Counts(*shape), _Contexts(*shape)
 
     spelt = b"".join(block.code for block in blocks)
     digits = np.ndarray(len(spelt) // 3, "<i4", spelt + b"\0", strides=(3,)) & 0xFFFFFF
@@ -221,18 +323,27 @@ def _decode(packed: Sequence[bytes]) -> list[np.ndarray]:
     code = digits[next_digit - 2] * _DIGIT + digits[next_digit - 1]
     width = np.full(len(blocks), _DIGIT**2)
 
-    for step in range(lengths.max()):
-        active = step < lengths
-        unit = np.floor(width / mixer.predict())
-        start, size = mixer.observe(mixer.symbol_at(np.floor(code / unit)) * active)
-        code -= start * unit
+    def next_symbol(active: np.ndarray) -> np.ndarray:
+        unit = np.floor(width / mixer.predict(contexts.guesses))
+        symbol = mixer.symbol_at((code / unit).astype(np.int32)) * active
+        contexts.observe(symbol)
+        start, size = mixer.observe(symbol, *counts.at(counts.row + symbol))
+        np.subtract(code, start * unit, out=code)
         np.multiply(size, unit, out=width, where=active)
         narrow = (width < _DIGIT).nonzero()[0]
         at = next_digit[narrow]
         code[narrow], next_digit[narrow] = code[narrow] * _DIGIT + digits[at], at + 1
         width[narrow] *= _DIGIT
+        return symbol
+
+    history = np.empty((len(blocks), lengths.max()), np.int16)
+    for stretch in _stretches(lengths.max()):
+        mixer.use(counts)
+        found = [next_symbol(step < lengths) for step in range(stretch.start, stretch.stop)]
+        history[:, stretch] = _transposed(np.array(found))
+        counts.add(history[:, stretch])
 
-    by_block = zip(blocks, np.ascontiguousarray(mixer.history.T), strict=True)
+    by_block = zip(blocks, history, strict=True)
     parts = [block.distinct.take(symbols[: block.n_ids]) for block, symbols in by_block]
     if [*map(checksum, parts)] != [block.ids_checksum for block in blocks]:
         raise CorruptBlockError("a block's ids do not match their checksum")

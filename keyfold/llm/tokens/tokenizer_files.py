@@ -63,8 +63,9 @@ def _tokenize_words(
     """Hand words of plain letters straight to the model, which costs a third of a full encoding."""
     table, is_plain = str.maketrans(spellings), frozenset(spellings).issuperset
     words = [word.lstrip(" \n") for word in words]
-    others, split = iter(tokenize([w for w in words if not is_plain(w)])), tokenizer.model.tokenize
+    plain, split = [*map(is_plain, words)], tokenizer.model.tokenize
+    others = iter(tokenize([word for word, direct in zip(words, plain, strict=True) if not direct]))
     return [
-        [token.id for token in split(word.translate(table))] if is_plain(word) else next(others)
-        for word in words
+        [token.id for token in split(word.translate(table))] if direct else next(others)
+        for word, direct in zip(words, plain, strict=True)
     ]

@@ -111,7 +111,9 @@ class WordEncoder:
     def _tokenize(self, words: pa.BinaryArray, at_once: int = 4096) -> list[pa.ListArray]:
         parts = []
         for first in range(0, len(words), at_once):
-            texts = [word.decode(errors="replace") for word in words.slice(first, at_once).tolist()]
+            # By way of NumPy, as ``tolist`` would first make an Arrow scalar of every word.
+            spelt = words.slice(first, at_once).to_numpy(zero_copy_only=False)
+            texts = [word.decode(errors="replace") for word in spelt]
             parts.append(pa.array(self._tokenize_texts(texts), self._ids.type))
         return parts
 

@@ -1,3 +1,5 @@
+import cProfile
+import hashlib
 import zlib
 
 import numpy as np
@@ -90,6 +92,23 @@ def test_the_model_still_learns_late_in_a_block(late, most_bits):
     assert 8 * (len(whole) - len(half)) / len(late) < most_bits
 
 
+def test_encoding_does_not_visit_its_tables_at_every_id():
+    ids = np.random.default_rng(4).zipf(1.3, BLOCK_IDS) % 50_000
+    with cProfile.Profile() as profile:
+        encode_blocks(ids)
+    lookups = sum(entry.callcount for entry in profile.getstats() if "'take'" in str(entry.code))
+    assert 0 < lookups < BLOCK_IDS / 16
+
+
+def test_the_bytes_of_stored_blocks_stay_the_same():
+    n = np.arange(3 * BLOCK_IDS + 100)
+    ids = np.concatenate([np.arange(BLOCK_IDS), n * n // 977 % (1 + n % 7 * 400), n % 50])
+    blocks = encode_blocks(ids)
+    digest = hashlib.sha256(b"".join(blocks)).hexdigest()
+    assert digest == "73125d212f700924326a6660863d9672634ec7bc94ee9c3c4c5e0e4634d3bc6d"
+    assert np.array_equal(decode_blocks(blocks), ids)
+
+
 def test_every_damaged_byte_is_noticed():
     (block,) = encode_blocks(draw.integers(0, 9, 60))
     for at in range(len(block)):
